@@ -70,6 +70,7 @@ def whole_from_rank(rank: str) -> Column:
 
 def rounded_quotient(total: str, count: str, places: int = 0) -> Column:
     """Divide exactly and round once, halves away from zero: a long, or a decimal with ``places``."""
-    doubled = f"CAST({total} AS decimal(28,6)) * {2 * 10**places}"
-    units = f"({doubled} + if({total} < 0, -{count}, {count})) div (2 * {count})"
+    scale = 10**places
+    fraction = f"({total} % {count} * {2 * scale} + if({total} < 0, -{count}, {count})) div (2 * {count})"
+    units = f"({total} div {count} * {scale} + {fraction})"
     return F.expr(f"CAST({units} * 1e-{places}BD AS decimal(18,{places}))" if places else units)

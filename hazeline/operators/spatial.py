@@ -29,15 +29,21 @@ def _point_days(scored: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("station_hours"), F.sum("aqi").alias("aqi_sum"), F.max("aqi").alias("max_aqi"))
 
 
-def neighbour_verdicts(scored: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Call each point's hourly AQI 'high' or 'low' if it is off its neighbours' median by more than a factor of two."""
-    hourly = _rated_points(scored).groupBy(*POINT, hour_number("index_record_ts").alias("hour")).agg(F.max("aqi").alias("aqi"))
+def point_hours(scored: DataFrame) -> DataFrame:
+    """Each point's greatest AQI per clock hour, 0 included."""
+    return scored.groupBy(*POINT, hour_number("index_record_ts").alias("hour")).agg(F.max("aqi").alias("aqi"))
+
+
+def neighbour_verdicts(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Call `point_hours` 'high' or 'low' where they are off their neighbours' median by more than a factor of two."""
+    rated = hourly.where("aqi > 0")
     around = (
-        hourly.join(neighbours.select(*POINT, *NEIGHBOUR), POINT)
-        .join(hourly.toDF(*NEIGHBOUR, "hour", "neighbour_aqi"), [*NEIGHBOUR, "hour"])
+        rated.join(neighbours.select(*POINT, *NEIGHBOUR), POINT)
+        .join(rated.toDF(*NEIGHBOUR, "hour", "neighbour_aqi"), [*NEIGHBOUR, "hour"])
         .groupBy(*POINT, "hour", "aqi")
-        .agg(F.count("*").cast("int").alias("neighbours"), F.median("neighbour_aqi").alias("neighbour_median"))
+        .agg(F.expr("int(count(*)) AS neighbours"), F.expr("sort_array(collect_list(neighbour_aqi)) AS levels"))
         .where(F.col("neighbours") >= MIN_NEIGHBOURS)
+        .withColumn("neighbour_median", F.expr("(levels[(neighbours - 1) div 2] + levels[neighbours div 2]) / 2"))
     )
     verdict = "CASE WHEN aqi > 2 * neighbour_median THEN 'high' WHEN 2 * aqi < neighbour_median THEN 'low' ELSE 'ok' END"
     return around.select(

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import audits, corrections
+from hazeline.operators import audits, corrections, star
+from hazeline.operators.station_hours import STATION_HOUR_KEY
 from hazeline.plans import derived
-from hazeline.runtime import spread
+from hazeline.runtime import checkpoint, spread
 from hazeline.sources.inputs import LANDED_FILES, RESENT_READINGS, STATION_READINGS
 
 
@@ -44,7 +45,8 @@ def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose coordinate key is not unique, and how many rows a star join makes of them."""
-    return audits.shared_points(derived.hours(spark, data_dir), derived.locations(spark, data_dir))
+    hours = checkpoint(derived.hours(spark, data_dir).select(*STATION_HOUR_KEY))
+    return audits.shared_points(hours, star.location_dimension(hours))
 
 
 def correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +56,4 @@ def correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published city-day means, in which missing counts as zero, beside means of measured values only."""
-    return audits.published_against_measured(derived.city_days(spark, data_dir), derived.measured(spark, data_dir))
+    return audits.published_against_measured(derived.Star(spark, data_dir).city_days, derived.measured(spark, data_dir))

@@ -1,41 +1,59 @@
-"""The modelled tables as lazy plans over ``station_readings``, for jobs that don't need them stored."""
+"""The modelled tables straight from ``station_readings``, for jobs that don't need them stored."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.columns import LABELS
 from hazeline.operators import series, star, station_hours
+from hazeline.runtime import checkpoint
 from hazeline.sources.inputs import STATION_READINGS
 
 
 def hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zero-filled station-hours."""
     return station_hours.station_hours(STATION_READINGS.read(spark, data_dir))
 
 
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station-hours with calendar columns and score."""
     return station_hours.wide_table(hours(spark, data_dir))
 
 
 def dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension."""
     return star.date_dimension(STATION_READINGS.read(spark, data_dir))
 
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location dimension."""
     return star.location_dimension(STATION_READINGS.read(spark, data_dir))
 
 
-def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.fact_table(hours(spark, data_dir))
+def measured(spark: SparkSession, data_dir: str, labels: Sequence[str] = LABELS) -> DataFrame:
+    """The measured hourly values, in which missing is null."""
+    return series.measured_hours(STATION_READINGS.read(spark, data_dir), labels)
 
 
-def city_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.city_hours(fact(spark, data_dir), locations(spark, data_dir))
+class Star:
+    """The star schema and its rollups. Fact and dimension share one pass over the readings."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.hours = checkpoint(hours(spark, data_dir))
 
-def city_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.city_days(city_hours(spark, data_dir))
+    @cached_property
+    def locations(self) -> DataFrame:
+        return checkpoint(star.location_dimension(self.hours))
 
+    @cached_property
+    def fact(self) -> DataFrame:
+        return star.fact_table(self.hours)
 
-def measured(spark: SparkSession, data_dir: str, labels: Sequence[str] = LABELS) -> DataFrame:
-    return series.measured_hours(STATION_READINGS.read(spark, data_dir), labels)
+    @cached_property
+    def city_hours(self) -> DataFrame:
+        return star.city_hours(self.fact, self.locations)
+
+    @cached_property
+    def city_days(self) -> DataFrame:
+        return star.city_days(self.city_hours)

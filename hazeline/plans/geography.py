@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import linkage, proximity, spatial
 from hazeline.plans import derived
+from hazeline.runtime import checkpoint
 from hazeline.sources.inputs import STATION_READINGS
 
 
@@ -18,7 +19,8 @@ def nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's hourly AQI against the median of its nearest neighbours, with a verdict."""
-    return spatial.neighbour_verdicts(derived.wide(spark, data_dir), nearest_points(spark, data_dir))
+    hourly = checkpoint(spatial.point_hours(derived.wide(spark, data_dir)))
+    return spatial.neighbour_verdicts(hourly, proximity.nearest_neighbours(proximity.distinct_points(hourly)))
 
 
 def aqi_surface(spark: SparkSession, data_dir: str) -> DataFrame:

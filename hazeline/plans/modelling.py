@@ -108,17 +108,17 @@ def dim_location(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def air_quality_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the fact table: keys, measures and score of each station-hour."""
-    return Warehouse(spark, root).replace(tables.AIR_QUALITY_FACT, derived.fact(spark, data_dir))
+    return Warehouse(spark, root).replace(tables.AIR_QUALITY_FACT, star.fact_table(derived.hours(spark, data_dir)))
 
 
 def city_hour(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each city's means and score per snapshot time."""
-    return Warehouse(spark, root).replace(tables.CITY_HOUR, derived.city_hours(spark, data_dir))
+    return Warehouse(spark, root).replace(tables.CITY_HOUR, derived.Star(spark, data_dir).city_hours)
 
 
 def city_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each city's daily pollutant means, prominent pollutant and AQI."""
-    return Warehouse(spark, root).replace(tables.CITY_DAY, derived.city_days(spark, data_dir))
+    return Warehouse(spark, root).replace(tables.CITY_DAY, derived.Star(spark, data_dir).city_days)
 
 
 def table_overview(warehouse: Warehouse, table: Table, preview_rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -63,8 +63,8 @@ def list_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly pollutants and AQI for every station and day that ``dashboard_requests`` asked for."""
     selections = dashboards.trend_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
-    chosen = derived.locations(spark, data_dir).join(selections, dashboards.CHOSEN_STATION)
-    return dashboards.station_trends(derived.fact(spark, data_dir), chosen)
+    model = derived.Star(spark, data_dir)
+    return dashboards.station_trends(model.fact, model.locations.join(selections, dashboards.CHOSEN_STATION))
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +75,8 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's point, AQI, colour and bubble size for every state and day that ``dashboard_requests`` asked for."""
     selections = dashboards.map_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
-    maps = dashboards.state_maps(derived.city_days(spark, data_dir), derived.locations(spark, data_dir))
-    return maps.join(selections, dashboards.MAP_SELECTION)
+    model = derived.Star(spark, data_dir)
+    return dashboards.state_maps(model.city_days, model.locations).join(selections, dashboards.MAP_SELECTION)
 
 
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_rollup_rows(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The first page of the hourly and of the daily city rollup, by place and time."""
-    hourly = checkpoint(derived.city_hours(spark, data_dir))
+    hourly = checkpoint(derived.Star(spark, data_dir).city_hours)
     hours = dashboards.first_rows(hourly, "measurement_time", limit)
     days = dashboards.first_rows(star.city_days(hourly), "measurement_date", limit)
     return hours.selectExpr("'hour' AS grain", "*").unionByName(days.selectExpr("'day' AS grain", "*"))
