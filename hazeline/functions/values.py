@@ -12,7 +12,7 @@ VALUE_TYPE = "decimal(18,6)"
 NUMBER = r"^-?[0-9]{1,9}(?:[.][0-9]{1,6})?\z"
 UNSIGNED_NUMBER = r"^[0-9]{1,9}(?:[.][0-9]{1,6})?\z"
 
-_RANK_BLOCK = 10**11
+_KIND_DIGIT = 10**17
 
 
 def spaced_state(state: str = "state") -> Column:
@@ -37,35 +37,45 @@ def is_readable(text: str) -> Column:
 
 
 def text_rank(text: str) -> Column:
-    """Encode a readable value as a long that sorts as its text does; other values give null.
+    """Encode a readable value, without loss, as a long that sorts as its text does; other values give null.
 
     Among duplicate readings the greatest *text* is published: '9' beats '100' and 'NA' beats every
     number. Spark has to sort all rows to take a maximum of strings, but aggregates longs in a hash
-    table. The rank's decimal digits are ``K WWWWWWWWW L U``:
+    table. The rank's 18 decimal digits are ``K WWWWWWWWW w FFFFFF f``:
 
-    * K, the kind: 0 for a negative number, 1 for any other number, 2 for 'NA';
-    * W, the digits before the point, aligned left, and L, how many there are;
-    * U, 1 if the fraction rounds up. Texts that agree up to here round to the same whole number.
+    * K, the kind: 0 for a number with a minus sign, 1 for any other number, 2 for 'NA';
+    * W, the digits before the point, aligned left, and w, how many there are;
+    * F and f, the same for the digits after the point.
     """
-    negative = f"CAST(startswith({text}, '-') AS int)"
-    whole = f"substring_index({text}, '.', 1)"
-    length = f"(octet_length({whole}) - {negative})"
-    rounds_up = f"contains({text}, '.') AND substring_index({text}, '.', -1) >= '5'"
+
+    def aligned(digits: str, count: str, width: int) -> str:
+        return f"(abs(bigint({digits})) * bigint(pow(10, {width + 1} - {count})) + {count})"
+
+    negative = f"int(startswith({text}, '-'))"
+    whole, fraction = f"substring_index({text}, '.', 1)", f"substring_index({text}, '.', -1)"
     return F.expr(f"""
         CASE WHEN {text} RLIKE r'{NUMBER}' THEN
-                 (1 - {negative}) * {_RANK_BLOCK}
-                 + abs(CAST({whole} AS bigint)) * CAST(pow(10, 11 - {length}) AS bigint)
-                 + {length} * 10
-                 + CAST({rounds_up} AS int)
-             WHEN {text} = '{NOT_MEASURED}' THEN {2 * _RANK_BLOCK}
+                 (1 - {negative}) * {_KIND_DIGIT}
+                 + {aligned(whole, f"(octet_length({whole}) - {negative})", 9)} * {10**7}
+                 + if(contains({text}, '.'), {aligned(fraction, f"octet_length({fraction})", 6)}, 0)
+             WHEN {text} = '{NOT_MEASURED}' THEN {2 * _KIND_DIGIT}
         END""")
 
 
 def whole_from_rank(rank: str) -> Column:
     """The number behind a `text_rank`, rounded half away from zero. 'NA' and null give 0."""
-    length = f"{rank} div 10 % 10"
-    magnitude = f"{rank} % {_RANK_BLOCK} div CAST(pow(10, 11 - {length}) AS bigint) + {rank} % 10"
-    return F.expr(f"coalesce(if({rank} < {_RANK_BLOCK}, -1, 1) * ({magnitude}), 0)")
+    whole = f"{rank} % {_KIND_DIGIT} div bigint(pow(10, 17 - {rank} div {10**7} % 10))"
+    rounds_up = f"int({rank} % {10**7} >= {5 * 10**6})"
+    return F.expr(f"coalesce(if({rank} < {_KIND_DIGIT}, -1, 1) * ({whole} + {rounds_up}), 0)")
+
+
+def text_from_rank(rank: str) -> Column:
+    """The text behind a `text_rank`."""
+    digits = f"lpad(string({rank}), 18, '0')"
+    whole = f"substr({digits}, 2, int(substr({digits}, 11, 1)))"
+    fraction = f"substr({digits}, 12, int(substr({digits}, 18, 1)))"
+    written = f"concat(if({rank} < {_KIND_DIGIT}, '-', ''), trim(TRAILING '.' FROM concat({whole}, '.', {fraction})))"
+    return F.expr(f"if({rank} = {2 * _KIND_DIGIT}, '{NOT_MEASURED}', {written})")
 
 
 def rounded_quotient(total: str, count: str, places: int = 0) -> Column:

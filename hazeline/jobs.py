@@ -27,6 +27,7 @@ _MODULES = (
 )
 _SQL_PACKAGES = ("hazeline.plans", "hazeline.streaming")
 _USES = re.compile(r"^-- uses: (\w+)(?: = (\w+))?(?: from (\w+) as (\w+))?$", re.MULTILINE)
+_OMITS = re.compile(r"^-- omits: (\w+)$", re.MULTILINE)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -51,9 +52,8 @@ def definition_sql(name: str) -> str | None:
     * ``-- uses: after = city_day from merged as station_readings`` evaluates ``city_day.sql`` with
       ``merged`` in place of that input table, and calls the result ``after``.
     """
-    candidates = (resources.files(package) / "sql" / f"{name}.sql" for package in _SQL_PACKAGES)
-    text = next((path.read_text(encoding="utf-8") for path in candidates if path.is_file()), None)
-    if text is None:
+    text = _sql_file(name)
+    if not text:
         return None
     parts = []
     for alias, used, substitute, table in _USES.findall(text):
@@ -62,3 +62,13 @@ def definition_sql(name: str) -> str | None:
             query = f"WITH {table} AS (FROM {substitute})\nFROM (\n{query})"
         parts.append(f"{alias} AS MATERIALIZED (\n{query})")
     return f"WITH {', '.join(parts)}\nFROM (\n{text})" if parts else text
+
+
+def omitted_columns(name: str) -> list[str]:
+    """The columns of a job that its definition leaves out because their values are arbitrary, such as ids."""
+    return _OMITS.findall(_sql_file(name))
+
+
+def _sql_file(name: str) -> str:
+    candidates = (resources.files(package) / "sql" / f"{name}.sql" for package in _SQL_PACKAGES)
+    return next((path.read_text(encoding="utf-8") for path in candidates if path.is_file()), "")

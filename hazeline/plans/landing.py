@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions import documents
+from hazeline.functions.times import utc_wall_clock
 from hazeline.operators import snapshots
 from hazeline.operators.joins import key_set
 from hazeline.runtime import checkpoint, scratch_folder, spread
@@ -17,6 +18,15 @@ from hazeline.sources.landing import LandingFolder
 SNAPSHOT_FILE_PATTERN = "air_quality_data_*.json.gz"
 
 
+def poll(feed_list: DataFrame, api_key: str, transport: feeds.Transport = feeds.http_transport) -> DataFrame:
+    """Request each feed (``feed``, ``endpoint``, ``record_limit``) now, and return rows like ``feed_responses``.
+
+    The answers are checkpointed, so that later steps never send a request again.
+    """
+    stamps = {"response_id": F.monotonically_increasing_id(), "requested_at": utc_wall_clock("current_timestamp()")}
+    return checkpoint(feeds.fetch(spread(feed_list, "feed").withColumns(stamps), api_key, transport))
+
+
 def land(responses: DataFrame, folder: LandingFolder, landed_elsewhere: DataFrame | None = None) -> DataFrame:
     """Write each valid response whose snapshot is new to ``folder``, and return every response's outcome.
 
@@ -29,11 +39,9 @@ def land(responses: DataFrame, folder: LandingFolder, landed_elsewhere: DataFram
     outcomes = checkpoint(snapshots.landing_outcomes(checkpoint(snapshots.checked_responses(responses)), taken))
 
     chosen = key_set(outcomes.where("outcome = 'landed'").select("response_id", "target_name"))
-    folder.write(
-        responses.join(chosen, "response_id").selectExpr(
-            "target_name AS file_name", "feed", "requested_at AS file_load_ts", "payload"
-        )
-    )
+    if not chosen.isEmpty():
+        files = responses.join(chosen, "response_id")
+        folder.write(files.selectExpr("target_name AS file_name", "feed", "requested_at AS file_load_ts", "payload"))
     return outcomes
 
 

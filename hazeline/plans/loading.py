@@ -5,11 +5,11 @@ thus its own record of what has been loaded, and a load can be repeated at any t
 """
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.columns import FILE_VERSION
 from hazeline.operators import snapshots
 from hazeline.operators.joins import key_set
 from hazeline.runtime import checkpoint, run_concurrently, spread
@@ -24,9 +24,10 @@ logger = logging.getLogger(__name__)
 LandingArea = LandingFolder | DataFrame
 
 RAW_HEADER = ["id", "feed", "file_name", "index_record_ts", "record_count", "json_version", "file_load_ts", "file_md5"]
-# The warehouse note in which `refresh` keeps the last load batch that the derived tables reflect.
+# Warehouse notes: the last load batch that the derived tables reflect, and the last that a refresh set out for.
 REFRESHED_THROUGH = "refreshed_through"
-_NAMES_IN_LOG = 20
+ATTEMPTED_THROUGH = "attempted_through"
+_NAMES_IN_LOG = 10
 
 
 def last_batch(warehouse: Warehouse) -> int:
@@ -36,10 +37,9 @@ def last_batch(warehouse: Warehouse) -> int:
 
 def reload_all(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table and the quarantine with the content of the whole landing area."""
-    files, stamp = _files_of(landing)
-    checked = _check(stamp(spread(files, "file_name")), last_id=0)
+    checked = _check(spread(_files_in(landing), "file_name"), last_id=0)
+    loadable = _as_arrived(checked.where("fault IS NULL"), landing).withColumn("load_batch", F.lit(1))
     warehouse.set_note(REFRESHED_THROUGH, None)
-    loadable = checked.where("fault IS NULL").withColumn("load_batch", F.lit(1))
     raw, _ = run_concurrently(
         warehouse.spark,
         lambda: warehouse.replace(RAW_SNAPSHOTS, loadable, clustered=True),
@@ -55,52 +55,66 @@ def load_pending(
 
     ``history`` (``raw_id``, ``file_name``) lists loads made before this warehouse existed. With
     ``whole_feeds``, a bad file holds back all pending files of its feed until it is fixed or removed.
+    Otherwise a quarantined file is looked at again only once it has changed.
     """
-    batch = last_batch(warehouse)
-    loaded_names, ids = warehouse.read(RAW_SNAPSHOTS).select("file_name"), warehouse.read(RAW_SNAPSHOTS, [batch]).select("id")
+    files = _files_in(landing)
+    pending = _not_loaded(files, warehouse)
     if history is not None:
-        loaded_names, ids = loaded_names.union(history.select("file_name")), ids.union(history.select("raw_id"))
-    quarantined = warehouse.read(REJECTED_FILES).select("file_name", "file_load_ts")
+        pending = pending.join(history, "file_name", "left_anti")
+    pending = key_set(pending if whole_feeds else _not_quarantined(pending, warehouse))
 
-    files, stamp = _files_of(landing)
-    pending = files.select("file_name", "file_load_ts").join(loaded_names, "file_name", "left_anti")
-    if not whole_feeds:
-        pending = pending.join(quarantined, quarantined.columns, "left_anti")
-    pending, last_id = run_concurrently(warehouse.spark, lambda: key_set(pending), lambda: ids.agg(F.max("id")).first()[0])
-    checked = _check(stamp(_fetch(files, pending)), max(last_id or 0, 0))
+    # A literal bound on the file time lets the scan skip older files and row groups without reading them.
+    oldest = pending.agg(F.min("file_load_ts").cast("string")).first()[0]
+    recent = spread(files.where(F.col("file_load_ts") >= F.lit(oldest).cast("timestamp_ntz")), "file_name")
+    checked = _check(recent.join(pending, "file_name", "left_semi"), _last_id(warehouse, history))
 
     bad = checked.where("fault IS NOT NULL")
-    aborted = key_set(bad.selectExpr("feed", "true AS held")) if whole_feeds else None
-    judged = checked.join(aborted, "feed", "left") if whole_feeds else checked.withColumn("held", F.lit(False))
-    outcome = "CASE WHEN fault IS NOT NULL THEN 'bad' WHEN held THEN 'held' ELSE 'loaded' END"
-    judged = judged.withColumns({"outcome": F.expr(outcome), "load_batch": F.lit(batch + 1)})
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(RAW_SNAPSHOTS, judged.where("outcome = 'loaded'"), clustered=True),
-        lambda: warehouse.append(REJECTED_FILES, bad.join(quarantined, quarantined.columns, "left_anti")),
-        lambda: _log_bad_files(bad, warehouse),
-    )
-    return judged.selectExpr(
+    if whole_feeds:
+        checked = checked.join(key_set(bad.selectExpr("feed", "true AS held")), "feed", "left")
+    else:
+        checked = checked.withColumn("held", F.lit(False))
+    outcome = F.expr("CASE WHEN fault IS NOT NULL THEN 'bad' WHEN held THEN 'held' ELSE 'loaded' END")
+    checked = checked.withColumn("outcome", outcome)
+    _append(_as_arrived(checked.where("outcome = 'loaded'"), landing), bad, warehouse)
+
+    header = ("index_record_ts", "record_count", "json_version")
+    return checked.selectExpr(
         "file_name",
         "feed",
         "outcome",
         "if(outcome = 'loaded', id, NULL) AS id",
-        *(f"if(fault IS NULL, {field}, NULL) AS {field}" for field in ("index_record_ts", "record_count", "json_version")),
+        *(f"if(fault IS NULL, {field}, NULL) AS {field}" for field in header),
     )
 
 
-def _files_of(landing: LandingArea) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The files of a landing area, and the step that gives those to be loaded their final arrival times."""
-    if isinstance(landing, LandingFolder):
-        return landing.scan(), landing.with_arrival_times
-    return landing, lambda files: files
+def load_delivered(files: DataFrame, warehouse: Warehouse) -> None:
+    """Like `load_pending`, for a stream's batch: the files are likely all new, and are read just once."""
+    checked = _check(spread(files, "file_name"), _last_id(warehouse))
+    new = checked.join(key_set(_not_loaded(checked, warehouse)), "file_name", "left_semi")
+    _append(new.where("fault IS NULL"), new.where("fault IS NOT NULL"), warehouse)
 
 
-def _fetch(files: DataFrame, pending: DataFrame) -> DataFrame:
-    # A literal bound on the file time lets the scan skip older files and row groups without reading them.
-    oldest = pending.agg(F.min("file_load_ts").cast("string")).first()[0]
-    recent = files.where(F.col("file_load_ts") >= F.lit(oldest).cast("timestamp_ntz"))
-    return spread(recent, "file_name").join(pending, "file_name", "left_semi")
+def _files_in(landing: LandingArea) -> DataFrame:
+    return landing.scan() if isinstance(landing, LandingFolder) else landing
+
+
+def _as_arrived(files: DataFrame, landing: LandingArea) -> DataFrame:
+    return landing.with_arrival_times(files) if isinstance(landing, LandingFolder) else files
+
+
+def _not_loaded(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return files.select(*FILE_VERSION).join(warehouse.read(RAW_SNAPSHOTS), "file_name", "left_anti")
+
+
+def _not_quarantined(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return files.join(warehouse.read(REJECTED_FILES), FILE_VERSION, "left_anti")
+
+
+def _last_id(warehouse: Warehouse, history: DataFrame | None = None) -> int:
+    ids = warehouse.read(RAW_SNAPSHOTS, [last_batch(warehouse)]).select("id")
+    if history is not None:
+        ids = ids.union(history.select("raw_id"))
+    return ids.selectExpr("greatest(max(id), 0)").first()[0]
 
 
 def _check(files: DataFrame, last_id: int) -> DataFrame:
@@ -112,9 +126,16 @@ def _check(files: DataFrame, last_id: int) -> DataFrame:
     return checked.withColumn("id", F.expr(f"{last_id}L + 1 + {offset}"))
 
 
-def _log_bad_files(bad: DataFrame, warehouse: Warehouse) -> None:
-    if examples := bad.selectExpr("concat(file_name, ' (', fault, ')')").take(_NAMES_IN_LOG):
-        names = ", ".join(row[0] for row in examples)
+def _append(loadable: DataFrame, bad: DataFrame, warehouse: Warehouse) -> None:
+    batch = loadable.withColumn("load_batch", F.lit(last_batch(warehouse) + 1))
+    *_, examples = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace_partitions(RAW_SNAPSHOTS, batch, clustered=True),
+        lambda: warehouse.append(REJECTED_FILES, _not_quarantined(bad, warehouse)),
+        lambda: bad.select("file_name", "fault").take(_NAMES_IN_LOG),
+    )
+    if examples:
+        names = ", ".join(f"{name} ({fault})" for name, fault in examples)
         logger.warning("Bad files, all listed in %s, include: %s", warehouse.path(REJECTED_FILES), names)
 
 

@@ -17,7 +17,7 @@ from hazeline.operators.station_hours import (
     wide_table,
 )
 from hazeline.plans import derived
-from hazeline.plans.loading import REFRESHED_THROUGH, last_batch, reload_all
+from hazeline.plans.loading import ATTEMPTED_THROUGH, REFRESHED_THROUGH, last_batch, reload_all
 from hazeline.runtime import run_concurrently
 from hazeline.sources import tables
 from hazeline.sources.inputs import LANDED_FILES, STATION_READINGS
@@ -67,6 +67,7 @@ def rebuild(warehouse: Warehouse, source: Warehouse | None = None) -> None:
     source = source or warehouse
     batch = last_batch(source)
     warehouse.set_note(REFRESHED_THROUGH, None)
+    warehouse.set_note(ATTEMPTED_THROUGH, None)
     store_model(store_readings(source.read(tables.RAW_SNAPSHOTS, range(batch + 1)), warehouse), warehouse)
     warehouse.set_note(REFRESHED_THROUGH, batch)
 

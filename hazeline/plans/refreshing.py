@@ -13,7 +13,7 @@ from hazeline.operators import corrections, dashboards, snapshots, star
 from hazeline.operators.joins import key_set, matching, not_matching, replace_matching
 from hazeline.operators.station_hours import station_hours, unreadable_readings, wide_table
 from hazeline.plans.landing import land
-from hazeline.plans.loading import REFRESHED_THROUGH, last_batch, load_pending
+from hazeline.plans.loading import ATTEMPTED_THROUGH, REFRESHED_THROUGH, last_batch, load_pending
 from hazeline.plans.modelling import rebuild, store_model
 from hazeline.runtime import checkpoint, run_concurrently
 from hazeline.sources import tables
@@ -21,21 +21,18 @@ from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READING
 from hazeline.sources.landing import LandingFolder
 from hazeline.sources.warehouse import Table, Warehouse, days_of
 
-_ATTEMPTED_THROUGH = "attempted_through"
-
 
 def refresh(warehouse: Warehouse, source: Warehouse | None = None) -> None:
     """Bring the derived tables up to the newest load batch of the warehouse, or of ``source``."""
     source = source or warehouse
     done, newest = warehouse.note(REFRESHED_THROUGH), last_batch(source)
     if done is None:
-        warehouse.set_note(_ATTEMPTED_THROUGH, None)
         rebuild(warehouse, source)
         return
     # An interrupted refresh is first repeated as it was: a newer file could hide what it left half done.
-    for target in (warehouse.note(_ATTEMPTED_THROUGH) or done, newest):
+    for target in (warehouse.note(ATTEMPTED_THROUGH) or done, newest):
         if target > done:
-            warehouse.set_note(_ATTEMPTED_THROUGH, target)
+            warehouse.set_note(ATTEMPTED_THROUGH, target)
             arrived = source.read(tables.RAW_SNAPSHOTS, range(done + 1, target + 1))
             apply_readings(checkpoint(snapshots.flatten_records(arrived)), warehouse)
             warehouse.set_note(REFRESHED_THROUGH, target)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.aqi import register_sql_rules
 from hazeline.operators import dashboards, star
 from hazeline.plans import derived
 from hazeline.runtime import checkpoint
@@ -13,6 +14,30 @@ from hazeline.sources.inputs import DASHBOARD_REQUESTS, STATION_READINGS
 from hazeline.sources.warehouse import Warehouse
 
 
+def create_views(*warehouses: Warehouse) -> None:
+    """Offer stored tables to SQL under their names, along with the scoring rules. A later warehouse's tables win."""
+    for warehouse in warehouses:
+        register_sql_rules(warehouse.spark)
+        for table in filter(warehouse.exists, tables.ALL_TABLES):
+            warehouse.read(table).createOrReplaceTempView(table.name)
+
+
+def serve_choices(
+    warehouse: Warehouse, state: str | None = None, city: str | None = None, station: str | None = None
+) -> DataFrame:
+    """The options, in order, for the first of state, city, station and day that is still to be chosen."""
+    locations = warehouse.read(tables.DIM_LOCATION)
+    if state is None:
+        options = dashboards.state_choices(locations)
+    elif city is None:
+        options = dashboards.city_choices(_where_equal(locations, state=state))
+    elif station is None:
+        options = dashboards.station_choices(_where_equal(locations, state=state, city=city))
+    else:
+        options = dashboards.date_choices(warehouse.read(tables.DIM_DATE))
+    return options.orderBy("position")
+
+
 def serve_station_trend(warehouse: Warehouse, state: str, city: str, station: str, day: date) -> DataFrame:
     """One station's day in time order. Only that day's partition of the fact is read."""
     _require(state=state, city=city, station=station, day=day)

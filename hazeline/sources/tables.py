@@ -81,11 +81,3 @@ CITY_DAY = Table(
 MODELLED_TABLES = (STATION_HOUR, AQI_WIDE, DIM_DATE, DIM_LOCATION, AIR_QUALITY_FACT, CITY_HOUR, CITY_DAY)
 DERIVED_TABLES = (CLEAN_READINGS, *MODELLED_TABLES)
 ALL_TABLES = (RAW_SNAPSHOTS, REJECTED_FILES, REJECTED_READINGS, LOCATION_DAYS, *DERIVED_TABLES)
-
-
-def table_named(layer: str, name: str) -> Table:
-    """Look a table up by layer and name."""
-    for table in ALL_TABLES:
-        if (table.layer, table.name) == (layer, name):
-            return table
-    raise KeyError(f"There is no table {layer}.{name}.")

@@ -24,6 +24,10 @@ class Table:
     dated_by: str | None = None
     split_by: str | None = None
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        return dict(column.split() for column in self.schema.split(", "))
+
     @property
     def partition_column(self) -> str | None:
         return DAY if self.dated_by else self.split_by
@@ -126,18 +130,14 @@ class Warehouse:
         else:
             present = {str(value) for value in partitions}.intersection(self._partitions_in(path, table))
             folders = [f"{path}/{table.partition_column}={value}" for value in sorted(present)]
-        empty = self._empty(table)
         if not folders:
-            return empty
-        return self.spark.read.schema(table.schema).option("basePath", path).parquet(*folders).select(*empty.columns)
-
-    def _empty(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet().limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.column_types.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        stored = self.spark.read.schema(table.schema).option("basePath", path).parquet(*folders)
+        return stored.selectExpr(*table.column_types)
 
     def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        rows = rows.selectExpr(
-            *(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._empty(table).schema)
-        )
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.column_types.items()))
         if table.dated_by:
             rows = rows.withColumn(DAY, F.to_date(table.dated_by))
         split = [table.partition_column] if table.partition_column else []

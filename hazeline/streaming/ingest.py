@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.times import epoch_micros
 from hazeline.operators.joins import union_all
-from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, last_batch, load_pending
+from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, last_batch, load_delivered
 from hazeline.plans.refreshing import refresh
 from hazeline.runtime import checkpoint
 from hazeline.sources import tables
@@ -26,14 +26,15 @@ _LAG_SECONDS = "lag_seconds"
 
 def maintain_raw_table(files: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Load each file of a stream exactly once."""
-    return run_stream(files, lambda batch: _load(batch, warehouse), warehouse.stream_progress("raw_ingest"), every)
+    progress = warehouse.stream_progress("raw_ingest")
+    return run_stream(files, lambda batch: load_delivered(batch, warehouse), progress, every)
 
 
 def maintain_warehouse(files: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Load a stream of files, and refresh the derived tables in place after each batch."""
 
     def apply_batch(batch: DataFrame) -> None:
-        _load(batch, warehouse)
+        load_delivered(batch, warehouse)
         refresh(warehouse)
 
     return run_stream(files, apply_batch, warehouse.stream_progress("warehouse_refresh"), every)
@@ -43,17 +44,12 @@ def maintain_published(files: DataFrame, warehouse: Warehouse, every: timedelta
     """Load a stream of files, and `publish` after each batch."""
 
     def apply_batch(batch: DataFrame) -> None:
-        _load(batch, warehouse)
+        load_delivered(batch, warehouse)
         publish(warehouse)
 
     return run_stream(files, apply_batch, warehouse.stream_progress("publishing"), every)
 
 
-def _load(batch: DataFrame, warehouse: Warehouse) -> None:
-    # A batch can't be pruned to the names that the load looks at first, so its files are read just once.
-    load_pending(checkpoint(batch), warehouse)
-
-
 def publish(warehouse: Warehouse) -> None:
     """Give readers a new, consistent set of derived tables, if anything was loaded since the last one.
 
@@ -74,8 +70,12 @@ def publish(warehouse: Warehouse) -> None:
 
 
 def published(warehouse: Warehouse) -> Warehouse:
-    """The tables to serve a request from. They stay untouched until the next publication but one begins."""
-    return _table_sets(warehouse)[-1]
+    """The tables to serve a request from. They stay untouched until the next publication but one begins.
+
+    A warehouse that has never published serves its own tables.
+    """
+    newest = _table_sets(warehouse)[-1]
+    return newest if newest.note(REFRESHED_THROUGH) else warehouse
 
 
 def _table_sets(warehouse: Warehouse) -> list[Warehouse]:

@@ -1,9 +1,9 @@
 """Comparing results as bags of rows, and opening a data folder in DuckDB."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -31,16 +31,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     # Exact columns lead the sort, so that rounding noise cannot reorder rows.
     columns = sorted(expected.column_names, key=lambda name: pa.types.is_floating(expected[name].type))
-    got, wanted = (sorted(zip(*(rows[name].to_pylist() for name in columns)), key=repr) for rows in (actual, expected))
-    for got_row, wanted_row in zip(got, wanted):
-        assert got_row == wanted_row or all(map(_close, got_row, wanted_row)), (
-            f"{len(got)} rows, {len(wanted)} expected; first difference:\n"
-            f"  got    {dict(zip(columns, got_row))}\n  wanted {dict(zip(columns, wanted_row))}"
-        )
-    assert len(got) == len(wanted), f"{len(got)} rows, {len(wanted)} expected"
-
-
-def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+    got, wanted = (pa.table(duckdb.connect().from_arrow(rows.select(columns)).order("ALL")) for rows in (actual, expected))
+
+    shared = min(got.num_rows, wanted.num_rows)
+    agree = np.logical_and.reduce([_agree(got[name][:shared], wanted[name][:shared]) for name in columns])
+    first = shared if agree.all() else int(agree.argmin())
+    assert first == got.num_rows == wanted.num_rows, (
+        f"{got.num_rows} rows, {wanted.num_rows} expected; first difference:\n"
+        f"  got    {got.slice(first, 1).to_pylist()}\n  wanted {wanted.slice(first, 1).to_pylist()}"
+    )
+
+
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if got.equals(wanted):
+        return np.ones(len(got), bool)
+    if pa.types.is_floating(wanted.type):
+        close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
+        return close | (got.is_null().to_numpy() & wanted.is_null().to_numpy())
+    return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
