@@ -23,7 +23,8 @@ def location_key(latitude: str = "latitude", longitude: str = "longitude") -> Co
     The least key of a city picks its place on the map, so the recipe must never change.
     """
     text = f"concat({_coordinate_text(latitude)}, '|', {_coordinate_text(longitude)})"
-    return F.expr(f"CAST(conv(left(md5({text}), 15), 16, 10) AS bigint)")
+    # The key is never null. Saying so keeps a join from computing it a second time for its null filter.
+    return F.expr(f"coalesce(CAST(conv(left(md5({text}), 15), 16, 10) AS bigint), 0)")
 
 
 def fact_key(date_fk: str, location_fk: str) -> Column:

@@ -11,8 +11,9 @@ NOT_MEASURED = "NA"
 VALUE_TYPE = "decimal(18,6)"
 NUMBER = r"^-?[0-9]{1,9}(?:[.][0-9]{1,6})?\z"
 UNSIGNED_NUMBER = r"^[0-9]{1,9}(?:[.][0-9]{1,6})?\z"
+MILLIONTHS = 1_000_000
 
-_KIND_DIGIT = 10**17
+_RANK_FIELD_BITS = 30
 
 
 def spaced_state(state: str = "state") -> Column:
@@ -37,45 +38,39 @@ def is_readable(text: str) -> Column:
 
 
 def text_rank(text: str) -> Column:
-    """Encode a readable value, without loss, as a long that sorts as its text does; other values give null.
+    """Encode a readable value as a long whose maximum picks the same whole number as the maximum of the text.
 
     Among duplicate readings the greatest *text* is published: '9' beats '100' and 'NA' beats every
     number. Spark has to sort all rows to take a maximum of strings, but aggregates longs in a hash
-    table. The rank's 18 decimal digits are ``K WWWWWWWWW w FFFFFF f``:
+    table. From its highest bits down, the rank holds:
 
-    * K, the kind: 0 for a number with a minus sign, 1 for any other number, 2 for 'NA';
-    * W, the digits before the point, aligned left, and w, how many there are;
-    * F and f, the same for the digits after the point.
-    """
-
-    def aligned(digits: str, count: str, width: int) -> str:
-        return f"(abs(bigint({digits})) * bigint(pow(10, {width + 1} - {count})) + {count})"
+    * the kind: -1 for a number with a minus sign, 0 for any other number, 1 for 'NA';
+    * the digits before the point, aligned left, or their count if all are zeros;
+    * the size of the number, rounded half up, which also orders '1.9' before '10'.
 
-    negative = f"int(startswith({text}, '-'))"
-    whole, fraction = f"substring_index({text}, '.', 1)", f"substring_index({text}, '.', -1)"
+    Unreadable values give null.
+    """
+    negative = f"bigint(startswith({text}, '-'))"
+    digits = f"substring_index({text}, '.', 1)"
+    whole, length = f"abs(bigint({digits}))", f"(octet_length({digits}) - {negative})"
+    aligned = f"if({whole} = 0, {length}, {whole} * bigint(pow(10, 9 - {length})) + 9)"
+    rounded = f"{whole} + int(contains({text}, '.') AND substring_index({text}, '.', -1) >= '5')"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{NUMBER}' THEN
-                 (1 - {negative}) * {_KIND_DIGIT}
-                 + {aligned(whole, f"(octet_length({whole}) - {negative})", 9)} * {10**7}
-                 + if(contains({text}, '.'), {aligned(fraction, f"octet_length({fraction})", 6)}, 0)
-             WHEN {text} = '{NOT_MEASURED}' THEN {2 * _KIND_DIGIT}
+        CASE WHEN {text} RLIKE r'{NUMBER}'
+                 THEN (-{negative} << {2 * _RANK_FIELD_BITS}) | ({aligned} << {_RANK_FIELD_BITS}) | ({rounded})
+             WHEN {text} = '{NOT_MEASURED}' THEN {1 << 2 * _RANK_FIELD_BITS}
         END""")
 
 
 def whole_from_rank(rank: str) -> Column:
     """The number behind a `text_rank`, rounded half away from zero. 'NA' and null give 0."""
-    whole = f"{rank} % {_KIND_DIGIT} div bigint(pow(10, 17 - {rank} div {10**7} % 10))"
-    rounds_up = f"int({rank} % {10**7} >= {5 * 10**6})"
-    return F.expr(f"coalesce(if({rank} < {_KIND_DIGIT}, -1, 1) * ({whole} + {rounds_up}), 0)")
-
-
-def text_from_rank(rank: str) -> Column:
-    """The text behind a `text_rank`."""
-    digits = f"lpad(string({rank}), 18, '0')"
-    whole = f"substr({digits}, 2, int(substr({digits}, 11, 1)))"
-    fraction = f"substr({digits}, 12, int(substr({digits}, 18, 1)))"
-    written = f"concat(if({rank} < {_KIND_DIGIT}, '-', ''), trim(TRAILING '.' FROM concat({whole}, '.', {fraction})))"
-    return F.expr(f"if({rank} = {2 * _KIND_DIGIT}, '{NOT_MEASURED}', {written})")
+    size = f"({rank} & {2**_RANK_FIELD_BITS - 1})"
+    return F.expr(f"coalesce(if({rank} < 0, -{size}, {size}), 0)")
+
+
+def median_of(numbers: str) -> Column:
+    """The median of a sorted array without nulls; null if it is empty."""
+    return F.expr(f"(get({numbers}, (size({numbers}) - 1) >> 1) + get({numbers}, size({numbers}) >> 1)) / 2")
 
 
 def rounded_quotient(total: str, count: str, places: int = 0) -> Column:

@@ -16,6 +16,10 @@ MIN_CITY_OBSERVATIONS = 50
 COVARIANCE_FLOOR = 0.001
 UNUSUAL_SCORE = 25
 
+_MODEL_FIELDS = [
+    *(f"mean_{label}" for label in LABELS),
+    *(f"weight_{row}_{label}" for row in range(len(LABELS)) for label in LABELS[: row + 1]),
+]
 _LOADINGS = pa.schema(
     [
         ("component", pa.int32()),
@@ -58,24 +62,27 @@ def mixture_outliers(hours: DataFrame, threshold: float = UNUSUAL_SCORE) -> Data
     before that and the scoring after, so a city's observations never gather in one place.
     """
     observations = _log_observations(hours)
-    fit = F.arrow_udf(_whitening, "mean array<double>, whitening array<double>")
+    fit = F.arrow_udf(_whitening, ", ".join(f"{name} double" for name in _MODEL_FIELDS))
     models = (
         observations.groupBy(*CITY)
         .agg(F.count("*").alias("city_observations"), moment_sums(LABELS).alias("sums"))
         .where(F.col("city_observations") >= MIN_CITY_OBSERVATIONS)
-        .select(*CITY, "city_observations", fit("sums").alias("model"))
+        .withColumn("model", fit("sums"))
+        .select(*CITY, "city_observations", "model.*")
     )
     whitened = [
-        " + ".join(f"model.whitening[{i * len(LABELS) + j}] * ({LABELS[j]} - model.mean[{j}])" for j in range(i + 1))
-        for i in range(len(LABELS))
+        " + ".join(f"weight_{row}_{label} * ({label} - mean_{label})" for label in LABELS[: row + 1])
+        for row in range(len(LABELS))
     ]
-    score = " + ".join(f"pow({part}, 2)" for part in whitened)
-    scored = with_group_values(observations, models, CITY).selectExpr(*STATION, "hour_ts", f"{score} AS score", "city_observations")
-    return scored.where(F.col("score") > threshold)
+    # Behind a generator the formula is not copied into the filter, which would make it too long to compile well.
+    score = F.explode(F.array(F.expr(" + ".join(f"pow({part}, 2)" for part in whitened))))
+    scored = with_group_values(observations, models, CITY).withColumn("score", score)
+    return scored.where(F.col("score") > threshold).select(*STATION, "hour_ts", "score", "city_observations")
 
 
 def _whitening(city_sums: pa.Array) -> pa.Array:
     """Each city's mean, and the lower-triangular matrix that makes its deviations uncorrelated."""
     mean, covariance = mean_and_covariance(city_sums.flatten().to_numpy().reshape(len(city_sums), -1))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance + COVARIANCE_FLOOR * np.eye(len(LABELS))))
-    return pa.StructArray.from_arrays([list(mean), list(whitening.reshape(len(mean), -1))], ["mean", "whitening"])
+    weights = whitening[:, *np.tril_indices(len(LABELS))]
+    return pa.StructArray.from_arrays([*mean.T, *weights.T], _MODEL_FIELDS)

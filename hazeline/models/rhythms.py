@@ -36,7 +36,7 @@ def rhythm_clusters(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS_PER_DAY))})")
     means = dict(assigned.groupBy("cluster").agg(mean_profile).collect())
-    by_cluster = ", ".join(_literal(np.round(means.get(cluster, centre), 12)) for cluster, centre in enumerate(centres))
+    by_cluster = ", ".join(_literal(np.round(means.get(cluster, centre), 10)) for cluster, centre in enumerate(centres))
     return assigned.withColumn("distance", _distance(f"array({by_cluster})[cluster]"))
 
 

@@ -82,7 +82,7 @@ def chart_points(trends: DataFrame) -> DataFrame:
     )
 
 
-def city_anchors(locations: DataFrame) -> DataFrame:
+def anchor_locations(locations: DataFrame) -> DataFrame:
     """The location rows with their city's least key, which place the city on the map. Ties all stay."""
     least = locations.groupBy(*CITY).agg(F.min("location_pk").alias("location_pk"))
     return locations.join(least, [*CITY, "location_pk"], "left_semi")
@@ -90,7 +90,7 @@ def city_anchors(locations: DataFrame) -> DataFrame:
 
 def state_maps(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """A coloured bubble for every city-day and anchor of its city."""
-    return daily.join(city_anchors(locations), CITY).select(
+    return daily.join(anchor_locations(locations), CITY).select(
         "state",
         F.col("measurement_date").alias("selected_date"),
         "country",
@@ -124,6 +124,21 @@ def first_rows(rollup: DataFrame, period: str, limit: int) -> DataFrame:
     )
 
 
+def requests_without_data(requests: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Requests that are 'incomplete', name an 'unknown_place', or have 'no_readings' among the `location_days`."""
+
+    def failing(dashboard: str, place: list[str]) -> DataFrame:
+        selection = [*place, "selected_date"]
+        places = sightings.selectExpr(*place, "true AS known").distinct()
+        days = sightings.selectExpr(*place, "measurement_date AS selected_date").distinct()
+        reason = f"""CASE WHEN {" OR ".join(f"{choice} IS NULL" for choice in selection)} THEN 'incomplete'
+                          WHEN known THEN 'no_readings' ELSE 'unknown_place' END"""
+        unmatched = requests.where(F.col("dashboard") == dashboard).join(days, selection, "left_anti")
+        return unmatched.join(places, place, "left").selectExpr("request_id", "dashboard", f"{reason} AS reason")
+
+    return failing("trend", CHOSEN_STATION).union(failing("map", ["state"])).distinct()
+
+
 def aqi_known_at_request(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """For each trend request, the station's newest AQI whose readings had all landed by then.
 

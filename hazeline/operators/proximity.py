@@ -16,6 +16,7 @@ from hazeline.operators.joins import union_all, with_group_values
 from hazeline.runtime import checkpoint, scratch_table
 
 NEIGHBOUR = ["neighbour_latitude", "neighbour_longitude"]
+NEIGHBOURS = 5
 # Halving 50 km this often gives cells under a metre, the unit that distances are rounded to.
 GRID_LEVELS = 17
 FEW_POINTS = 32
@@ -44,7 +45,7 @@ def _length(component: str) -> str:
     return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in _AXES)})"
 
 
-def nearest_neighbours(points: DataFrame, neighbours: int = 5, within_m: int = 50_000) -> DataFrame:
+def nearest_neighbours(points: DataFrame, neighbours: int = NEIGHBOURS, within_m: int = 50_000) -> DataFrame:
     """Each point's nearest other points up to ``within_m`` away; ties go to the least coordinates.
 
     A point searches at the finest level where its own cell still holds enough neighbours, and only

@@ -1,12 +1,14 @@
 """Measured hourly series, in which missing stays apart from zero, and analyses along them.
 
 Windows here run over one station or city *after* reduction to clock hours. However many readings
-that key has, its window holds one row per hour of history, or seven where pollutants are rows.
+that key has, its window holds one row per hour of history. Pollutants are windowed side by side
+and unpivoted last, so that a seventh of the rows is shuffled and sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.columns import CITY, LABELS, POINT, STATION
@@ -50,69 +52,83 @@ def long_series(hours: DataFrame) -> DataFrame:
     return hours.selectExpr(*others, f"stack({len(labels)}, {stacked}) AS (pollutant, value)").where("value IS NOT NULL")
 
 
-def _sensor_series(hours: DataFrame) -> DataFrame:
-    # Shuffling the wide rows by station spares windows per sensor a shuffle of seven times as many.
-    return long_series(hours.repartition(*STATION))
+def _station_clock() -> WindowSpec:
+    # With the most telling name first, most comparisons of the sort end at the first column.
+    return Window.partitionBy(*reversed(STATION)).orderBy("hour_number")
 
 
-def _with_run(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``run``, which is equal for rows of one key in consecutive hours."""
-    return rows.withColumn("run", F.col("hour_number") - F.row_number().over(Window.partitionBy(*keys).orderBy("hour_number")))
-
-
-def _run_extent() -> list:
-    return [
-        hour_start("min(hour_number)").alias("first_hour"),
-        hour_start("max(hour_number)").alias("last_hour"),
-        F.count("*").alias("hours"),
-    ]
+def _per_value(hours: DataFrame, fields: Callable[[str], dict[str, Column]]) -> DataFrame:
+    """One row per measured value, with the ``fields`` that are worked out from its pollutant's column."""
+    packed = {
+        label: F.when(F.isnotnull(label), F.struct(*(field.alias(name) for name, field in fields(label).items())))
+        for label in LABELS
+    }
+    return long_series(hours.withColumns(packed)).select(*SENSOR, "hour_number", "hour_ts", "value.*")
 
 
 def trailing_means(hours: DataFrame) -> DataFrame:
     """Each value's trailing 8-hour and 24-hour mean and 24-hour maximum. Missing hours are skipped."""
-    in_time = Window.partitionBy(*SENSOR).orderBy("hour_number")
-    last_8, last_24 = in_time.rangeBetween(-7, 0), in_time.rangeBetween(-23, 0)
-    series = _sensor_series(hours).withColumn("level", F.col("value").cast("double"))
-    return series.select(
-        *SENSOR,
-        "hour_ts",
-        F.count("*").over(last_8).cast("int").alias("hours_8"),
-        F.avg("level").over(last_8).alias("mean_8"),
-        F.count("*").over(last_24).cast("int").alias("hours_24"),
-        F.avg("level").over(last_24).alias("mean_24"),
-        F.max("value").over(last_24).alias("max_24"),
-    )
+    frames = {span: _station_clock().rangeBetween(1 - span, 0) for span in (8, 24)}
+
+    def totals(label: str) -> dict[str, Column]:
+        return {
+            **{f"count_{span}": F.count(label).over(frame) for span, frame in frames.items()},
+            **{f"sum_{span}": F.sum(label).over(frame) for span, frame in frames.items()},
+            "peak": F.max(label).over(frames[24]),
+        }
+
+    # A sliding frame is summed anew for every row, and longs add far faster than decimals.
+    millionths = hours.withColumns({label: F.expr(f"bigint({label} * {values.MILLIONTHS})") for label in LABELS})
+    means = [
+        (f"int(count_{span}) AS hours_{span}", f"sum_{span} / (count_{span} * {values.MILLIONTHS}) AS mean_{span}")
+        for span in frames
+    ]
+    peak = f"CAST(peak * 0.000001 AS {values.VALUE_TYPE}) AS max_24"
+    return _per_value(millionths, totals).selectExpr(*SENSOR, "hour_ts", *chain(*means), peak)
 
 
 def bridge_gaps(hours: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     """The long series plus linearly interpolated rows, marked ``filled``, for its short gaps."""
-    in_time = Window.partitionBy(*SENSOR).orderBy("hour_number")
-    spans = _sensor_series(hours).select(
-        *SENSOR,
-        "hour_number",
-        F.col("value").cast("double").alias("start"),
-        F.lead("value").over(in_time).cast("double").alias("end"),
-        (F.lead("hour_number").over(in_time) - F.col("hour_number")).alias("span"),
-    )
-    steps = F.expr(f"explode(sequence(0, if(span - 1 <= {max_missing_hours}, span - 1, 0)))")
-    return spans.withColumn("step", steps).select(
+    within_reach = _station_clock().rangeBetween(1, max_missing_hours + 1)
+
+    def next_value(label: str) -> dict[str, Column]:
+        return {
+            "start": F.col(label),
+            "end": F.first(label, ignorenulls=True).over(within_reach),
+            "end_hour": F.min(F.expr(f"nvl2({label}, hour_number, NULL)")).over(within_reach),
+        }
+
+    spans = _per_value(hours.withColumns({label: F.expr(f"double({label})") for label in LABELS}), next_value)
+    steps = F.expr("explode(sequence(0, coalesce(end_hour - hour_number - 1, 0)))")
+    return spans.withColumn("step", steps).selectExpr(
         *SENSOR,
-        hour_start("hour_number + step").alias("hour_ts"),
-        F.expr("if(step = 0, start, start + (end - start) * step / span) AS value"),
-        F.expr("step > 0 AS filled"),
+        "if(step = 0, hour_ts, hour_ts + step * INTERVAL 1 HOUR) AS hour_ts",
+        "if(step = 0, start, start + (end - start) * step / (end_hour - hour_number)) AS value",
+        "step > 0 AS filled",
     )
 
 
 def repeated_value_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours in which a sensor gave the same value."""
-    same_value = [*SENSOR, "value"]
-    runs = _with_run(_sensor_series(hours), same_value).groupBy(*same_value, "run").agg(*_run_extent())
-    return runs.where(F.col("hours") >= min_hours).select(*SENSOR, "first_hour", "last_hour", "hours", "value")
+    clock = _station_clock()
+
+    def changes(label: str, step: int) -> Column:
+        adjacent = F.lead("hour_number", step).over(clock) == F.expr(f"hour_number + {step}")
+        return ~F.equal_null(F.when(adjacent, F.lead(label, step).over(clock)), F.col(label))
+
+    def run(label: str) -> dict[str, Column]:
+        since = F.max(F.when(changes(label, -1), F.col("hour_number"))).over(clock)
+        return {"value": F.col(label), "since": since, "ends": changes(label, 1)}
+
+    ends = _per_value(hours, run).withColumn("hours", F.expr("bigint(hour_number - since + 1)"))
+    return ends.where(f"ends AND hours >= {min_hours}").select(
+        *SENSOR, hour_start("since").alias("first_hour"), F.col("hour_ts").alias("last_hour"), "hours", "value"
+    )
 
 
 def outages(hours: DataFrame) -> DataFrame:
     """The stretches without any measurement after a station's first, up to the network's newest hour."""
-    next_up = F.lead("hour_number").over(Window.partitionBy(*STATION).orderBy("hour_number"))
+    next_up = F.lead("hour_number").over(_station_clock())
     last_up = checkpoint(
         hours.select(*STATION, "hour_number", next_up.alias("next_up")).where("next_up IS DISTINCT FROM hour_number + 1")
     )
@@ -138,9 +154,16 @@ def severe_spells(city_hours: DataFrame, threshold: int = SEVERE_AQI) -> DataFra
         .agg(F.max("aqi").alias("aqi"))
         .where(F.col("aqi") > threshold)
     )
-    peak_hour = hour_start("max_by(hour_number, struct(aqi, -hour_number))").alias("peak_hour")
-    spells = _with_run(severe, CITY).groupBy(*CITY, "run")
-    return spells.agg(*_run_extent(), F.max("aqi").alias("peak_aqi"), peak_hour).drop("run")
+    # Within a run, the hour and the row number rise together.
+    run = F.col("hour_number") - F.row_number().over(Window.partitionBy(*CITY).orderBy("hour_number"))
+    spells = severe.withColumn("run", run).groupBy(*CITY, "run")
+    return spells.agg(
+        hour_start("min(hour_number)").alias("first_hour"),
+        hour_start("max(hour_number)").alias("last_hour"),
+        F.count("*").alias("hours"),
+        F.max("aqi").alias("peak_aqi"),
+        hour_start("max_by(hour_number, struct(aqi, -hour_number))").alias("peak_hour"),
+    ).drop("run")
 
 
 def location_versions(readings: DataFrame) -> DataFrame:

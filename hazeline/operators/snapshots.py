@@ -61,10 +61,13 @@ def checked_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def landing_outcomes(checked: DataFrame, landed_names: DataFrame) -> DataFrame:
-    """Decide which `checked_responses` land: the first for each name that is not yet taken."""
-    target = F.concat(documents.landing_stem("feed", "snapshot_ts"), F.lit(".json.gz"))
-    named = checked.withColumn("target_name", target)
+def with_target_name(checked: DataFrame) -> DataFrame:
+    """Add the name under which each of the `checked_responses` would land; null if it has a fault."""
+    return checked.withColumn("target_name", F.concat(documents.landing_stem("feed", "snapshot_ts"), F.lit(".json.gz")))
+
+
+def landing_outcomes(named: DataFrame, landed_names: DataFrame) -> DataFrame:
+    """Decide which responses land: the first for each target name that is not among ``landed_names``."""
     sound = named.where("fault IS NULL")
     taken = landed_names.selectExpr("file_name AS target_name", "true AS taken").distinct()
     claims = (

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hazeline.columns import POINT
 from hazeline.functions.geo import EARTH_RADIUS_M, distance_m, on_earth
 from hazeline.functions.times import hour_number, hour_start
-from hazeline.operators.proximity import NEIGHBOUR
+from hazeline.functions.values import median_of
+from hazeline.operators.joins import key_set
+from hazeline.operators.proximity import NEIGHBOUR, NEIGHBOURS
 
 MIN_NEIGHBOURS = 3
 
@@ -20,12 +22,9 @@ MIN_WEIGHT_DISTANCE_M = 1000
 CELL_DEGREES = (4, 1, 0.25)
 
 
-def _rated_points(scored: DataFrame) -> DataFrame:
-    return scored.where(on_earth()).where("aqi > 0")
-
-
 def _point_days(scored: DataFrame) -> DataFrame:
-    days = _rated_points(scored).groupBy(F.to_date("index_record_ts").alias("measurement_date"), *POINT)
+    rated = scored.where(on_earth()).where("aqi > 0")
+    days = rated.groupBy(F.to_date("index_record_ts").alias("measurement_date"), *POINT)
     return days.agg(F.count("*").alias("station_hours"), F.sum("aqi").alias("aqi_sum"), F.max("aqi").alias("max_aqi"))
 
 
@@ -35,20 +34,26 @@ def point_hours(scored: DataFrame) -> DataFrame:
 
 
 def neighbour_verdicts(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Call `point_hours` 'high' or 'low' where they are off their neighbours' median by more than a factor of two."""
-    rated = hourly.where("aqi > 0")
+    """Call `point_hours` 'high' or 'low' where they are off their neighbours' median by more than a factor of two.
+
+    Each value is sent to the points that have it as a neighbour, and to its own point at position 0.
+    """
+    itself = neighbours.selectExpr(*POINT, *POINT, "0")
+    receivers = key_set(neighbours.select(*POINT, *NEIGHBOUR, "position").union(itself))
+    own, *others = (f"max(if(position = {position}, sent, NULL))" for position in range(NEIGHBOURS + 1))
     around = (
-        rated.join(neighbours.select(*POINT, *NEIGHBOUR), POINT)
-        .join(rated.toDF(*NEIGHBOUR, "hour", "neighbour_aqi"), [*NEIGHBOUR, "hour"])
-        .groupBy(*POINT, "hour", "aqi")
-        .agg(F.expr("int(count(*)) AS neighbours"), F.expr("sort_array(collect_list(neighbour_aqi)) AS levels"))
-        .where(F.col("neighbours") >= MIN_NEIGHBOURS)
-        .withColumn("neighbour_median", F.expr("(levels[(neighbours - 1) div 2] + levels[neighbours div 2]) / 2"))
+        hourly.where("aqi > 0")
+        .toDF(*NEIGHBOUR, "hour", "sent")
+        .join(receivers, NEIGHBOUR)
+        .groupBy(*POINT, "hour")
+        .agg(F.expr(f"{own} AS aqi"), F.expr(f"array({', '.join(others)}) AS levels"), F.expr("int(count(*) - 1) AS neighbours"))
+        .where(f"aqi IS NOT NULL AND neighbours >= {MIN_NEIGHBOURS}")
+        .withColumn("levels", F.expr("slice(sort_array(levels), -neighbours, neighbours)"))
+        .withColumn("neighbour_median", median_of("levels"))
     )
     verdict = "CASE WHEN aqi > 2 * neighbour_median THEN 'high' WHEN 2 * aqi < neighbour_median THEN 'low' ELSE 'ok' END"
-    return around.select(
-        *POINT, hour_start("hour").alias("hour_ts"), "aqi", "neighbours", "neighbour_median", F.expr(verdict).alias("verdict")
-    )
+    hour_ts = hour_start("hour").alias("hour_ts")
+    return around.select(*POINT, hour_ts, "aqi", "neighbours", "neighbour_median", F.expr(verdict).alias("verdict"))
 
 
 def interpolated_surface(scored: DataFrame) -> DataFrame:

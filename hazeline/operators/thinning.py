@@ -1,7 +1,9 @@
 """Thinning long AQI series for charts, within a fixed vertical error."""
 
+from collections.abc import Sequence
 from itertools import cycle, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ ship_with_tasks(__name__)
 TOLERANCE = 10
 POINTS_PER_BLOCK = 1024
 
-Point = tuple[int, int]
+# A time in microseconds and an AQI.
+Point = Sequence[int]
 
 
 def thin_series(series: DataFrame, tolerance: int = TOLERANCE, points_per_block: int = POINTS_PER_BLOCK) -> DataFrame:
@@ -56,11 +59,12 @@ def thin_series(series: DataFrame, tolerance: int = TOLERANCE, points_per_block:
 
 def _thin_block(block: pa.Table, tolerance: int) -> pa.Table:
     block = block.sort_by("measurement_time")
-    times = block["measurement_time"].cast(pa.int64()).to_pylist()
-    line, place = [], []
-    for time, aqi, outline in zip(times, block["aqi"].to_pylist(), block["outline"].to_pylist()):
-        line += [*map(tuple, outline), (time, aqi)]
-        place.append(len(line) - 1)
+    own = np.column_stack([block["measurement_time"].cast(pa.int64()), block["aqi"]])
+    outlines = block["outline"].combine_chunks()
+    sizes = outlines.value_lengths().to_numpy()
+    dropped_earlier = outlines.flatten().flatten().to_numpy().reshape(-1, 2)
+    line = np.insert(own, np.repeat(np.arange(len(own)), sizes), dropped_earlier, axis=0).tolist()
+    place = (np.cumsum(sizes + 1) - 1).tolist()
 
     kept = []
     for row in range(block.num_rows):
@@ -73,11 +77,12 @@ def _thin_block(block: pa.Table, tolerance: int) -> pa.Table:
     for end, neighbour in ((0, min(1, kept[-1])), (-1, max(0, kept[-1] - 1))):
         needed[end] = block["series_end"][end].as_py() or (block["needed"][end].as_py() and neighbour in kept)
     stops = [-1, *(place[row] for row in kept)]
-    outlines = [_outline(line[start + 1 : stop]) for start, stop in pairwise(stops)]
+    whole_series = block.num_rows == block["total"][0].as_py()
+    carried = [[] if whole_series else _outline(line[start + 1 : stop]) for start, stop in pairwise(stops)]
     return (
         block.select([*STATION, "measurement_time", "aqi", "series_points"])
         .take(kept)
-        .append_column("outline", pa.array(outlines, pa.list_(pa.list_(pa.int64()))))
+        .append_column("outline", pa.array(carried, pa.list_(pa.list_(pa.int64()))))
         .append_column("needed", pa.array(needed))
     )
 

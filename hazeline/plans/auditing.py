@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import audits, corrections, star
+from hazeline.operators import audits, corrections, snapshots, star
 from hazeline.operators.station_hours import STATION_HOUR_KEY
 from hazeline.plans import derived
 from hazeline.runtime import checkpoint, spread
@@ -13,6 +13,12 @@ def _landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(LANDED_FILES.read(spark, data_dir), "file_name")
 
 
+def unloadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that a load would quarantine, each with its first fault. Nothing is written."""
+    checked = snapshots.with_header(_landed_files(spark, data_dir))
+    return checked.where("fault IS NOT NULL").select("file_name", "feed", "file_load_ts", "fault")
+
+
 def snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loadable copy of each snapshot, which one wins, and whether a copy differs from the winner."""
     return audits.snapshot_copies(_landed_files(spark, data_dir))

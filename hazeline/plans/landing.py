@@ -32,11 +32,12 @@ def land(responses: DataFrame, folder: LandingFolder, landed_elsewhere: DataFram
 
     A snapshot is new unless its name is in the folder or among the files ``landed_elsewhere``.
     """
-    taken = folder.listing(SNAPSHOT_FILE_PATTERN).select("file_name")
+    responses = spread(responses, "response_id")
+    named = checkpoint(snapshots.with_target_name(snapshots.checked_responses(responses)))
+    taken = folder.existing(named.selectExpr("target_name AS file_name").dropna().distinct())
     if landed_elsewhere is not None:
         taken = taken.union(landed_elsewhere.select("file_name"))
-    responses = spread(responses, "response_id")
-    outcomes = checkpoint(snapshots.landing_outcomes(checkpoint(snapshots.checked_responses(responses)), taken))
+    outcomes = checkpoint(snapshots.landing_outcomes(named, taken))
 
     chosen = key_set(outcomes.where("outcome = 'landed'").select("response_id", "target_name"))
     if not chosen.isEmpty():

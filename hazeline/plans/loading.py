@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import FILE_VERSION
 from hazeline.operators import snapshots
-from hazeline.operators.joins import key_set
+from hazeline.operators.joins import key_set, matching, not_matching
 from hazeline.runtime import checkpoint, run_concurrently, spread
 from hazeline.sources.inputs import LANDED_FILES, LOAD_HISTORY
 from hazeline.sources.landing import LandingFolder
@@ -58,7 +58,7 @@ def load_pending(
     Otherwise a quarantined file is looked at again only once it has changed.
     """
     files = _files_in(landing)
-    pending = _not_loaded(files, warehouse)
+    pending = files.select(*FILE_VERSION).join(warehouse.read(RAW_SNAPSHOTS), "file_name", "left_anti")
     if history is not None:
         pending = pending.join(history, "file_name", "left_anti")
     pending = key_set(pending if whole_feeds else _not_quarantined(pending, warehouse))
@@ -90,8 +90,10 @@ def load_pending(
 def load_delivered(files: DataFrame, warehouse: Warehouse) -> None:
     """Like `load_pending`, for a stream's batch: the files are likely all new, and are read just once."""
     checked = _check(spread(files, "file_name"), _last_id(warehouse))
-    new = checked.join(key_set(_not_loaded(checked, warehouse)), "file_name", "left_semi")
-    _append(new.where("fault IS NULL"), new.where("fault IS NOT NULL"), warehouse)
+    if last_batch(warehouse):
+        repeated = matching(warehouse.read(RAW_SNAPSHOTS).select("file_name"), key_set(checked.select("file_name")))
+        checked = not_matching(checked, key_set(repeated))
+    _append(checked.where("fault IS NULL"), checked.where("fault IS NOT NULL"), warehouse)
 
 
 def _files_in(landing: LandingArea) -> DataFrame:
@@ -102,10 +104,6 @@ def _as_arrived(files: DataFrame, landing: LandingArea) -> DataFrame:
     return landing.with_arrival_times(files) if isinstance(landing, LandingFolder) else files
 
 
-def _not_loaded(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return files.select(*FILE_VERSION).join(warehouse.read(RAW_SNAPSHOTS), "file_name", "left_anti")
-
-
 def _not_quarantined(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return files.join(warehouse.read(REJECTED_FILES), FILE_VERSION, "left_anti")
 

@@ -62,12 +62,23 @@ def update_model(changed_snapshots: DataFrame, warehouse: Warehouse) -> None:
     """Recompute what depends on the stored readings at the times of ``changed_snapshots``."""
     times = key_set(changed_snapshots.select("index_record_ts"))
     days = days_of(times, "index_record_ts")
-    if days:
-        _update_station_level(times, days, warehouse)
-        _update_city_level(times, days, warehouse)
+    if not days:
+        return
+    hours = _update_station_hours(times, days, warehouse)
+    sightings = checkpoint(star.location_days(hours))
+    locations, *_ = run_concurrently(
+        warehouse.spark,
+        lambda: _locations_after(sightings, days, warehouse),
+        lambda: warehouse.replace_partitions(tables.AIR_QUALITY_FACT, star.fact_table(hours), clustered=True),
+        lambda: warehouse.replace_partitions(tables.AQI_WIDE, wide_table(hours), clustered=True),
+    )
+    _update_rollups(times, days, locations, warehouse)
+    # These two go last: until they are replaced, a second run finds the same changes of location.
+    warehouse.update(tables.DIM_LOCATION, lambda _: locations)
+    warehouse.replace_partitions(tables.LOCATION_DAYS, sightings)
 
 
-def _update_station_level(times: DataFrame, days: list[date], warehouse: Warehouse) -> None:
+def _update_station_hours(times: DataFrame, days: list[date], warehouse: Warehouse) -> DataFrame:
     def replace_times(table: Table, fresh: DataFrame) -> None:
         warehouse.update(table, lambda rows: replace_matching(rows, times, fresh), days)
 
@@ -79,37 +90,43 @@ def _update_station_level(times: DataFrame, days: list[date], warehouse: Warehou
         # A snapshot is only ever replaced by another one, so no time and no day can vanish.
         lambda: warehouse.update(tables.DIM_DATE, lambda rows: rows.union(star.date_dimension(times)).distinct()),
     )
-    hours = warehouse.read(tables.STATION_HOUR, days)
-    run_concurrently(
-        warehouse.spark,
-        lambda: warehouse.replace_partitions(tables.AQI_WIDE, wide_table(hours), clustered=True),
-        lambda: warehouse.replace_partitions(tables.AIR_QUALITY_FACT, star.fact_table(hours), clustered=True),
-        lambda: warehouse.replace_partitions(tables.LOCATION_DAYS, star.location_days(hours)),
-    )
-
-
-def _update_city_level(times: DataFrame, days: list[date], warehouse: Warehouse) -> None:
-    """Update the rollups at ``times``, and on all days for cities that gained or lost a name at some point."""
-    sightings = warehouse.read(tables.LOCATION_DAYS)
-    locations = checkpoint(sightings.drop("measurement_date").distinct())
-    either = locations.unionByName(warehouse.read(tables.DIM_LOCATION))
-    gained_or_lost = key_set(either.groupBy(*either.columns).count().where("count = 1").select("location_pk", *CITY))
-    cities = gained_or_lost.select(*CITY)
-    all_days = {*days, *days_of(matching(sightings, gained_or_lost.select("location_pk")), "measurement_date")}
-
-    fact = warehouse.read(tables.AIR_QUALITY_FACT, days)
-    fresh = star.city_hours(matching(fact, times), not_matching(locations, cities))
-    if not cities.isEmpty():
-        their_locations = key_set(matching(locations, cities))
-        their_points = their_locations.selectExpr("location_pk AS location_fk")
-        their_facts = matching(warehouse.read(tables.AIR_QUALITY_FACT, all_days), their_points)
-        fresh = fresh.unionByName(star.city_hours(their_facts, matching(locations, cities)))
-
-    stale_times = times.toDF("measurement_time")
-    warehouse.update(tables.CITY_HOUR, lambda rows: replace_matching(not_matching(rows, cities), stale_times, fresh), all_days)
-    warehouse.replace_partitions(tables.CITY_DAY, star.city_days(warehouse.read(tables.CITY_HOUR, all_days)))
-    # The dimension goes last: until it is replaced, a second run finds the same cities to recompute.
-    warehouse.replace(tables.DIM_LOCATION, locations)
+    return warehouse.read(tables.STATION_HOUR, days)
+
+
+def _locations_after(sightings: DataFrame, days: list[date], warehouse: Warehouse) -> DataFrame:
+    """The location dimension once ``days`` have these sightings. Other days are read only if one was withdrawn."""
+    warehouse.recover(tables.DIM_LOCATION)
+    known = warehouse.read(tables.DIM_LOCATION)
+    seen_before = warehouse.read(tables.LOCATION_DAYS, days).select(*known.columns)
+    withdrawn = key_set(not_matching(seen_before, sightings.select(*known.columns)))
+    if not withdrawn.isEmpty():
+        other_days = set(warehouse.partitions(tables.LOCATION_DAYS)) - set(map(str, days))
+        sightings = sightings.unionByName(matching(warehouse.read(tables.LOCATION_DAYS, other_days), withdrawn))
+    return checkpoint(replace_matching(known, withdrawn, sightings).distinct())
+
+
+def _update_rollups(times: DataFrame, days: list[date], locations: DataFrame, warehouse: Warehouse) -> None:
+    """Update the rollups at ``times``, and at all times for cities that gained or lost a name at a known point."""
+    known = warehouse.read(tables.DIM_LOCATION)
+    in_only_one = known.unionByName(locations).groupBy(*known.columns).count().where("count = 1")
+    renamed = key_set(matching(in_only_one, known.select("location_pk")).select("location_pk", *CITY))
+    cities = renamed.select(*CITY)
+
+    facts = matching(warehouse.read(tables.AIR_QUALITY_FACT, days), times)
+    fresh = star.city_hours(facts, not_matching(locations, cities))
+    if not renamed.isEmpty():
+        sightings = matching(warehouse.read(tables.LOCATION_DAYS), renamed.select("location_pk"))
+        days = sorted({*days, *days_of(sightings, "measurement_date")})
+        their_locations = matching(locations, cities)
+        their_points = key_set(their_locations.selectExpr("location_pk AS location_fk"))
+        their_facts = matching(warehouse.read(tables.AIR_QUALITY_FACT, days), their_points)
+        fresh = fresh.unionByName(star.city_hours(their_facts, their_locations))
+
+    def swap_stale_rows(rows: DataFrame) -> DataFrame:
+        return replace_matching(not_matching(rows, cities), times.toDF("measurement_time"), fresh)
+
+    warehouse.update(tables.CITY_HOUR, swap_stale_rows, days)
+    warehouse.replace_partitions(tables.CITY_DAY, star.city_days(warehouse.read(tables.CITY_HOUR, days)))
 
 
 def _as_stored(readings: DataFrame) -> DataFrame:

@@ -97,6 +97,11 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.chart_points(station_trend(spark, data_dir))
 
 
+def city_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station whose point stands for each fully named city on the map."""
+    return dashboards.anchor_locations(checkpoint(derived.locations(spark, data_dir)))
+
+
 def state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's point, AQI, colour and bubble size for every state and day that ``dashboard_requests`` asked for."""
     selections = dashboards.map_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
@@ -121,3 +126,9 @@ def aqi_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest AQI that had landed for the chosen station when each trend request was made, and its age."""
     readings, requests = STATION_READINGS.read(spark, data_dir), DASHBOARD_REQUESTS.read(spark, data_dir)
     return dashboards.aqi_known_at_request(readings, requests)
+
+
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard requests for a place and day without readings of its own, each with the reason."""
+    sightings = checkpoint(star.location_days(STATION_READINGS.read(spark, data_dir)))
+    return dashboards.requests_without_data(DASHBOARD_REQUESTS.read(spark, data_dir), sightings)

@@ -8,11 +8,13 @@ import uuid
 from collections.abc import Iterable
 from functools import partial
 
-import pyarrow.fs
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import utc_wall_clock
+from hazeline.operators.joins import key_set
 from hazeline.runtime import ship_with_tasks
 from hazeline.sources import files
 from hazeline.sources.inputs import FILE_STREAM_OPTIONS
@@ -37,7 +39,7 @@ class LandingFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._uri = files.qualified_uri(spark, self.root).rstrip("/")
-        self._arrival_log = f"{self.root}/_arrivals"
+        self._arrival_log = f"{self.root}/_log/arrivals"
         files.make_folder(spark, self.root)
 
     def write(self, documents: DataFrame) -> None:
@@ -67,15 +69,30 @@ class LandingFolder:
         texts = reader.text(self.root, wholetext=True, recursiveFileLookup=True)
         return texts.select(*self._lineage(), F.col("value").alias("payload"))
 
+    def existing(self, names: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` is taken. Executors look each one up, so the tree is never listed."""
+        uri = self._uri
+
+        def is_taken(file_names: pa.Array) -> pa.Array:
+            store, root = _open_store(uri)
+            found = store.get_file_info([f"{root}/{stored_path(name)}" for name in file_names.to_pylist()])
+            return pa.array([info.is_file for info in found], pa.bool_())
+
+        return names.where(F.arrow_udf(is_taken, "boolean").asNondeterministic()("file_name"))
+
     def with_arrival_times(self, documents: DataFrame) -> DataFrame:
-        """Give scanned files the feed and time that `write` logged; others keep those of their path."""
+        """Give scanned files (with ``file_md5``) the feed and time that `write` logged for that content, if any."""
         if not files.exists(self.spark, self._arrival_log):
             return documents
-        log = self.spark.read.schema(_ARRIVAL_COLUMNS).parquet(f"{self._arrival_log}/*.parquet")
-        first = log.groupBy("file_name", "file_md5").agg(F.min(F.struct("file_load_ts", "feed")).alias("arrival"))
-        matched = documents.withColumn("file_md5", F.md5("payload")).join(first, ["file_name", "file_md5"], "left")
-        logged = {name: F.coalesce(f"arrival.{name}", name) for name in ("feed", "file_load_ts")}
-        return matched.withColumns(logged).select(*documents.columns)
+        content = ["file_name", "file_md5"]
+        log = self.spark.read.schema(_ARRIVAL_COLUMNS).parquet(self._arrival_log)
+        first = key_set(
+            log.join(documents, content, "left_semi")
+            .groupBy(*content)
+            .agg(F.min("file_load_ts").alias("logged_time"), F.min("feed").alias("logged_feed"))
+        )
+        logged = {"feed": F.coalesce("logged_feed", "feed"), "file_load_ts": F.coalesce("logged_time", "file_load_ts")}
+        return documents.join(first, content, "left").withColumns(logged).select(*documents.columns)
 
     def _lineage(self) -> list[Column]:
         root_path = urllib.parse.unquote(urllib.parse.urlsplit(self._uri).path)
@@ -97,11 +114,15 @@ def _percent_decode(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _open_store(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
 def _write_files(root_uri: str, documents: Iterable[Row]) -> None:
-    store, root = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root_uri))
+    store, root = _open_store(root_uri)
     for file_name, payload in documents:
         target = f"{root}/{stored_path(file_name)}"
-        if store.get_file_info(target).type != pyarrow.fs.FileType.NotFound:
+        if store.get_file_info(target).is_file:
             continue
         content = payload.encode()
         if file_name.endswith(".gz"):

@@ -91,7 +91,10 @@ class Warehouse:
             return
         writer = self._writer(table, changed, clustered=False)
         writer.save(self._staging(table), mode="overwrite", partitionOverwriteMode="static")
-        self.set_note(f"pending_{table.name}", [str(day) for day in days])
+        promised = [str(day) for day in days]
+        if strays := set(self._partitions_in(self._staging(table), table)).difference(promised):
+            raise ValueError(f"The update of {table.name} would overwrite days that it did not read: {sorted(strays)}")
+        self.set_note(f"pending_{table.name}", promised)
         self.recover(table)
 
     def recover(self, table: Table) -> None:

@@ -12,7 +12,6 @@ from hazeline.functions.times import epoch_micros
 from hazeline.operators.joins import union_all
 from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, last_batch, load_delivered
 from hazeline.plans.refreshing import refresh
-from hazeline.runtime import checkpoint
 from hazeline.sources import tables
 from hazeline.sources.inputs import LANDED_FILES
 from hazeline.sources.warehouse import Warehouse

@@ -64,13 +64,12 @@ def test_bubbles_have_a_least_radius(spark):
 
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @given(st.sets(st.from_regex(r"-?[0159]{1,9}(\.[0459]{1,6})?", fullmatch=True), min_size=20))
-def test_text_rank_keeps_order_text_and_value(spark, numbers):
-    texts = sorted({*numbers, "NA", "-0", "999999999.999999"})
+def test_text_rank_keeps_text_order_and_the_rounded_value(spark, numbers):
+    texts = sorted({*numbers, "NA", "-0", "-0.5", "0.9", "00", "000000000.5", "000000001", "1.9", "10", "999999999.9"})
     ranked = frame(spark, "text string", [(text,) for text in texts]).select(values.text_rank("text").alias("rank"))
-    ranks, decoded, wholes = zip(*ranked.select("rank", values.text_from_rank("rank"), values.whole_from_rank("rank")).collect())
+    ranks, wholes = zip(*ranked.select("rank", values.whole_from_rank("rank")).collect())
 
-    assert list(ranks) == sorted(set(ranks))
-    assert list(decoded) == texts
+    assert list(ranks) == sorted(ranks)
     assert list(wholes) == [0 if text == "NA" else half_away(Decimal(text)) for text in texts]
 
 

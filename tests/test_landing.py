@@ -8,6 +8,7 @@ import urllib.request
 
 import pytest
 
+from hazeline.operators.snapshots import with_load_audit
 from hazeline.plans.landing import land, poll
 from hazeline.sources import feeds
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES
@@ -69,7 +70,7 @@ def test_a_snapshot_lands_once_and_is_never_overwritten(spark, tmp_path):
 
     assert [row.file_name for row in folder.listing().collect()] == [TARGET]
     assert gzip.decompress((tmp_path / TARGET).read_bytes()).decode() == first
-    assert folder.with_arrival_times(folder.scan()).first().file_load_ts == at(13.5)
+    assert folder.with_arrival_times(with_load_audit(folder.scan())).first().file_load_ts == at(13.5)
 
 
 def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):
