@@ -95,7 +95,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job over the input tables."""
     job = all_jobs()[args.job]
     folders = {"root": args.warehouse, "landing_dir": args.landing}
-    return job(spark, args.data, **{name: folders[name] for name in inspect.signature(job).parameters if name in folders})
+    accepted = inspect.signature(job).parameters
+    return job(spark, args.data, **{name: folder for name, folder in folders.items() if name in accepted})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         for option in (*required, *optional):
             options.add_argument(option, required=option in required, **_OPTIONS[option])
-        options.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its start")
+        options.add_argument("--output", help="write the whole result to this new Parquet folder")
         return options
 
     command("poll", _poll, "--feeds", "--landing")

@@ -1,8 +1,8 @@
 """Source apportionment by non-negative matrix factorisation.
 
-Every station-hour is explained as a non-negative mix of a few source profiles. The profiles start
-from the pollutants that typically mark each source and are then learned from the data, so a name
-says what a profile resembles. It is no proof of origin.
+Every station-hour is explained as a non-negative mix of a few source profiles. Each source has a
+tracer, a pollutant that is put down to it alone; this ties the profiles to their names. How the
+other pollutants divide among the sources is learned. The result is an indication, not proof of origin.
 """
 
 import numpy as np
@@ -16,12 +16,7 @@ from hazeline.runtime import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SOURCE_MARKERS = {
-    "traffic": ("NO2", "CO"),
-    "dust": ("PM10", "PM25"),
-    "industry": ("SO2", "NH3"),
-    "photochemical": ("O3",),
-}
+SOURCE_TRACERS = {"traffic": "NO2", "dust": "PM10", "industry": "SO2", "photochemical": "O3"}
 GRID_STEPS = 8
 FIT_SWEEPS = 200
 MIX_SWEEPS = 40
@@ -42,22 +37,22 @@ def source_shares(hours: DataFrame) -> DataFrame:
     def contributions(mixtures: pa.Array) -> pa.Array:
         scaled = mixtures.flatten().to_numpy().reshape(len(mixtures), -1) / scale
         strengths = _refine(np.zeros((len(scaled), len(profiles))), profiles / scale, scaled, MIX_SWEEPS)
-        return pa.StructArray.from_arrays(list(strengths.T), list(SOURCE_MARKERS))
+        return pa.StructArray.from_arrays(list(strengths.T), list(SOURCE_TRACERS))
 
-    split = F.arrow_udf(contributions, ", ".join(f"{source} double" for source in SOURCE_MARKERS))
+    split = F.arrow_udf(contributions, ", ".join(f"{source} double" for source in SOURCE_TRACERS))
     cities = (
         observations.withColumn("parts", split(F.array(*LABELS)))
         .groupBy(*CITY)
-        .agg(F.count("*").alias("station_hours"), *(F.sum(f"parts.{source}").alias(source) for source in SOURCE_MARKERS))
+        .agg(F.count("*").alias("station_hours"), *(F.sum(f"parts.{name}").alias(name) for name in SOURCE_TRACERS))
     )
-    total = " + ".join(SOURCE_MARKERS)
+    total = " + ".join(SOURCE_TRACERS)
     sources = [
         F.struct(
             F.lit(source).alias("source"),
             F.expr(f"round(try_divide({source}, {total}), {PARAMETER_DIGITS}) AS share"),
             F.lit(profile.tolist()).alias("profile"),
         )
-        for source, profile in zip(SOURCE_MARKERS, profiles)
+        for source, profile in zip(SOURCE_TRACERS, profiles)
     ]
     return cities.select(*CITY, F.inline(F.array(*sources)), "station_hours")
 
@@ -67,31 +62,40 @@ def learn_profiles(observations: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     Observations of nearly the same make-up say the same about the sources, whatever their size.
     So one pass over all of them averages each cell of a grid over make-ups, and the factorisation
-    runs on the cell means. The grid has fewer than 300,000 cells for any amount of data.
+    runs on the cell means. The grid has fewer than 200,000 cells for any amount of data.
     """
     total = " + ".join(LABELS)
     cell = [F.expr(f"floor(sqrt({label} / ({total})) * {GRID_STEPS}) AS cell_{label}") for label in LABELS]
-    cells = observations.groupBy(*cell).agg(F.count("*").alias("count"), *(F.avg(label).alias(label) for label in LABELS))
+    cells = observations.groupBy(*cell).agg(F.count("*").alias("count"), *(F.avg(p).alias(p) for p in LABELS))
     summary = np.array(sorted(cells.select("count", *LABELS).collect())).reshape(-1, 1 + len(LABELS))
     counts, means = summary[:, :1], summary[:, 1:]
 
     scale = (counts * means).sum(axis=0) / max(counts.sum(), 1)
     scale = np.maximum(scale.round(PARAMETER_DIGITS), 1)
-    weighted = np.sqrt(counts) * means / scale
-    profiles = np.array([[1.0 if label in markers else 0.1 for label in LABELS] for markers in SOURCE_MARKERS.values()])
-    strengths = np.zeros((len(weighted), len(profiles)))
+    # At unit length every observation has the same say, and a spike cannot draw a profile to itself.
+    weighted = np.sqrt(counts) * (means / scale) / np.linalg.norm(means / scale, axis=1, keepdims=True)
+
+    tracers = np.array([[label == tracer for label in LABELS] for tracer in SOURCE_TRACERS.values()])
+    allowed = tracers | ~tracers.any(axis=0)
+    profiles, strengths = np.where(tracers, 1, 0.25 * allowed), np.zeros((len(weighted), len(tracers)))
     for _ in range(FIT_SWEEPS):
         strengths = _refine(strengths, profiles, weighted, sweeps=3)
-        profiles = np.maximum(_refine(profiles.T, strengths.T, weighted.T, sweeps=1).T, 1e-12)
+        profiles = np.maximum(_refine(profiles.T, strengths.T, weighted.T, 1, allowed.T).T, 1e-12)
     profiles = profiles * scale
     return (profiles / profiles.sum(axis=1, keepdims=True)).round(PARAMETER_DIGITS), scale
 
 
-def _refine(factor: np.ndarray, basis: np.ndarray, target: np.ndarray, sweeps: int) -> np.ndarray:
-    """Bring ``factor @ basis`` closer to ``target`` by coordinate descent that keeps ``factor`` non-negative."""
-    factor = np.array(factor, order="F")
+def _refine(
+    factor: np.ndarray, basis: np.ndarray, target: np.ndarray, sweeps: int, allowed: np.ndarray | bool = True
+) -> np.ndarray:
+    """Bring ``factor @ basis`` closer to ``target`` by coordinate descent.
+
+    ``factor`` stays non-negative, and zero wherever it is not ``allowed``.
+    """
+    factor, allowed = np.array(factor, order="F"), np.broadcast_to(allowed, factor.shape)
     gram, projected = basis @ basis.T, target @ basis.T
     for _ in range(sweeps):
         for k in np.flatnonzero(np.diag(gram)):
-            factor[:, k] = np.maximum(0, factor[:, k] + (projected[:, k] - factor @ gram[k]) / gram[k, k])
+            step = (projected[:, k] - factor @ gram[k]) / gram[k, k]
+            factor[:, k] = allowed[:, k] * np.maximum(0, factor[:, k] + step)
     return factor

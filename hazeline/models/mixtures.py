@@ -52,7 +52,8 @@ def principal_components(hours: DataFrame, components: int = 3) -> DataFrame:
             direction, share = directions[:, -component], variances[-component] / len(LABELS)
             direction = direction * np.sign(max(direction, key=abs))
             rows += [(component, label, loading, share, observations) for label, loading in zip(LABELS, direction)]
-    return hours.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(_LOADINGS.names, r)) for r in rows], _LOADINGS))
+    loadings = pa.Table.from_pylist([dict(zip(_LOADINGS.names, row)) for row in rows], _LOADINGS)
+    return hours.sparkSession.createDataFrame(loadings)
 
 
 def mixture_outliers(hours: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:

@@ -36,7 +36,8 @@ def mean_and_covariance(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def linear_combination(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
     """A fitted linear model as a column, so that applying it needs no Python."""
-    terms = (f"{weight:.{PARAMETER_DIGITS}f}D * {name}" for weight, name in zip([intercept, *weights], ["1", *features]))
+    weighted = zip([intercept, *weights], ["1", *features], strict=True)
+    terms = (f"{weight:.{PARAMETER_DIGITS}f}D * {name}" for weight, name in weighted)
     return F.expr(" + ".join(terms))
 
 

@@ -41,7 +41,9 @@ def pm25_forecasts(hours: DataFrame, cut_off: datetime) -> DataFrame:
         return F.avg(column).over(station.rangeBetween(1 - hours_back - HORIZON_HOURS, -HORIZON_HOURS))
 
     waves = [
-        F.expr(f"{wave}(hour_number % {period} * {math.tau / period}D)") for period in RHYTHM_PERIODS for wave in ("sin", "cos")
+        F.expr(f"{wave}(hour_number % {period} * {math.tau / period}D)")
+        for period in RHYTHM_PERIODS
+        for wave in ("sin", "cos")
     ]
     learned = F.when(_before(cut_off), F.col("target"))
     amplitudes = [F.zeroifnull(F.covar_pop(learned, wave).over(history)) * 2 for wave in waves]
@@ -55,7 +57,8 @@ def pm25_forecasts(hours: DataFrame, cut_off: datetime) -> DataFrame:
     )
     model = least_squares(cases.where(_before(cut_off)), "target", ["rhythm", *levels])
     predicted = F.col("baseline") if model is None else _from_log(model)
-    return cases.where(~_before(cut_off)).select(*STATION, "hour_ts", "actual", "baseline", predicted.alias("predicted"))
+    held_out = cases.where(~_before(cut_off))
+    return held_out.select(*STATION, "hour_ts", "actual", "baseline", predicted.alias("predicted"))
 
 
 def pm25_imputations(hours: DataFrame, cut_off: datetime) -> DataFrame:
@@ -72,7 +75,8 @@ def pm25_imputations(hours: DataFrame, cut_off: datetime) -> DataFrame:
     learning = _before(cut_off) & F.isnotnull("PM25")
     model = least_squares(cases.where(learning), "target", list(features))
     imputed = F.col("PM10").cast("double") if model is None else _from_log(model)
-    return cases.where(~learning).select(*STATION, "hour_ts", F.expr("double(PM25) AS actual"), imputed.alias("imputed"))
+    actual = F.col("PM25").cast("double")
+    return cases.where(~learning).select(*STATION, "hour_ts", actual.alias("actual"), imputed.alias("imputed"))
 
 
 def bad_day_chances(daily: DataFrame, cut_off: date) -> DataFrame:
@@ -95,7 +99,8 @@ def bad_day_chances(daily: DataFrame, cut_off: date) -> DataFrame:
     learning = cases.where(F.col("measurement_date") < cut_off)
     days, bad_days = learning.select(F.count("*"), F.count_if("bad_day")).first()
     if 0 < bad_days < days:
-        examples = learning.select(F.expr("double(bad_day) AS label"), array_to_vector(F.array(*features)).alias("features"))
+        vector = array_to_vector(F.array(*features))
+        examples = learning.select(F.col("bad_day").cast("double").alias("label"), vector.alias("features"))
         model = LogisticRegression(regParam=1 / days, maxIter=30, tol=10**-PARAMETER_DIGITS).fit(examples)
         probability = 1 / (1 + F.exp(-linear_combination(model.intercept, model.coefficients, list(features))))
     else:

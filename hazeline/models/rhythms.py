@@ -17,7 +17,8 @@ PROFILES_PER_TASK = 100_000
 
 def daily_profiles(hours: DataFrame) -> DataFrame:
     """Each station's median PM2.5 for all 24 hours of the day, relative to the mean of those medians."""
-    medians = hours.repartition(*STATION).groupBy(*STATION, F.hour("hour_ts").alias("hour")).agg(F.median("PM25").alias("level"))
+    hours_of_day = hours.repartition(*STATION).groupBy(*STATION, F.hour("hour_ts").alias("hour"))
+    medians = hours_of_day.agg(F.median("PM25").alias("level"))
     return (
         medians.groupBy(*STATION)
         .agg(F.expr("sort_array(collect_list(struct(hour, level))).level AS levels"))

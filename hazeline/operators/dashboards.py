@@ -69,7 +69,8 @@ def station_trends(fact: DataFrame, chosen_locations: DataFrame) -> DataFrame:
 
 def chart_points(trends: DataFrame) -> DataFrame:
     """Nine labelled points per trend row: one on the AQI line, seven pollutants, and one on the map."""
-    series = [("aqi", "AQI", "aqi"), *(("pollutants", p.caption, p.measure) for p in POLLUTANTS), ("point", "AQI", "aqi")]
+    pollutants = [("pollutants", pollutant.caption, pollutant.measure) for pollutant in POLLUTANTS]
+    series = [("aqi", "AQI", "aqi"), *pollutants, ("point", "AQI", "aqi")]
     stacked = ", ".join(f"'{chart}', '{caption}', {column}" for chart, caption, column in series)
     return trends.selectExpr("*", f"stack({len(series)}, {stacked}) AS (chart, series, value)").selectExpr(
         *TREND_SELECTION,
@@ -164,7 +165,8 @@ def aqi_known_at_request(readings: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
     station_hour = [*CHOSEN_STATION, "hour_number"]
-    earlier_hours = Window.partitionBy(*CHOSEN_STATION).orderBy("hour_number").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy(*reversed(CHOSEN_STATION)).orderBy("hour_number")
+    earlier_hours = in_time.rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
         arrivals.unionByName(asked.select(*station_hour).distinct(), allowMissingColumns=True)
         .groupBy(*station_hour)

@@ -61,7 +61,8 @@ def smog_clouds(scored: DataFrame, threshold: int = SEVERE_AQI) -> DataFrame:
     )
     offsets = [(hour * _SPOT_RADIX + row) * _SPOT_RADIX + col for hour, row, col in product((-1, 0, 1), repeat=3)]
     ahead = ", ".join(f"spot + {offset}" for offset in offsets if offset > 0)
-    links = spots.selectExpr("spot AS src", f"explode(array({ahead})) AS dst").join(spots.selectExpr("spot AS dst"), "dst")
+    candidates = spots.selectExpr("spot AS src", f"explode(array({ahead})) AS dst")
+    links = candidates.join(spots.selectExpr("spot AS dst"), "dst", "left_semi")
     clouds = with_component(spots, "spot", links).groupBy("component")
     return clouds.agg(
         hour_start("min(hour)").alias("first_hour"),

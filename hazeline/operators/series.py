@@ -49,7 +49,8 @@ def long_series(hours: DataFrame) -> DataFrame:
     labels = [label for label in LABELS if label in hours.columns]
     others = [column for column in hours.columns if column not in labels]
     stacked = ", ".join(f"'{label}', {label}" for label in labels)
-    return hours.selectExpr(*others, f"stack({len(labels)}, {stacked}) AS (pollutant, value)").where("value IS NOT NULL")
+    unpivoted = hours.selectExpr(*others, f"stack({len(labels)}, {stacked}) AS (pollutant, value)")
+    return unpivoted.where("value IS NOT NULL")
 
 
 def _station_clock() -> WindowSpec:
@@ -130,7 +131,7 @@ def outages(hours: DataFrame) -> DataFrame:
     """The stretches without any measurement after a station's first, up to the network's newest hour."""
     next_up = F.lead("hour_number").over(_station_clock())
     last_up = checkpoint(
-        hours.select(*STATION, "hour_number", next_up.alias("next_up")).where("next_up IS DISTINCT FROM hour_number + 1")
+        hours.select(*STATION, "hour_number", next_up.alias("next_up")).where("NOT next_up <=> hour_number + 1")
     )
     horizon = last_up.select(F.max("hour_number")).scalar()
     return (

@@ -75,7 +75,7 @@ def landing_outcomes(named: DataFrame, landed_names: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(requested_at, response_id)).response_id AS first_id"))
         .join(taken, "target_name", "left")
     )
-    outcome = F.expr("CASE WHEN taken THEN 'already_landed' WHEN response_id = first_id THEN 'landed' ELSE 'duplicate' END")
+    outcome = F.expr("if(taken, 'already_landed', if(response_id = first_id, 'landed', 'duplicate'))")
     decided = with_group_values(sound, claims, ["target_name"]).withColumn("outcome", outcome)
     failed = named.where("fault IS NOT NULL").withColumnRenamed("fault", "outcome")
     columns = ["response_id", "feed", "outcome", "snapshot_ts", "target_name"]

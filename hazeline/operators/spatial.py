@@ -46,12 +46,16 @@ def neighbour_verdicts(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
         .toDF(*NEIGHBOUR, "hour", "sent")
         .join(receivers, NEIGHBOUR)
         .groupBy(*POINT, "hour")
-        .agg(F.expr(f"{own} AS aqi"), F.expr(f"array({', '.join(others)}) AS levels"), F.expr("int(count(*) - 1) AS neighbours"))
+        .agg(
+            F.expr(f"{own} AS aqi"),
+            F.expr(f"array({', '.join(others)}) AS levels"),
+            F.expr("int(count_if(position > 0)) AS neighbours"),
+        )
         .where(f"aqi IS NOT NULL AND neighbours >= {MIN_NEIGHBOURS}")
         .withColumn("levels", F.expr("slice(sort_array(levels), -neighbours, neighbours)"))
         .withColumn("neighbour_median", median_of("levels"))
     )
-    verdict = "CASE WHEN aqi > 2 * neighbour_median THEN 'high' WHEN 2 * aqi < neighbour_median THEN 'low' ELSE 'ok' END"
+    verdict = "if(aqi > 2 * neighbour_median, 'high', if(2 * aqi < neighbour_median, 'low', 'ok'))"
     hour_ts = hour_start("hour").alias("hour_ts")
     return around.select(*POINT, hour_ts, "aqi", "neighbours", "neighbour_median", F.expr(verdict).alias("verdict"))
 
@@ -71,11 +75,12 @@ def interpolated_surface(scored: DataFrame) -> DataFrame:
 
     # The sine of the greatest difference in longitude within reach. From 1 on, a pole is in reach.
     sine = f"{math.sin(angle)}D / cos(radians(latitude))"
+    nearby_columns = f"if({sine} < 1, {nodes('longitude', f'asin({sine})')}, sequence(1, {columns}))"
     in_reach = (
         _point_days(scored)
         .withColumn("grid_row", F.explode(F.expr(nodes("latitude", f"{angle}D"))))
         .where(f"abs(grid_row) <= {top_row}")
-        .withColumn("grid_col", F.explode(F.expr(f"if({sine} < 1, {nodes('longitude', f'asin({sine})')}, sequence(1, {columns}))")))
+        .withColumn("grid_col", F.explode(F.expr(nearby_columns)))
         .withColumn("grid_col", F.expr(f"pmod(grid_col + {columns // 2}, {columns}) - {columns // 2}"))
         .withColumn("metres", distance_m(*POINT, f"grid_row / {NODES_PER_DEGREE}", f"grid_col / {NODES_PER_DEGREE}"))
         .where(F.col("metres") <= SURFACE_REACH_M)

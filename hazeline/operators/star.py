@@ -35,7 +35,8 @@ def location_days(rows: DataFrame) -> DataFrame:
 
 def fact_table(hours: DataFrame) -> DataFrame:
     """Keys, measures and score of each station-hour. The time stays, so that filters on it can prune."""
-    keyed = with_score(hours).withColumns({"date_fk": keys.date_key("index_record_ts"), "location_fk": keys.location_key()})
+    foreign_keys = {"date_fk": keys.date_key("index_record_ts"), "location_fk": keys.location_key()}
+    keyed = with_score(hours).withColumns(foreign_keys)
     aqi_pk = keys.fact_key("date_fk", "location_fk").alias("aqi_pk")
     return keyed.select(aqi_pk, "date_fk", "location_fk", "index_record_ts", *PUBLISHED_MEASURES, *SCORE)
 

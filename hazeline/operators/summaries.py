@@ -28,7 +28,7 @@ def monthly_quantiles(sketches: DataFrame, percents: tuple[int, ...] = (50, 90,
     months = sketches.groupBy(*STATE, "pollutant", F.trunc("measurement_date", "month").alias("month_start")).agg(
         F.sum("station_hours").alias("station_hours"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
     )
-    quantiles = {f"p{percent}": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)) for percent in percents}
+    quantiles = {f"p{p}": F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)) for p in percents}
     return months.withColumns(quantiles).drop("sketch")
 
 

@@ -49,7 +49,8 @@ def thin_series(series: DataFrame, tolerance: int = TOLERANCE, points_per_block:
             .withColumn("block", F.expr(f"(running - 1 + {shift}) div {points_per_block}"))
             .groupBy(*STATION, "block")
         )
-        points = scratch_table(blocks.applyInArrow(lambda block: _thin_block(block, tolerance), points.schema.toNullable()))
+        thinned = blocks.applyInArrow(lambda block: _thin_block(block, tolerance), points.schema.toNullable())
+        points = scratch_table(thinned)
         unfinished = points.where("NOT needed").select(*STATION).distinct()
         if unfinished.isEmpty():
             return union_all([points, *finished]).drop("outline", "needed")

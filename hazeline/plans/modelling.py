@@ -122,18 +122,18 @@ def city_day(spark: SparkSession, data_dir: str, root: str | None = None) -> Dat
     return Warehouse(spark, root).replace(tables.CITY_DAY, derived.Star(spark, data_dir).city_days)
 
 
+def table_size(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One row with the name, layer and number of rows of a stored table."""
+    names = F.lit(table.name).alias("table_name"), F.lit(table.layer).alias("layer")
+    return warehouse.read(table).select(*names, F.count("*").alias("row_count"))
+
+
 def table_overview(warehouse: Warehouse, table: Table, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """One row with the size of a stored table and any few of its rows as JSON."""
-    rows = warehouse.read(table)
-    preview = rows.limit(preview_rows).selectExpr("collect_list(to_json(struct(*), map('ignoreNullFields', 'false')))")
-    sized = rows.agg(F.count("*").alias("row_count")).withColumn("preview", preview.scalar())
-    return sized.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(table.layer).alias("layer"),
-        "row_count",
-        F.least("row_count", F.lit(preview_rows)).cast("int").alias("preview_rows"),
-        "preview",
-    )
+    """The `table_size`, and any few of the table's rows as JSON."""
+    as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+    preview = warehouse.read(table).limit(preview_rows).selectExpr(f"collect_list({as_json})")
+    shown = F.least("row_count", F.lit(preview_rows)).cast("int")
+    return table_size(warehouse, table).withColumns({"preview_rows": shown, "preview": preview.scalar()})
 
 
 def check_stored_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -62,7 +62,8 @@ def maintain_incidents(responses: DataFrame, warehouse: Warehouse, every: timede
         days = days_of(changed, "slot")
         if not days:
             return
-        warehouse.update(FAILURE_SLOTS, lambda rows: replace_matching(rows, changed.select("feed", "slot"), changed), days)
+        slots = changed.select("feed", "slot")
+        warehouse.update(FAILURE_SLOTS, lambda rows: replace_matching(rows, slots, changed), days)
         feeds = changed.select("feed").distinct()
         incidents = chain_slots(matching(warehouse.read(FAILURE_SLOTS), feeds))
         warehouse.update(INCIDENTS, lambda rows: replace_matching(rows, feeds, incidents))

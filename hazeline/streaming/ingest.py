@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.functions.times import epoch_micros
 from hazeline.operators.joins import union_all
 from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, last_batch, load_delivered
+from hazeline.plans.modelling import table_size
 from hazeline.plans.refreshing import refresh
 from hazeline.sources import tables
 from hazeline.sources.inputs import LANDED_FILES
@@ -87,10 +88,7 @@ def publication_status(warehouse: Warehouse) -> DataFrame:
     current = published(warehouse)
     behind = last_batch(warehouse) - (current.note(REFRESHED_THROUGH) or 0)
     in_time = (current.note(_LAG_SECONDS) or 0) <= TARGET_LAG.total_seconds()
-    sizes = union_all(
-        current.read(table).select(F.lit(table.name).alias("table_name"), F.lit(table.layer).alias("layer"), F.count("*").alias("row_count"))
-        for table in tables.DERIVED_TABLES
-    )
+    sizes = union_all(table_size(current, table) for table in tables.DERIVED_TABLES)
     return sizes.withColumns({"batches_behind": F.lit(behind).cast("bigint"), "within_target": F.lit(in_time)})
 
 

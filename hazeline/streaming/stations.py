@@ -41,7 +41,11 @@ def merge_into_ranks(arrived: DataFrame, table: Table, warehouse: Warehouse) ->
     """
     times = key_set(arrived.select("index_record_ts"))
     days = days_of(times, "index_record_ts")
-    warehouse.update(table, lambda rows: replace_matching(rows, times, merge_ranks(matching(rows, times), arrived)), days)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return replace_matching(stored, times, merge_ranks(matching(stored, times), arrived))
+
+    warehouse.update(table, merge, days)
     return days
 
 
@@ -57,7 +61,7 @@ def maintain_station_aqi(readings: DataFrame, warehouse: Warehouse, every: timed
 
 
 def maintain_board(readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Keep `CURRENT_AQI` current. Only each station's newest snapshot is remembered, so state doesn't grow with time."""
+    """Keep `CURRENT_AQI` current. Its state is each station's newest snapshot, and doesn't grow with time."""
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = checkpoint(winning_ranks(batch))

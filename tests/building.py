@@ -37,7 +37,8 @@ def degrees(value) -> Decimal | None:
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows, given as tuples or dictionaries, in a schema written as Spark's."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
@@ -80,7 +81,8 @@ def records(time: datetime, aqi: int, station="A", city="Alpha", point=(12.5, 77
     """The same as `rated`, as the records of a document."""
     place = {"country": "Testland", "state": "Test_State", "city": city, "station": station}
     place |= {"last_update": f"{time:%d-%m-%Y %H:%M:%S}", "latitude": str(point[0]), "longitude": str(point[1])}
-    return [{**place, "pollutant_id": name, "avg_value": value} for name, value in (("PM2.5", str(aqi)), ("NO2", "1"), ("CO", "1"))]
+    averages = {"PM2.5": str(aqi), "NO2": "1", "CO": "1"}
+    return [{**place, "pollutant_id": name, "avg_value": value} for name, value in averages.items()]
 
 
 def document(content: list, **header) -> str:
@@ -91,7 +93,7 @@ def landed(file_name: str, payload: str, landed_at: datetime = START, feed: str
     return {"file_name": file_name, "feed": feed, "file_load_ts": landed_at, "payload": payload}
 
 
-def response(response_id: int, payload: str | None, time: datetime = START, status: int | None = 200, **changes) -> dict:
+def response(response_id: int, payload: str | None, time=START, status: int | None = 200, **changes) -> dict:
     return {
         "response_id": response_id,
         "feed": "test_feed",

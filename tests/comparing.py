@@ -31,7 +31,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     # Exact columns lead the sort, so that rounding noise cannot reorder rows.
     columns = sorted(expected.column_names, key=lambda name: pa.types.is_floating(expected[name].type))
-    got, wanted = (pa.table(duckdb.connect().from_arrow(rows.select(columns)).order("ALL")) for rows in (actual, expected))
+    sorter = duckdb.connect()
+    got, wanted = (pa.table(sorter.from_arrow(rows.select(columns)).order("ALL")) for rows in (actual, expected))
 
     shared = min(got.num_rows, wanted.num_rows)
     agree = np.logical_and.reduce([_agree(got[name][:shared], wanted[name][:shared]) for name in columns])

@@ -41,7 +41,8 @@ def data_dir(samples, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     for table in INPUTS:
         add_rows(folder, table, odd_rows.ROWS[table])
-        shutil.copyfile(samples / "sf0.001" / f"{table.name}.parquet", folder / f"{table.name}.parquet" / "sample.parquet")
+        name = f"{table.name}.parquet"
+        shutil.copyfile(samples / "sf0.001" / name, folder / name / "sample.parquet")
     return str(folder)
 
 

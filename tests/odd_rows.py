@@ -43,7 +43,8 @@ def _readings() -> list[dict]:
         rows += rated(at(hour), 3, station="Rivals")
         rows += [reading(at(hour), name, text, station="Rivals") for text in rivals for name in ("pm10", "Ozone")]
     rows += [reading(at(0), name, "7", station="Unknown ids") for name in ("O3", " NO2", "", None)]
-    rows += [reading(at(1), "SO2", "7", pollutant_min=low, pollutant_max=high) for low, high in (("8", "9"), ("8", "NA"), ("1", "2"))]
+    for low, high in (("8", "9"), ("8", "NA"), ("1", "2")):
+        rows.append(reading(at(1), "SO2", "7", pollutant_min=low, pollutant_max=high))
 
     # One station under both spellings of its state, with a second city and station at its point.
     rows += rated(at(0), 210) + rated(at(0), 90, state="Test State") + rated(at(30), 40, city="Beta", station="B")
@@ -99,7 +100,8 @@ def _documents() -> list[str]:
         "text",
         [good[1]],
         {},
-        {**good[1], "latitude": 12.12345675, "longitude": "-77.12345675", "avg_value": 80.5, "min_value": 80.0, "station": 17},
+        {**good[1], "latitude": 12.12345675, "longitude": "-77.12345675"},
+        {**good[1], "avg_value": 80.5, "min_value": 80.0, "station": 17},
         {**good[2], "latitude": 1.5e-7, "longitude": "1e1", "last_update": None, "flags": {"city": True}},
         {"Avg_Value": "3", "latitude": "", "longitude": 123456, "city": None, "tags": [], "checked": False},
     ]
@@ -108,8 +110,10 @@ def _documents() -> list[str]:
         *(document(good) + tail for tail in ("\r\n", "}", "]", ",1", document(good))),
         document(good)[:-20],
         f"[{document(good)}]",
-        *(document([]), document([None]), document(good, records={"0": good[0]}), document(good).replace("records", "Records")),
-        *map(timed, ("5-3-2024 1:2:3", "", None, 5, "31-02-2024 13:00:00", " 05-03-2024 13:00:00", "05-03-24 13:00:00")),
+        *(document(good, records=content) for content in ([], [None], {"0": good[0]})),
+        document(good).replace("records", "Records"),
+        *map(timed, ("5-3-2024 1:2:3", "", None, 5)),
+        *map(timed, ("31-02-2024 13:00:00", " 05-03-2024 13:00:00", "05-03-24 13:00:00")),
         *map(timed, ("31-03-2024 02:30:00", "05-03-2024 13:00:00\n", "2024-03-05T13:00:00")),
         *(document(good, total=total) for total in ("007", 20.0, -1, "1" * 19, None, True, " 5")),
         *(document(good, version=version) for version in (2, 1.0, "", None, True, ["1"])),
@@ -118,9 +122,10 @@ def _documents() -> list[str]:
 
 
 def _landed_files() -> list[dict]:
-    names = ["no_folder", "air_quality_data_.json.gz", "_hidden/.dot.json.gz", "../up/a b+c%20:[1]*.json", "ü//x.bz2", "k=v/x/"]
+    names = ["no_folder", "air_quality_data_.json.gz", "_hidden/.dot.json.gz"]
+    names += ["../up/a b+c%20:[1]*.json", "ü//x.bz2", "k=v/x/"]
     return [
-        *(landed(f"odd_feed/{n}.json{'.gz' * (n % 2)}", text, at(n % 5), "odd_feed") for n, text in enumerate(_documents())),
+        *(landed(f"odd/{n}.json{'.gz' * (n % 2)}", text, at(n % 5), "odd") for n, text in enumerate(_documents())),
         *(landed(name, document(records(at(9), 60 + n // 2))) for n, name in enumerate(names)),
         landed("test_feed/2024_03_05/air_quality_data_2024_03_05_10_00_00.json.gz", document(records(at(10), 70))),
     ]
@@ -132,7 +137,8 @@ def _responses() -> list[dict]:
     # Failures that tie, lie exactly 90 minutes apart, and lie a moment further apart than that.
     times = [at(0), at(0), at(1.5), at(3) + timedelta(microseconds=1), at(3.1), at(30)]
     good_body = document(records(at(0), 1))
-    return rows + [response(-500 - n, good_body, time, [500, None][n % 2], feed="down_feed") for n, time in enumerate(times)]
+    rows += [response(-500 - n, good_body, time, [500, None][n % 2], feed="down") for n, time in enumerate(times)]
+    return rows
 
 
 def _requests() -> list[tuple]:
@@ -141,7 +147,8 @@ def _requests() -> list[tuple]:
     places += [("Test State", f"Edge {n % 3}", f"Edge {n}") for n in range(len(ODD_POINTS))]
     places += [("Test_State", "Alpha", "A"), ("Test State", "Lost 1", "A"), ("x' OR '1'='1", "Alpha", "A")]
     chosen = [(at(3), dashboard, *place, day) for place in places for dashboard in ("trend", "map", "Trend")]
-    moments = [at(0), at(1 / 6), at(1 / 6) - timedelta(microseconds=1), at(0.9), at(400), datetime(2024, 3, 31, 2, 29, 59, 500000)]
+    moments = [at(0), at(1 / 6), at(1 / 6) - timedelta(microseconds=1), at(0.9), at(400)]
+    moments.append(datetime(2024, 3, 31, 2, 29, 59, 500000))
     chosen += [(moment, "trend", "Test State", "Alpha", "A", None) for moment in moments]
     rows = [(-1 - n, *request) for n, request in enumerate(chosen)]
     return rows + rows[::5]

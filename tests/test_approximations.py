@@ -20,7 +20,8 @@ from tests.comparing import defined_result, duck
 def test_monthly_quantiles_are_within_one_percent_in_rank(spark, samples):
     data_dir = str(samples / "sf0.01")
     series = defined_result("measured_series", data_dir).to_pandas()
-    months = series.value.astype(float).groupby([series.country, series.state, series.pollutant, series.hour_ts.dt.month])
+    series = series.assign(value=series.value.astype(float), month=series.hour_ts.dt.month)
+    months = series.groupby(["country", "state", "pollutant", "month"]).value
     estimates = reporting.approx_state_quantiles(spark, data_dir).collect()
 
     assert len(estimates) == months.ngroups
@@ -67,7 +68,8 @@ def test_thinning_is_tight_across_block_boundaries(spark):
     }
     series = {name: [(at(n + n // 7 * 2.5), int(aqi)) for n, aqi in enumerate(shape)] for name, shape in shapes.items()}
     rows = [("c", "s", "c", name, *point) for name, points in series.items() for point in points]
-    thinned = thin_series(frame(spark, f"{STATION_COLUMNS}, measurement_time timestamp_ntz, aqi bigint", rows), points_per_block=24)
+    schema = f"{STATION_COLUMNS}, measurement_time timestamp_ntz, aqi bigint"
+    thinned = thin_series(frame(spark, schema, rows), points_per_block=24)
 
     result = thinned.collect()
     for name, points in series.items():

@@ -75,20 +75,24 @@ def test_text_rank_keeps_text_order_and_the_rounded_value(spark, numbers):
 
 @pytest.mark.parametrize("places", [0, 6])
 def test_quotients_round_once_and_away_from_zero(spark, places):
-    pairs = [(9, 2), (-9, 2), (1, 3), (-2, 3), (0, 5), (1, 2_000_000), (-1, 2_000_000), (1, 2_000_001), (10**18, 10**9 + 7)]
+    pairs = [(9, 2), (-9, 2), (1, 3), (-2, 3), (0, 5)]
+    pairs += [(1, 2_000_000), (-1, 2_000_000), (1, 2_000_001), (10**18, 10**9 + 7)]
     results = evaluate(spark, "total bigint, n bigint", pairs, values.rounded_quotient("total", "n", places))
     assert results == [(half_away(Decimal(total) / n, places),) for total, n in pairs]
 
 
 def test_feed_times_are_read_day_first_and_strictly(spark):
     good = {"05-03-2024 13:00:00": datetime(2024, 3, 5, 13), "31-3-2024 2:3:4": datetime(2024, 3, 31, 2, 3, 4)}
-    bad = ["31-02-2024 13:00:00", "1-1-2024 24:00:00", "1-1-2024 1:00:60", "1-1-0000 1:00:00", "1-1-2024 1:00", "", None]
+    bad = ["31-2-2024 13:00:00", "1-1-2024 24:00:00", "1-1-2024 1:00:60", "1-1-0000 1:00:00", "1-1-2024 1:00", "", None]
     results = evaluate(spark, "text string", [(text,) for text in [*good, *bad]], times.parse_feed_time("text"))
     assert results == [(time,) for time in good.values()] + [(None,)] * len(bad)
 
 
 def test_time_arithmetic_ignores_daylight_saving_and_rounds_down(spark):
-    rows = [(datetime(2024, 3, 31, 2, 30), datetime(2024, 3, 31, 4)), (datetime(1969, 12, 31, 23, 0, 0, 1), datetime(1969, 12, 31, 23))]
+    rows = [
+        (datetime(2024, 3, 31, 2, 30), datetime(2024, 3, 31, 4)),
+        (datetime(1969, 12, 31, 23, 0, 0, 1), datetime(1969, 12, 31, 23)),
+    ]
     hours = frame(spark, "a timestamp_ntz, b timestamp_ntz", rows).withColumn("hour", times.hour_number("a"))
     results = hours.select(times.hour_start("hour"), times.seconds_between("a", "b")).collect()
     assert [tuple(row) for row in results] == [(datetime(2024, 3, 31, 2), 5400), (datetime(1969, 12, 31, 23), -1)]
@@ -105,14 +109,16 @@ def test_location_keys_tell_nulls_apart_and_ignore_ansi_mode(spark, configure):
 def test_json_numbers_keep_their_digits(spark):
     text = '{"version": 1.10, "records": [{"avg_value": 80.50, "min_value" : 0.00001, "max_value":12345678.0}]}'
     parsed = frame(spark, "payload string", [(text,)]).withColumn("document", documents.parse_document("payload"))
-    row = parsed.select(documents.format_version("document", "payload"), F.inline(documents.parse_records("payload"))).first()
+    version = documents.format_version("document", "payload")
+    row = parsed.select(version, F.inline(documents.parse_records("payload"))).first()
     assert (row[0], row.avg_value, row.min_value, row.max_value) == ("1.10", "80.50", "0.00001", "12345678.0")
 
 
 def test_only_one_complete_json_value_parses(spark):
     # Made-up texts, all but the first three broken on purpose.
     texts = ["{}", " 5\n", "null", "", "{} {}", "1,2", "[1]]", '{"a": 1,}', '{"a": NaN}', "1,0]"]
-    parsed = frame(spark, "payload string", [(text,) for text in texts]).withColumn("doc", documents.parse_document("payload"))
+    payloads = frame(spark, "payload string", [(text,) for text in texts])
+    parsed = payloads.withColumn("doc", documents.parse_document("payload"))
     assert [row.payload for row in parsed.where("doc IS NOT NULL").select("payload").collect()] == texts[:3]
 
 

@@ -47,7 +47,8 @@ def connected(nodes, links) -> set[frozenset]:
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0, and some a null key."""
-    return spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 17, 5)) AS key", "id * 7919 % 101 AS value")
+    key, value = "if(id % 3 = 0, 0, nullif(id % 17, 5)) AS key", "id * 7919 % 101 AS value"
+    return spark.range(3000).selectExpr("id", key, value)
 
 
 def test_groups_that_span_ranges_are_numbered_through(skewed, configure):
@@ -63,7 +64,9 @@ def test_quantiles_across_ranges_are_exact(skewed, configure):
     actual = ranking.value_distribution(skewed, ["key"]).groupBy("key")
     expected = F.median("value").alias("median"), F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY value) AS p75")
     assert_same_rows(
-        actual.agg(ranking.median_of_distribution().alias("median"), ranking.percentile_of_distribution(75).alias("p75")),
+        actual.agg(
+            ranking.median_of_distribution().alias("median"), ranking.percentile_of_distribution(75).alias("p75")
+        ),
         skewed.groupBy("key").agg(*expected),
     )
 
@@ -109,7 +112,7 @@ def test_components_of_chains_hubs_and_loners(spark, links_per_task):
 
 def test_nearest_points_at_every_density(spark, tmp_path):
     chance = random.Random(2)
-    points = [(5 + chance.gauss(0, width), 5 + chance.gauss(0, width)) for width in (1e-5, 1e-3, 0.1, 2) for _ in range(120)]
+    points = [(chance.gauss(5, width), chance.gauss(5, width)) for width in (1e-5, 1e-3, 0.1, 2) for _ in range(120)]
     add_rows(tmp_path, STATION_READINGS, [reading(at(0), "CO", "1", point) for point in points])
     assert_same_rows(nearest_points(spark, str(tmp_path)), defined_result("nearest_points", str(tmp_path)))
 
@@ -117,12 +120,14 @@ def test_nearest_points_at_every_density(spark, tmp_path):
 def test_crowded_cells_are_refined_until_their_link_is_decided(spark, tmp_path):
     # Pairs of small clusters about 10 km apart: some are bridged by their two closest points, others just not.
     chance = np.random.default_rng(3)
-    centres = [(pair + side * (0.0640 + pair * 0.0001), side * (0.0640 + pair * 0.0001)) for pair in range(12) for side in (0, 1)]
+    steps = [0.0640 + pair * 0.0001 for pair in range(12)]
+    centres = [(pair + side * step, side * step) for pair, step in enumerate(steps) for side in (0, 1)]
     points = [tuple(centre + chance.uniform(-0.0006, 0.0006, 2)) for centre in centres for _ in range(12)]
     add_rows(tmp_path, STATION_READINGS, [reading(at(0), "CO", "1", point) for point in points])
     expected = [tuple(row.values()) for row in defined_result("monitoring_areas", str(tmp_path)).to_pylist()]
 
-    areas = proximity.with_area(frame(spark, POINT_COLUMNS, [tuple(map(degrees, point)) for point in points]), few_points=6)
+    coordinates = frame(spark, POINT_COLUMNS, [tuple(map(degrees, point)) for point in points])
+    areas = proximity.with_area(coordinates, few_points=6)
     assert groups((row[:2], row[2]) for row in areas.collect()) == groups((row[:2], row[2:4]) for row in expected)
     assert {row[4] for row in expected} == {12, 24}
 

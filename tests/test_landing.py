@@ -61,10 +61,12 @@ def test_the_http_transport_builds_the_query_and_returns_refusals(monkeypatch):
 
 def test_a_snapshot_lands_once_and_is_never_overwritten(spark, tmp_path):
     first, revised = document(records(at(13), 50)), document(records(at(13), 99))
-    responses = [response(1, revised, at(14)), response(2, first, at(13.5)), response(3, document([])), response(4, first, status=500)]
+    responses = [response(1, revised, at(14)), response(2, first, at(13.5))]
+    responses += [response(3, document([])), response(4, first, status=500)]
     folder = LandingFolder(spark, str(tmp_path))
 
-    assert outcomes(land(frame(spark, FEED_RESPONSES.schema, responses), folder)) == ["duplicate", "landed", "no_records", "http_error"]
+    result = land(frame(spark, FEED_RESPONSES.schema, responses), folder)
+    assert outcomes(result) == ["duplicate", "landed", "no_records", "http_error"]
     assert outcomes(land(frame(spark, FEED_RESPONSES.schema, responses[:1]), folder)) == ["already_landed"]
     folder.write(frame(spark, LANDED_FILES.schema, [landed(TARGET, revised, at(1))]))
 

@@ -92,7 +92,8 @@ def test_each_choice_narrows_the_next(built):
     assert rows(serving.serve_choices(built), "state") == [("Test State",)]
     assert rows(serving.serve_choices(built, "Test State"), "city") == [("Twins",), ("Alpha",)]
     assert rows(serving.serve_choices(built, "Test State", "Alpha"), "station") == [(QUOTED,), ("A",)]
-    assert rows(serving.serve_choices(built, "Test State", "Alpha", "A"), "measurement_date") == [(date(2024, 3, 6),), (DAY,)]
+    days = serving.serve_choices(built, "Test State", "Alpha", "A")
+    assert rows(days, "measurement_date") == [(date(2024, 3, 6),), (DAY,)]
 
 
 def test_an_overview_previews_a_few_rows(built):

@@ -35,7 +35,8 @@ def measured(spark, sample_dir):
 def log_values(data_dir) -> pd.DataFrame:
     """The log of 1 plus each measured value, with a row per station and hour."""
     series = defined_result("measured_series", data_dir).to_pandas()
-    return np.log1p(series.pivot(index=[*STATION, "hour_ts"], columns="pollutant", values="value")[LABELS].astype(float))
+    wide = series.pivot(index=[*STATION, "hour_ts"], columns="pollutant", values="value")
+    return np.log1p(wide[LABELS].astype(float))
 
 
 def table(rows) -> pd.DataFrame:
@@ -48,7 +49,8 @@ def test_forecasts_beat_the_baseline_and_see_nothing_recent(spark, sample_dir, m
     assert len(rows) > 2000 and (rows.predicted >= 0).all()
     assert (rows.predicted - rows.actual).abs().mean() < 0.8 * (rows.baseline - rows.actual).abs().mean()
 
-    altered = measured.dropna(subset="PM25").withColumn("PM25", F.expr(f"if(to_date(hour_ts) >= '{LAST_DAY}', 999, PM25)"))
+    spoiled = F.expr(f"if(to_date(hour_ts) >= '{LAST_DAY}', 999, PM25)")
+    altered = measured.dropna(subset="PM25").withColumn("PM25", spoiled)
     unaffected = f"hour_ts < TIMESTAMP_NTZ '{LAST_DAY} 06:00:00'"
     again = prediction.pm25_forecasts(altered, HOLD_OUT_FROM)
     assert_same_rows(again.where(unaffected), forecasts.where(unaffected).drop("actual"))
@@ -102,13 +104,15 @@ def test_station_bias_is_the_same_for_small_and_large_cities(spark, data_dir, lo
 def test_rhythm_clusters_are_tight_and_repeatable(spark, sample_dir):
     clusters = learning.cluster_station_rhythms(spark, sample_dir)
     rows = table(clusters).sort_values(STATION)
-    series = defined_result("measured_series", sample_dir).to_pandas().query("pollutant == 'PM25'").astype({"value": float})
+    series = defined_result("measured_series", sample_dir).to_pandas()
+    series = series.query("pollutant == 'PM25'").astype({"value": float})
     medians = series.groupby([*STATION, series.hour_ts.dt.hour]).value.median().unstack().dropna()
     profiles = pd.DataFrame(np.stack(rows.profile))
 
     assert np.allclose(profiles, medians.div(medians.mean(axis=1), axis=0))
     assert set(rows.cluster) == {0, 1, 2, 3}
-    assert np.allclose(rows.distance, np.linalg.norm(profiles - profiles.groupby(rows.cluster.values).transform("mean"), axis=1))
+    centres = profiles.groupby(rows.cluster.values).transform("mean")
+    assert np.allclose(rows.distance, np.linalg.norm(profiles - centres, axis=1))
     assert (rows.distance**2).sum() < 0.6 * ((profiles - profiles.mean()) ** 2).values.sum()
     assert_same_rows(learning.cluster_station_rhythms(spark, sample_dir), clusters)
 
@@ -138,22 +142,32 @@ def test_unusual_mixtures_match_numpy(spark, data_dir, log_values):
 
 
 def test_planted_sources_are_recovered(spark):
-    planted = np.array([[1, 0, 0, 4, 0, 5, 0], [3, 7, 0, 0, 0, 0, 0], [1, 0, 6, 0, 3, 0, 0], [0, 0, 0, 0, 0, 0, 10]]) / 10
+    tenths = [[1, 0, 0, 4, 0, 5, 0], [3, 7, 0, 0, 0, 0, 0], [1, 0, 6, 0, 3, 0, 0], [0, 0, 0, 0, 0, 0, 10]]
+    planted = np.array(tenths) / 10
     chance = np.random.default_rng(5)
     strengths = {
         source: chance.gamma(0.5, 100 + 600 * np.eye(4)[number], (400, 4))
-        for number, source in enumerate(apportionment.SOURCE_MARKERS)
+        for number, source in enumerate(apportionment.SOURCE_TRACERS)
     }
     rows = [("c", "s", city, *mixture) for city, strength in strengths.items() for mixture in strength @ planted]
     shares = apportionment.source_shares(frame(spark, f"{CITY_COLUMNS}, {typed(LABELS, 'double')}", rows)).collect()
 
     assert len(shares) == 16
     for row in shares:
-        number = list(apportionment.SOURCE_MARKERS).index(row.source)
+        number = list(apportionment.SOURCE_TRACERS).index(row.source)
         assert row.profile == pytest.approx(planted[number], abs=0.05)
         assert row.share == pytest.approx(strengths[row.city][:, number].sum() / strengths[row.city].sum(), abs=0.05)
 
 
+def test_spikes_do_not_take_over_a_source(spark, sample_dir):
+    shares = table(learning.source_apportionment(spark, sample_dir))
+    profiles = pd.DataFrame({row.source: row.profile for row in shares.itertuples()}, index=LABELS)
+
+    assert np.allclose(shares.groupby(CITY).share.sum(), 1, atol=1e-5)
+    assert all(profiles.loc[tracer].idxmax() == source for source, tracer in apportionment.SOURCE_TRACERS.items())
+    assert (profiles.loc["PM25"].idxmax(), profiles.loc["CO"].idxmax()) == ("dust", "traffic")
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -18,9 +18,10 @@ from tests.comparing import assert_same_rows
 SHARED, ELSEWHERE, QUIET = (1, 1), (2, 2), (3, 3)
 CHECKED_TABLES = (*tables.DERIVED_TABLES, tables.LOCATION_DAYS, tables.REJECTED_READINGS)
 
+UNREADABLE_ELSEWHERE = records(at(24), "n/a", "G", "Gone", ELSEWHERE)
 FIRST_FILES = [
     landed("day1", document(records(at(0), 50, point=SHARED) + records(at(0), 20, "E", "East", ELSEWHERE)), at(1)),
-    landed("day2", document(records(at(24), 60, point=SHARED) + records(at(24), "n/a", "G", "Gone", ELSEWHERE)), at(25)),
+    landed("day2", document(records(at(24), 60, point=SHARED) + UNREADABLE_ELSEWHERE), at(25)),
     landed("day2_noon", document(records(at(36), 65, point=SHARED)), at(37)),
     landed("day3", document(records(at(48), 70, "Q", "Quiet", QUIET)), at(49)),
 ]

@@ -75,7 +75,8 @@ def test_a_running_stream_publishes_without_touching_what_readers_hold(spark, wa
     query = ingest.maintain_published(folder.stream(), warehouse, every=timedelta(seconds=0.5))
 
     def publication_with(batch: int, aqi: int):
-        folder.write(frame(spark, LANDED_FILES.schema, [landed(f"feed/{batch}.json.gz", document(records(at(0), aqi)))]))
+        correction = landed(f"feed/{batch}.json.gz", document(records(at(0), aqi)))
+        folder.write(frame(spark, LANDED_FILES.schema, [correction]))
         deadline = time.monotonic() + 300
         while ingest.published(warehouse).note(REFRESHED_THROUGH) != batch:
             assert not query.awaitTermination(1) and time.monotonic() < deadline
@@ -96,4 +97,5 @@ def test_a_running_stream_publishes_without_touching_what_readers_hold(spark, wa
     assert [row.load_batch for row in raw] == [1, 2, 3]
     status = ingest.publication_status(warehouse).collect()
     assert {(row.batches_behind, row.within_target) for row in status} == {(0, True)}
-    assert {row.table_name: row.row_count for row in status} == {t.name: 1 for t in tables.MODELLED_TABLES} | {"clean_readings": 3}
+    sizes = {table.name: 1 for table in tables.MODELLED_TABLES} | {"clean_readings": 3}
+    assert {row.table_name: row.row_count for row in status} == sizes
