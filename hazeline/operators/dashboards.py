@@ -7,7 +7,7 @@ from hazeline.columns import CITY, MEASURES, POINT, POLLUTANTS, PUBLISHED_MEASUR
 from hazeline.functions.aqi import aqi_color, bubble_radius
 from hazeline.functions.times import hour_number, seconds_between
 from hazeline.functions.values import VALUE_TYPE
-from hazeline.operators.joins import salted_join
+from hazeline.operators.joins import join_null_safe, not_matching, salted_join
 from hazeline.operators.ranking import numbered
 from hazeline.operators.station_hours import decode_ranks, winning_ranks, with_score
 
@@ -131,11 +131,12 @@ def requests_without_data(requests: DataFrame, sightings: DataFrame) -> DataFram
     def failing(dashboard: str, place: list[str]) -> DataFrame:
         selection = [*place, "selected_date"]
         places = sightings.selectExpr(*place, "true AS known").distinct()
-        days = sightings.selectExpr(*place, "measurement_date AS selected_date").distinct()
+        days = sightings.selectExpr(*place, "measurement_date AS selected_date").dropna().distinct()
         reason = f"""CASE WHEN {" OR ".join(f"{choice} IS NULL" for choice in selection)} THEN 'incomplete'
                           WHEN known THEN 'no_readings' ELSE 'unknown_place' END"""
-        unmatched = requests.where(F.col("dashboard") == dashboard).join(days, selection, "left_anti")
-        return unmatched.join(places, place, "left").selectExpr("request_id", "dashboard", f"{reason} AS reason")
+        unmatched = not_matching(requests.where(F.col("dashboard") == dashboard), days)
+        explained = join_null_safe(unmatched, places, place, "left")
+        return explained.selectExpr("request_id", "dashboard", f"{reason} AS reason")
 
     return failing("trend", CHOSEN_STATION).union(failing("map", ["state"])).distinct()
 

@@ -38,7 +38,7 @@ def last_batch(warehouse: Warehouse) -> int:
 def reload_all(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table and the quarantine with the content of the whole landing area."""
     checked = _check(spread(_files_in(landing), "file_name"), last_id=0)
-    loadable = _as_arrived(checked.where("fault IS NULL"), landing).withColumn("load_batch", F.lit(1))
+    loadable = _as_next_batch(_as_arrived(checked.where("fault IS NULL"), landing), warehouse)
     warehouse.set_note(REFRESHED_THROUGH, None)
     raw, _ = run_concurrently(
         warehouse.spark,
@@ -60,7 +60,7 @@ def load_pending(
     files = _files_in(landing)
     pending = files.select(*FILE_VERSION).join(warehouse.read(RAW_SNAPSHOTS), "file_name", "left_anti")
     if history is not None:
-        pending = pending.join(history, "file_name", "left_anti")
+        pending = pending.join(history.select("file_name").distinct(), "file_name", "left_anti")
     pending = key_set(pending if whole_feeds else _not_quarantined(pending, warehouse))
 
     # A literal bound on the file time lets the scan skip older files and row groups without reading them.
@@ -104,6 +104,10 @@ def _as_arrived(files: DataFrame, landing: LandingArea) -> DataFrame:
     return landing.with_arrival_times(files) if isinstance(landing, LandingFolder) else files
 
 
+def _as_next_batch(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return files.withColumn("load_batch", F.lit(last_batch(warehouse) + 1))
+
+
 def _not_quarantined(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return files.join(warehouse.read(REJECTED_FILES), FILE_VERSION, "left_anti")
 
@@ -125,10 +129,9 @@ def _check(files: DataFrame, last_id: int) -> DataFrame:
 
 
 def _append(loadable: DataFrame, bad: DataFrame, warehouse: Warehouse) -> None:
-    batch = loadable.withColumn("load_batch", F.lit(last_batch(warehouse) + 1))
     *_, examples = run_concurrently(
         warehouse.spark,
-        lambda: warehouse.replace_partitions(RAW_SNAPSHOTS, batch, clustered=True),
+        lambda: warehouse.replace_partitions(RAW_SNAPSHOTS, _as_next_batch(loadable, warehouse), clustered=True),
         lambda: warehouse.append(REJECTED_FILES, _not_quarantined(bad, warehouse)),
         lambda: bad.select("file_name", "fault").take(_NAMES_IN_LOG),
     )

@@ -23,17 +23,20 @@ from hazeline.sources.warehouse import Table, Warehouse, days_of
 
 
 def refresh(warehouse: Warehouse, source: Warehouse | None = None) -> None:
-    """Bring the derived tables up to the newest load batch of the warehouse, or of ``source``."""
+    """Bring the derived tables up to the newest load batch of the warehouse, or of ``source``.
+
+    They are built from scratch the first time, and whenever the raw table has been replaced.
+    """
     source = source or warehouse
     done, newest = warehouse.note(REFRESHED_THROUGH), last_batch(source)
-    if done is None:
+    if str(done) not in source.partitions(tables.RAW_SNAPSHOTS):
         rebuild(warehouse, source)
         return
     # An interrupted refresh is first repeated as it was: a newer file could hide what it left half done.
     for target in (warehouse.note(ATTEMPTED_THROUGH) or done, newest):
         if target > done:
             warehouse.set_note(ATTEMPTED_THROUGH, target)
-            arrived = source.read(tables.RAW_SNAPSHOTS, range(done + 1, target + 1))
+            arrived = snapshots.winning_files(source.read(tables.RAW_SNAPSHOTS, range(done + 1, target + 1)))
             apply_readings(checkpoint(snapshots.flatten_records(arrived)), warehouse)
             warehouse.set_note(REFRESHED_THROUGH, target)
             done = target
@@ -109,7 +112,7 @@ def _update_rollups(times: DataFrame, days: list[date], locations: DataFrame, wa
     """Update the rollups at ``times``, and at all times for cities that gained or lost a name at a known point."""
     known = warehouse.read(tables.DIM_LOCATION)
     in_only_one = known.unionByName(locations).groupBy(*known.columns).count().where("count = 1")
-    renamed = key_set(matching(in_only_one, known.select("location_pk")).select("location_pk", *CITY))
+    renamed = key_set(matching(in_only_one, known.select("location_pk").distinct()).select("location_pk", *CITY))
     cities = renamed.select(*CITY)
 
     facts = matching(warehouse.read(tables.AIR_QUALITY_FACT, days), times)

@@ -19,7 +19,7 @@ def create_views(*warehouses: Warehouse) -> None:
     for warehouse in warehouses:
         register_sql_rules(warehouse.spark)
         for table in filter(warehouse.exists, tables.ALL_TABLES):
-            warehouse.read(table).createOrReplaceTempView(table.name)
+            warehouse.create_view(table)
 
 
 def serve_choices(
@@ -39,10 +39,11 @@ def serve_choices(
 
 
 def serve_station_trend(warehouse: Warehouse, state: str, city: str, station: str, day: date) -> DataFrame:
-    """One station's day in time order. Only that day's partition of the fact is read."""
+    """One station's day in time order. Of the fact, only that day's pages with the station's keys are read."""
     _require(state=state, city=city, station=station, day=day)
     chosen = _where_equal(warehouse.read(tables.DIM_LOCATION), state=state, city=city, station=station)
-    fact = warehouse.read(tables.AIR_QUALITY_FACT, [day])
+    key_range = chosen.select(F.min("location_pk"), F.max("location_pk")).first()
+    fact = warehouse.read(tables.AIR_QUALITY_FACT, [day]).where(F.col("location_fk").between(*key_range))
     return dashboards.station_trends(fact, chosen.withColumn("selected_date", F.lit(day))).orderBy("measurement_time")
 
 

@@ -9,24 +9,26 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These only affect speed and housekeeping; every job gives the same rows in any session.
-RECOMMENDED_SETTINGS = {
+# Settings affect only speed and housekeeping; every job gives the same rows in any session.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their stages. These two let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # Readings compress to about five bytes a row, so even a small file is worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.files.maxPartitionBytes": "64m",
 }
+# Readings compress to about five bytes a row, so files are worth splitting finer than usual.
+SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "256k", "spark.sql.files.maxPartitionBytes": "64m"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("hazeline").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for these jobs. ``settings`` win, and so do scan sizes that the cluster sets."""
+    builder = SparkSession.builder.appName("hazeline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, default in SCAN_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, default))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,6 +15,8 @@ STATION_COLUMNS = f"{CITY_COLUMNS}, station string"
 POINT_COLUMNS = "latitude decimal(12,7), longitude decimal(12,7)"
 _CALENDAR = "aqi_year int, aqi_month int, aqi_quarter int, aqi_day int, aqi_hour int"
 _LOAD_AUDIT = "file_md5 string, loaded_at timestamp_ntz"
+# Documents swell twentyfold when read, so a row group of the usual size could exhaust a reader's memory.
+_DOCUMENT_ROW_GROUP_MIB = 8
 
 
 def _scored(data_type: str) -> str:
@@ -27,12 +29,14 @@ RAW_SNAPSHOTS = Table(
     "id bigint, feed string, file_name string, index_record_ts timestamp_ntz, record_count bigint,"
     f" json_version string, file_load_ts timestamp_ntz, {_LOAD_AUDIT}, payload string, load_batch bigint",
     split_by="load_batch",
+    row_group_mib=_DOCUMENT_ROW_GROUP_MIB,
 )
 REJECTED_FILES = Table(
     "quarantine",
     "rejected_files",
     f"feed string, file_name string, file_load_ts timestamp_ntz, {_LOAD_AUDIT}, payload string, fault string",
     split_by="fault",
+    row_group_mib=_DOCUMENT_ROW_GROUP_MIB,
 )
 REJECTED_READINGS = Table("quarantine", "rejected_readings", READING_COLUMNS, dated_by="index_record_ts")
 
@@ -64,6 +68,7 @@ AIR_QUALITY_FACT = Table(
     "air_quality_fact",
     f"aqi_pk bigint, date_fk bigint, location_fk bigint, index_record_ts timestamp_ntz, {_scored('bigint')}",
     dated_by="index_record_ts",
+    sorted_by="location_fk",
 )
 CITY_HOUR = Table(
     "consumption",
@@ -76,6 +81,7 @@ CITY_DAY = Table(
     "city_day",
     f"measurement_date date, {CITY_COLUMNS}, {_scored('bigint')}",
     dated_by="measurement_date",
+    sorted_by="state",
 )
 
 MODELLED_TABLES = (STATION_HOUR, AQI_WIDE, DIM_DATE, DIM_LOCATION, AIR_QUALITY_FACT, CITY_HOUR, CITY_DAY)

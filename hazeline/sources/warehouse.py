@@ -12,17 +12,25 @@ from hazeline.runtime import scratch_folder
 from hazeline.sources import files
 
 DAY = "snapshot_date"
+# Enough for days to rarely share one. It does not limit the number of writing tasks.
+_REBALANCE_BUCKETS = 512
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, partitioned by the date of the column ``dated_by``, by the column ``split_by``, or not at all."""
+    """A stored table.
+
+    It is partitioned by the date of the column ``dated_by``, by the column ``split_by``, or not at
+    all. Within a file, rows are in the order of ``sorted_by``, which lets filters skip most of it.
+    """
 
     layer: str
     name: str
     schema: str
     dated_by: str | None = None
     split_by: str | None = None
+    sorted_by: str | None = None
+    row_group_mib: int = 128
 
     @property
     def column_types(self) -> dict[str, str]:
@@ -38,6 +46,10 @@ def days_of(rows: DataFrame, time: str) -> list[date]:
     return sorted(row[0] for row in rows.select(F.to_date(time)).distinct().collect())
 
 
+def _pending_note(table: Table) -> str:
+    return f"pending_{table.name}"
+
+
 class Warehouse:
     """Reads and writes tables below ``root``, or below a new scratch folder if none is given."""
 
@@ -59,13 +71,21 @@ class Warehouse:
         """Read a table with its declared schema; a missing one is empty. Other partitions aren't even listed."""
         return self._read(self.path(table), table, partitions)
 
+    def create_view(self, table: Table) -> None:
+        """Offer a stored table to SQL under its name. A dated one also shows ``snapshot_date``, to prune by."""
+        self.spark.read.schema(table.schema).parquet(self.path(table)).createOrReplaceTempView(table.name)
+
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Create or replace a table, and return it as stored.
 
-        Pass ``clustered`` if each task already holds rows of few partitions, to save a shuffle.
+        Pass ``clustered`` if each task already holds rows of few partitions, to save a shuffle. A
+        folder that holds anything but an earlier version of the table is refused.
         """
-        if self.note(f"pending_{table.name}") is not None:
-            self.set_note(f"pending_{table.name}", None)
+        own = ("part-", "_", ".", f"{table.partition_column}=")
+        if foreign := [name for name in files.child_names(self.spark, self.path(table)) if not name.startswith(own)]:
+            raise FileExistsError(f"{self.path(table)} is not just a table: it holds {foreign[0]}.")
+        if self.note(_pending_note(table)) is not None:
+            self.set_note(_pending_note(table), None)
         self._writer(table, rows, clustered).save(self.path(table), mode="overwrite", partitionOverwriteMode="static")
         return self.read(table)
 
@@ -94,12 +114,12 @@ class Warehouse:
         promised = [str(day) for day in days]
         if strays := set(self._partitions_in(self._staging(table), table)).difference(promised):
             raise ValueError(f"The update of {table.name} would overwrite days that it did not read: {sorted(strays)}")
-        self.set_note(f"pending_{table.name}", promised)
+        self.set_note(_pending_note(table), promised)
         self.recover(table)
 
     def recover(self, table: Table) -> None:
         """Copy a staged update into its table, if one is waiting. Doing so twice is harmless."""
-        days = self.note(f"pending_{table.name}")
+        days = self.note(_pending_note(table))
         if days is None:
             return
         staged = self._read(self._staging(table), table)
@@ -107,7 +127,7 @@ class Warehouse:
         # Dynamic overwrite passes over a day that has no rows left.
         for day in set(days) - set(self._partitions_in(self._staging(table), table)):
             staged.limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{DAY}={day}")
-        self.set_note(f"pending_{table.name}", None)
+        self.set_note(_pending_note(table), None)
 
     def note(self, name: str):
         """A small JSON value that a job left to track its progress, or None."""
@@ -144,5 +164,9 @@ class Warehouse:
         if table.dated_by:
             rows = rows.withColumn(DAY, F.to_date(table.dated_by))
         split = [table.partition_column] if table.partition_column else []
-        # Rebalancing merges small partitions and splits large ones, so a busy day is written by many tasks.
-        return (rows if clustered else rows.hint("rebalance", *split)).write.format("parquet").partitionBy(*split)
+        if not clustered:
+            # Rebalancing merges small shuffle partitions and splits large ones, so a busy day gets many writers.
+            rows = rows.hint("rebalance", _REBALANCE_BUCKETS, *split) if split else rows.hint("rebalance")
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*split, table.sorted_by)
+        return rows.write.format("parquet").option("parquet.block.size", table.row_group_mib << 20).partitionBy(*split)

@@ -1,14 +1,13 @@
 """Keeping the warehouse current as files land."""
 
 import logging
-import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.functions.times import epoch_micros
+from hazeline.functions.times import seconds_between, utc_wall_clock
 from hazeline.operators.joins import union_all
 from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, last_batch, load_delivered
 from hazeline.plans.modelling import table_size
@@ -62,11 +61,12 @@ def publish(warehouse: Warehouse) -> None:
         return
     refresh(spare, source=warehouse)
 
-    longest_waiting = warehouse.read(tables.RAW_SNAPSHOTS, [served_through + 1])
-    lag = time.time() - longest_waiting.select(epoch_micros("loaded_at")).first()[0] / 1e6
+    waiting = warehouse.read(tables.RAW_SNAPSHOTS, range(served_through + 1, last_batch(warehouse) + 1))
+    waiting = waiting.withColumn("now", utc_wall_clock("current_timestamp()"))
+    lag = waiting.select(F.max(seconds_between("loaded_at", "now"))).first()[0] or 0
     spare.set_note(_LAG_SECONDS, lag)
     if lag > TARGET_LAG.total_seconds():
-        logger.warning("Files took %.0f seconds from the raw table to readers; the target is %s.", lag, TARGET_LAG)
+        logger.warning("Files took %d seconds from the raw table to readers; the target is %s.", lag, TARGET_LAG)
 
 
 def published(warehouse: Warehouse) -> Warehouse:

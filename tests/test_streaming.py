@@ -99,3 +99,12 @@ def test_a_running_stream_publishes_without_touching_what_readers_hold(spark, wa
     assert {(row.batches_behind, row.within_target) for row in status} == {(0, True)}
     sizes = {table.name: 1 for table in tables.MODELLED_TABLES} | {"clean_readings": 3}
     assert {row.table_name: row.row_count for row in status} == sizes
+
+
+def test_a_slow_publication_is_reported(spark, warehouse, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(ingest, "TARGET_LAG", timedelta(seconds=-1))
+    add_rows(tmp_path, LANDED_FILES, [landed("only", document(records(at(0), 50)))])
+
+    status = ingest.keep_tables_fresh(spark, str(tmp_path), warehouse.root).collect()
+    assert [(row.batches_behind, row.within_target) for row in status] == [(0, False)] * len(tables.DERIVED_TABLES)
+    assert "from the raw table to readers" in caplog.text

@@ -1,6 +1,7 @@
 """Updating stored tables by day."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -38,3 +39,11 @@ def test_an_update_may_not_spill_into_other_days(stored):
         stored.update(EVENTS, lambda rows: rows.selectExpr("time + INTERVAL 1 DAY AS time", "size"), [FIRST_DAY])
     stored.recover(EVENTS)
     assert sizes(stored) == [1, 2]
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, stored):
+    keepsake = Path(stored.path(EVENTS), "notes.txt")
+    keepsake.write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        stored.replace(EVENTS, frame(spark, EVENTS.schema, []))
+    assert keepsake.exists()
