@@ -45,9 +45,11 @@ def key_set(keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute distinct keys once, and mark them for broadcast if they measure at most ``max_bytes``.
 
     Adaptive execution would find a small side too, but only after shuffling the large one. Keys
-    beyond the limit are joined by shuffle as usual.
+    beyond the limit are joined by shuffle as usual, and so are all if the session turns broadcasts off.
     """
     keys = checkpoint(keys.distinct())
+    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return keys
     size = keys.select(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)).first()[0]
     return F.broadcast(keys) if (size or 0) <= max_bytes else keys
 

@@ -35,6 +35,7 @@ def measured_hours(readings: DataFrame, labels: Sequence[str] = LABELS) -> DataF
         }
     )
     if len(labels) < len(LABELS):
+        # The aggregate ignores other pollutants anyway; filtering pays only where it drops most rows.
         measured = measured.where("pollutant IS NOT NULL")
     return (
         measured.groupBy(*STATION, "hour_number")

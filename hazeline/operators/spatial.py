@@ -52,7 +52,7 @@ def neighbour_verdicts(hourly: DataFrame, neighbours: DataFrame) -> DataFrame:
             F.expr("int(count_if(position > 0)) AS neighbours"),
         )
         .where(f"aqi IS NOT NULL AND neighbours >= {MIN_NEIGHBOURS}")
-        .withColumn("levels", F.expr("slice(sort_array(levels), -neighbours, neighbours)"))
+        .withColumn("levels", F.sort_array(F.array_compact("levels")))
         .withColumn("neighbour_median", median_of("levels"))
     )
     verdict = "if(aqi > 2 * neighbour_median, 'high', if(2 * aqi < neighbour_median, 'low', 'ok'))"

@@ -41,6 +41,13 @@ def fact_table(hours: DataFrame) -> DataFrame:
     return keyed.select(aqi_pk, "date_fk", "location_fk", "index_record_ts", *PUBLISHED_MEASURES, *SCORE)
 
 
+def star_join(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
+    """The fact with the columns of both dimensions, for ad hoc questions. Filter the dimensions first to slice it."""
+    dated = fact.join(dates.withColumnRenamed("date_pk", "date_fk"), "date_fk")
+    keyed = locations.withColumnRenamed("location_pk", "location_fk")
+    return salted_join(dated, keyed, ["location_fk"], spread_by=["date_fk", *MEASURES])
+
+
 def city_hours(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Six-decimal city means per snapshot time, scored again from those means.
 

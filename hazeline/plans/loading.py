@@ -68,7 +68,7 @@ def load_pending(
     recent = spread(files.where(F.col("file_load_ts") >= F.lit(oldest).cast("timestamp_ntz")), "file_name")
     checked = _check(recent.join(pending, "file_name", "left_semi"), _last_id(warehouse, history))
 
-    bad = checked.where("fault IS NOT NULL")
+    bad = checkpoint(checked.where("fault IS NOT NULL"))
     if whole_feeds:
         checked = checked.join(key_set(bad.selectExpr("feed", "true AS held")), "feed", "left")
     else:
@@ -93,7 +93,7 @@ def load_delivered(files: DataFrame, warehouse: Warehouse) -> None:
     if last_batch(warehouse):
         repeated = matching(warehouse.read(RAW_SNAPSHOTS).select("file_name"), key_set(checked.select("file_name")))
         checked = not_matching(checked, key_set(repeated))
-    _append(checked.where("fault IS NULL"), checked.where("fault IS NOT NULL"), warehouse)
+    _append(checked.where("fault IS NULL"), checkpoint(checked.where("fault IS NOT NULL")), warehouse)
 
 
 def _files_in(landing: LandingArea) -> DataFrame:

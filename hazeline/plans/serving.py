@@ -26,7 +26,7 @@ def serve_choices(
     warehouse: Warehouse, state: str | None = None, city: str | None = None, station: str | None = None
 ) -> DataFrame:
     """The options, in order, for the first of state, city, station and day that is still to be chosen."""
-    locations = warehouse.read(tables.DIM_LOCATION)
+    locations = _locations(warehouse)
     if state is None:
         options = dashboards.state_choices(locations)
     elif city is None:
@@ -41,7 +41,7 @@ def serve_choices(
 def serve_station_trend(warehouse: Warehouse, state: str, city: str, station: str, day: date) -> DataFrame:
     """One station's day in time order. Of the fact, only that day's pages with the station's keys are read."""
     _require(state=state, city=city, station=station, day=day)
-    chosen = _where_equal(warehouse.read(tables.DIM_LOCATION), state=state, city=city, station=station)
+    chosen = _where_equal(_locations(warehouse), state=state, city=city, station=station)
     key_range = chosen.select(F.min("location_pk"), F.max("location_pk")).first()
     fact = warehouse.read(tables.AIR_QUALITY_FACT, [day]).where(F.col("location_fk").between(*key_range))
     return dashboards.station_trends(fact, chosen.withColumn("selected_date", F.lit(day))).orderBy("measurement_time")
@@ -51,7 +51,13 @@ def serve_state_map(warehouse: Warehouse, state: str, day: date) -> DataFrame:
     """One state's bubbles for a day. Only that day's partition of the rollup is read."""
     _require(state=state, day=day)
     daily = _where_equal(warehouse.read(tables.CITY_DAY, [day]), state=state)
-    return dashboards.state_maps(daily, warehouse.read(tables.DIM_LOCATION))
+    return dashboards.state_maps(daily, _locations(warehouse))
+
+
+def _locations(warehouse: Warehouse) -> DataFrame:
+    if not warehouse.exists(tables.DIM_LOCATION):
+        raise FileNotFoundError(f"No tables have been built in {warehouse.root}.")
+    return warehouse.read(tables.DIM_LOCATION)
 
 
 def _require(**choices) -> None:

@@ -8,7 +8,8 @@ WITH levels AS (
     FROM (SELECT DISTINCT latitude, longitude FROM levels)
 ), distances AS (
     SELECT *, round(2 * 6371000 * asin(sqrt(least(1, sin(radians(grid_row / 10 - latitude) / 2) ^ 2
-              + cos(radians(latitude)) * cos(radians(grid_row / 10)) * sin(radians(grid_col / 10 - longitude) / 2) ^ 2)))) AS metres
+              + cos(radians(latitude)) * cos(radians(grid_row / 10))
+                  * sin(radians(grid_col / 10 - longitude) / 2) ^ 2)))) AS metres
     FROM (SELECT *, unnest(range(-1800, 1800))::INT AS grid_col FROM near_rows WHERE abs(grid_row) <= 900)
 )
 SELECT measurement_date, grid_row, grid_col, count(*) AS points, min(metres)::BIGINT AS nearest_m,

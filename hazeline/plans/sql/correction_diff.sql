@@ -10,7 +10,8 @@ sides AS (
            list_sort(list_distinct(list(pollutant_avg))) AS texts
     FROM sides GROUP BY ALL
 ), cells AS (
-    SELECT * EXCLUDE (resent, texts), first(texts) FILTER (NOT resent) AS old_values, first(texts) FILTER (resent) AS new_values
+    SELECT * EXCLUDE (resent, texts), first(texts) FILTER (NOT resent) AS old_values,
+           first(texts) FILTER (resent) AS new_values
     FROM lists GROUP BY ALL
 )
 SELECT *, CASE WHEN old_values IS NULL THEN 'added' WHEN new_values IS NULL THEN 'removed' ELSE 'changed' END AS change

@@ -10,5 +10,6 @@ WITH hourly AS (
     JOIN hourly o ON o.latitude = neighbour_latitude AND o.longitude = neighbour_longitude AND o.hour_ts = h.hour_ts
     GROUP BY ALL HAVING count(*) >= 3
 )
-SELECT *, CASE WHEN aqi > 2 * neighbour_median THEN 'high' WHEN aqi < neighbour_median / 2 THEN 'low' ELSE 'ok' END AS verdict
+SELECT *, CASE WHEN aqi > 2 * neighbour_median THEN 'high'
+            WHEN aqi < neighbour_median / 2 THEN 'low' ELSE 'ok' END AS verdict
 FROM compared

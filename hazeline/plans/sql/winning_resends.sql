@@ -6,4 +6,5 @@ WITH best AS (
 SELECT b.*, if(count(s.file_name) = 0, 'inserted', 'replaced') AS action
 FROM best b LEFT JOIN station_readings s ON s.feed = b.feed AND s.index_record_ts = b.index_record_ts
 GROUP BY ALL
-HAVING count(*) FILTER (s.file_load_ts > b.file_load_ts OR s.file_load_ts = b.file_load_ts AND s.file_name >= b.file_name) = 0
+HAVING count(*) FILTER (s.file_load_ts > b.file_load_ts OR s.file_load_ts = b.file_load_ts
+       AND s.file_name >= b.file_name) = 0

@@ -6,7 +6,8 @@ WITH published AS (
     FROM (UNPIVOT city_day ON COLUMNS('.*_avg') INTO NAME measure VALUE published)
     WHERE country || state || city IS NOT NULL
 ), hourly AS (
-    SELECT hour_ts::DATE AS measurement_date, hour_ts, country, state, city, pollutant, avg(value) AS mean, count(*) AS n
+    SELECT hour_ts::DATE AS measurement_date, hour_ts, country, state, city, pollutant, avg(value) AS mean,
+           count(*) AS n
     FROM measured_series GROUP BY ALL
 )
 SELECT p.*, avg(mean) AS measured_mean, count(mean) AS hours, coalesce(sum(n), 0)::BIGINT AS station_hours

@@ -12,8 +12,6 @@ from hazeline.runtime import scratch_folder
 from hazeline.sources import files
 
 DAY = "snapshot_date"
-# Enough for days to rarely share one. It does not limit the number of writing tasks.
-_REBALANCE_BUCKETS = 512
 
 
 @dataclass(frozen=True)
@@ -165,8 +163,10 @@ class Warehouse:
             rows = rows.withColumn(DAY, F.to_date(table.dated_by))
         split = [table.partition_column] if table.partition_column else []
         if not clustered:
-            # Rebalancing merges small shuffle partitions and splits large ones, so a busy day gets many writers.
-            rows = rows.hint("rebalance", _REBALANCE_BUCKETS, *split) if split else rows.hint("rebalance")
+            # Days are hashed into enough buckets to rarely share one. Rebalancing then merges small
+            # buckets and splits large ones, so a busy day gets many writers.
+            buckets = 4 * self.spark.sparkContext.defaultParallelism
+            rows = rows.hint("rebalance", buckets, *split)
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*split, table.sorted_by)
         return rows.write.format("parquet").option("parquet.block.size", table.row_group_mib << 20).partitionBy(*split)

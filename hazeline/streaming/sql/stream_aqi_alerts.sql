@@ -6,5 +6,6 @@ WITH rated AS (
 )
 SELECT *, CASE WHEN aqi > 200 AND coalesce(previous_aqi, 0) <= 200 THEN 'raised'
                WHEN aqi <= 200 AND previous_aqi > 200 THEN 'cleared' END AS alert
-FROM (SELECT *, lag(aqi) OVER (PARTITION BY country, state, city, station ORDER BY measurement_time) AS previous_aqi FROM rated)
+FROM (SELECT *, lag(aqi) OVER (PARTITION BY country, state, city, station ORDER BY measurement_time) AS previous_aqi
+      FROM rated)
 WHERE alert IS NOT NULL

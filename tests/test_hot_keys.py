@@ -93,12 +93,15 @@ def test_a_hot_group_is_split_when_its_aggregate_is_joined_back(skewed, configur
 
 
 def test_keys_are_broadcast_only_within_the_size_limit(skewed, configure):
-    configure(MANY_TASKS)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     keys = skewed.where("id < 30").select("key")
     small, large = (joins.matching(skewed, joins.key_set(keys, max_bytes)) for max_bytes in (10_000, 100))
     assert "BroadcastHashJoin" in executed_plan(small) and "Broadcast" not in executed_plan(large)
     assert_same_rows(small, large)
 
+    configure(MANY_TASKS)
+    assert "Broadcast" not in executed_plan(joins.matching(skewed, joins.key_set(keys)))
+
 
 @pytest.mark.parametrize("links_per_task", [25, 10_000])
 def test_components_of_chains_hubs_and_loners(spark, links_per_task):

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from hazeline.operators.star import star_join
 from hazeline.plans import modelling, serving
 from hazeline.sources import tables
 from hazeline.sources.inputs import READING_COLUMNS
@@ -62,6 +63,12 @@ def test_the_star_joins_from_sql_and_names_at_one_point_multiply(spark, built):
     assert rows(joined, "*") == [(1, "Alpha", 2, 2), (1, "Twins", 4, 1), (24, "Alpha", 1, 1)]
 
 
+def test_city_hours_are_plain_means_over_the_star_join(built):
+    joined = star_join(*map(built.read, (tables.AIR_QUALITY_FACT, tables.DIM_DATE, tables.DIM_LOCATION)))
+    means = joined.groupBy("measurement_time", "city").avg("pm25_avg")
+    assert set(rows(means, "*")) == set(rows(built.read(tables.CITY_HOUR), "measurement_time", "city", "pm25_avg"))
+
+
 def test_a_trend_is_in_time_order_and_reads_one_day(built):
     trend = serving.serve_station_trend(built, "Test State", "Alpha", "A", DAY)
     assert rows(trend, "hour", "pm25_avg", "aqi") == [(0, 81, 120), (23, 200, 200)]
@@ -80,6 +87,12 @@ def test_a_selection_must_be_complete(built):
         serving.serve_state_map(built, None, DAY)
 
 
+def test_an_unbuilt_warehouse_is_an_error_but_an_unknown_station_is_not(built, warehouse):
+    assert serving.serve_station_trend(built, "Test State", "Alpha", "Nowhere", DAY).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        serving.serve_choices(warehouse)
+
+
 def test_a_map_has_a_bubble_per_anchor(built):
     assert rows(serving.serve_state_map(built, "Test State", DAY), "city", "color", "radius") == [
         ("Alpha", [255, 126, 0, 160], 18_000)
