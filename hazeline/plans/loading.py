@@ -63,7 +63,7 @@ def load_pending(
         pending = pending.join(history.select("file_name").distinct(), "file_name", "left_anti")
     pending = key_set(pending if whole_feeds else _not_quarantined(pending, warehouse))
 
-    # A literal bound on the file time lets the scan skip older files and row groups without reading them.
+    # A literal bound on the file time lets the scan of a folder pass over older files without opening them.
     oldest = pending.agg(F.min("file_load_ts").cast("string")).first()[0]
     recent = spread(files.where(F.col("file_load_ts") >= F.lit(oldest).cast("timestamp_ntz")), "file_name")
     checked = _check(recent.join(pending, "file_name", "left_semi"), _last_id(warehouse, history))

@@ -1,9 +1,11 @@
 """Carrying new, late and corrected snapshots into the stored tables.
 
 The result always equals a full rebuild, but only the affected snapshot times and cities are
-computed, and only their days are rewritten. A step that stopped anywhere can simply be run again.
+computed. New hours are appended, and a correction rewrites only the days it changes. A step that
+stopped anywhere can simply be run again.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +55,8 @@ def merge_readings(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.read(tables.CLEAN_READINGS, days_of(incoming, "index_record_ts"))
     actions = checkpoint(corrections.merge_actions(stored, incoming))
     winners = key_set(actions.where("action != 'kept'").select(*corrections.FILE))
-    warehouse.update(
-        tables.CLEAN_READINGS,
-        lambda rows: replace_matching(rows, winners.select(*SNAPSHOT), matching(incoming, winners)),
-        days_of(winners, "index_record_ts"),
-    )
+    days = days_of(winners, "index_record_ts")
+    warehouse.upsert(tables.CLEAN_READINGS, matching(incoming, winners), [winners.select(*SNAPSHOT)], days)
     return actions
 
 
@@ -67,35 +66,36 @@ def update_model(changed_snapshots: DataFrame, warehouse: Warehouse) -> None:
     days = days_of(times, "index_record_ts")
     if not days:
         return
-    hours = _update_station_hours(times, days, warehouse)
-    sightings = checkpoint(star.location_days(hours))
+    readings = matching(warehouse.read(tables.CLEAN_READINGS, days), times)
+    rewritten_days, *_ = run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.upsert(tables.STATION_HOUR, station_hours(readings), [times], days),
+        lambda: warehouse.upsert(tables.REJECTED_READINGS, unreadable_readings(readings), [times], days),
+        # A snapshot is only ever replaced by another one, so no time and no day can vanish.
+        lambda: warehouse.rewrite(tables.DIM_DATE, lambda rows: rows.union(star.date_dimension(times)).distinct()),
+    )
+
+    def follow_station_hours(table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        # A second run finds the station-hours stored and rewrites their days, which also clears a broken append.
+        if rewritten_days:
+            whole_days = warehouse.read(tables.STATION_HOUR, rewritten_days)
+            warehouse.replace_partitions(table, derive(whole_days), clustered=True)
+        if extended_days := set(days).difference(rewritten_days):
+            warehouse.append(table, derive(matching(warehouse.read(tables.STATION_HOUR, extended_days), times)))
+
+    sightings = checkpoint(star.location_days(warehouse.read(tables.STATION_HOUR, days)))
     locations, *_ = run_concurrently(
         warehouse.spark,
         lambda: _locations_after(sightings, days, warehouse),
-        lambda: warehouse.replace_partitions(tables.AIR_QUALITY_FACT, star.fact_table(hours), clustered=True),
-        lambda: warehouse.replace_partitions(tables.AQI_WIDE, wide_table(hours), clustered=True),
+        lambda: follow_station_hours(tables.AIR_QUALITY_FACT, star.fact_table),
+        lambda: follow_station_hours(tables.AQI_WIDE, wide_table),
     )
     _update_rollups(times, days, locations, warehouse)
     # These two go last: until they are replaced, a second run finds the same changes of location.
-    warehouse.update(tables.DIM_LOCATION, lambda _: locations)
+    warehouse.rewrite(tables.DIM_LOCATION, lambda _: locations)
     warehouse.replace_partitions(tables.LOCATION_DAYS, sightings)
 
 
-def _update_station_hours(times: DataFrame, days: list[date], warehouse: Warehouse) -> DataFrame:
-    def replace_times(table: Table, fresh: DataFrame) -> None:
-        warehouse.update(table, lambda rows: replace_matching(rows, times, fresh), days)
-
-    readings = matching(warehouse.read(tables.CLEAN_READINGS, days), times)
-    run_concurrently(
-        warehouse.spark,
-        lambda: replace_times(tables.STATION_HOUR, station_hours(readings)),
-        lambda: replace_times(tables.REJECTED_READINGS, unreadable_readings(readings)),
-        # A snapshot is only ever replaced by another one, so no time and no day can vanish.
-        lambda: warehouse.update(tables.DIM_DATE, lambda rows: rows.union(star.date_dimension(times)).distinct()),
-    )
-    return warehouse.read(tables.STATION_HOUR, days)
-
-
 def _locations_after(sightings: DataFrame, days: list[date], warehouse: Warehouse) -> DataFrame:
     """The location dimension once ``days`` have these sightings. Other days are read only if one was withdrawn."""
     warehouse.recover(tables.DIM_LOCATION)
@@ -125,10 +125,7 @@ def _update_rollups(times: DataFrame, days: list[date], locations: DataFrame, wa
         their_facts = matching(warehouse.read(tables.AIR_QUALITY_FACT, days), their_points)
         fresh = fresh.unionByName(star.city_hours(their_facts, their_locations))
 
-    def swap_stale_rows(rows: DataFrame) -> DataFrame:
-        return replace_matching(not_matching(rows, cities), times.toDF("measurement_time"), fresh)
-
-    warehouse.update(tables.CITY_HOUR, swap_stale_rows, days)
+    warehouse.upsert(tables.CITY_HOUR, fresh, [times.toDF("measurement_time"), cities], days)
     warehouse.replace_partitions(tables.CITY_DAY, star.city_days(warehouse.read(tables.CITY_HOUR, days)))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +34,15 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, except those whose name is already there."""
+    make_folder(spark, target)
+    for name in set(child_names(spark, source)).difference(child_names(spark, target)):
+        file_system, location = _locate(spark, f"{source}/{name}")
+        if not file_system.rename(location, _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Could not move {name} from {source} to {target}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if it is missing."""
     file_system, location = _locate(spark, path)

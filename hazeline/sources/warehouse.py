@@ -1,13 +1,15 @@
 """A warehouse is a folder of plain Parquet tables, ``ROOT/LAYER/TABLE``, with one writer at a time."""
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import matching, not_matching, union_all
 from hazeline.runtime import scratch_folder
 from hazeline.sources import files
 
@@ -94,37 +96,48 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows, clustered=False).save(self.path(table), mode="append")
 
-    def update(self, table: Table, change: Callable[[DataFrame], DataFrame], days: Collection[date] = ()) -> None:
-        """Rewrite the given days of a dated table, or a whole undated one, as ``change(stored rows)``.
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace an unpartitioned table with ``change(stored rows)``, as safely as `upsert`."""
+        self.recover(table)
+        if self.exists(table):
+            self._stage_and_apply(table, change(self.read(table)), rewritten_days=[])
+        else:
+            self.replace(table, change(self.read(table)))
+
+    def upsert(self, table: Table, fresh: DataFrame, stale: Sequence[DataFrame], days: Collection[date]) -> list[date]:
+        """Add ``fresh`` rows to a dated table, and remove the rows on ``days`` that match any ``stale`` keys.
 
-        The new rows depend on those they replace, so they are staged in full before the table is
-        touched. If the job stops after that, `recover` finishes the update.
+        Only days that lose rows are rewritten, and these are returned; other days just gain files.
+        All new files are staged before the table is touched. If the job stops after that, `recover`
+        finishes the work, so call it before deriving ``fresh`` from the table itself.
         """
         self.recover(table)
-        if table.dated_by and not days:
-            return
-        changed = change(self.read(table, days if table.dated_by else None))
-        if not self.exists(table):
-            self.replace_partitions(table, changed)
-            return
-        writer = self._writer(table, changed, clustered=False)
-        writer.save(self._staging(table), mode="overwrite", partitionOverwriteMode="static")
-        promised = [str(day) for day in days]
-        if strays := set(self._partitions_in(self._staging(table), table)).difference(promised):
-            raise ValueError(f"The update of {table.name} would overwrite days that it did not read: {sorted(strays)}")
-        self.set_note(_pending_note(table), promised)
-        self.recover(table)
+        if not days:
+            return []
+
+        def stored_on(some_days: Collection[date]) -> DataFrame:
+            return self.read(table, some_days).withColumn(DAY, F.to_date(table.dated_by))
+
+        rewritten_days = days_of(union_all(matching(stored_on(days), keys) for keys in stale), DAY)
+        kept = reduce(not_matching, stale, stored_on(rewritten_days)).drop(DAY)
+        self._stage_and_apply(table, kept.unionByName(fresh.select(*kept.columns)), rewritten_days)
+        return rewritten_days
 
     def recover(self, table: Table) -> None:
-        """Copy a staged update into its table, if one is waiting. Doing so twice is harmless."""
-        days = self.note(_pending_note(table))
-        if days is None:
+        """Bring staged rows into their table, if any are waiting. Doing so twice is harmless."""
+        rewritten_days = self.note(_pending_note(table))
+        if rewritten_days is None:
             return
-        staged = self._read(self._staging(table), table)
-        self.replace_partitions(table, staged, clustered=True)
-        # Dynamic overwrite passes over a day that has no rows left.
-        for day in set(days) - set(self._partitions_in(self._staging(table), table)):
-            staged.limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{DAY}={day}")
+        staging, path = self._staging(table), self.path(table)
+        staged_days = self._partitions_in(staging, table)
+        if rewritten_days or not table.dated_by:
+            staged = self._read(staging, table, rewritten_days or None)
+            self.replace_partitions(table, staged, clustered=True)
+            # Dynamic overwrite passes over a day that has no rows left.
+            for day in set(rewritten_days).difference(staged_days):
+                staged.limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
+        for day in set(staged_days).difference(rewritten_days):
+            files.move_files(self.spark, f"{staging}/{DAY}={day}", f"{path}/{DAY}={day}")
         self.set_note(_pending_note(table), None)
 
     def note(self, name: str):
@@ -141,6 +154,12 @@ class Warehouse:
     def _staging(self, table: Table) -> str:
         return f"{self.root}/staging/{table.name}"
 
+    def _stage_and_apply(self, table: Table, rows: DataFrame, rewritten_days: Collection[date]) -> None:
+        writer = self._writer(table, rows, clustered=False)
+        writer.save(self._staging(table), mode="overwrite", partitionOverwriteMode="static")
+        self.set_note(_pending_note(table), [str(day) for day in rewritten_days])
+        self.recover(table)
+
     def _partitions_in(self, path: str, table: Table) -> list[str]:
         prefix = f"{table.partition_column}="
         return [name.removeprefix(prefix) for name in files.child_names(self.spark, path) if name.startswith(prefix)]

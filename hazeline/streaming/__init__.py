@@ -2,5 +2,5 @@
 
 Corrections arrive weeks late and all of them count, so no job sets a watermark. Small running
 totals live in Spark's state store. State as large as the readings lives in tables partitioned by
-day, of which a batch rewrites only the days it touches.
+day, to which a batch appends, rewriting only days in which it changes something.
 """

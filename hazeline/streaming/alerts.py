@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.columns import STATION
 from hazeline.functions.aqi import SEVERE_AQI
-from hazeline.operators.joins import key_set, matching, replace_matching
+from hazeline.operators.joins import key_set, matching
 from hazeline.operators.station_hours import PIVOT_INPUT, decode_ranks, winning_ranks, with_score
 from hazeline.runtime import checkpoint
 from hazeline.sources.inputs import STATION_READINGS
 from hazeline.sources.tables import STATION_COLUMNS, STATION_HOUR
-from hazeline.sources.warehouse import Table, Warehouse, days_of
+from hazeline.sources.warehouse import DAY, Table, Warehouse, days_of
 from hazeline.streaming.runner import run_stream
 from hazeline.streaming.stations import merge_into_ranks
 
@@ -39,32 +39,28 @@ def maintain_alerts(readings: DataFrame, warehouse: Warehouse, every: timedelta
 
     def rated(station_days: DataFrame, days: list) -> DataFrame:
         scored = with_score(decode_ranks(warehouse.read(ALERT_RANKS, days))).where("aqi > 0")
-        return _with_day(scored, "index_record_ts").join(station_days, _STATION_DAY)
+        return _with_day(scored).join(station_days, _STATION_DAY)
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = checkpoint(winning_ranks(batch))
-        days = merge_into_ranks(arrived, ALERT_RANKS, warehouse)
-        touched = key_set(_with_day(decode_ranks(arrived), "index_record_ts").select(*_STATION_DAY))
+        _, days = merge_into_ranks(arrived, ALERT_RANKS, warehouse)
+        touched = key_set(_with_day(decode_ranks(arrived)).select(*_STATION_DAY))
 
         closing_aqi = F.expr("max(struct(index_record_ts, aqi)).aqi AS closing_aqi")
         closings = rated(touched, days).groupBy(*_STATION_DAY).agg(closing_aqi)
-        warehouse.update(CLOSING_AQI, lambda rows: replace_matching(rows, touched, closings), days)
+        warehouse.upsert(CLOSING_AQI, closings, [touched], days)
 
         stale = key_set(_days_to_revise(touched, warehouse.read(CLOSING_AQI)))
         stale_days = days_of(stale, "day")
         crossings = _crossings(rated(stale, stale_days))
-        warehouse.update(
-            ALERTS,
-            lambda rows: replace_matching(_with_day(rows, "measurement_time"), stale.select(*_STATION_DAY), crossings),
-            stale_days,
-        )
+        warehouse.upsert(ALERTS, crossings, [stale.select(*STATION, F.col("day").alias(DAY))], stale_days)
 
     named = readings.dropna(subset=STATION).select(*PIVOT_INPUT)
     return run_stream(named, apply_batch, warehouse.stream_progress(ALERTS.name), every)
 
 
-def _with_day(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("day", F.to_date(time))
+def _with_day(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("day", F.to_date("index_record_ts"))
 
 
 def _days_to_revise(touched: DataFrame, closings: DataFrame) -> DataFrame:

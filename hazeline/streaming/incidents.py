@@ -62,11 +62,10 @@ def maintain_incidents(responses: DataFrame, warehouse: Warehouse, every: timede
         days = days_of(changed, "slot")
         if not days:
             return
-        slots = changed.select("feed", "slot")
-        warehouse.update(FAILURE_SLOTS, lambda rows: replace_matching(rows, slots, changed), days)
+        warehouse.upsert(FAILURE_SLOTS, changed, [changed.select("feed", "slot")], days)
         feeds = changed.select("feed").distinct()
         incidents = chain_slots(matching(warehouse.read(FAILURE_SLOTS), feeds))
-        warehouse.update(INCIDENTS, lambda rows: replace_matching(rows, feeds, incidents))
+        warehouse.rewrite(INCIDENTS, lambda rows: replace_matching(rows, feeds, incidents))
 
     return run_stream(failure_slots(responses), apply_batch, warehouse.stream_progress(INCIDENTS.name), every)
 

@@ -34,28 +34,25 @@ LOCATIONS = Table(
 )
 
 
-def merge_into_ranks(arrived: DataFrame, table: Table, warehouse: Warehouse) -> list[date]:
-    """Merge a batch's `winning_ranks` into a stored table of them, and return the days it touched.
+def merge_into_ranks(arrived: DataFrame, table: Table, warehouse: Warehouse) -> tuple[DataFrame, list[date]]:
+    """Merge a batch's `winning_ranks` into a stored table of them, and return the times and days it touched.
 
-    Only rows at the batch's snapshot times are shuffled; the rest of those days is copied through.
+    Only the stored rows at those snapshot times are aggregated again.
     """
     times = key_set(arrived.select("index_record_ts"))
     days = days_of(times, "index_record_ts")
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return replace_matching(stored, times, merge_ranks(matching(stored, times), arrived))
-
-    warehouse.update(table, merge, days)
-    return days
+    warehouse.recover(table)
+    warehouse.upsert(table, merge_ranks(matching(warehouse.read(table, days), times), arrived), [times], days)
+    return times, days
 
 
 def maintain_station_aqi(readings: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
     """Keep `STATION_AQI` current. A maximum is all that is merged, so a repeated reading changes nothing."""
 
     def apply_batch(batch: DataFrame) -> None:
-        days = merge_into_ranks(checkpoint(winning_ranks(batch)), STATION_RANKS, warehouse)
-        scored = with_score(decode_ranks(warehouse.read(STATION_RANKS, days)))
-        warehouse.replace_partitions(STATION_AQI, scored, clustered=True)
+        times, days = merge_into_ranks(checkpoint(winning_ranks(batch)), STATION_RANKS, warehouse)
+        scored = with_score(decode_ranks(matching(warehouse.read(STATION_RANKS, days), times)))
+        warehouse.upsert(STATION_AQI, scored, [times], days)
 
     return run_stream(readings.select(*PIVOT_INPUT), apply_batch, warehouse.stream_progress(STATION_AQI.name), every)
 
@@ -65,7 +62,7 @@ def maintain_board(readings: DataFrame, warehouse: Warehouse, every: timedelta |
 
     def apply_batch(batch: DataFrame) -> None:
         arrived = checkpoint(winning_ranks(batch))
-        warehouse.update(LATEST_RANKS, lambda rows: _newest_per_station(rows, arrived))
+        warehouse.rewrite(LATEST_RANKS, lambda rows: _newest_per_station(rows, arrived))
         warehouse.replace(CURRENT_AQI, _board(warehouse.read(LATEST_RANKS)))
 
     return run_stream(readings.select(*PIVOT_INPUT), apply_batch, warehouse.stream_progress(CURRENT_AQI.name), every)
@@ -107,7 +104,7 @@ def maintain_locations(readings: DataFrame, warehouse: Warehouse, every: timedel
 
     def apply_batch(batch: DataFrame) -> None:
         changed = checkpoint(batch)
-        warehouse.update(LOCATIONS, lambda rows: replace_matching(rows, changed.select(*LOCATION), changed))
+        warehouse.rewrite(LOCATIONS, lambda rows: replace_matching(rows, changed.select(*LOCATION), changed))
 
     return run_stream(sightings, apply_batch, warehouse.stream_progress(LOCATIONS.name), every)
 

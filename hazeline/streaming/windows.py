@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.columns import CITY, STATION
-from hazeline.operators.joins import key_set, matching, replace_matching
+from hazeline.operators.joins import key_set, matching
 from hazeline.operators.series import measured_hours
 from hazeline.runtime import checkpoint
 from hazeline.sources.inputs import STATION_READINGS
@@ -54,19 +54,16 @@ def maintain_city_windows(readings: DataFrame, warehouse: Warehouse, every: time
         arrived = checkpoint(measured_hours(batch, ["PM25"]).drop("hour_number"))
         hours = key_set(arrived.select("hour_ts"))
         days = days_of(hours, "hour_ts")
-
-        def merge(stored: DataFrame) -> DataFrame:
-            both = matching(stored, hours).unionByName(arrived)
-            return replace_matching(stored, hours, both.groupBy(*STATION, "hour_ts").agg(F.max("PM25").alias("PM25")))
-
-        warehouse.update(HOURLY_PM25, merge, days)
+        warehouse.recover(HOURLY_PM25)
+        both = matching(warehouse.read(HOURLY_PM25, days), hours).unionByName(arrived)
+        greatest = both.groupBy(*STATION, "hour_ts").agg(F.max("PM25").alias("PM25"))
+        warehouse.upsert(HOURLY_PM25, greatest, [hours], days)
 
         # A window that holds an hour starts on its day or the day before, and may end on the day after.
         start_days = {day - timedelta(back) for day in days for back in (0, 1)}
         covered = warehouse.read(HOURLY_PM25, start_days | {day + timedelta(1) for day in days})
         starts = key_set(_with_window_start(arrived.select("hour_ts").distinct()).select("window_start"))
-        fresh = matching(sliding_means(covered), starts)
-        warehouse.update(CITY_WINDOWS, lambda rows: replace_matching(rows, starts, fresh), start_days)
+        warehouse.upsert(CITY_WINDOWS, matching(sliding_means(covered), starts), [starts], start_days)
 
     needed = readings.select("index_record_ts", *STATION, "pollutant_id", "pollutant_avg")
     return run_stream(needed, apply_batch, warehouse.stream_progress(CITY_WINDOWS.name), every)

@@ -82,6 +82,19 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(behind, rebuilt)
     assert_same_tables(behind, rebuilt)
 
 
+def test_a_new_hour_is_appended_to_its_day(spark, warehouse, tmp_path):
+    for files in (FIRST_FILES[:2], FIRST_FILES[2:3]):
+        files_before = data_files(warehouse.root)
+        load_pending(frame(spark, LANDED_FILES.schema, files), warehouse)
+        refresh(warehouse)
+
+    rewritten = {path.relative_to(warehouse.root).parts[1] for path in files_before - data_files(warehouse.root)}
+    assert rewritten == {"dim_date", "dim_location", "location_days", "city_day"}
+    expected = Warehouse(spark, str(tmp_path / "expected"))
+    rebuild(expected, source=warehouse)
+    assert_same_tables(warehouse, expected)
+
+
 def stop_while_writing(monkeypatch, victim: Table) -> None:
     """Stop at the worst moment of a write: the old partitions are gone and the new ones aren't there yet."""
     replace_partitions = Warehouse.replace_partitions

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from hazeline.sources import files
 from hazeline.sources.warehouse import Table
-from tests.building import at, frame
+from tests.building import at, data_files, frame
 
 EVENTS = Table("clean", "events", "time timestamp_ntz, size bigint", dated_by="time")
-FIRST_DAY = date(2024, 3, 5)
+FIRST_DAY, SECOND_DAY = date(2024, 3, 5), date(2024, 3, 6)
 
 
 @pytest.fixture
@@ -27,18 +28,37 @@ def test_a_missing_table_reads_as_empty_with_its_columns(warehouse):
     assert sizes(warehouse) == []
 
 
-def test_an_update_can_empty_a_day_and_fill_it_again(spark, stored):
-    stored.update(EVENTS, lambda rows: rows.where("size > 1"), [FIRST_DAY])
+def upsert(warehouse, fresh: list[tuple], stale_sizes: list[int]) -> list[date]:
+    stale = frame(warehouse.spark, "size bigint", [(size,) for size in stale_sizes])
+    return warehouse.upsert(EVENTS, frame(warehouse.spark, EVENTS.schema, fresh), [stale], [FIRST_DAY, SECOND_DAY])
+
+
+def test_an_upsert_rewrites_only_days_that_lose_rows(stored):
+    before = data_files(stored.path(EVENTS))
+    assert upsert(stored, [(at(1), 3), (at(25), 4)], stale_sizes=[2]) == [SECOND_DAY]
+    assert sizes(stored) == [1, 3, 4]
+    assert [path.parent.name for path in before & data_files(stored.path(EVENTS))] == [f"snapshot_date={FIRST_DAY}"]
+
+
+def test_an_upsert_can_empty_a_day_and_fill_it_again(stored):
+    upsert(stored, [], stale_sizes=[1])
     assert sizes(stored) == [2]
-    stored.update(EVENTS, lambda rows: rows.union(frame(spark, EVENTS.schema, [(at(1), 3)])), [FIRST_DAY])
+    upsert(stored, [(at(1), 3)], stale_sizes=[1])
     assert sizes(stored) == [2, 3]
 
 
-def test_an_update_may_not_spill_into_other_days(stored):
-    with pytest.raises(ValueError, match="2024-03-06"):
-        stored.update(EVENTS, lambda rows: rows.selectExpr("time + INTERVAL 1 DAY AS time", "size"), [FIRST_DAY])
+def test_an_upsert_that_stopped_between_days_is_finished(stored, monkeypatch):
+    move_files = files.move_files
+
+    def move_and_stop(*arguments):
+        move_files(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_files", move_and_stop)
+        upsert(stored, [(at(1), 3), (at(25), 4), (at(49), 5)], stale_sizes=[1])
     stored.recover(EVENTS)
-    assert sizes(stored) == [1, 2]
+    assert sizes(stored) == [2, 3, 4, 5]
 
 
 def test_a_folder_with_other_content_is_never_replaced(spark, stored):
