@@ -7,7 +7,7 @@ from hazeline.columns import CITY, MEASURES, POINT, POLLUTANTS, PUBLISHED_MEASUR
 from hazeline.functions.aqi import aqi_color, bubble_radius
 from hazeline.functions.times import hour_number, seconds_between
 from hazeline.functions.values import VALUE_TYPE
-from hazeline.operators.joins import join_null_safe, not_matching, salted_join
+from hazeline.operators.joins import fan_out_join, join_null_safe, not_matching
 from hazeline.operators.ranking import numbered
 from hazeline.operators.station_hours import decode_ranks, winning_ranks, with_score
 
@@ -56,7 +56,7 @@ def station_trends(fact: DataFrame, chosen_locations: DataFrame) -> DataFrame:
     """Join the fact to rows of the location dimension, each for its own ``selected_date``."""
     facts = fact.withColumn("selected_date", F.to_date("index_record_ts"))
     chosen = chosen_locations.withColumnRenamed("location_pk", "location_fk")
-    joined = salted_join(facts, chosen, ["location_fk", "selected_date"], spread_by=["index_record_ts", *MEASURES])
+    joined = fan_out_join(facts, chosen, ["location_fk", "selected_date"], spread_by=["index_record_ts", *MEASURES])
     return joined.selectExpr(
         *TREND_SELECTION,
         "index_record_ts AS measurement_time",
@@ -85,6 +85,7 @@ def chart_points(trends: DataFrame) -> DataFrame:
 
 def anchor_locations(locations: DataFrame) -> DataFrame:
     """The location rows with their city's least key, which place the city on the map. Ties all stay."""
+    # A rank window would send all names at a crowded anchor point to one task.
     least = locations.groupBy(*CITY).agg(F.min("location_pk").alias("location_pk"))
     return locations.join(least, [*CITY, "location_pk"], "left_semi")
 
@@ -171,8 +172,9 @@ def aqi_known_at_request(readings: DataFrame, requests: DataFrame) -> DataFrame:
     timeline = (
         arrivals.unionByName(asked.select(*station_hour).distinct(), allowMissingColumns=True)
         .groupBy(*station_hour)
-        .agg(F.collect_list("arrival").alias("during"))
+        .agg(F.collect_list("arrival").alias("during"), F.bool_or(F.isnull("arrival")).alias("was_asked"))
         .withColumn("before", F.max(F.array_max("during")).over(earlier_hours))
+        .where("was_asked")
     )
     newest = F.expr("greatest(before, array_max(filter(during, arrival -> arrival.known_at <= requested_at)))")
     return (

@@ -48,10 +48,14 @@ def key_set(keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     beyond the limit are joined by shuffle as usual, and so are all if the session turns broadcasts off.
     """
     keys = checkpoint(keys.distinct())
-    if keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return keys
-    size = keys.select(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)).first()[0]
-    return F.broadcast(keys) if (size or 0) <= max_bytes else keys
+    return F.broadcast(keys) if _may_broadcast(keys, max_bytes) else keys
+
+
+def _may_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _HASH_ENTRY_BYTES
+    return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -69,14 +73,18 @@ def replace_matching(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> Da
     return not_matching(stored, keys).unionByName(fresh.select(*stored.columns))
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner equi-join that spreads keys with many ``right`` rows over several tasks.
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner equi-join of a large table with one in which some keys have many rows.
 
-    Adaptive execution splits partitions with much input, but misses a key whose *output* is large.
-    Here such a key's right rows are copied to several salts, and each left row picks one by the
-    hash of ``spread_by``. Only the fixed-size list of salted keys is broadcast; a key that is not
-    on it still joins in full.
+    ``right`` is broadcast if it measures small enough. Otherwise its crowded keys are salted, as
+    adaptive execution splits partitions with much input but misses a key whose *output* is large:
+    their right rows are copied to several salts, and each left row picks one by the hash of
+    ``spread_by``. The list of salted keys has a fixed size; a key that is not on it still joins in full.
     """
+    right = checkpoint(right)
+    if _may_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+
     crowded = F.broadcast(
         right.groupBy(*keys)
         .agg(F.expr(f"least(ceil(count(*) / {MATCHES_PER_SALT}), {MAX_SALTS}) AS _salts"))

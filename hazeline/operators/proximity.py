@@ -13,7 +13,7 @@ from hazeline.columns import POINT
 from hazeline.functions.geo import chord_m, distance_m, on_earth, position
 from hazeline.operators.components import with_component
 from hazeline.operators.joins import union_all, with_group_values
-from hazeline.runtime import checkpoint, scratch_table
+from hazeline.runtime import checkpoint, scratch_table, spread
 
 NEIGHBOUR = ["neighbour_latitude", "neighbour_longitude"]
 NEIGHBOURS = 5
@@ -53,10 +53,12 @@ def nearest_neighbours(points: DataFrame, neighbours: int = NEIGHBOURS, within_m
     have filled a finer cell, so the candidate pairs grow linearly with the points.
     """
     reach = within_m + 1
+    # Spark's size estimate ignores the copy per level. The hint keeps it from broadcasting on that basis.
     gridded = (
-        checkpoint(points.withColumns(position()))
+        spread(checkpoint(points.withColumns(position())), "x")
         .withColumn("level", F.expr(f"explode(sequence(0, {GRID_LEVELS - 1}))"))
         .withColumn("box", _box(reach, "level"))
+        .hint("merge")
     )
     boxes = gridded.groupBy("level", "box").agg(*_extent()).where(f"points > {neighbours} OR level = 0")
     # The extra metre and a bit takes in points that tie with the last neighbour after rounding.
@@ -66,17 +68,19 @@ def nearest_neighbours(points: DataFrame, neighbours: int = NEIGHBOURS, within_m
         with_group_values(gridded, boxes, ["level", "box"])
         .groupBy(*POINT, *_AXES)
         .agg(F.max("level").alias("level"), F.expr(f"min({radius}) AS radius"))
+        .withColumn("origin", F.struct(*_AXES))
     )
     for axis in _AXES:
-        first, last = (f"floor(({axis} {sign} radius) / {reach}D * pow(2, level))" for sign in "-+")
+        first, last = (f"floor((origin.{axis} {sign} radius) / {reach}D * pow(2, level))" for sign in "-+")
         probes = probes.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
 
-    others = gridded.select("level", "box", *POINT).toDF("level", "box", *NEIGHBOUR)
+    others = gridded.withColumnsRenamed(dict(zip(POINT, NEIGHBOUR)))
     nearest_first = Window.partitionBy(*POINT).orderBy("distance_m", *NEIGHBOUR)
     return (
-        probes.select(*POINT, "level", F.struct(*_AXES).alias("box"))
+        probes.select(*POINT, "origin", "radius", "level", F.struct(*_AXES).alias("box"))
         .join(others, ["level", "box"])
-        .where(F.struct(*POINT) != F.struct(*NEIGHBOUR))
+        .where(f"{_length('{0} - origin.{0}')} <= radius")
+        .where("latitude != neighbour_latitude OR longitude != neighbour_longitude")
         .withColumn("distance_m", distance_m(*POINT, *NEIGHBOUR))
         .where(F.col("distance_m") <= within_m)
         .select(*POINT, F.row_number().over(nearest_first).alias("position"), *NEIGHBOUR, "distance_m")

@@ -11,7 +11,7 @@ from hazeline.columns import CITY, MEASURES, POINT, PUBLISHED_MEASURES, SCORE, S
 from hazeline.functions import aqi, keys
 from hazeline.functions.times import calendar_parts
 from hazeline.functions.values import rounded_quotient, spaced_state
-from hazeline.operators.joins import salted_join
+from hazeline.operators.joins import fan_out_join
 from hazeline.operators.station_hours import with_score
 
 
@@ -45,7 +45,7 @@ def star_join(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFr
     """The fact with the columns of both dimensions, for ad hoc questions. Filter the dimensions first to slice it."""
     dated = fact.join(dates.withColumnRenamed("date_pk", "date_fk"), "date_fk")
     keyed = locations.withColumnRenamed("location_pk", "location_fk")
-    return salted_join(dated, keyed, ["location_fk"], spread_by=["date_fk", *MEASURES])
+    return fan_out_join(dated, keyed, ["location_fk"], spread_by=["date_fk", *MEASURES])
 
 
 def city_hours(fact: DataFrame, locations: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def city_hours(fact: DataFrame, locations: DataFrame) -> DataFrame:
     )
     weights = locations.groupBy(F.col("location_pk").alias("location_fk"), *CITY).agg(F.count("*").alias("names"))
     means = (
-        salted_join(point_sums, weights, ["location_fk"], spread_by=["measurement_time"])
+        fan_out_join(point_sums, weights, ["location_fk"], spread_by=["measurement_time"])
         .groupBy("measurement_time", *CITY)
         .agg(*(rounded_quotient(f"sum({m} * names)", "sum(facts * names)", 6).alias(m) for m in PUBLISHED_MEASURES))
     )

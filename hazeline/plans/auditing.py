@@ -62,4 +62,5 @@ def correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published city-day means, in which missing counts as zero, beside means of measured values only."""
-    return audits.published_against_measured(derived.Star(spark, data_dir).city_days, derived.measured(spark, data_dir))
+    daily = derived.Star(spark, data_dir).city_days()
+    return audits.published_against_measured(daily, derived.measured(spark, data_dir))

@@ -1,7 +1,6 @@
 """The modelled tables straight from ``station_readings``, for jobs that don't need them stored."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,20 +39,12 @@ class Star:
     """The star schema and its rollups. Fact and dimension share one pass over the readings."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.hours = checkpoint(hours(spark, data_dir))
+        shared = checkpoint(hours(spark, data_dir))
+        self.fact = star.fact_table(shared)
+        self.locations = star.location_dimension(shared)
 
-    @cached_property
-    def locations(self) -> DataFrame:
-        return checkpoint(star.location_dimension(self.hours))
-
-    @cached_property
-    def fact(self) -> DataFrame:
-        return star.fact_table(self.hours)
-
-    @cached_property
     def city_hours(self) -> DataFrame:
         return star.city_hours(self.fact, self.locations)
 
-    @cached_property
     def city_days(self) -> DataFrame:
-        return star.city_days(self.city_hours)
+        return star.city_days(self.city_hours())

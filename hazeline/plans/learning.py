@@ -18,7 +18,7 @@ def forecast_station_pm25(spark: SparkSession, data_dir: str, cut_off: datetime
 
 def predict_bad_air_day(spark: SparkSession, data_dir: str, cut_off: datetime = HOLD_OUT_FROM) -> DataFrame:
     """The chance, as known the day before, that a city's AQI passes 100."""
-    return prediction.bad_day_chances(derived.Star(spark, data_dir).city_days, cut_off.date())
+    return prediction.bad_day_chances(derived.Star(spark, data_dir).city_days(), cut_off.date())
 
 
 def impute_pm25(spark: SparkSession, data_dir: str, cut_off: datetime = HOLD_OUT_FROM) -> DataFrame:

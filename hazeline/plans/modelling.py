@@ -114,12 +114,12 @@ def air_quality_fact(spark: SparkSession, data_dir: str, root: str | None = None
 
 def city_hour(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each city's means and score per snapshot time."""
-    return Warehouse(spark, root).replace(tables.CITY_HOUR, derived.Star(spark, data_dir).city_hours)
+    return Warehouse(spark, root).replace(tables.CITY_HOUR, derived.Star(spark, data_dir).city_hours())
 
 
 def city_day(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each city's daily pollutant means, prominent pollutant and AQI."""
-    return Warehouse(spark, root).replace(tables.CITY_DAY, derived.Star(spark, data_dir).city_days)
+    return Warehouse(spark, root).replace(tables.CITY_DAY, derived.Star(spark, data_dir).city_days())
 
 
 def table_size(warehouse: Warehouse, table: Table) -> DataFrame:

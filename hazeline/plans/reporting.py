@@ -23,17 +23,17 @@ COVERAGE_SKETCHES = Table(
 
 def state_day_max_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's highest daily city AQI, and the city that has it."""
-    return reports.state_day_peaks(derived.Star(spark, data_dir).city_days)
+    return reports.state_day_peaks(derived.Star(spark, data_dir).city_days())
 
 
 def worst_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ten most polluted cities per day, with their position the day before."""
-    return reports.most_polluted_cities(derived.Star(spark, data_dir).city_days)
+    return reports.most_polluted_cities(derived.Star(spark, data_dir).city_days())
 
 
 def city_day_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily AQI against the day before, its trailing week and its record."""
-    return reports.daily_trends(derived.Star(spark, data_dir).city_days)
+    return reports.daily_trends(derived.Star(spark, data_dir).city_days())
 
 
 def aqi_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ def state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's point, AQI, colour and bubble size for every state and day that ``dashboard_requests`` asked for."""
     selections = dashboards.map_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
     model = derived.Star(spark, data_dir)
-    return dashboards.state_maps(model.city_days, model.locations).join(selections, dashboards.MAP_SELECTION)
+    maps = dashboards.state_maps(model.city_days(), checkpoint(model.locations))
+    return maps.join(selections, dashboards.MAP_SELECTION, "left_semi")
 
 
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_rollup_rows(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The first page of the hourly and of the daily city rollup, by place and time."""
-    hourly = checkpoint(derived.Star(spark, data_dir).city_hours)
+    hourly = checkpoint(derived.Star(spark, data_dir).city_hours())
     hours = dashboards.first_rows(hourly, "measurement_time", limit)
     days = dashboards.first_rows(star.city_days(hourly), "measurement_date", limit)
     return hours.selectExpr("'hour' AS grain", "*").unionByName(days.selectExpr("'day' AS grain", "*"))

@@ -35,7 +35,7 @@ def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's unbroken spells of an AQI above 200, with length and peak."""
-    return series.severe_spells(derived.Star(spark, data_dir).city_hours)
+    return series.severe_spells(derived.Star(spark, data_dir).city_hours())
 
 
 def station_location_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_quantiles_across_ranges_are_exact(skewed, configure):
 def test_a_salted_join_is_complete_and_spreads_a_hot_key(skewed, configure):
     configure(MANY_TASKS)
     right = skewed.where("id < 900").selectExpr("key", "id AS other")
-    salted = joins.salted_join(skewed, right, ["key"], spread_by=["id"])
+    salted = joins.fan_out_join(skewed, right, ["key"], spread_by=["id"])
     assert_same_rows(salted, skewed.join(right, "key"))
     tasks = salted.withColumn("task", F.spark_partition_id()).where("key = 0").select("task").distinct()
     assert tasks.count() >= 4
