@@ -44,7 +44,9 @@ class Star:
         self.locations = star.location_dimension(shared)
 
     def city_hours(self) -> DataFrame:
+        """The city rollup per snapshot time."""
         return star.city_hours(self.fact, self.locations)
 
     def city_days(self) -> DataFrame:
+        """The city rollup per day."""
         return star.city_days(self.city_hours())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazeline.models import apportionment, bias, mixtures, prediction, rhythms
 from hazeline.plans import derived
 
-# By default, predictive models learn from what lies before this time and are judged on the rest.
+# By default, predictive models learn from what lies before this time and predict the rest.
 HOLD_OUT_FROM = datetime(2024, 4, 1)
 
 

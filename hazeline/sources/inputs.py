@@ -16,13 +16,17 @@ READING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Input:
+    """An input table with its declared schema."""
+
     name: str
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The whole table."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as a stream of its files, those added later included."""
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         pattern = f"{data_dir}/{{{self.name}}}.parquet"
         return spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)

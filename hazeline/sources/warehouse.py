@@ -94,6 +94,7 @@ class Warehouse:
         self._writer(table, rows, clustered).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows. Unlike `upsert`, this can stop halfway, so the caller must be able to redo it."""
         self._writer(table, rows, clustered=False).save(self.path(table), mode="append")
 
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -145,6 +146,7 @@ class Warehouse:
         return json.loads(files.read_text(self.spark, f"{self.root}/progress/{name}.json") or "null")
 
     def set_note(self, name: str, value) -> None:
+        """Leave a `note`. One that is cut off while being written reads as None."""
         files.write_text(self.spark, f"{self.root}/progress/{name}.json", json.dumps(value))
 
     def stream_progress(self, name: str) -> str:

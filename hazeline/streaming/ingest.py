@@ -56,7 +56,7 @@ def publish(warehouse: Warehouse) -> None:
     date while readers use the other, and the note that ends its refresh makes it the `published` one.
     """
     spare, current = _table_sets(warehouse)
-    served_through = current.note(REFRESHED_THROUGH) or 0
+    served_through = _refreshed_through(current)
     if served_through == last_batch(warehouse):
         return
     refresh(spare, source=warehouse)
@@ -72,21 +72,24 @@ def publish(warehouse: Warehouse) -> None:
 def published(warehouse: Warehouse) -> Warehouse:
     """The tables to serve a request from. They stay untouched until the next publication but one begins.
 
-    A warehouse that has never published serves its own tables.
+    The warehouse's own tables are served instead if they are as new, as when it is refreshed in place.
     """
-    newest = _table_sets(warehouse)[-1]
-    return newest if newest.note(REFRESHED_THROUGH) else warehouse
+    return max(warehouse, *_table_sets(warehouse), key=_refreshed_through)
+
+
+def _refreshed_through(table_set: Warehouse) -> int:
+    return table_set.note(REFRESHED_THROUGH) or 0
 
 
 def _table_sets(warehouse: Warehouse) -> list[Warehouse]:
     table_sets = [Warehouse(warehouse.spark, f"{warehouse.root}/publish/{name}") for name in ("blue", "green")]
-    return sorted(table_sets, key=lambda table_set: table_set.note(REFRESHED_THROUGH) or 0)
+    return sorted(table_sets, key=_refreshed_through)
 
 
 def publication_status(warehouse: Warehouse) -> DataFrame:
     """Each published table's size, the load batches it lacks, and whether its last refresh met the target lag."""
     current = published(warehouse)
-    behind = last_batch(warehouse) - (current.note(REFRESHED_THROUGH) or 0)
+    behind = last_batch(warehouse) - _refreshed_through(current)
     in_time = (current.note(_LAG_SECONDS) or 0) <= TARGET_LAG.total_seconds()
     sizes = union_all(table_size(current, table) for table in tables.DERIVED_TABLES)
     return sizes.withColumns({"batches_behind": F.lit(behind).cast("bigint"), "within_target": F.lit(in_time)})

@@ -15,6 +15,8 @@ from hazeline.operators.components import with_component
 from hazeline.operators.lead_lag import lagged_correlations
 from hazeline.plans import derived
 from hazeline.plans.geography import nearest_points
+from hazeline.plans.modelling import city_hour
+from hazeline.plans.serving import station_trend
 from hazeline.sources.inputs import STATION_READINGS
 from hazeline.sources.tables import POINT_COLUMNS
 from tests.building import add_rows, at, degrees, frame, reading
@@ -80,6 +82,12 @@ def test_a_salted_join_is_complete_and_spreads_a_hot_key(skewed, configure):
     assert tasks.count() >= 4
 
 
+@pytest.mark.parametrize("job", [city_hour, station_trend])
+def test_the_star_gives_the_same_rows_when_salted(spark, data_dir, configure, job):
+    configure(MANY_TASKS)
+    assert_same_rows(job(spark, data_dir), defined_result(job.__name__, data_dir))
+
+
 def test_a_hot_group_is_split_when_its_aggregate_is_joined_back(skewed, configure):
     configure(
         MANY_TASKS
