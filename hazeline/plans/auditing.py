@@ -60,6 +60,11 @@ def correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.corrected_values(STATION_READINGS.read(spark, data_dir), RESENT_READINGS.read(spark, data_dir))
 
 
+def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours each station measured each pollutant per day, and whether these are the 16 a daily mean needs."""
+    return audits.data_capture(derived.measured(spark, data_dir))
+
+
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published city-day means, in which missing counts as zero, beside means of measured values only."""
     daily = derived.Star(spark, data_dir).city_days()
