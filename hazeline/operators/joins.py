@@ -54,7 +54,8 @@ def key_set(keys: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
 def _may_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _HASH_ENTRY_BYTES
+    as_text = (F.col(name).cast("string") for name in rows.columns)
+    row_bytes = F.octet_length(F.concat_ws("", *as_text)) + _HASH_ENTRY_BYTES
     return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
