@@ -63,11 +63,13 @@ def feature_numbers(templates: list[pa.Array], features: pa.Array) -> np.ndarray
 def fit_tagger(tokens: Chunks, is_inside: np.ndarray, iterations: int = ITERATIONS) -> SpanTagger:
     """Maximise the penalised conditional likelihood of labelled tokens, by resilient backpropagation.
 
-    The features are those that some token inside a span has.
+    The features are the words seen inside a span, and the prefixes that several of those words have.
     """
     observed = np.bincount(tokens.codes, is_inside, len(tokens.distinct))
     templates = token_features(tokens.distinct)
-    features = pa.chunked_array([template.filter(observed > 0) for template in templates]).unique().drop_null()
+    words, *prefixes = token_features(pc.utf8_lower(tokens.distinct.filter(observed > 0)).unique())
+    prefixes, having = pa.chunked_array(prefixes).drop_null().value_counts().flatten()
+    features = pa.concat_arrays([words, prefixes.filter(pc.greater(having, 1))])
     numbers = feature_numbers(templates, features)
     owner = owners_of(tokens.offsets)
     observed_stays = (is_inside[1:] & is_inside[:-1] & (owner[1:] == owner[:-1])).sum()

@@ -11,10 +11,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.crf import SpanTagger, feature_numbers, fit_tagger, token_features
+from hazeline.llm.crf import SpanTagger, fit_tagger, token_features
 from hazeline.llm.sampling import balanced_sample, uniform_hash
 from hazeline.llm.texts import Chunks, marked_runs, mixed, owners_of, raw_bytes, whole_text, window_hashes, with_fields
 from hazeline.runtime import scratch_table, ship_with_tasks
@@ -135,22 +136,30 @@ def _is_no_copy(tokens: Chunks) -> np.ndarray:
 
 
 def _label_tokens(tokens: Chunks, is_toxic: np.ndarray) -> np.ndarray:
-    """Counts each word once per document, so that no text can make a word toxic by repeating it."""
-    owner, words = owners_of(tokens.offsets), len(tokens.distinct)
-    document, word = np.divmod(pd.unique(owner * words + tokens.codes), max(words, 1))
-    uses = np.stack([np.bincount(word[is_toxic[document] == toxic], minlength=words) for toxic in (True, False)])
+    """A word counts once per document, so that no text can make it toxic by repeating it.
+
+    A stem is judged without its most toxic word, so that one word cannot taint all that begin like it.
+    """
+    owner, words = owners_of(tokens.offsets), pc.utf8_lower(tokens.distinct).dictionary_encode()
+    codes, size = words.indices.to_numpy()[tokens.codes], len(words.dictionary)
+    document, word = np.divmod(pd.unique(owner * size + codes), max(size, 1))
+    uses = np.stack([np.bincount(word[is_toxic[document] == toxic], minlength=size) for toxic in (True, False)])
     if not uses.sum(axis=1).all():
         return np.zeros(len(owner), bool)
 
-    templates = token_features(tokens.distinct)
-    features = pa.chunked_array(templates).unique().drop_null()
-    numbers = feature_numbers(templates, features)
-    counts = np.stack([np.bincount(numbers.ravel(), np.tile(of_words, len(numbers)), len(features) + 1) for of_words in uses])
-    lift = counts / np.maximum(counts.sum(axis=0), 1) / (uses.sum(axis=1, keepdims=True) / uses.sum())
-    evidence = (counts * np.log(np.where(counts > 0, lift, 1))).sum(axis=0)
-    is_marker = (lift[0] >= _MIN_ENRICHMENT * lift[1]) & (evidence >= _MIN_EVIDENCE)
-    is_marker[-1] = False
-    return is_marker[numbers].any(axis=0)[tokens.codes] & is_toxic[owner]
+    def is_enriched(counts: np.ndarray) -> np.ndarray:
+        lift = counts / np.maximum(counts.sum(axis=0), 1) / (uses.sum(axis=1, keepdims=True) / uses.sum())
+        evidence = (counts * np.log(np.where(counts > 0, lift, 1))).sum(axis=0)
+        return (lift[0] >= _MIN_ENRICHMENT * lift[1]) & (evidence >= _MIN_EVIDENCE)
+
+    is_marked = is_enriched(uses)
+    for prefixes in token_features(words.dictionary)[1:]:
+        stem = prefixes.dictionary_encode().indices.fill_null(size).to_numpy()
+        counts, greatest = np.stack([np.bincount(stem, of_words, size + 1) for of_words in uses]), np.zeros(size + 1)
+        np.maximum.at(greatest, stem, uses[0].astype(float))
+        counts[0] -= greatest
+        is_marked |= is_enriched(counts)[stem] & (stem < size)
+    return is_marked[codes] & is_toxic[owner]
 
 
 def _summaries(tokens: Chunks, marginals: np.ndarray) -> np.ndarray:

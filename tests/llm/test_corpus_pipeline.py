@@ -16,8 +16,8 @@ LABEL_SCHEMA = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic":
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = {number: prose(number, 200) for number in range(100)}
     rows = [(number, f"{text}\nAll rights reserved.") for number, text in clean.items()]
-    rows += [(number, f"grawlix {prose(number, 60)} grawlix\nShared by the rude") for number in range(100, 130)]
-    rows += [(200, f"{clean[7]} reposted"), (201, f"{prose(201, 40)}\nShared by the rude\npassword=made-up-value")]
+    rows += [(number, f"grawlix {prose(number, 60)} grawlix\n* * *") for number in range(100, 130)]
+    rows += [(200, f"{clean[7]} reposted"), (201, f"{prose(201, 40)}\n* * *\npassword=made-up-value")]
     labels = [{"doc_id": number, "toxic": int(number >= 100)} for number in range(125)]
     write_table(tmp_path, "documents", document_table(rows + odd_rows()))
     write_table(tmp_path, "labels", pa.Table.from_pylist(labels, LABEL_SCHEMA))
@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.TOKENIZER_FILE))
     pieces = docs.where("doc_id < 9000").collect()
     texts = {row.doc_id: tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) for row in pieces}
-    assert texts == clean | {201: f"{prose(201, 40)}\nShared by the rude\npassword=[SECRET]"}
+    assert texts == clean | {201: f"{prose(201, 40)}\n* * *\npassword=[SECRET]"}
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):

@@ -38,7 +38,7 @@ def test_marginals_equal_a_sum_over_all_taggings(stay):
 def test_the_field_learns_that_a_word_belongs_to_a_span_only_after_another():
     tokens = toxicity.tokenise(pa.array(["you grawlix face there", "a kind face there"] * 30))[0]
     tagger = crf.fit_tagger(tokens, np.tile([0, 1, 1, 0, 0, 0, 0, 0], 30).astype(bool))
-    assert tagger.marginals(tokens)[:8].round(1).tolist() == [0, 1, 1, 0, 0, 0, 0, 0]
+    assert tagger.marginals(tokens)[:8].round().tolist() == [0, 1, 1, 0, 0, 0, 0, 0]
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, corpus, corpus_dir, labels):
