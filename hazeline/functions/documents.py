@@ -1,80 +1,119 @@
-"""Expressions over snapshot documents: JSON with ``version``, ``total`` and an array of ``records``."""
+"""Expressions over snapshot documents: JSON with ``version``, ``total`` and an array of ``records``.
+
+Documents are streamed, and only the wanted fields are built, so they may have any size and depth.
+Of repeated keys, the last counts.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Coordinates stay variants because a JSON number and a JSON string follow different rules.
-_RECORDS_TYPE = (
-    "array<struct<country: string, state: string, city: string, station: string, latitude: variant,"
-    " longitude: variant, pollutant_id: string, max_value: string, min_value: string, avg_value: string>>"
+# Standard JSON only, and none of the parser's limits that can be lifted.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_unparsed",
+    **dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1)),
+}
+_HEADER = "total string, version string, _version_token string"
+_RECORD_TIME = "struct<last_update: string>"
+_RECORD = (
+    "struct<country: string, state: string, city: string, station: string, latitude: string,"
+    " longitude: string, pollutant_id: string, max_value: string, min_value: string, avg_value: string>"
 )
-_JSON_NUMBER = r"-?[0-9][0-9.eE+-]*"
-_PLAIN_DECIMAL = r"^-?[0-9]+(?:[.][0-9]+)?\z"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The length of a key is the one limit that cannot be lifted. No wanted field has such a key.
+_ENORMOUS_KEY = r'"(?<!\\")(?:[^"\\]|\\.){50000,}+"(?=\s*:)'
+_NUMBER_OR_EXPONENT_TEXT = r'"(?:(?<=[a-z]")\s*+:\s*+(-?[0-9][0-9.eE+-]*+)|(?<=itude")\s*+:\s*+"[0-9.-]*+[eE][0-9+-]*+")'
+_DECIMAL = r"^-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]{1,3})?\z"
 _COUNT = r"^[0-9]{1,18}\z"
 
 
 def parse_document(payload: str) -> Column:
-    """Parse text that is exactly one JSON value for `document_field`; anything else is null.
+    """The header of a text that is exactly one JSON value, and each record's ``last_update``; else null.
 
     Spark's parser stops after the first value and so accepts ``503 Service Unavailable``. Here the
-    text is parsed as ``[text, hash of text]``, and counts only if the hash comes out second. Being
-    a generator, the column is parsed once per row however many filters and fields use it.
+    text is followed by its own hash, and counts only if the hash comes out next. Being a
+    generator, the column is parsed once per row however many filters and fields use it.
     """
-    sealed = f"try_parse_json(concat('[', {payload}, ',', xxhash64({payload}), ']'))"
-    intact = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({payload})"
-    return F.expr(f"explode_outer(filter(array({sealed}), pair -> {intact}))")
+    seal = F.xxhash64(payload).cast("string")
+    # Parsing loses a value's JSON type and a number's spelling, so the version's are noted beside it.
+    noted = F.regexp_replace(payload, r'"version"(?<!\\.{9})(?=\s*:\s*([\w.+\[{-]*))', '"_version_token":"$1","version"')
+    pair = F.concat(F.lit('{"pair":['), noted, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = _parse(pair, f"pair array<struct<{_HEADER}, records array<{_RECORD_TIME}>, seal string>>")
+
+    def of_unexpected_shape(text: Column) -> Column:
+        def is_sealed(opening: str, closing: str) -> Column:
+            wrapped = F.concat(F.lit(f'{{"value":{opening}'), text, F.lit(f'{closing},"seal":"'), seal, F.lit('"}'))
+            return _parse(wrapped, "seal string").seal == seal
 
+        header = _parse(text, _HEADER).dropFields("_unparsed")
+        fields = F.coalesce(header, F.from_json(F.lit("{}"), _HEADER))
+        # Only a single value fits both as a member and as an element.
+        is_json = is_sealed("", "") & is_sealed("[", "]")
+        return F.when(is_json, fields.withField("records", _elements_one_by_one(text, "records", _RECORD_TIME)))
 
-def document_field(document: str, path: str, data_type: str = "variant") -> Column:
-    """A field of a parsed document by case-sensitive path; null if absent or of another shape."""
-    return F.try_variant_get(document, f"$[0].{path}", data_type)
+    def document(result: Column) -> Column:
+        is_regular = result["_unparsed"].isNull() & (F.get(result.pair, 1).seal == seal)
+        irregular = _with_value(_without_enormous_keys(noted), of_unexpected_shape)
+        return F.when(is_regular & F.get(result.pair, 0).isNotNull(), result.pair[0].dropFields("seal")).otherwise(irregular)
+
+    return F.explode_outer(F.transform(F.array(parsed), document))
 
 
 def records_present(document: str) -> Column:
     """The length of the ``records`` array, null if there is none."""
-    # A try-cast to the smallest scalar type steps over each record without copying it.
-    return F.array_size(document_field(document, "records", "array<boolean>"))
+    return F.array_size(F.col(document).records)
 
 
-def json_type(variant: Column | str) -> Column:
-    """Name a variant's JSON type: string, number, boolean, null, object or array."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(variant), "<", 1))
-    return F.when(kind.isin("string", "boolean", "object", "array"), kind).otherwise(
-        F.when(kind == "void", "null").otherwise("number")
-    )
+def record_times(document: str) -> Column:
+    """Each record's ``last_update`` as text; null where it has none."""
+    return F.col(document).records.last_update
 
 
 def record_total(document: str) -> Column:
     """The ``total`` that a document declares: up to 18 digits, as a JSON number or string."""
-    text = document_field(document, "total", "string")
-    whole = F.schema_of_variant(document_field(document, "total")).isin("BIGINT", "STRING")
-    return F.when(whole & text.rlike(_COUNT), text.cast("bigint"))
+    return F.regexp_extract(F.col(document).total, _COUNT, 0).try_cast("bigint")
 
 
-def format_version(document: str, payload: str) -> Column:
+def format_version(document: str) -> Column:
     """The ``version`` of a document as written, if it is a JSON string or number."""
-    kind = json_type(document_field(document, "version"))
-    return F.when(kind == "string", document_field(document, "version", "string")).when(
-        kind == "number", F.get_json_object(_quote_numbers(payload, "version"), "$.version")
-    )
+    token = F.coalesce(F.col(document)["_version_token"], F.lit(""))
+    return F.when(token == "", F.col(document).version).when(token.rlike("^-?[0-9]"), token)
 
 
 def parse_records(payload: str) -> Column:
-    """The records of a valid document as structs; an element that is no object becomes null."""
-    text = _quote_numbers(payload, "_value")
-    # The streaming parser is twice as fast, but gives up on an array with a stray element.
-    return F.coalesce(
-        F.from_json(text, f"records {_RECORDS_TYPE}")["records"],
-        F.try_variant_get(F.try_parse_json(text), "$.records", _RECORDS_TYPE),
-    )
+    """The records of a valid document as structs of text; an element that is no object has only nulls.
+
+    Numbers are quoted first, so that 80.50 keeps its digits. A coordinate may have an exponent only
+    as a number, so one that has it as text is emptied.
+    """
+    return _elements(F.regexp_replace(payload, _NUMBER_OR_EXPONENT_TEXT, '":"$1"'), "records", _RECORD)
+
+
+def record_fields(payload: str) -> Column:
+    """For each object among the records of a valid document, each ``field`` with its ``json_type``."""
+    # With an s at the start of every string, keys included, a value's first character tells its type.
+    records = _elements(F.regexp_replace(payload, _STRING, '"s$1"'), "srecords", "map<string, string>")
+
+    def described(entry: Column) -> Column:
+        json_type = F.when(entry.value.isNull(), "null")
+        for name, starts in {"string": "s", "boolean": "tf", "object": "{", "array": "["}.items():
+            json_type = json_type.when(entry.value.substr(1, 1).isin(*starts), name)
+        return F.struct(F.substr(entry.key, F.lit(2)).alias("field"), json_type.otherwise("number").alias("json_type"))
+
+    def fields(record: Column) -> Column:
+        entries, keys = F.map_entries(record), F.map_keys(record)
+        last_ones = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry.key) == F.size(keys) - at)
+        return F.transform(F.when(F.array_distinct(keys) == keys, entries).otherwise(last_ones), described)
 
+    return F.transform(records, fields)
 
-def coordinate(variant: str) -> Column:
-    """Read a JSON number or plain decimal text as degrees; anything else, or too large, is null."""
-    text = F.try_variant_get(variant, "$", "string")
-    plain = F.regexp_extract(text, _PLAIN_DECIMAL, 0).try_cast("decimal(12,7)")
-    with_exponent = F.when(F.schema_of_variant(variant) == "DOUBLE", text.try_cast("decimal(12,7)"))
-    return F.coalesce(plain, with_exponent)
+
+def coordinate(text: str) -> Column:
+    """Read a coordinate of `parse_records` as degrees; anything but a number, or too large a one, is null."""
+    return F.regexp_extract(text, _DECIMAL, 0).try_cast("decimal(12,7)")
 
 
 def landing_stem(feed: str, time: str) -> Column:
@@ -83,6 +122,26 @@ def landing_stem(feed: str, time: str) -> Column:
     return F.expr(f"concat({feed}, '/', left({stamp}, 10), '/air_quality_data_', {stamp})")
 
 
-def _quote_numbers(payload: str, key_ending: str) -> Column:
-    """Turn the JSON numbers of some keys into strings, so that 80.50 keeps its digits when parsed."""
-    return F.regexp_replace(payload, rf'{key_ending}"\s*:\s*({_JSON_NUMBER})', f'{key_ending}":"$1"')
+def _parse(text: Column, fields: str) -> Column:
+    """The wanted fields, and ``_unparsed``, which is null unless the syntax or a field's shape was wrong."""
+    return F.from_json(text, f"{fields}, _unparsed string", _PARSER_OPTIONS)
+
+
+def _elements(text: Column, key: str, element_type: str) -> Column:
+    one_by_one = _elements_one_by_one(_without_enormous_keys(text), key, element_type)
+    at_once = _parse(text, f"{key} array<{element_type}>")
+    return _with_value(at_once, lambda parsed: F.when(parsed["_unparsed"].isNull(), parsed[key]).otherwise(one_by_one))
+
+
+def _elements_one_by_one(text: Column, key: str, element_type: str) -> Column:
+    """Slower than parsing the array at once, but a stray element spoils only itself."""
+    return F.transform(_parse(text, f"{key} array<string>")[key], lambda one: F.from_json(one, element_type, _PARSER_OPTIONS))
+
+
+def _without_enormous_keys(text: Column) -> Column:
+    return F.regexp_replace(text, _ENORMOUS_KEY, '""')
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -3,23 +3,24 @@
 Documents are large, so decisions are taken on their few header columns and only then joined back.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.columns import FILE_VERSION, SNAPSHOT, STATION
 from hazeline.functions import documents
-from hazeline.functions.times import parse_feed_time, utc_wall_clock
+from hazeline.functions.times import hour_number, parse_feed_time, utc_wall_clock
 from hazeline.operators.joins import key_set, with_group_values
+from hazeline.runtime import checkpoint
 
 HTTP_OK = 200
 
 
 def with_document(files: DataFrame) -> DataFrame:
     """Parse ``payload`` into ``document``, and add its snapshot time or the ``fault`` that hides it."""
-    first_time = documents.document_field("document", "records[0].last_update", "string")
+    first_time = F.get(documents.record_times("document"), 0)
     fault = (
         F.when(F.isnull("document"), "invalid_json")
-        .when(F.isnull(documents.document_field("document", "records[0]")), "no_records")
+        .when(F.zeroifnull(documents.records_present("document")) == 0, "no_records")
         .when(F.expr("coalesce(last_update, '') = ''"), "no_last_update")
         .when(F.isnull("index_record_ts"), "bad_last_update")
     )
@@ -35,10 +36,11 @@ def with_header(files: DataFrame) -> DataFrame:
     """Extend `with_document` by the other fields that the raw table requires. Loadable files have no ``fault``."""
     header = {
         "record_count": documents.record_total("document"),
-        "json_version": documents.format_version("document", "payload"),
+        "json_version": documents.format_version("document"),
     }
     missing = F.when(F.isnull("record_count"), "bad_total").when(F.isnull("json_version"), "bad_version")
-    return with_document(files).withColumns(header).withColumn("fault", F.coalesce("fault", missing))
+    no_text = F.when(F.isnull("payload"), "unreadable").when(F.col("payload") == "", "empty")
+    return with_document(files).withColumns(header).withColumn("fault", F.coalesce(no_text, "fault", missing))
 
 
 def with_load_audit(files: DataFrame) -> DataFrame:
@@ -46,18 +48,48 @@ def with_load_audit(files: DataFrame) -> DataFrame:
     return files.withColumns({"file_md5": F.md5("payload"), "loaded_at": utc_wall_clock("current_timestamp()")})
 
 
+def without_file(readings: DataFrame) -> DataFrame:
+    """The load audit for readings that come as a table: they have a load time, but no file to take a checksum of."""
+    return with_load_audit(readings.selectExpr("*", "string(NULL) AS payload")).drop("payload")
+
+
 def loadable_files(files: DataFrame) -> DataFrame:
     """The files that the raw table accepts, with their header."""
     return with_header(files).where("fault IS NULL")
 
 
-def checked_responses(responses: DataFrame) -> DataFrame:
-    """Each poll without its payload, with either a ``fault`` or the ``snapshot_ts`` that it brought."""
+def checked_responses(responses: DataFrame, *also: Column | str) -> DataFrame:
+    """Each poll without its payload, with either a ``fault`` or the ``snapshot_ts`` that it brought, and ``also``."""
     return (
         with_document(responses)
         .withColumn("fault", F.expr(f"if(http_status = {HTTP_OK}, fault, 'http_error')"))
         .withColumn("snapshot_ts", F.expr("if(fault IS NULL, index_record_ts, NULL)"))
-        .select("response_id", "feed", "requested_at", "fault", "snapshot_ts")
+        .select("response_id", "feed", "requested_at", "fault", "snapshot_ts", *also)
+    )
+
+
+def failed_polls(responses: DataFrame) -> DataFrame:
+    """Each poll that brought no snapshot: the reason, a refusal's status and body, and the feed's last good poll before.
+
+    That is looked for within the hour, and then among the hours, so no window holds all of a feed's polls.
+    """
+    message = F.expr(f"if(http_status != {HTTP_OK}, concat(http_status, ' - ', coalesce(payload, '')), NULL) AS message")
+    polls = checkpoint(checked_responses(responses, "http_status", message, hour_number("requested_at").alias("hour")))
+    good_at = F.expr("if(fault IS NULL, requested_at, NULL)")
+    earlier_hours = Window.partitionBy("feed").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = polls.groupBy("feed", "hour").agg(F.max(good_at).alias("good_at"))
+    hours = hours.select("feed", "hour", F.max("good_at").over(earlier_hours).alias("before_hour"))
+    # A good poll at the very same time is not earlier, so failures go first.
+    within_hour = Window.partitionBy("feed", "hour").orderBy("requested_at", F.isnull("fault"))
+    failed = polls.withColumn("within_hour", F.max(good_at).over(within_hour)).where("fault IS NOT NULL")
+    return with_group_values(failed, hours, ["feed", "hour"]).selectExpr(
+        "response_id",
+        "feed",
+        "requested_at",
+        "http_status",
+        "fault AS reason",
+        "message",
+        "coalesce(within_hour, before_hour) AS last_good_at",
     )
 
 

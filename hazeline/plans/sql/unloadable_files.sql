@@ -6,7 +6,8 @@ WITH parsed AS (
     FROM landed_files ANTI JOIN loadable_files USING (file_name)
 )
 SELECT file_name, feed, file_load_ts,
-       CASE WHEN doc IS NULL THEN 'invalid_json'
+       CASE WHEN payload = '' THEN 'empty'
+            WHEN doc IS NULL THEN 'invalid_json'
             WHEN coalesce(json_array_length(doc, '$.records'), 0) = 0 THEN 'no_records'
             WHEN coalesce(first_time, '') = '' THEN 'no_last_update'
             WHEN NOT regexp_full_match(first_time, '\d\d?-\d\d?-\d{4} \d\d?:\d\d?:\d\d?')

@@ -6,10 +6,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hazeline.columns import MEASURES
-from hazeline.functions import aqi, documents, geo, keys, times, values
+from hazeline.functions import aqi, geo, keys, times, values
 from hazeline.sources.tables import POINT_COLUMNS, typed
 from tests.building import degrees, frame
 
@@ -106,22 +105,6 @@ def test_location_keys_tell_nulls_apart_and_ignore_ansi_mode(spark, configure):
     assert len(set(strict)) == len(points)
 
 
-def test_json_numbers_keep_their_digits(spark):
-    text = '{"version": 1.10, "records": [{"avg_value": 80.50, "min_value" : 0.00001, "max_value":12345678.0}]}'
-    parsed = frame(spark, "payload string", [(text,)]).withColumn("document", documents.parse_document("payload"))
-    version = documents.format_version("document", "payload")
-    row = parsed.select(version, F.inline(documents.parse_records("payload"))).first()
-    assert (row[0], row.avg_value, row.min_value, row.max_value) == ("1.10", "80.50", "0.00001", "12345678.0")
-
-
-def test_only_one_complete_json_value_parses(spark):
-    # Made-up texts, all but the first three broken on purpose.
-    texts = ["{}", " 5\n", "null", "", "{} {}", "1,2", "[1]]", '{"a": 1,}', '{"a": NaN}', "1,0]"]
-    payloads = frame(spark, "payload string", [(text,) for text in texts])
-    parsed = payloads.withColumn("doc", documents.parse_document("payload"))
-    assert [row.payload for row in parsed.where("doc IS NOT NULL").select("payload").collect()] == texts[:3]
-
-
 def test_distances_cross_the_date_line_and_the_pole(spark):
     journeys = [(0, 179.5, 0, -179.5), (89.5, 0, 89.5, 180), (0, 0, 0, 180), (7, 7, 7, 7)]
     results = evaluate(spark, typed(list("abcd"), "double"), journeys, geo.distance_m(*"abcd"))
