@@ -1,8 +1,8 @@
 """Carrying new, late and corrected snapshots into the stored tables.
 
 The result always equals a full rebuild, but only the affected snapshot times and cities are
-computed. New hours are appended, and a correction rewrites only the days it changes. A step that
-stopped anywhere can simply be run again.
+computed. New hours are appended, and a correction rewrites only the days it changes, and of the
+long readings only its own feed's. A step that stopped anywhere can simply be run again.
 """
 
 from collections.abc import Callable
@@ -129,14 +129,9 @@ def _update_rollups(times: DataFrame, days: list[date], locations: DataFrame, wa
     warehouse.replace_partitions(tables.CITY_DAY, star.city_days(warehouse.read(tables.CITY_HOUR, days)))
 
 
-def _as_stored(readings: DataFrame) -> DataFrame:
-    """Readings that come as a table have a load time, but no file to take a checksum of."""
-    return snapshots.with_load_audit(readings.selectExpr("*", "string(NULL) AS payload")).drop("payload")
-
-
 def _store_and_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    warehouse.replace(tables.CLEAN_READINGS, _as_stored(STATION_READINGS.read(spark, data_dir)))
-    return merge_readings(_as_stored(RESENT_READINGS.read(spark, data_dir)), warehouse)
+    warehouse.replace(tables.CLEAN_READINGS, snapshots.without_file(STATION_READINGS.read(spark, data_dir)))
+    return merge_readings(snapshots.without_file(RESENT_READINGS.read(spark, data_dir)), warehouse)
 
 
 def merge_resent_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

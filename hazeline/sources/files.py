@@ -34,12 +34,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of one folder into another, except those whose name is already there."""
+def move_files(spark: SparkSession, source: str, target: str, prefix: str = "") -> None:
+    """Move the files of one folder into another, with a ``prefix`` to their names, unless such a name is taken."""
     make_folder(spark, target)
-    for name in set(child_names(spark, source)).difference(child_names(spark, target)):
+    taken = set(child_names(spark, target))
+    for name in child_names(spark, source):
         file_system, location = _locate(spark, f"{source}/{name}")
-        if not file_system.rename(location, _locate(spark, f"{target}/{name}")[1]):
+        if prefix + name not in taken and not file_system.rename(location, _locate(spark, f"{target}/{prefix}{name}")[1]):
             raise OSError(f"Could not move {name} from {source} to {target}.")
 
 

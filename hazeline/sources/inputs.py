@@ -21,9 +21,16 @@ class Input:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return [column.split()[0] for column in self.schema.split(", ")]
+
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of its files, those added later included."""
@@ -46,5 +53,18 @@ DASHBOARD_REQUESTS = Input(
     "request_id bigint, requested_at timestamp_ntz, dashboard string, state string, city string,"
     " station string, selected_date date",
 )
+POLLUTANT_LIMITS = Input(
+    "pollutant_limits",
+    "limit_id bigint, country string, pollutant string, averaging_hours int, limit_value decimal(18,6),"
+    " valid_from date, valid_to date",
+)
 
-INPUTS = (FEED_RESPONSES, LANDED_FILES, LOAD_HISTORY, STATION_READINGS, RESENT_READINGS, DASHBOARD_REQUESTS)
+INPUTS = (
+    FEED_RESPONSES,
+    LANDED_FILES,
+    LOAD_HISTORY,
+    STATION_READINGS,
+    RESENT_READINGS,
+    DASHBOARD_REQUESTS,
+    POLLUTANT_LIMITS,
+)

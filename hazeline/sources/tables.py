@@ -16,7 +16,7 @@ POINT_COLUMNS = "latitude decimal(12,7), longitude decimal(12,7)"
 _CALENDAR = "aqi_year int, aqi_month int, aqi_quarter int, aqi_day int, aqi_hour int"
 _LOAD_AUDIT = "file_md5 string, loaded_at timestamp_ntz"
 # Documents swell twentyfold when read, so a row group of the usual size could exhaust a reader's memory.
-_DOCUMENT_ROW_GROUP_MIB = 8
+DOCUMENT_ROW_GROUP_MIB = 8
 
 
 def _scored(data_type: str) -> str:
@@ -29,18 +29,20 @@ RAW_SNAPSHOTS = Table(
     "id bigint, feed string, file_name string, index_record_ts timestamp_ntz, record_count bigint,"
     f" json_version string, file_load_ts timestamp_ntz, {_LOAD_AUDIT}, payload string, load_batch bigint",
     split_by="load_batch",
-    row_group_mib=_DOCUMENT_ROW_GROUP_MIB,
+    row_group_mib=DOCUMENT_ROW_GROUP_MIB,
 )
 REJECTED_FILES = Table(
     "quarantine",
     "rejected_files",
     f"feed string, file_name string, file_load_ts timestamp_ntz, {_LOAD_AUDIT}, payload string, fault string",
     split_by="fault",
-    row_group_mib=_DOCUMENT_ROW_GROUP_MIB,
+    row_group_mib=DOCUMENT_ROW_GROUP_MIB,
 )
 REJECTED_READINGS = Table("quarantine", "rejected_readings", READING_COLUMNS, dated_by="index_record_ts")
 
-CLEAN_READINGS = Table("clean", "clean_readings", f"{READING_COLUMNS}, {_LOAD_AUDIT}", dated_by="index_record_ts")
+CLEAN_READINGS = Table(
+    "clean", "clean_readings", f"{READING_COLUMNS}, {_LOAD_AUDIT}", dated_by="index_record_ts", bucketed_by="feed"
+)
 STATION_HOUR = Table(
     "clean",
     "station_hour",

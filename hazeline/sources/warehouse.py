@@ -1,12 +1,15 @@
 """A warehouse is a folder of plain Parquet tables, ``ROOT/LAYER/TABLE``, with one writer at a time."""
 
 import json
+import posixpath
+import uuid
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import matching, not_matching, union_all
@@ -14,6 +17,13 @@ from hazeline.runtime import scratch_folder
 from hazeline.sources import files
 
 DAY = "snapshot_date"
+BUCKET = "bucket"
+BUCKETS = 1024
+
+# Staged rows lie in lots, whose files are moved into the table. The lot named here also clears the way for the others.
+_LOT = "lot"
+_REPLACING = "replacing"
+_MOVERS = 16
 
 
 @dataclass(frozen=True)
@@ -21,13 +31,16 @@ class Table:
     """A stored table.
 
     It is partitioned by the date of the column ``dated_by``, by the column ``split_by``, or not at
-    all. Within a file, rows are in the order of ``sorted_by``, which lets filters skip most of it.
+    all. A day may be divided by a hash of ``bucketed_by``, so that changing the rows of one value
+    leaves the others alone. Within a file, rows are in the order of ``sorted_by``, which lets
+    filters skip most of it.
     """
 
     layer: str
     name: str
     schema: str
     dated_by: str | None = None
+    bucketed_by: str | None = None
     split_by: str | None = None
     sorted_by: str | None = None
     row_group_mib: int = 128
@@ -40,16 +53,44 @@ class Table:
     def partition_column(self) -> str | None:
         return DAY if self.dated_by else self.split_by
 
+    @property
+    def partitioning(self) -> dict[str, Column]:
+        """The partition columns, outermost first, and how each follows from a row."""
+        if not self.dated_by:
+            return {self.split_by: F.col(self.split_by)} if self.split_by else {}
+        buckets = {BUCKET: F.crc32(self.bucketed_by) % BUCKETS} if self.bucketed_by else {}
+        return {DAY: F.to_date(self.dated_by)} | buckets
+
+    @property
+    def folder(self) -> Column:
+        """The folder of a dated table's row, relative to the table."""
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), value) for name, value in self.partitioning.items()))
+
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
     """The day partitions that ``rows`` fall into. The calendar bounds how many there are."""
     return sorted(row[0] for row in rows.select(F.to_date(time)).distinct().collect())
 
 
+def day_of_folder(folder: str) -> date:
+    """The day that a `Table.folder` belongs to."""
+    return date.fromisoformat(folder.removeprefix(f"{DAY}=").partition("/")[0])
+
+
+def _checksums(rows: DataFrame, table: Table) -> set[tuple]:
+    """Each day's number of rows, and the sum of their hashes."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
+    return set(rows.groupBy(F.to_date(table.dated_by)).agg(F.count("*"), F.sum(row_hash)).collect())
+
+
 def _pending_note(table: Table) -> str:
     return f"pending_{table.name}"
 
 
+def _cleared_note(table: Table) -> str:
+    return f"cleared_{table.name}"
+
+
 class Warehouse:
     """Reads and writes tables below ``root``, or below a new scratch folder if none is given."""
 
@@ -65,11 +106,25 @@ class Warehouse:
 
     def partitions(self, table: Table) -> list[str]:
         """The values of the table's partition column, as text."""
-        return self._partitions_in(self.path(table), table)
+        prefix, names = f"{table.partition_column}=", files.child_names(self.spark, self.path(table))
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """Read a table with its declared schema; a missing one is empty. Other partitions aren't even listed."""
-        return self._read(self.path(table), table, partitions)
+        if partitions is None:
+            return self.read_folders(table, [""] if self.exists(table) else [])
+        present = {str(value) for value in partitions}.intersection(self.partitions(table))
+        return self.read_folders(table, [f"{table.partition_column}={value}" for value in present])
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """Read existing folders of a table, each named as by `Table.folder`."""
+        return self._read(self.path(table), table, folders)
+
+    def require(self, table: Table) -> DataFrame:
+        """Like `read`, but a missing table is an error."""
+        if not self.exists(table):
+            raise FileNotFoundError(f"The warehouse {self.root} lacks the table {table.name}.")
+        return self.read(table)
 
     def create_view(self, table: Table) -> None:
         """Offer a stored table to SQL under its name. A dated one also shows ``snapshot_date``, to prune by."""
@@ -97,53 +152,84 @@ class Warehouse:
         """Add rows. Unlike `upsert`, this can stop halfway, so the caller must be able to redo it."""
         self._writer(table, rows, clustered=False).save(self.path(table), mode="append")
 
+    def append_in_lots(self, table: Table, rows: DataFrame, lot: Column) -> None:
+        """Add rows as safely as `upsert`, and so that rows with different values of ``lot`` never share a file."""
+        self.recover(table)
+        self._stage(table, rows.withColumn(_LOT, lot))
+        self._commit(table, [])
+
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace an unpartitioned table with ``change(stored rows)``, as safely as `upsert`."""
         self.recover(table)
         if self.exists(table):
-            self._stage_and_apply(table, change(self.read(table)), rewritten_days=[])
+            self._stage(table, change(self.read(table)).withColumn(_LOT, F.lit(_REPLACING)))
+            self._commit(table, [""])
         else:
             self.replace(table, change(self.read(table)))
 
     def upsert(self, table: Table, fresh: DataFrame, stale: Sequence[DataFrame], days: Collection[date]) -> list[date]:
         """Add ``fresh`` rows to a dated table, and remove the rows on ``days`` that match any ``stale`` keys.
 
-        Only days that lose rows are rewritten, and these are returned; other days just gain files.
-        All new files are staged before the table is touched. If the job stops after that, `recover`
-        finishes the work, so call it before deriving ``fresh`` from the table itself.
+        Only folders that lose rows are rewritten, and their days are returned; others just gain
+        files. The rows that stay in them are written once, and then moved into place. All new files
+        are staged before the table is touched. If the job stops after that, `recover` finishes the
+        work, so call it before deriving ``fresh`` from the table itself.
         """
         self.recover(table)
         if not days:
             return []
-
-        def stored_on(some_days: Collection[date]) -> DataFrame:
-            return self.read(table, some_days).withColumn(DAY, F.to_date(table.dated_by))
-
-        rewritten_days = days_of(union_all(matching(stored_on(days), keys) for keys in stale), DAY)
-        kept = reduce(not_matching, stale, stored_on(rewritten_days)).drop(DAY)
-        self._stage_and_apply(table, kept.unionByName(fresh.select(*kept.columns)), rewritten_days)
-        return rewritten_days
+        dated = {DAY: F.to_date(table.dated_by)}
+        losing = union_all(matching(self.read(table, days).withColumns(dated), keys) for keys in stale)
+        folders = [row[0] for row in losing.select(table.folder).distinct().collect()]
+        kept = reduce(not_matching, stale, self.read_folders(table, folders).withColumns(dated)).drop(DAY)
+        lots = {"kept": kept, _REPLACING: fresh.select(*kept.columns)}
+        self._stage(table, union_all(rows.withColumn(_LOT, F.lit(lot)) for lot, rows in lots.items()))
+        self._commit(table, folders)
+        return sorted(set(map(day_of_folder, folders)))
+
+    def rearrange(self, table: Table, folders: Collection[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite folders of a dated table as ``arrange`` deals their rows to tasks, as safely as `upsert`.
+
+        The table is touched only once each day's staged rows have proved equal to the stored ones.
+        """
+        self.recover(table)
+        stored = self.read_folders(table, folders)
+        self._stage(table, arrange(stored).withColumn(_LOT, F.lit(_REPLACING)), clustered=True)
+        lot = self._lot(table, _REPLACING)
+        if _checksums(self._read(lot, table, self._folders_in(lot, table)), table) != _checksums(stored, table):
+            raise RuntimeError(f"The new files of {table.name} do not hold its rows. The table is unchanged.")
+        self._commit(table, folders)
 
     def recover(self, table: Table) -> None:
         """Bring staged rows into their table, if any are waiting. Doing so twice is harmless."""
-        rewritten_days = self.note(_pending_note(table))
-        if rewritten_days is None:
+        pending = self.note(_pending_note(table))
+        if pending is None:
             return
-        staging, path = self._staging(table), self.path(table)
-        staged_days = self._partitions_in(staging, table)
-        if rewritten_days or not table.dated_by:
-            staged = self._read(staging, table, rewritten_days or None)
-            self.replace_partitions(table, staged, clustered=True)
-            # Dynamic overwrite passes over a day that has no rows left.
-            for day in set(rewritten_days).difference(staged_days):
-                staged.limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
-        for day in set(staged_days).difference(rewritten_days):
-            files.move_files(self.spark, f"{staging}/{DAY}={day}", f"{path}/{DAY}={day}")
+        rewritten, path = set(pending["rewritten"]), self.path(table)
+        lots = [name.partition("=")[2] for name in files.child_names(self.spark, self._staging(table)) if "=" in name]
+        staged = {(lot, folder) for lot in lots for folder in self._folders_in(self._lot(table, lot), table)}
+        replacing = {folder for folder in rewritten if (_REPLACING, folder) in staged}
+        if rewritten and self.note(_cleared_note(table)) != pending["id"]:
+            rows = self._read(self._lot(table, _REPLACING), table, replacing)
+            self.replace_partitions(table, rows, clustered=True)
+            # Dynamic overwrite passes over a folder that gets no rows.
+            for folder in filter(None, rewritten - replacing):
+                rows.limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+            self.set_note(_cleared_note(table), pending["id"])
+
+        def move(lot: str, folder: str) -> None:
+            files.move_files(self.spark, f"{self._lot(table, lot)}/{folder}", f"{path}/{folder}", f"part-{lot}-")
+
+        with ThreadPoolExecutor(_MOVERS) as pool:
+            list(pool.map(lambda place: move(*place), staged - {(_REPLACING, folder) for folder in replacing}))
         self.set_note(_pending_note(table), None)
 
     def note(self, name: str):
         """A small JSON value that a job left to track its progress, or None."""
-        return json.loads(files.read_text(self.spark, f"{self.root}/progress/{name}.json") or "null")
+        try:
+            return json.loads(files.read_text(self.spark, f"{self.root}/progress/{name}.json"))
+        except json.JSONDecodeError:
+            return None
 
     def set_note(self, name: str, value) -> None:
         """Leave a `note`. One that is cut off while being written reads as None."""
@@ -156,36 +242,37 @@ class Warehouse:
     def _staging(self, table: Table) -> str:
         return f"{self.root}/staging/{table.name}"
 
-    def _stage_and_apply(self, table: Table, rows: DataFrame, rewritten_days: Collection[date]) -> None:
-        writer = self._writer(table, rows, clustered=False)
+    def _lot(self, table: Table, lot: str) -> str:
+        return f"{self._staging(table)}/{_LOT}={lot}"
+
+    def _stage(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+        writer = self._writer(table, rows, clustered, _LOT)
         writer.save(self._staging(table), mode="overwrite", partitionOverwriteMode="static")
-        self.set_note(_pending_note(table), [str(day) for day in rewritten_days])
+
+    def _commit(self, table: Table, rewritten: Collection[str]) -> None:
+        self.set_note(_pending_note(table), {"id": uuid.uuid4().hex, "rewritten": list(rewritten)})
         self.recover(table)
 
-    def _partitions_in(self, path: str, table: Table) -> list[str]:
-        prefix = f"{table.partition_column}="
-        return [name.removeprefix(prefix) for name in files.child_names(self.spark, path) if name.startswith(prefix)]
+    def _folders_in(self, path: str, table: Table) -> list[str]:
+        folders = [""]
+        for column in table.partitioning:
+            children = ((folder, name) for folder in folders for name in files.child_names(self.spark, f"{path}/{folder}"))
+            folders = [posixpath.join(folder, name) for folder, name in children if name.startswith(f"{column}=")]
+        return folders
 
-    def _read(self, path: str, table: Table, partitions: Collection | None = None) -> DataFrame:
-        if partitions is None:
-            folders = [path] if files.exists(self.spark, path) else []
-        else:
-            present = {str(value) for value in partitions}.intersection(self._partitions_in(path, table))
-            folders = [f"{path}/{table.partition_column}={value}" for value in sorted(present)]
+    def _read(self, path: str, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.column_types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        stored = self.spark.read.schema(table.schema).option("basePath", path).parquet(*folders)
-        return stored.selectExpr(*table.column_types)
-
-    def _writer(self, table: Table, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.column_types.items()))
-        if table.dated_by:
-            rows = rows.withColumn(DAY, F.to_date(table.dated_by))
-        split = [table.partition_column] if table.partition_column else []
+        reader = self.spark.read.schema(table.schema).option("basePath", path)
+        return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders))).selectExpr(*table.column_types)
+
+    def _writer(self, table: Table, rows: DataFrame, clustered: bool, *outer: str) -> DataFrameWriter:
+        rows = rows.selectExpr(*outer, *(f"CAST({name} AS {kind})" for name, kind in table.column_types.items()))
+        rows, split = rows.withColumns(table.partitioning), [*outer, *table.partitioning]
         if not clustered:
-            # Days are hashed into enough buckets to rarely share one. Rebalancing then merges small
-            # buckets and splits large ones, so a busy day gets many writers.
+            # Folders are hashed into enough buckets to rarely share one. Rebalancing then merges
+            # small buckets and splits large ones, so a busy day gets many writers.
             buckets = 4 * self.spark.sparkContext.defaultParallelism
             rows = rows.hint("rebalance", buckets, *split)
         if table.sorted_by:

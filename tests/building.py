@@ -109,3 +109,9 @@ def response(response_id: int, payload: str | None, time=START, status: int | No
 def data_files(folder) -> set[Path]:
     """The Parquet files below a folder. Spark never reuses a name, so an equal set means nothing was rewritten."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def table_days(root, files: set[Path]) -> set[tuple[str, str]]:
+    """For data files of a warehouse, the name of each one's table and, if it is dated, its day of the month."""
+    places = (path.relative_to(root).parts for path in files)
+    return {(table, rest[0][-2:] if len(rest) > 1 else "") for layer, table, *rest in places if layer != "staging"}

@@ -1,6 +1,7 @@
 """Awkward rows for every input table. All are made up, and the broken ones are broken on purpose."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from hazeline.sources import inputs
 from tests.building import at, document, landed, rated, reading, records, response
@@ -160,5 +161,11 @@ ROWS = {
     inputs.LANDED_FILES: _landed_files(),
     inputs.FEED_RESPONSES: _responses(),
     inputs.DASHBOARD_REQUESTS: _requests(),
+    inputs.POLLUTANT_LIMITS: [
+        (-1, "Testland", "PM25", 8, Decimal(0), None, None),
+        (-2, "Testland", "PM25", 8, None, None, None),
+        (-3, None, "PM25", 24, Decimal(1), None, None),
+        (-4, "Testland", "CO", 8, Decimal(1), date(2024, 3, 6), date(2024, 3, 5)),
+    ],
     inputs.LOAD_HISTORY: [(10**12, None, None), (-1, "no_folder", at(1)), (-2, "no_folder", None), (-3, "gone", at(1))],
 }

@@ -12,7 +12,7 @@ from hazeline.runtime import checkpoint
 from hazeline.sources import tables
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES
 from hazeline.sources.warehouse import Table, Warehouse
-from tests.building import add_rows, at, data_files, document, frame, landed, records, response
+from tests.building import add_rows, at, data_files, document, frame, landed, records, response, table_days
 from tests.comparing import assert_same_rows
 
 SHARED, ELSEWHERE, QUIET = (1, 1), (2, 2), (3, 3)
@@ -71,7 +71,7 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_days_alone(behind, rebuilt)
     assert_same_tables(behind, rebuilt)
     first_day = behind.read(tables.CITY_DAY, [date(2024, 3, 5)])
     assert dict(first_day.select("city", "aqi").collect()) == {"Alpha": 50, "East": 20, "Newcomer": 50}
-    rewritten = {(path.parent.parent.name, path.parent.name[-2:]) for path in files_before - data_files(behind.root)}
+    rewritten = table_days(behind.root, files_before - data_files(behind.root))
     assert {table for table, day in rewritten if day == "05"} == {"city_hour", "city_day"}
     assert not {table for table, day in rewritten if day == "07"}
 
