@@ -10,10 +10,12 @@ from hazeline.functions import documents
 from hazeline.functions.times import utc_wall_clock
 from hazeline.operators import snapshots
 from hazeline.operators.joins import key_set
+from hazeline.operators.ranking import numbered
 from hazeline.runtime import checkpoint, scratch_folder, spread
-from hazeline.sources import feeds
+from hazeline.sources import feeds, files
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, LOAD_HISTORY
 from hazeline.sources.landing import LandingFolder
+from hazeline.sources.tables import DOCUMENT_ROW_GROUP_MIB
 
 SNAPSHOT_FILE_PATTERN = "air_quality_data_*.json.gz"
 
@@ -21,10 +23,35 @@ SNAPSHOT_FILE_PATTERN = "air_quality_data_*.json.gz"
 def poll(feed_list: DataFrame, api_key: str, transport: feeds.Transport = feeds.http_transport) -> DataFrame:
     """Request each feed (``feed``, ``endpoint``, ``record_limit``) now, and return rows like ``feed_responses``.
 
-    The answers are checkpointed, so that later steps never send a request again.
+    Ids grow with the time of the poll, so that those of different runs never meet. The answers are
+    checkpointed, so that later steps never send a request again.
     """
-    stamps = {"response_id": F.monotonically_increasing_id(), "requested_at": utc_wall_clock("current_timestamp()")}
-    return checkpoint(feeds.fetch(spread(feed_list, "feed").withColumns(stamps), api_key, transport))
+    stamps = {
+        "response_id": F.expr("shiftleft(unix_millis(current_timestamp()), 20) + position"),
+        "requested_at": utc_wall_clock("current_timestamp()"),
+    }
+    requests = numbered(feed_list, [], ["feed", "endpoint", "record_limit"]).withColumns(stamps)
+    requests = requests.repartition(feed_list.sparkSession.sparkContext.defaultParallelism, "response_id")
+    return checkpoint(feeds.fetch(requests, api_key, transport).select(FEED_RESPONSES.columns))
+
+
+def poll_and_log(
+    feed_list: DataFrame, api_key: str, log_dir: str, transport: feeds.Transport = feeds.http_transport
+) -> DataFrame:
+    """`poll` every feed, append all responses, failed or not, to ``feed_responses`` in ``log_dir``, and return them."""
+    responses = poll(feed_list, api_key, transport)
+    _append_to_log(responses, log_dir)
+    return responses
+
+
+def _append_to_log(responses: DataFrame, log_dir: str) -> None:
+    writer = responses.select(FEED_RESPONSES.columns).write.option("parquet.block.size", DOCUMENT_ROW_GROUP_MIB << 20)
+    writer.parquet(FEED_RESPONSES.path(log_dir), mode="append")
+
+
+def _key_for(transport: feeds.Transport, api_key: str | None) -> str | None:
+    """A replay needs no real key."""
+    return secrets.token_hex() if api_key is None and transport is feeds.replay_transport else api_key
 
 
 def land(responses: DataFrame, folder: LandingFolder, landed_elsewhere: DataFrame | None = None) -> DataFrame:
@@ -41,8 +68,8 @@ def land(responses: DataFrame, folder: LandingFolder, landed_elsewhere: DataFram
 
     chosen = key_set(outcomes.where("outcome = 'landed'").select("response_id", "target_name"))
     if not chosen.isEmpty():
-        files = responses.join(chosen, "response_id")
-        folder.write(files.selectExpr("target_name AS file_name", "feed", "requested_at AS file_load_ts", "payload"))
+        new = responses.join(chosen, "response_id")
+        folder.write(new.selectExpr("target_name AS file_name", "feed", "requested_at AS file_load_ts", "payload"))
     return outcomes
 
 
@@ -53,24 +80,44 @@ def poll_feeds(
 
     By default the recorded answers are replayed, which needs neither a network nor a real key.
     """
-    if api_key is None and transport is feeds.replay_transport:
-        api_key = secrets.token_hex()
-    answers = feeds.fetch(spread(FEED_RESPONSES.read(spark, data_dir), "response_id"), api_key, transport)
+    requests = spread(FEED_RESPONSES.read(spark, data_dir), "response_id")
+    answers = feeds.fetch(requests, _key_for(transport, api_key), transport)
     ok = f"http_status = {snapshots.HTTP_OK}"
     return answers.selectExpr(
         "response_id",
         "feed",
         "concat(endpoint, '?format=json&limit=', record_limit) AS request_url",
         f"CASE WHEN {ok} THEN 'ok' WHEN http_status IS NULL THEN 'no_response' ELSE 'http_error' END AS outcome",
-        f"if({ok}, md5(payload), NULL) AS body_md5",
-        f"if({ok}, bigint(octet_length(payload)), NULL) AS body_bytes",
+        f"if({ok}, body_md5, NULL) AS body_md5",
+        f"if({ok}, body_bytes, NULL) AS body_bytes",
     )
 
 
+def record_polls(
+    spark: SparkSession,
+    data_dir: str,
+    log_dir: str | None = None,
+    api_key: str | None = None,
+    transport: feeds.Transport = feeds.replay_transport,
+) -> DataFrame:
+    """Send the requests in ``feed_responses`` that the log lacks, log every answer, and list the log's failed polls.
+
+    ``log_dir`` can be the data folder of any job that reads ``feed_responses``. The log is its own
+    record of progress, so a second run, or one after a stop, logs no response twice.
+    """
+    log_dir = log_dir or scratch_folder(spark, "responses")
+    requests = spread(FEED_RESPONSES.read(spark, data_dir), "response_id")
+    if files.exists(spark, FEED_RESPONSES.path(log_dir)):
+        requests = requests.join(FEED_RESPONSES.read(spark, log_dir), "response_id", "left_anti")
+    _append_to_log(feeds.fetch(requests, _key_for(transport, api_key), transport), log_dir)
+    return snapshots.failed_polls(FEED_RESPONSES.read(spark, log_dir))
+
+
 def land_feed_snapshots(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """Validate ``feed_responses``, and land each snapshot that ``landed_files`` lacks as one gzipped file."""
+    """Validate ``feed_responses``, and land each snapshot that ``landed_files``, if any, lacks as one gzipped file."""
     folder = LandingFolder(spark, landing_dir or scratch_folder(spark, "landing"))
-    return land(FEED_RESPONSES.read(spark, data_dir), folder, LANDED_FILES.read(spark, data_dir))
+    earlier = LANDED_FILES.read(spark, data_dir) if files.exists(spark, LANDED_FILES.path(data_dir)) else None
+    return land(FEED_RESPONSES.read(spark, data_dir), folder, earlier)
 
 
 def list_landing_files(spark: SparkSession, data_dir: str, pattern: str = SNAPSHOT_FILE_PATTERN) -> DataFrame:
@@ -95,7 +142,7 @@ def scan_landing_folder(spark: SparkSession, data_dir: str, landing_dir: str | N
     """Restore ``landed_files`` to a folder tree, read the tree, and report each document's checksum and size."""
     folder = LandingFolder(spark, landing_dir or scratch_folder(spark, "landing"))
     folder.write(spread(LANDED_FILES.read(spark, data_dir), "file_name"))
-    scanned = snapshots.with_load_audit(folder.scan().where("payload != ''"))
+    scanned = snapshots.with_load_audit(folder.scan().where("NOT payload <=> ''"))
     return scanned.withColumn("document", documents.parse_document("payload")).select(
         "file_name",
         "file_md5",

@@ -37,8 +37,9 @@ def last_batch(warehouse: Warehouse) -> int:
 
 def reload_all(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Replace the raw table and the quarantine with the content of the whole landing area."""
-    checked = _check(spread(_files_in(landing), "file_name"), last_id=0)
-    loadable = _as_next_batch(_as_arrived(checked.where("fault IS NULL"), landing), warehouse)
+    files = landing.scan() if isinstance(landing, LandingFolder) else spread(landing, "file_name")
+    checked = _check(files, last_id=0)
+    loadable = _as_next_batch(checked.where("fault IS NULL"), warehouse)
     warehouse.set_note(REFRESHED_THROUGH, None)
     raw, _ = run_concurrently(
         warehouse.spark,
@@ -55,18 +56,18 @@ def load_pending(
 
     ``history`` (``raw_id``, ``file_name``) lists loads made before this warehouse existed. With
     ``whole_feeds``, a bad file holds back all pending files of its feed until it is fixed or removed.
-    Otherwise a quarantined file is looked at again only once it has changed.
+    Otherwise a quarantined file is looked at again only once it has changed. Of a folder, only
+    the pending files are opened.
     """
-    files = _files_in(landing)
-    pending = files.select(*FILE_VERSION).join(warehouse.read(RAW_SNAPSHOTS), "file_name", "left_anti")
+    is_folder = isinstance(landing, LandingFolder)
+    listed = landing.listing() if is_folder else landing.select(*FILE_VERSION)
+    pending = listed.join(warehouse.read(RAW_SNAPSHOTS), "file_name", "left_anti")
     if history is not None:
         pending = pending.join(history.select("file_name").distinct(), "file_name", "left_anti")
-    pending = key_set(pending if whole_feeds else _not_quarantined(pending, warehouse))
-
-    # A literal bound on the file time lets the scan of a folder pass over older files without opening them.
-    oldest = pending.agg(F.min("file_load_ts").cast("string")).first()[0]
-    recent = spread(files.where(F.col("file_load_ts") >= F.lit(oldest).cast("timestamp_ntz")), "file_name")
-    checked = _check(recent.join(pending, "file_name", "left_semi"), _last_id(warehouse, history))
+    if not whole_feeds:
+        pending = _not_quarantined(pending, warehouse)
+    files = landing.read(pending) if is_folder else _pending_rows(landing, key_set(pending))
+    checked = _check(files, _last_id(warehouse, history))
 
     bad = checkpoint(checked.where("fault IS NOT NULL"))
     if whole_feeds:
@@ -75,7 +76,7 @@ def load_pending(
         checked = checked.withColumn("held", F.lit(False))
     outcome = F.expr("CASE WHEN fault IS NOT NULL THEN 'bad' WHEN held THEN 'held' ELSE 'loaded' END")
     checked = checked.withColumn("outcome", outcome)
-    _append(_as_arrived(checked.where("outcome = 'loaded'"), landing), bad, warehouse)
+    _append(checked.where("outcome = 'loaded'"), bad, warehouse)
 
     header = ("index_record_ts", "record_count", "json_version")
     return checked.selectExpr(
@@ -96,12 +97,11 @@ def load_delivered(files: DataFrame, warehouse: Warehouse) -> None:
     _append(checked.where("fault IS NULL"), checkpoint(checked.where("fault IS NOT NULL")), warehouse)
 
 
-def _files_in(landing: LandingArea) -> DataFrame:
-    return landing.scan() if isinstance(landing, LandingFolder) else landing
-
-
-def _as_arrived(files: DataFrame, landing: LandingArea) -> DataFrame:
-    return landing.with_arrival_times(files) if isinstance(landing, LandingFolder) else files
+def _pending_rows(files: DataFrame, pending: DataFrame) -> DataFrame:
+    """A literal bound on the file time lets the scan pass over row groups of older documents."""
+    oldest = pending.agg(F.min("file_load_ts").cast("string")).first()[0]
+    recent = spread(files.where(F.col("file_load_ts") >= F.lit(oldest).cast("timestamp_ntz")), "file_name")
+    return recent.join(pending, "file_name", "left_semi")
 
 
 def _as_next_batch(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -122,6 +122,9 @@ def _last_id(warehouse: Warehouse, history: DataFrame | None = None) -> int:
 def _check(files: DataFrame, last_id: int) -> DataFrame:
     """Parse each file once, and give it an id above ``last_id``."""
     checked = checkpoint(snapshots.with_load_audit(snapshots.with_header(files).drop("document")))
+    if "modified_at" in files.columns:
+        # A bad file is quarantined with the time that a listing shows, so that a repair is noticed.
+        checked = checked.withColumn("file_load_ts", F.nvl2("fault", "modified_at", "file_load_ts"))
     # Spark's row ids hold the partition above bit 33. Interleaving partitions keeps ids small without a shuffle.
     row_in_partition = f"monotonically_increasing_id() % {2**33}"
     offset = f"{row_in_partition} * {checked.rdd.getNumPartitions()} + spark_partition_id()"

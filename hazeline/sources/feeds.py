@@ -1,5 +1,6 @@
 """Requesting feeds over HTTP from the executors, through a replaceable transport."""
 
+import hashlib
 import logging
 import urllib.error
 import urllib.parse
@@ -10,6 +11,8 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from hazeline.runtime import ship_with_tasks
 
@@ -17,7 +20,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_RECORD_LIMIT = 4000
 TIMEOUT_SECONDS = 60
-_ANSWER_COLUMNS = ["http_status", "payload"]
+_ANSWER = pa.schema({"http_status": pa.int32(), "payload": pa.string(), "body_md5": pa.string(), "body_bytes": pa.int64()})
 _ANSWERS_PER_BATCH = 64
 
 
@@ -62,32 +65,40 @@ def fetch(requests: DataFrame, api_key: str, transport: Transport = http_transpo
 
     ``http_status`` and ``payload`` are null where the transport failed. There is no retry and no
     paging. The API key never enters a column or the plan; a body that echoes it is redacted.
+    ``body_md5`` and ``body_bytes`` describe the body as it came.
     """
     if not api_key:
         raise ValueError("An API key is required.")
     requests = requests.withColumn("record_limit", F.coalesce("record_limit", F.lit(DEFAULT_RECORD_LIMIT)))
-    kept = [name for name in requests.columns if name not in _ANSWER_COLUMNS]
-    schema = requests.select(*kept).schema.add("http_status", "integer").add("payload", "string")
+    kept = [name for name in requests.columns if name not in _ANSWER.names]
+    schema = StructType([*requests.select(*kept).schema, *from_arrow_schema(_ANSWER)])
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 asked = batch.slice(start, _ANSWERS_PER_BATCH)
-                statuses, bodies = zip(*(_send(row, api_key, transport) for row in asked.to_pylist()))
-                answers = [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string())]
-                yield pa.RecordBatch.from_arrays([*asked.select(kept).columns, *answers], kept + _ANSWER_COLUMNS)
+                answers = pa.RecordBatch.from_pylist([_send(row, api_key, transport) for row in asked.to_pylist()], _ANSWER)
+                yield pa.record_batch([*asked.select(kept).columns, *answers.columns], kept + _ANSWER.names)
 
     return requests.mapInArrow(answer_batches, schema)
 
 
-def _send(row: Mapping[str, object], api_key: str, transport: Transport) -> tuple[int | None, str | None]:
+def _send(row: Mapping[str, object], api_key: str, transport: Transport) -> dict[str, object]:
     params = {"api-key": api_key, "format": "json", "limit": str(row["record_limit"])}
     try:
         status, body = transport(Request(row["endpoint"], params, {"accept": "application/json"}, row))
     except Exception as failure:
         # The message of a network error often quotes the whole URL, key included, so only its type is logged.
         logging.getLogger(__name__).info("No answer from %s: %s", row["endpoint"], type(failure).__name__)
-        return None, None
+        return {}
+    if body is None:
+        return {"http_status": status}
+    received = body.encode()
     for spelling in {api_key, urllib.parse.quote_plus(api_key)}:
-        body = body and body.replace(spelling, "[redacted]")
-    return status, body
+        body = body.replace(spelling, "[redacted]")
+    return {
+        "http_status": status,
+        "payload": body,
+        "body_md5": hashlib.md5(received).hexdigest(),
+        "body_bytes": len(received),
+    }

@@ -1,32 +1,53 @@
-"""The landing area as a folder tree with one JSON document per file, gzipped or plain."""
+"""The landing area as a folder tree with one JSON document per file, compressed or plain.
+
+Executors list, read and write the files, so a load opens only those it needs, and a broken one
+spoils nothing but itself.
+"""
 
 import gzip
+import hashlib
+import json
 import posixpath
 import re
 import urllib.parse
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
+from datetime import datetime
+from fnmatch import fnmatchcase
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import utc_wall_clock
-from hazeline.operators.joins import key_set
 from hazeline.runtime import ship_with_tasks
 from hazeline.sources import files
 from hazeline.sources.inputs import FILE_STREAM_OPTIONS
 
 ship_with_tasks(__name__)
 
-_ARRIVAL_COLUMNS = "file_name string, file_md5 string, feed string, file_load_ts timestamp_ntz"
+_ARRIVALS = "_log/arrivals"
+_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_BATCH_BYTES = 8 * 2**20
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_DOCUMENT_COLUMNS = "file_name string, feed string, file_load_ts timestamp_ntz, modified_at timestamp_ntz, payload binary"
+_DOCUMENT = pa.schema(
+    {
+        "file_name": pa.string(),
+        "feed": pa.string(),
+        "file_load_ts": pa.timestamp("us"),
+        "modified_at": pa.timestamp("us"),
+        "payload": pa.binary(),
+    }
+)
+_HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_\Z")
 _UNSAFE_IN_PATH = re.compile(
     r"""
     [^A-Za-z0-9_./-]                                # anything that a file system may treat specially
     | (?<![^/])[._/] | /\Z                          # hidden, empty and parent segments
-    | \.(?=(bz2|deflate|gzip|lz4|snappy|zstd?|_COPYING_)\Z)  # endings that Spark would unpack or skip
+    | \.(?=(bz2|zst|_COPYING_)\Z)                   # endings that a reader would unpack or skip
     """,
     re.VERBOSE,
 )
@@ -39,35 +60,50 @@ class LandingFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._uri = files.qualified_uri(spark, self.root).rstrip("/")
-        self._arrival_log = f"{self.root}/_log/arrivals"
         files.make_folder(spark, self.root)
 
-    def write(self, documents: DataFrame) -> None:
-        """Store each ``payload`` under its ``file_name``, gzipped if that ends in '.gz'.
+    def write(self, documents: DataFrame) -> int:
+        """Store each ``payload`` under its ``file_name``, gzipped if that ends in '.gz', and count the new files.
 
-        Executors write the files. One appears whole or not at all, and an existing one is never
-        replaced, so a retried task or a second run changes nothing. Because most stores cannot
-        backdate a file, ``file_load_ts`` is logged for `with_arrival_times`.
+        A file appears whole or not at all, and an existing one is never replaced, so a retried task
+        or a second run changes nothing. Because most stores cannot backdate a file, its ``feed``
+        and ``file_load_ts`` are logged for `read`.
         """
-        arrivals = documents.select("file_name", F.md5("payload").alias("file_md5"), "feed", "file_load_ts")
-        arrivals.hint("rebalance").write.mode("append").parquet(self._arrival_log)
-        documents.select("file_name", "payload").foreachPartition(partial(_write_files, self._uri))
+        documents = documents.select("file_name", "feed", "file_load_ts", F.col("payload").cast("binary"))
+        written = documents.mapInArrow(partial(_write_files, self._uri), "files bigint")
+        return written.select(F.sum("files")).first()[0] or 0
 
     def listing(self, pattern: str = "*") -> DataFrame:
         """Name, stored size and modification time of the files whose base name matches; none is opened."""
-        found = self.spark.read.format("binaryFile").load(self.root, recursiveFileLookup=True, pathGlobFilter=pattern)
-        return found.select(*self._lineage(), F.col("length").alias("stored_bytes"))
+        tops = [name for name in files.child_names(self.spark, self.root) if not _HIDDEN.search(name)]
+        tops = self.spark.createDataFrame(pa.table({"top": pa.array(tops, pa.string())}))
+        columns = "stored_as string, file_load_ts timestamp_ntz, stored_bytes bigint"
+        return _named(tops.mapInArrow(partial(_list_files, self._uri, pattern), columns))
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Open the files of a `listing`, and no others, each as one ``payload``: null if it cannot be read or unpacked.
+
+        ``feed`` and ``file_load_ts`` become those that `write` logged for this very content, if it
+        did. The file's own time stays as ``modified_at``.
+        """
+        dealt = listed.repartition(self.spark.sparkContext.defaultParallelism, "stored_as")
+        documents = dealt.mapInArrow(partial(_read_files, self._uri), _DOCUMENT_COLUMNS)
+        return documents.withColumn("payload", F.col("payload").cast("string"))
 
     def scan(self) -> DataFrame:
-        """Read every file as one ``payload``. A file of zero bytes counts as not yet written."""
-        texts = self.spark.read.text(self.root, wholetext=True, recursiveFileLookup=True)
-        return texts.select(*self._lineage(), F.col("value").alias("payload"))
+        """`read` every file."""
+        return self.read(self.listing())
 
     def stream(self) -> DataFrame:
-        """Like `scan`, as a stream that reads each file once."""
-        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
-        texts = reader.text(self.root, wholetext=True, recursiveFileLookup=True)
-        return texts.select(*self._lineage(), F.col("value").alias("payload"))
+        """Like `scan`, as a stream that reads each file once. Spark's file source passes over files of zero bytes."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).options(**FILE_STREAM_OPTIONS)
+        root_path = urllib.parse.unquote(urllib.parse.urlsplit(self._uri).path)
+        path = _percent_decode(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
+        found = reader.load(self.root, recursiveFileLookup=True).select(
+            F.substr(path, F.lit(len(root_path) + 2)).alias("stored_as"),
+            utc_wall_clock("modificationTime").alias("file_load_ts"),
+        )
+        return self.read(_named(found))
 
     def existing(self, names: DataFrame) -> DataFrame:
         """The rows whose ``file_name`` is taken. Executors look each one up, so the tree is never listed."""
@@ -80,36 +116,17 @@ class LandingFolder:
 
         return names.where(F.arrow_udf(is_taken, "boolean").asNondeterministic()("file_name"))
 
-    def with_arrival_times(self, documents: DataFrame) -> DataFrame:
-        """Give scanned files (with ``file_md5``) the feed and time that `write` logged for that content, if any."""
-        if not files.exists(self.spark, self._arrival_log):
-            return documents
-        content = ["file_name", "file_md5"]
-        log = self.spark.read.schema(_ARRIVAL_COLUMNS).parquet(self._arrival_log)
-        first = key_set(
-            log.join(documents, content, "left_semi")
-            .groupBy(*content)
-            .agg(F.min("file_load_ts").alias("logged_time"), F.min("feed").alias("logged_feed"))
-        )
-        logged = {"feed": F.coalesce("logged_feed", "feed"), "file_load_ts": F.coalesce("logged_time", "file_load_ts")}
-        return documents.join(first, content, "left").withColumns(logged).select(*documents.columns)
-
-    def _lineage(self) -> list[Column]:
-        root_path = urllib.parse.unquote(urllib.parse.urlsplit(self._uri).path)
-        path = _percent_decode(F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", ""))
-        name = _percent_decode(F.substr(path, F.lit(len(root_path) + 2)))
-        return [
-            name.alias("file_name"),
-            F.substring_index(name, "/", 1).alias("feed"),
-            utc_wall_clock("_metadata.file_modification_time").alias("file_load_ts"),
-        ]
-
 
 def stored_path(file_name: str) -> str:
-    """Percent-encode whatever would hide a file from Spark or lead outside the landing folder."""
+    """Percent-encode whatever would hide a file from a reader or lead outside the landing folder."""
     return _UNSAFE_IN_PATH.sub(lambda match: "".join(f"%{byte:02X}" for byte in match[0].encode()), file_name)
 
 
+def _named(found: DataFrame) -> DataFrame:
+    name = _percent_decode(F.col("stored_as"))
+    return found.select(name.alias("file_name"), F.substring_index(name, "/", 1).alias("feed"), "*")
+
+
 def _percent_decode(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
@@ -118,18 +135,87 @@ def _open_store(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
 
 
-def _write_files(root_uri: str, documents: Iterable[Row]) -> None:
+def _list_files(root_uri: str, pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _open_store(root_uri)
+    for batch in batches:
+        for top in store.get_file_info([f"{root}/{name}" for name in batch["top"].to_pylist()]):
+            entries = [top] if top.is_file else store.get_file_info(FileSelector(top.path, True, recursive=True))
+            found = {
+                name: entry
+                for entry in entries
+                if entry.is_file and fnmatchcase(entry.base_name, pattern)
+                if not _HIDDEN.search(name := entry.path.removeprefix(f"{root}/"))
+            }
+            microseconds = [entry.mtime_ns // 1_000_000 * 1_000 for entry in found.values()]
+            yield pa.record_batch(
+                {
+                    "stored_as": pa.array(list(found), pa.string()),
+                    "file_load_ts": pa.array(microseconds, pa.timestamp("us")),
+                    "stored_bytes": pa.array([entry.size for entry in found.values()], pa.int64()),
+                }
+            )
+
+
+def _read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, root = _open_store(root_uri)
+    documents, size = [], 0
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        payload = _unpacked(store, f"{root}/{file['stored_as']}")
+        logged = _arrival(store, f"{root}/{_ARRIVALS}/{file['stored_as']}", payload) if payload else {}
+        documents.append(file | {"modified_at": file["file_load_ts"], "payload": payload} | logged)
+        size += len(payload or b"")
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(documents, _DOCUMENT)
+            documents, size = [], 0
+    yield pa.RecordBatch.from_pylist(documents, _DOCUMENT)
+
+
+def _content(store: FileSystem, path: str) -> bytes | None:
+    """Any other failure may pass, so it fails the task instead of condemning the file."""
+    try:
+        with store.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
+def _unpacked(store: FileSystem, path: str) -> bytes | None:
+    content, codec = _content(store, path), _CODECS.get(posixpath.splitext(path)[1])
+    if not content or not codec:
+        return content
+    try:
+        return pa.CompressedInputStream(pa.BufferReader(content), codec).read()
+    except OSError:
+        return None
+
+
+def _arrival(store: FileSystem, path: str, payload: bytes) -> dict:
+    entry = json.loads(_content(store, path) or "{}")
+    if entry.get("md5") != hashlib.md5(payload).hexdigest():
+        return {}
+    return {"feed": entry["feed"], "file_load_ts": datetime.fromisoformat(entry["time"])}
+
+
+def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     store, root = _open_store(root_uri)
-    for file_name, payload in documents:
-        target = f"{root}/{stored_path(file_name)}"
-        if store.get_file_info(target).is_file:
-            continue
-        content = payload.encode()
-        if file_name.endswith(".gz"):
-            content = gzip.compress(content, compresslevel=6, mtime=0)
-        folder = posixpath.dirname(target)
-        store.create_dir(folder)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-        with store.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(content)
-        store.move(unfinished, target)
+    for batch in batches:
+        written = 0
+        for row in range(batch.num_rows):
+            file_name, feed, arrived_at, payload = (column[row].as_py() for column in batch.columns)
+            name = stored_path(file_name)
+            if store.get_file_info(f"{root}/{name}").is_file:
+                continue
+            entry = {"feed": feed, "time": arrived_at.isoformat(), "md5": hashlib.md5(payload).hexdigest()}
+            _put(store, f"{root}/{_ARRIVALS}/{name}", json.dumps(entry).encode())
+            _put(store, f"{root}/{name}", gzip.compress(payload, 6, mtime=0) if name.endswith(".gz") else payload)
+            written += 1
+        yield pa.record_batch({"files": [written]})
+
+
+def _put(store: FileSystem, path: str, content: bytes) -> None:
+    folder = posixpath.dirname(path)
+    store.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+    with store.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(content)
+    store.move(unfinished, path)

@@ -1,6 +1,7 @@
 """Keeping the warehouse current as files land."""
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,62 +10,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.times import seconds_between, utc_wall_clock
 from hazeline.operators.joins import union_all
-from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, last_batch, load_delivered
+from hazeline.plans.loading import RAW_HEADER, REFRESHED_THROUGH, LandingArea, last_batch, load_delivered, load_pending
 from hazeline.plans.modelling import table_size
 from hazeline.plans.refreshing import refresh
 from hazeline.sources import tables
 from hazeline.sources.inputs import LANDED_FILES
+from hazeline.sources.landing import LandingFolder
 from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming.runner import run_stream
 
 logger = logging.getLogger(__name__)
 
 TARGET_LAG = timedelta(minutes=30)
-_LAG_SECONDS = "lag_seconds"
+# A table set's note of the load batch that it was published with, and of the lag. It is None while the set is written.
+_PUBLICATION = "publication"
 
 
-def maintain_raw_table(files: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Load each file of a stream exactly once."""
-    progress = warehouse.stream_progress("raw_ingest")
-    return run_stream(files, lambda batch: load_delivered(batch, warehouse), progress, every)
+def maintain_raw_table(landing: LandingArea, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+    """Load each file of a folder, or of a stream of files, exactly once."""
+    return _load_and(lambda _: None, landing, warehouse, "raw_ingest", every)
 
 
-def maintain_warehouse(files: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Load a stream of files, and refresh the derived tables in place after each batch."""
+def maintain_warehouse(landing: LandingArea, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+    """Load files as they land, and refresh the derived tables in place after each batch."""
+    return _load_and(refresh, landing, warehouse, "warehouse_refresh", every)
 
-    def apply_batch(batch: DataFrame) -> None:
-        load_delivered(batch, warehouse)
-        refresh(warehouse)
 
-    return run_stream(files, apply_batch, warehouse.stream_progress("warehouse_refresh"), every)
+def maintain_published(landing: LandingArea, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+    """Load files as they land, and `publish` after each batch."""
+    return _load_and(publish, landing, warehouse, "publishing", every)
 
 
-def maintain_published(files: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Load a stream of files, and `publish` after each batch."""
+def _load_and(
+    then: Callable[[Warehouse], None], landing: LandingArea, warehouse: Warehouse, name: str, every: timedelta | None
+) -> StreamingQuery:
+    """A folder's stream only says when to load. So empty and repaired files, which it misses, are taken in too."""
+    is_folder = isinstance(landing, LandingFolder)
 
     def apply_batch(batch: DataFrame) -> None:
-        load_delivered(batch, warehouse)
-        publish(warehouse)
+        if is_folder:
+            load_pending(landing, warehouse)
+        else:
+            load_delivered(batch, warehouse)
+        then(warehouse)
 
-    return run_stream(files, apply_batch, warehouse.stream_progress("publishing"), every)
+    return run_stream(landing.stream() if is_folder else landing, apply_batch, warehouse.stream_progress(name), every)
 
 
 def publish(warehouse: Warehouse) -> None:
     """Give readers a new, consistent set of derived tables, if anything was loaded since the last one.
 
     Parquet has no transaction across tables, so there are two sets. The older one is brought up to
-    date while readers use the other, and the note that ends its refresh makes it the `published` one.
+    date while readers use the other. Only a note written after the whole refresh makes it the `published` one.
     """
     spare, current = _table_sets(warehouse)
-    served_through = _refreshed_through(current)
-    if served_through == last_batch(warehouse):
+    served_through, newest = _published_through(current), last_batch(warehouse)
+    if served_through == newest:
         return
+    spare.set_note(_PUBLICATION, None)
     refresh(spare, source=warehouse)
 
-    waiting = warehouse.read(tables.RAW_SNAPSHOTS, range(served_through + 1, last_batch(warehouse) + 1))
+    waiting = warehouse.read(tables.RAW_SNAPSHOTS, range(served_through + 1, newest + 1))
     waiting = waiting.withColumn("now", utc_wall_clock("current_timestamp()"))
     lag = waiting.select(F.max(seconds_between("loaded_at", "now"))).first()[0] or 0
-    spare.set_note(_LAG_SECONDS, lag)
+    spare.set_note(_PUBLICATION, {"through": newest, "lag_seconds": lag})
     if lag > TARGET_LAG.total_seconds():
         logger.warning("Files took %d seconds from the raw table to readers; the target is %s.", lag, TARGET_LAG)
 
@@ -74,23 +83,28 @@ def published(warehouse: Warehouse) -> Warehouse:
 
     The warehouse's own tables are served instead if they are as new, as when it is refreshed in place.
     """
-    return max(warehouse, *_table_sets(warehouse), key=_refreshed_through)
+    current = _table_sets(warehouse)[-1]
+    return current if _published_through(current) > (warehouse.note(REFRESHED_THROUGH) or 0) else warehouse
+
+
+def _published_through(table_set: Warehouse) -> int:
+    return _publication(table_set)["through"]
 
 
-def _refreshed_through(table_set: Warehouse) -> int:
-    return table_set.note(REFRESHED_THROUGH) or 0
+def _publication(table_set: Warehouse) -> dict[str, int]:
+    return table_set.note(_PUBLICATION) or {"through": 0, "lag_seconds": 0}
 
 
 def _table_sets(warehouse: Warehouse) -> list[Warehouse]:
     table_sets = [Warehouse(warehouse.spark, f"{warehouse.root}/publish/{name}") for name in ("blue", "green")]
-    return sorted(table_sets, key=_refreshed_through)
+    return sorted(table_sets, key=_published_through)
 
 
 def publication_status(warehouse: Warehouse) -> DataFrame:
     """Each published table's size, the load batches it lacks, and whether its last refresh met the target lag."""
     current = published(warehouse)
-    behind = last_batch(warehouse) - _refreshed_through(current)
-    in_time = (current.note(_LAG_SECONDS) or 0) <= TARGET_LAG.total_seconds()
+    behind = last_batch(warehouse) - (current.note(REFRESHED_THROUGH) or 0)
+    in_time = _publication(current)["lag_seconds"] <= TARGET_LAG.total_seconds()
     sizes = union_all(table_size(current, table) for table in tables.DERIVED_TABLES)
     return sizes.withColumns({"batches_behind": F.lit(behind).cast("bigint"), "within_target": F.lit(in_time)})
 

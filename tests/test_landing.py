@@ -1,6 +1,7 @@
 """Polling feeds and landing their documents."""
 
 import gzip
+import hashlib
 import io
 import json
 import urllib.error
@@ -8,12 +9,11 @@ import urllib.request
 
 import pytest
 
-from hazeline.operators.snapshots import with_load_audit
-from hazeline.plans.landing import land, poll
+from hazeline.plans.landing import land, land_feed_snapshots, poll, poll_feeds, record_polls
 from hazeline.sources import feeds
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES
 from hazeline.sources.landing import LandingFolder
-from tests.building import at, document, frame, landed, records, response
+from tests.building import add_rows, at, document, frame, landed, records, response
 
 # A made-up key.
 API_KEY = "not-a-real/key"
@@ -43,6 +43,30 @@ def test_requests_carry_the_key_but_results_never_do(spark):
     assert key not in repr((a, b, c))
 
 
+def test_a_body_is_measured_before_its_key_is_masked(spark, tmp_path):
+    body = f"é {API_KEY}"
+    add_rows(tmp_path, FEED_RESPONSES, [response(1, body)])
+    result = poll_feeds(spark, str(tmp_path), API_KEY).first()
+    assert (result.body_md5, result.body_bytes) == (hashlib.md5(body.encode()).hexdigest(), len(body) + 1)
+
+
+def test_every_poll_is_logged_once_and_failures_name_the_last_good_poll(spark, tmp_path):
+    good, log_dir = document(records(at(0), 50)), str(tmp_path / "log")
+    refused = response(3, f"no {API_KEY}", at(5.5), status=403)
+    add_rows(tmp_path, FEED_RESPONSES, [response(1, good, at(1)), response(2, good, at(5.5)), refused])
+    record_polls(spark, str(tmp_path), log_dir, API_KEY)
+    add_rows(tmp_path, FEED_RESPONSES, [response(4, "{", at(5.6)), response(5, "lost", at(1), status=None)])
+
+    failures = record_polls(spark, str(tmp_path), log_dir, API_KEY).orderBy("response_id").collect()
+    assert [row[3:] for row in failures] == [
+        (403, "http_error", "403 - no [redacted]", at(1)),
+        (200, "invalid_json", None, at(5.5)),
+        (None, "http_error", None, None),
+    ]
+    landed_from_log = outcomes(land_feed_snapshots(spark, log_dir))
+    assert landed_from_log == ["landed", "duplicate", "http_error", "invalid_json", "http_error"]
+
+
 def test_polling_needs_a_key(spark):
     with pytest.raises(ValueError, match="API key"):
         poll(frame(spark, FEED_LIST, []), "")
@@ -72,7 +96,7 @@ def test_a_snapshot_lands_once_and_is_never_overwritten(spark, tmp_path):
 
     assert [row.file_name for row in folder.listing().collect()] == [TARGET]
     assert gzip.decompress((tmp_path / TARGET).read_bytes()).decode() == first
-    assert folder.with_arrival_times(with_load_audit(folder.scan())).first().file_load_ts == at(13.5)
+    assert folder.scan().first().file_load_ts == at(13.5)
 
 
 def test_any_name_stays_inside_the_folder_and_comes_back(spark, tmp_path):

@@ -1,11 +1,17 @@
 """Loading the raw table exactly once."""
 
 import gzip
+import os
 
+import pytest
+
+from hazeline.operators.snapshots import winning_files
 from hazeline.plans.loading import load_pending, reload_all
 from hazeline.sources.inputs import LANDED_FILES, LOAD_HISTORY
 from hazeline.sources.landing import LandingFolder
 from hazeline.sources.tables import RAW_SNAPSHOTS, REJECTED_FILES
+from hazeline.sources.warehouse import Warehouse
+from hazeline.streaming.ingest import maintain_raw_table
 from tests.building import at, data_files, document, frame, landed, records
 
 GOOD = document(records(at(0), 50))
@@ -55,6 +61,46 @@ def test_a_folder_loads_like_a_table_and_only_once(spark, warehouse, tmp_path):
     assert set(by_name(warehouse.read(RAW_SNAPSHOTS), "file_md5").values()) == {raw.file_md5}
 
 
+@pytest.mark.parametrize("load", [reload_all, load_pending, maintain_raw_table])
+def test_truncated_and_empty_files_are_quarantined_while_others_load(spark, warehouse, tmp_path, load):
+    packed = gzip.compress(GOOD.encode())
+    # All but the first are broken on purpose.
+    contents = {"a/good.json.gz": packed, "b/cut.json.gz": packed[:-20], "b/plain.json.gz": b"{}", "c/empty.json.gz": b""}
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_bytes(content)
+    folder = LandingFolder(spark, str(tmp_path / "landing"))
+
+    load(folder, warehouse)
+    assert by_name(warehouse.read(RAW_SNAPSHOTS), "feed") == {"a/good.json.gz": "a"}
+    faults = {"b/cut.json.gz": "unreadable", "b/plain.json.gz": "unreadable", "c/empty.json.gz": "empty"}
+    assert by_name(warehouse.read(REJECTED_FILES), "fault") == faults
+
+
+def test_a_loaded_file_is_never_opened_again_and_a_repaired_one_is(spark, warehouse, tmp_path):
+    loaded, repaired = tmp_path / "landing" / "loaded.json.gz", tmp_path / "landing" / "repaired.json"
+    folder = LandingFolder(spark, str(tmp_path / "landing"))
+    loaded.write_bytes(gzip.compress(GOOD.encode()))
+    repaired.touch()
+    os.utime(repaired, (1, 1))
+    load_pending(folder, warehouse)
+
+    loaded.write_bytes(b"damaged on purpose")
+    repaired.write_text(GOOD)
+    assert by_name(load_pending(folder, warehouse), "outcome") == {"repaired.json": "loaded"}
+
+
+def test_batch_and_stream_choose_the_same_copy_of_a_snapshot(spark, tmp_path):
+    folder = LandingFolder(spark, str(tmp_path / "landing"))
+    for copy in (landed("feed/arrived_last.json", GOOD, at(2)), landed("feed/written_last.json", GOOD, at(1))):
+        folder.write(frame(spark, LANDED_FILES.schema, [copy]))
+    batch, stream = (Warehouse(spark, str(tmp_path / name)) for name in ("batch", "stream"))
+    load_pending(folder, batch)
+    maintain_raw_table(folder.stream(), stream)
+    for warehouse in (batch, stream):
+        assert by_name(winning_files(warehouse.read(RAW_SNAPSHOTS)), "file_load_ts") == {"feed/arrived_last.json": at(2)}
+
+
 def test_ids_are_positive_and_unique_across_partitions(spark, warehouse):
     files = frame(spark, LANDED_FILES.schema, [landed(str(number), GOOD) for number in range(200)])
     ids = by_name(reload_all(files, warehouse), "id").values()
