@@ -2,7 +2,8 @@
 
 An alert depends on a station's preceding rated time, however long ago. To avoid rereading whole
 histories, each station-day's closing AQI is stored. A batch then revises only the station-days it
-touches and the next rated day after each, which opens on their closing AQI.
+touches and the next rated day after each, which opens on their closing AQI. Each station's last two
+closings are kept apart, so older days are read only for readings that are later than that.
 """
 
 from datetime import timedelta
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.columns import STATION
 from hazeline.functions.aqi import SEVERE_AQI
-from hazeline.operators.joins import key_set, matching
+from hazeline.operators.joins import key_set, matching, replace_matching
 from hazeline.operators.station_hours import PIVOT_INPUT, decode_ranks, winning_ranks, with_score
 from hazeline.runtime import checkpoint
 from hazeline.sources.inputs import STATION_READINGS
@@ -24,6 +25,7 @@ from hazeline.streaming.stations import merge_into_ranks
 
 ALERT_RANKS = Table("state", "alert_ranks", STATION_HOUR.schema, dated_by="index_record_ts")
 CLOSING_AQI = Table("state", "closing_aqi", f"{STATION_COLUMNS}, day date, closing_aqi bigint", dated_by="day")
+RECENT_CLOSINGS = Table("state", "recent_closings", CLOSING_AQI.schema)
 ALERTS = Table(
     "live",
     "alerts",
@@ -47,14 +49,19 @@ def maintain_alerts(readings: DataFrame, warehouse: Warehouse, every: timedelta
         touched = key_set(_with_day(decode_ranks(arrived)).select(*_STATION_DAY))
 
         closing_aqi = F.expr("max(struct(index_record_ts, aqi)).aqi AS closing_aqi")
-        closings = rated(touched, days).groupBy(*_STATION_DAY).agg(closing_aqi)
-        warehouse.upsert(CLOSING_AQI, closings, [touched], days)
+        fresh = checkpoint(rated(touched, days).groupBy(*_STATION_DAY).agg(closing_aqi))
+        warehouse.upsert(CLOSING_AQI, fresh, [touched], days)
 
-        stale = key_set(_days_to_revise(touched, warehouse.read(CLOSING_AQI)))
+        closings = checkpoint(_closings_around(touched, fresh, warehouse))
+        stale = key_set(_days_to_revise(touched, closings))
         stale_days = days_of(stale, "day")
         crossings = _crossings(rated(stale, stale_days))
         warehouse.upsert(ALERTS, crossings, [stale.select(*STATION, F.col("day").alias(DAY))], stale_days)
 
+        age = F.row_number().over(Window.partitionBy(*STATION).orderBy(F.desc("day")))
+        last_two = closings.withColumn("age", age).where("age <= 2")
+        warehouse.rewrite(RECENT_CLOSINGS, lambda rows: replace_matching(rows, touched.select(*STATION), last_two))
+
     named = readings.dropna(subset=STATION).select(*PIVOT_INPUT)
     return run_stream(named, apply_batch, warehouse.stream_progress(ALERTS.name), every)
 
@@ -63,13 +70,32 @@ def _with_day(hours: DataFrame) -> DataFrame:
     return hours.withColumn("day", F.to_date("index_record_ts"))
 
 
+def _closings_around(touched: DataFrame, fresh: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The touched stations' closings: at least the last two, and all from the one before the first touched day."""
+    warehouse.recover(RECENT_CLOSINGS)
+    if not warehouse.exists(RECENT_CLOSINGS):
+        return matching(warehouse.read(CLOSING_AQI), touched.select(*STATION))
+    recent = matching(warehouse.read(RECENT_CLOSINGS), touched.select(*STATION))
+    updated = replace_matching(recent, touched, fresh)
+    needing_history = key_set(
+        recent.groupBy(*STATION)
+        .agg(F.count("*").alias("known"), F.min("day").alias("known_from"))
+        .join(touched.groupBy(*STATION).agg(F.min("day").alias("touched_from")), STATION)
+        .join(updated.groupBy(*STATION).agg(F.count("*").alias("remaining")), STATION, "left")
+        .where("known = 2 AND (touched_from <= known_from OR zeroifnull(remaining) < 2)")
+        .select(*STATION)
+    )
+    if needing_history.isEmpty():
+        return updated
+    return replace_matching(updated, needing_history, matching(warehouse.read(CLOSING_AQI), needing_history))
+
+
 def _days_to_revise(touched: DataFrame, closings: DataFrame) -> DataFrame:
     """The touched station-days and the day after each among the rated ones, with their ``opening_aqi``."""
     calendar = Window.partitionBy(*STATION).orderBy("day")
     earlier_days = calendar.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        matching(closings, touched.select(*STATION))
-        .unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
+        closings.unionByName(touched.withColumn("touched", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_STATION_DAY)
         .agg(F.max("closing_aqi").alias("closing_aqi"), F.bool_or("touched").alias("touched"))
         .withColumn("opening_aqi", F.last("closing_aqi", ignorenulls=True).over(earlier_days))

@@ -2,16 +2,17 @@
 
 Spark's session windows need a watermark to emit changes, and send a feed's failures to one task.
 Instead failures are counted per 90-minute slot, within which they must share an incident, and only
-the slots, at most 16 a day, are chained together.
+the slots, at most 16 a day, are chained together. Each slot is stored with its incident so far, so
+a batch picks the chain up just before its first slot and never reads what lies further back.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.operators.joins import matching, replace_matching
+from hazeline.operators.joins import replace_matching
 from hazeline.operators.snapshots import checked_responses
 from hazeline.runtime import checkpoint
 from hazeline.sources.inputs import FEED_RESPONSES
@@ -21,8 +22,15 @@ from hazeline.streaming.runner import run_stream
 MAX_GAP = "90 minutes"
 
 _FAILURES = "first_failure timestamp_ntz, last_failure timestamp_ntz, failures bigint, http_errors bigint"
-FAILURE_SLOTS = Table("state", "failure_slots", f"feed string, slot timestamp_ntz, {_FAILURES}", dated_by="slot")
-INCIDENTS = Table("live", "feed_incidents", f"feed string, {_FAILURES}")
+_SO_FAR = {"first_failure": "began", "failures": "failures_so_far", "http_errors": "http_errors_so_far"}
+FAILURE_SLOTS = Table(
+    "state",
+    "failure_slots",
+    f"feed string, slot timestamp_ntz, {_FAILURES}, began timestamp_ntz, failures_so_far bigint, http_errors_so_far bigint",
+    dated_by="slot",
+)
+# Dated by their end, so that those which can still grow are in the newest days.
+INCIDENTS = Table("live", "feed_incidents", f"feed string, {_FAILURES}", dated_by="last_failure")
 
 
 def failure_slots(responses: DataFrame) -> DataFrame:
@@ -37,35 +45,45 @@ def failure_slots(responses: DataFrame) -> DataFrame:
 
 
 def chain_slots(slots: DataFrame) -> DataFrame:
-    """Join `failure_slots` into incidents."""
+    """Give `failure_slots` their incident so far, and mark those that end one.
+
+    A feed's first slot keeps the totals so far that it has, as they stand for the slots before it.
+    """
     in_time = Window.partitionBy("feed").orderBy("slot")
+    in_incident = Window.partitionBy("feed", "incident").orderBy("slot")
     after_pause = F.expr(f"first_failure - INTERVAL {MAX_GAP}") > F.lag("last_failure").over(in_time)
+    shares = {total: F.expr(f"coalesce(if(after_pause IS NULL, {total}, NULL), {own})") for own, total in _SO_FAR.items()}
+    totals = {total: (F.min if total == "began" else F.sum)(share).over(in_incident) for total, share in shares.items()}
     return (
         slots.withColumn("after_pause", after_pause)
         .withColumn("incident", F.count_if("after_pause").over(in_time))
-        .groupBy("feed", "incident")
-        .agg(
-            F.min("first_failure").alias("first_failure"),
-            F.max("last_failure").alias("last_failure"),
-            F.sum("failures").alias("failures"),
-            F.sum("http_errors").alias("http_errors"),
-        )
-        .drop("incident")
+        .withColumns(totals | {"ends_incident": F.isnull(F.lead("slot").over(in_incident))})
     )
 
 
 def maintain_incidents(responses: DataFrame, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Keep `INCIDENTS` current. A late failure can join two incidents, so its feed's are all redone."""
+    """Keep `INCIDENTS` current. A late failure can join two incidents, so its feed's are redone from there on."""
 
     def apply_batch(batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        days = days_of(changed, "slot")
-        if not days:
+        changed = checkpoint(batch).withColumns(dict.fromkeys(_SO_FAR.values(), F.lit(None)))
+        # A failure within the gap before a slot's first lies two slots back at most.
+        starts = changed.groupBy("feed").agg(F.expr(f"min(slot) - 2 * INTERVAL {MAX_GAP} AS since"))
+        if not (start_days := days_of(starts, "since")):
             return
-        warehouse.upsert(FAILURE_SLOTS, changed, [changed.select("feed", "slot")], days)
-        feeds = changed.select("feed").distinct()
-        incidents = chain_slots(matching(warehouse.read(FAILURE_SLOTS), feeds))
-        warehouse.rewrite(INCIDENTS, lambda rows: replace_matching(rows, feeds, incidents))
+
+        def redone(table: Table) -> tuple[DataFrame, list[date]]:
+            warehouse.recover(table)
+            later_days = [day for day in map(date.fromisoformat, warehouse.partitions(table)) if day > start_days[0]]
+            days = [start_days[0], *later_days]
+            return warehouse.read(table, days).join(starts, "feed").where(f"{table.dated_by} >= since").drop("since"), days
+
+        stored, days = redone(FAILURE_SLOTS)
+        slots = checkpoint(chain_slots(replace_matching(stored, changed.select("feed", "slot"), changed)))
+        warehouse.upsert(FAILURE_SLOTS, slots, [slots.select("feed", "slot")], days)
+
+        stale, days = redone(INCIDENTS)
+        incidents = slots.where("ends_incident").withColumns({own: F.col(total) for own, total in _SO_FAR.items()})
+        warehouse.upsert(INCIDENTS, incidents, [checkpoint(stale.select("feed", "last_failure"))], days)
 
     return run_stream(failure_slots(responses), apply_batch, warehouse.stream_progress(INCIDENTS.name), every)
 

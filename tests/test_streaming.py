@@ -8,13 +8,27 @@ from pathlib import Path
 import pytest
 
 from hazeline.jobs import all_jobs
-from hazeline.plans.loading import REFRESHED_THROUGH
+from hazeline.plans import refreshing
+from hazeline.plans.loading import REFRESHED_THROUGH, load_pending
 from hazeline.sources import tables
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, STATION_READINGS
 from hazeline.sources.landing import LandingFolder
+from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming import alerts, incidents, ingest
 from tests import odd_rows
-from tests.building import add_rows, at, data_files, document, frame, landed, rated, reading, records, response
+from tests.building import (
+    add_rows,
+    at,
+    data_files,
+    document,
+    frame,
+    landed,
+    rated,
+    reading,
+    records,
+    response,
+    table_days,
+)
 from tests.comparing import assert_same_rows, defined_result
 
 SOURCES = {
@@ -70,9 +84,82 @@ def test_a_late_failure_joins_two_incidents(spark, warehouse, tmp_path):
     assert failures_after(1.5) == [3]
 
 
+@pytest.fixture
+def days_touched_by(warehouse, monkeypatch):
+    """Run an action, and return the days of the month that it read or rewrote; '' stands for a whole dated table."""
+    read, read_folders = set(), Warehouse.read_folders
+
+    def recording(self, table, folders):
+        read.update(folder[-2:] for folder in folders if table.dated_by)
+        return read_folders(self, table, folders)
+
+    def run(action) -> set[str]:
+        read.clear()
+        before = data_files(warehouse.root)
+        action()
+        return read | {day for _, day in table_days(warehouse.root, before - data_files(warehouse.root)) if day}
+
+    monkeypatch.setattr(Warehouse, "read_folders", recording)
+    return run
+
+
+def test_alerts_need_old_days_only_for_late_readings(spark, warehouse, tmp_path, days_touched_by):
+    def days_touched(batch) -> set[str]:
+        add_rows(tmp_path, STATION_READINGS, batch)
+        days = days_touched_by(lambda: alerts.maintain_alerts(STATION_READINGS.stream(spark, str(tmp_path)), warehouse))
+        assert_same_rows(warehouse.read(alerts.ALERTS), defined_result("stream_aqi_alerts", str(tmp_path)))
+        return days
+
+    days_touched(rated(at(0), 50) + rated(at(24), 60) + rated(at(48), 250) + rated(at(72), 260))
+    assert days_touched(rated(at(73), 40)) == {"08"}
+    assert "05" in days_touched(rated(at(1), 300))
+    assert "" in days_touched([reading(at(hour), "PM2.5", "NA") for hour in (72, 73)])
+
+
+def test_a_long_incident_grows_without_its_old_days(spark, warehouse, tmp_path, days_touched_by):
+    def days_touched(hours) -> set[str]:
+        add_rows(tmp_path, FEED_RESPONSES, [response(hour, None, at(hour), status=503) for hour in hours])
+        return days_touched_by(lambda: incidents.maintain_incidents(FEED_RESPONSES.stream(spark, str(tmp_path)), warehouse))
+
+    days_touched([0, *range(2, 80)])
+    assert days_touched([80]) == {"08"}
+    assert sorted(row[1:] for row in warehouse.read(incidents.INCIDENTS).collect()) == [
+        (at(0), at(0), 1, 1),
+        (at(2), at(80), 79, 79),
+    ]
+    days_touched([1])
+    assert [row[1:] for row in warehouse.read(incidents.INCIDENTS).collect()] == [(at(0), at(80), 81, 81)]
+
+
+def test_the_served_tables_are_never_the_ones_being_written(spark, warehouse, monkeypatch):
+    def load(name: str) -> None:
+        load_pending(frame(spark, LANDED_FILES.schema, [landed(name, document(records(at(0), 50)))]), warehouse)
+
+    def build(table_set, source):
+        table_set.set_note(REFRESHED_THROUGH, ingest.last_batch(source))
+
+    def update(_, table_set):
+        was_served.append(ingest.published(warehouse).root == table_set.root)
+        if len(was_served) == 1:
+            raise InterruptedError
+
+    was_served = []
+    monkeypatch.setattr(refreshing, "rebuild", build)
+    monkeypatch.setattr(refreshing, "apply_readings", update)
+    for name in ("first", "second"):
+        load(name)
+        ingest.publish(warehouse)
+    load("interrupted")
+    with pytest.raises(InterruptedError):
+        ingest.publish(warehouse)
+    load("last")
+    ingest.publish(warehouse)
+    assert was_served == [False] * 3 and ingest.published(warehouse).note(REFRESHED_THROUGH) == 4
+
+
 def test_a_running_stream_publishes_without_touching_what_readers_hold(spark, warehouse, tmp_path):
     folder = LandingFolder(spark, str(tmp_path / "landing"))
-    query = ingest.maintain_published(folder.stream(), warehouse, every=timedelta(seconds=0.5))
+    query = ingest.maintain_published(folder, warehouse, every=timedelta(seconds=0.5))
 
     def publication_with(batch: int, aqi: int):
         correction = landed(f"feed/{batch}.json.gz", document(records(at(0), aqi)))
