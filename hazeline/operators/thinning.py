@@ -67,11 +67,7 @@ def _thin_block(block: pa.Table, tolerance: int) -> pa.Table:
     line = np.insert(own, np.repeat(np.arange(len(own)), sizes), dropped_earlier, axis=0).tolist()
     place = (np.cumsum(sizes + 1) - 1).tolist()
 
-    kept = []
-    for row in range(block.num_rows):
-        while len(kept) > 1 and _is_straight(line[place[kept[-2]] : place[row] + 1], tolerance):
-            kept.pop()
-        kept.append(row)
+    kept = needed_rows(line, place, tolerance)
 
     # An end of the block was not tested here. An earlier test holds only if its neighbour survived.
     needed = [True] * len(kept)
@@ -88,11 +84,47 @@ def _thin_block(block: pa.Table, tolerance: int) -> pa.Table:
     )
 
 
-def _is_straight(points: list[Point], tolerance: int) -> bool:
-    """Whether all points are near the line from the first to the last, in exact integer arithmetic."""
-    (start, base), (end, top) = points[0], points[-1]
-    span, rise = end - start, top - base
-    return all(abs((aqi - base) * span - rise * (time - start)) <= tolerance * span for time, aqi in points[-2:0:-1])
+def needed_rows(line: list[Point], place: list[int], tolerance: int) -> list[int]:
+    """Of the points of ``line`` at the indices ``place``, drop each whose neighbours can be joined without it."""
+    kept, corridors = [], []
+    for row, end in enumerate(place):
+        while len(kept) > 1 and corridors[-2].reaches(end):
+            del kept[-1], corridors[-1]
+        kept.append(row)
+        corridors.append(_Corridor(line, end, tolerance))
+    return kept
+
+
+class _Corridor:
+    """The slopes of the lines from one point that pass near all later points so far, as exact fractions.
+
+    It only ever narrows, so each point is looked at once, and none after it has closed.
+    """
+
+    __slots__ = ("_line", "_origin", "_tolerance", "_seen", "_slopes")
+
+    def __init__(self, line: list[Point], start: int, tolerance: int):
+        self._line, self._origin, self._tolerance, self._seen = line, line[start], tolerance, start + 1
+        self._slopes = -1, 0, 1, 0
+
+    def reaches(self, end: int) -> bool:
+        """Whether the line to the point at index ``end`` passes near all points between."""
+        if self._slopes is None:
+            return False
+        (start, base), (low, low_span, high, high_span) = self._origin, self._slopes
+        for index in range(self._seen, end):
+            time, aqi = self._line[index]
+            span, below, above = time - start, aqi - base - self._tolerance, aqi - base + self._tolerance
+            if below * low_span > low * span:
+                low, low_span = below, span
+            if above * high_span < high * span:
+                high, high_span = above, span
+            if low * high_span > high * low_span:
+                self._slopes = None
+                return False
+        self._seen, self._slopes = end, (low, low_span, high, high_span)
+        span, rise = self._line[end][0] - start, self._line[end][1] - base
+        return low * span <= rise * low_span and rise * high_span <= high * span
 
 
 def _outline(dropped: list[Point]) -> list[Point]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hazeline.columns import STATION
-from hazeline.operators.thinning import TOLERANCE, thin_series
+from hazeline.operators.thinning import TOLERANCE, needed_rows, thin_series
 from hazeline.plans import reporting
 from hazeline.plans.timeseries import thin_aqi_series
 from hazeline.sources.tables import STATION_COLUMNS
@@ -57,6 +57,20 @@ def assert_well_thinned(series: list[tuple], kept: list[tuple]) -> None:
     assert not any(covers(first, last) for first, last in zip(kept, kept[2:]))
 
 
+@pytest.mark.parametrize("swing, kept", [(3, 2), (300, 1000)])
+def test_thinning_looks_at_each_point_a_few_times_whether_calm_or_jagged(swing, kept):
+    class CountedLine(list):
+        looks = 0
+
+        def __getitem__(self, index):
+            self.looks += 1
+            return super().__getitem__(index)
+
+    line = CountedLine((time, 100 + time % 2 * swing) for time in range(1000))
+    assert len(needed_rows(line, list(range(1000)), TOLERANCE)) == kept
+    assert line.looks <= 4 * len(line)
+
+
 def test_thinning_is_tight_across_block_boundaries(spark):
     chance = random.Random(4)
     shapes = {
