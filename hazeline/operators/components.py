@@ -14,7 +14,7 @@ ship_with_tasks(__name__)
 LINKS_PER_TASK = 2_000_000
 
 
-def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task: int | None = None) -> DataFrame:
     """Add ``component``, shared by exactly those rows whose ``node`` ids are connected by ``links`` (src, dst).
 
     The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges
@@ -24,7 +24,7 @@ def with_component(rows: DataFrame, node: str, links: DataFrame, links_per_task:
     """
     links = scratch_table(_undirected(links))
     merges = []
-    while links.count() > links_per_task:
+    while links.count() > (links_per_task or LINKS_PER_TASK):
         merges.append(scratch_table(_merge_targets(links, seed=len(merges))))
         links = scratch_table(_undirected(_relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1])))
 

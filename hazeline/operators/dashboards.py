@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from hazeline.columns import CITY, MEASURES, POINT, POLLUTANTS, PUBLISHED_MEASURES, SCORE
 from hazeline.functions.aqi import aqi_color, bubble_radius
-from hazeline.functions.times import hour_number, seconds_between
+from hazeline.functions.times import seconds_between
 from hazeline.functions.values import VALUE_TYPE
-from hazeline.operators.joins import fan_out_join, join_null_safe, not_matching
-from hazeline.operators.ranking import numbered
+from hazeline.operators.joins import fan_out_join, join_null_safe, key_set, matching, not_matching
+from hazeline.operators.ranking import numbered, running_total
 from hazeline.operators.station_hours import decode_ranks, winning_ranks, with_score
+from hazeline.runtime import checkpoint
 
 CHOSEN_STATION = ["state", "city", "station"]
 TREND_SELECTION = [*CHOSEN_STATION, "selected_date"]
@@ -52,6 +53,12 @@ def map_selections(requests: DataFrame) -> DataFrame:
     return requests.where("dashboard = 'map'").select(*MAP_SELECTION).distinct()
 
 
+def at_selected_points(readings: DataFrame, chosen_locations: DataFrame) -> DataFrame:
+    """The readings at the point and on the ``selected_date`` of any of these locations, under whatever name."""
+    point_days = key_set(chosen_locations.select(*POINT, "selected_date"))
+    return matching(readings.withColumn("selected_date", F.to_date("index_record_ts")), point_days).drop("selected_date")
+
+
 def station_trends(fact: DataFrame, chosen_locations: DataFrame) -> DataFrame:
     """Join the fact to rows of the location dimension, each for its own ``selected_date``."""
     facts = fact.withColumn("selected_date", F.to_date("index_record_ts"))
@@ -92,7 +99,8 @@ def anchor_locations(locations: DataFrame) -> DataFrame:
 
 def state_maps(daily: DataFrame, locations: DataFrame) -> DataFrame:
     """A coloured bubble for every city-day and anchor of its city."""
-    return daily.join(anchor_locations(locations), CITY).select(
+    anchors = anchor_locations(locations).select(*CITY, *POINT)
+    return fan_out_join(daily, anchors, CITY, spread_by=["measurement_date"]).select(
         "state",
         F.col("measurement_date").alias("selected_date"),
         "country",
@@ -127,64 +135,59 @@ def first_rows(rollup: DataFrame, period: str, limit: int) -> DataFrame:
 
 
 def requests_without_data(requests: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Requests that are 'incomplete', name an 'unknown_place', or have 'no_readings' among the `location_days`."""
+    """Requests whose dashboard stays empty: they are 'incomplete', name an 'unknown_place', or find 'no_readings'.
 
-    def failing(dashboard: str, place: list[str]) -> DataFrame:
-        selection = [*place, "selected_date"]
-        places = sightings.selectExpr(*place, "true AS known").distinct()
-        days = sightings.selectExpr(*place, "measurement_date AS selected_date").dropna().distinct()
+    As in the dashboards, a place has the readings of every point at which the `location_days` ever
+    saw it, and a map has only cities with all their names.
+    """
+
+    def failing(dashboard: str, place: list[str], shown: DataFrame) -> DataFrame:
+        selection, asked = [*place, "selected_date"], requests.where(F.col("dashboard") == dashboard)
+        points = shown.select(*place, "location_pk").distinct()
+        wanted = fan_out_join(asked.select(*selection).distinct(), points, place, spread_by=["selected_date"])
+        answered = matching(wanted, sightings.selectExpr("location_pk", "measurement_date AS selected_date").distinct())
         reason = f"""CASE WHEN {" OR ".join(f"{choice} IS NULL" for choice in selection)} THEN 'incomplete'
                           WHEN known THEN 'no_readings' ELSE 'unknown_place' END"""
-        unmatched = not_matching(requests.where(F.col("dashboard") == dashboard), days)
-        explained = join_null_safe(unmatched, places, place, "left")
+        places = sightings.selectExpr(*place, "true AS known").distinct()
+        explained = join_null_safe(not_matching(asked, answered.select(*selection).distinct()), places, place, "left")
         return explained.selectExpr("request_id", "dashboard", f"{reason} AS reason")
 
-    return failing("trend", CHOSEN_STATION).union(failing("map", ["state"])).distinct()
+    maps = failing("map", ["state"], sightings.dropna(subset=CITY))
+    return failing("trend", CHOSEN_STATION, sightings).union(maps).distinct()
 
 
 def aqi_known_at_request(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """For each trend request, the station's newest AQI whose readings had all landed by then.
 
-    This is an as-of join. A popular station's requests must not meet in one task, so they never
-    enter a window. Instead each station gets an hourly timeline of what was known before the hour
-    and what landed during it, and a request looks up its one hour by an equi-join.
+    This is an as-of join. Landings and requests are put on one timeline per station, which is cut
+    into even ranges, so a popular station spans many tasks. Each request counts the landings before
+    it, and looks up what was known after that many by an equi-join.
     """
     hours = with_score(decode_ranks(winning_ranks(readings, F.max("file_load_ts").alias("known_at"))))
-    arrivals = (
+    as_landed = Window.partitionBy(*reversed(CHOSEN_STATION)).orderBy("time", "index_record_ts")
+    landings = checkpoint(
         hours.dropna(subset=CHOSEN_STATION)
         .groupBy(*CHOSEN_STATION, "index_record_ts")
-        .agg(F.max("aqi").alias("aqi"), F.max("known_at").alias("known_at"))
+        .agg(F.max("aqi").alias("aqi"), F.max("known_at").alias("time"))
         .select(
             *CHOSEN_STATION,
-            hour_number("known_at").alias("hour_number"),
-            F.struct("index_record_ts", "aqi", "known_at").alias("arrival"),
+            "time",
+            F.count("*").over(as_landed).alias("landed"),
+            F.max(F.struct("index_record_ts", "aqi")).over(as_landed).alias("newest"),
         )
     )
-    asked = (
-        requests.where("dashboard = 'trend'")
-        .select("request_id", "requested_at", *CHOSEN_STATION)
-        .withColumn("hour_number", hour_number("requested_at"))
-    )
-
-    station_hour = [*CHOSEN_STATION, "hour_number"]
-    in_time = Window.partitionBy(*reversed(CHOSEN_STATION)).orderBy("hour_number")
-    earlier_hours = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    timeline = (
-        arrivals.unionByName(asked.select(*station_hour).distinct(), allowMissingColumns=True)
-        .groupBy(*station_hour)
-        .agg(F.collect_list("arrival").alias("during"), F.bool_or(F.isnull("arrival")).alias("was_asked"))
-        .withColumn("before", F.max(F.array_max("during")).over(earlier_hours))
-        .where("was_asked")
-    )
-    newest = F.expr("greatest(before, array_max(filter(during, arrival -> arrival.known_at <= requested_at)))")
+    asked = requests.where("dashboard = 'trend'").selectExpr(*CHOSEN_STATION, "requested_at AS time", "request_id")
+    timeline = landings.drop("newest").unionByName(asked.distinct(), allowMissingColumns=True)
+    # A landing has no request id, and so comes before the requests of the same instant.
+    counted = running_total(timeline, CHOSEN_STATION, ["time", "request_id", "landed"], F.expr("nvl2(landed, 1, 0)"))
     return (
-        asked.distinct()
-        .join(timeline, station_hour, "left")
-        .withColumn("newest", newest)
+        counted.where("landed IS NULL")
+        .withColumn("landed", F.col("running"))
+        .join(landings.drop("time"), [*CHOSEN_STATION, "landed"], "left")
         .select(
             "request_id",
             F.col("newest.index_record_ts").alias("measurement_time"),
             "newest.aqi",
-            seconds_between("newest.index_record_ts", "requested_at").alias("age_seconds"),
+            seconds_between("newest.index_record_ts", "time").alias("age_seconds"),
         )
     )

@@ -4,6 +4,7 @@ Both searches lay a grid over earth-centred coordinates. A fixed grid would comp
 crowded cell, so they refine it wherever points are dense.
 """
 
+from collections.abc import Iterator
 from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +19,15 @@ from hazeline.runtime import checkpoint, scratch_table, spread
 NEIGHBOUR = ["neighbour_latitude", "neighbour_longitude"]
 NEIGHBOURS = 5
 # Halving 50 km this often gives cells under a metre, the unit that distances are rounded to.
-GRID_LEVELS = 17
+FINEST_LEVEL = 16
+LEVELS_PER_PASS = 4
 FEW_POINTS = 32
 
 _AXES = "xyz"
+_ORIGIN = [f"origin_{axis}" for axis in _AXES]
 _CELL_RADIX = 2**21
+_STEPS_PER_DEGREE = 10**7
+_BITS_PER_DESCENT = 2
 
 
 def distinct_points(rows: DataFrame) -> DataFrame:
@@ -46,46 +51,113 @@ def _length(component: str) -> str:
 
 
 def nearest_neighbours(points: DataFrame, neighbours: int = NEIGHBOURS, within_m: int = 50_000) -> DataFrame:
-    """Each point's nearest other points up to ``within_m`` away; ties go to the least coordinates.
+    """Each point's nearest other points up to ``within_m`` away; ties go to the least coordinates."""
+    nearest_first = Window.partitionBy(*POINT).orderBy("distance_m", *NEIGHBOUR)
+    return (
+        union_all(pairs for pairs, is_final in compared_pairs(points, neighbours, within_m) if is_final)
+        .where(_is_other_point() & (F.col("distance_m") <= within_m))
+        .select(*POINT, F.row_number().over(nearest_first).alias("position"), *NEIGHBOUR, "distance_m")
+        .where(F.col("position") <= neighbours)
+    )
+
+
+def compared_pairs(points: DataFrame, neighbours: int, within_m: int) -> Iterator[tuple[DataFrame, bool]]:
+    """All pairs whose distance a search for neighbours takes, and whether they are candidates or only steer it.
 
     A point searches at the finest level where its own cell still holds enough neighbours, and only
     as far as that cell's contents reach. Few points per cell stop at a level, since more would
-    have filled a finer cell, so the candidate pairs grow linearly with the points.
+    have filled a finer cell, so these pairs grow linearly with the points. Only the points of
+    crowded cells go on to the finer levels, and those of the finest to `_descend`.
     """
-    reach = within_m + 1
-    # Spark's size estimate ignores the copy per level. The hint keeps it from broadcasting on that basis.
-    gridded = (
-        spread(checkpoint(points.withColumns(position())), "x")
-        .withColumn("level", F.expr(f"explode(sequence(0, {GRID_LEVELS - 1}))"))
-        .withColumn("box", _box(reach, "level"))
-        .hint("merge")
-    )
-    boxes = gridded.groupBy("level", "box").agg(*_extent()).where(f"points > {neighbours} OR level = 0")
+    reach, measured = within_m + 1, [*POINT, *NEIGHBOUR, "distance_m"]
+    others = spread(checkpoint(points.withColumns(position())), "x")
+    searching = others.withColumn("radius", F.lit(reach))
+    for first in range(0, FINEST_LEVEL, LEVELS_PER_PASS):
+        last = first + LEVELS_PER_PASS
+        searching = checkpoint(_with_search_level(searching, first, last, neighbours, reach))
+        if first:
+            others = _near(others, searching, first, reach)
+        # Spark's size estimate ignores the copy per level. The hint keeps it from broadcasting on that basis.
+        gridded = _gridded(others, first, last - 1, reach).withColumnsRenamed(dict(zip(POINT, NEIGHBOUR))).hint("merge")
+        pairs = _probes(searching.where(f"level < {last}"), reach).join(gridded, ["level", "box"])
+        pairs = pairs.where(f"{_length('{0} - origin_{0}')} <= radius")
+        yield pairs.withColumn("distance_m", distance_m(*POINT, *NEIGHBOUR)).select(measured), True
+        searching = searching.where(f"level = {last}")
+        if searching.isEmpty():
+            return
+    for pairs, is_final in _descend(searching, others, neighbours, reach):
+        yield pairs.select(measured), is_final
+
+
+def _is_other_point() -> Column:
+    return F.expr("latitude != neighbour_latitude OR longitude != neighbour_longitude")
+
+
+def _gridded(points: DataFrame, first: int, last: int, reach: int) -> DataFrame:
+    levelled = points.withColumn("level", F.expr(f"explode(sequence({first}, {last}))"))
+    return levelled.withColumn("box", _box(reach, "level"))
+
+
+def _with_search_level(points: DataFrame, first: int, last: int, neighbours: int, reach: int) -> DataFrame:
+    gridded = _gridded(points, first, last, reach).hint("merge")
+    boxes = gridded.groupBy("level", "box").agg(*_extent()).where(f"points > {neighbours} OR level = {first}")
     # The extra metre and a bit takes in points that tie with the last neighbour after rounding.
     far_corner = _length("greatest({0} - min_{0}, max_{0} - {0})")
-    radius = f"if(points > {neighbours}, least({far_corner} + 1.01, {reach}), {reach})"
-    probes = (
-        with_group_values(gridded, boxes, ["level", "box"])
-        .groupBy(*POINT, *_AXES)
-        .agg(F.max("level").alias("level"), F.expr(f"min({radius}) AS radius"))
-        .withColumn("origin", F.struct(*_AXES))
-    )
+    radius = f"min(if(points > {neighbours}, least({far_corner} + 1.01, radius), radius)) AS radius"
+    sized = with_group_values(gridded, boxes, ["level", "box"])
+    return sized.groupBy(*POINT, *_AXES).agg(F.max("level").alias("level"), F.expr(radius))
+
+
+def _probes(searching: DataFrame, reach: int) -> DataFrame:
+    """One row for each box of a point's ``level`` that its ``radius`` may reach."""
+    probes = searching.withColumnsRenamed(dict(zip(_AXES, _ORIGIN)))
     for axis in _AXES:
-        first, last = (f"floor((origin.{axis} {sign} radius) / {reach}D * pow(2, level))" for sign in "-+")
+        first, last = (f"floor((origin_{axis} {sign} radius) / {reach}D * pow(2, level))" for sign in "-+")
         probes = probes.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
+    return probes.select(*POINT, *_ORIGIN, "radius", "level", F.struct(*_AXES).alias("box"))
 
-    others = gridded.withColumnsRenamed(dict(zip(POINT, NEIGHBOUR)))
-    nearest_first = Window.partitionBy(*POINT).orderBy("distance_m", *NEIGHBOUR)
-    return (
-        probes.select(*POINT, "origin", "radius", "level", F.struct(*_AXES).alias("box"))
-        .join(others, ["level", "box"])
-        .where(f"{_length('{0} - origin.{0}')} <= radius")
-        .where("latitude != neighbour_latitude OR longitude != neighbour_longitude")
-        .withColumn("distance_m", distance_m(*POINT, *NEIGHBOUR))
-        .where(F.col("distance_m") <= within_m)
-        .select(*POINT, F.row_number().over(nearest_first).alias("position"), *NEIGHBOUR, "distance_m")
-        .where(F.col("position") <= neighbours)
-    )
+
+def _near(others: DataFrame, searching: DataFrame, level: int, reach: int) -> DataFrame:
+    """The points, with their ``box`` at ``level``, that the searching ones may reach."""
+    reached = _probes(searching.withColumn("level", F.lit(level)), reach).select("box").distinct()
+    return checkpoint(others.withColumn("box", _box(reach, level)).join(reached, "box", "left_semi"))
+
+
+def _descend(searching: DataFrame, others: DataFrame, neighbours: int, reach: int) -> Iterator[tuple[DataFrame, bool]]:
+    """Branch and bound for points so close together that most distances tie after rounding.
+
+    Boxes are cut into ever smaller squares of coordinates, down to single points. The least point
+    of each square is a real candidate, so the best few of those bound the answer. A square is given
+    up if, even at its nearest corner's distance, its least point would lose to them.
+    """
+    level = FINEST_LEVEL - 2
+    steps = {f"{axis}_steps": F.expr(f"bigint({axis} * {_STEPS_PER_DEGREE})") for axis in POINT}
+    others = _near(others, searching, level, reach).withColumns(steps)
+    widths = others.groupBy("box").agg(F.greatest(*(F.max(axis) - F.min(axis) for axis in steps)).alias("width"))
+    descents = widths.select(F.max("width")).first()[0].bit_length() // _BITS_PER_DESCENT
+
+    def square(descent: int) -> Column:
+        bits = descent * _BITS_PER_DESCENT
+        return F.array(*(F.shiftright(axis, bits) if descent <= descents else F.lit(0).cast("bigint") for axis in steps))
+
+    gap = _length("greatest(0, min_{0} - origin_{0}, origin_{0} - max_{0})")
+    at_best = F.struct(F.expr(f"floor({gap} + 0.499999D)").alias("distance_m"), *NEIGHBOUR)
+    offer = F.when(_is_other_point(), F.struct("distance_m", *NEIGHBOUR))
+    offers = Window.partitionBy(*POINT).orderBy(F.asc_nulls_last("offer"))
+    bound = F.nth_value("offer", neighbours).over(offers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    frontier = _probes(searching.withColumn("level", F.lit(level)), reach).withColumn("parent", square(descents + 1))
+    for descent in range(descents, -1, -1):
+        squares = others.groupBy("box", square(descent + 1).alias("parent"), square(descent).alias("square"))
+        squares = squares.agg(*_extent(), F.min(F.struct(*POINT)).alias("least"))
+        squares = squares.withColumns({name: F.col("least")[axis] for name, axis in zip(NEIGHBOUR, POINT)})
+        pairs = with_group_values(frontier, squares, ["box", "parent"])
+        pairs = pairs.withColumn("distance_m", distance_m(*POINT, *NEIGHBOUR))
+        yield pairs, descent == 0
+        if descent:
+            bounded = pairs.select(*POINT, *_ORIGIN, "box", "square", at_best.alias("at_best"), offer.alias("offer"))
+            promising = bounded.withColumn("bound", bound).where("bound IS NULL OR at_best <= bound")
+            frontier = scratch_table(promising.selectExpr(*POINT, *_ORIGIN, "box", "square AS parent"))
 
 
 def with_area(points: DataFrame, link_m: int = 10_000, few_points: int = FEW_POINTS) -> DataFrame:

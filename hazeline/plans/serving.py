@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import register_sql_rules
 from hazeline.operators import dashboards, star
+from hazeline.operators.joins import fan_out_join, matching
+from hazeline.operators.station_hours import station_hours
 from hazeline.plans import derived
 from hazeline.runtime import checkpoint
 from hazeline.sources import tables
@@ -72,6 +74,12 @@ def _where_equal(rows: DataFrame, **choices: str) -> DataFrame:
     return rows
 
 
+def _fact_for(chosen_locations: DataFrame, data_dir: str) -> DataFrame:
+    """Only the readings of the selected points and days are pivoted."""
+    readings = STATION_READINGS.read(chosen_locations.sparkSession, data_dir)
+    return star.fact_table(station_hours(dashboards.at_selected_points(readings, chosen_locations)))
+
+
 def list_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states to choose from, in ascending order."""
     return dashboards.state_choices(derived.locations(spark, data_dir))
@@ -95,8 +103,8 @@ def list_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly pollutants and AQI for every station and day that ``dashboard_requests`` asked for."""
     selections = dashboards.trend_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
-    model = derived.Star(spark, data_dir)
-    return dashboards.station_trends(model.fact, model.locations.join(selections, dashboards.CHOSEN_STATION))
+    chosen = checkpoint(derived.locations(spark, data_dir).join(selections, dashboards.CHOSEN_STATION))
+    return dashboards.station_trends(_fact_for(chosen, data_dir), chosen)
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +120,12 @@ def city_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's point, AQI, colour and bubble size for every state and day that ``dashboard_requests`` asked for."""
     selections = dashboards.map_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
-    model = derived.Star(spark, data_dir)
-    maps = dashboards.state_maps(model.city_days(), checkpoint(model.locations))
-    return maps.join(selections, dashboards.MAP_SELECTION, "left_semi")
+    locations = checkpoint(derived.locations(spark, data_dir).join(selections, "state", "left_semi"))
+    chosen = fan_out_join(locations, selections, ["state"], spread_by=["location_pk"])
+    hourly = star.city_hours(_fact_for(chosen, data_dir), locations)
+    # A point that two states share also brings part of a day that only one of them was asked for.
+    daily = matching(star.city_days(hourly), selections.withColumnRenamed("selected_date", "measurement_date"))
+    return dashboards.state_maps(daily, locations)
 
 
 def map_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +148,6 @@ def aqi_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard requests for a place and day without readings of its own, each with the reason."""
+    """The dashboard requests that get no rows, each with the reason."""
     sightings = checkpoint(star.location_days(STATION_READINGS.read(spark, data_dir)))
     return dashboards.requests_without_data(DASHBOARD_REQUESTS.read(spark, data_dir), sightings)

@@ -1,12 +1,16 @@
--- Each request against all days on which its place has readings.
-WITH sightings AS (
-    SELECT DISTINCT replace(state, '_', ' ') AS state, city, station, index_record_ts::DATE AS day FROM station_readings
+-- The requests for which neither dashboard has a row.
+-- uses: station_trend
+-- uses: state_map
+-- uses: dim_location
+WITH unanswered AS (
+    FROM (FROM dashboard_requests WHERE dashboard = 'trend') ANTI JOIN station_trend USING (state, city, station, selected_date)
+    UNION
+    FROM (FROM dashboard_requests WHERE dashboard = 'map') ANTI JOIN state_map USING (state, selected_date)
 )
 SELECT request_id, dashboard,
-       CASE WHEN r.state IS NULL OR selected_date IS NULL OR dashboard = 'trend' AND r.city || r.station IS NULL
-            THEN 'incomplete' WHEN count(day) = 0 THEN 'unknown_place' ELSE 'no_readings' END AS reason
-FROM dashboard_requests r
-LEFT JOIN sightings s ON s.state = r.state AND (dashboard = 'map' OR s.city = r.city AND s.station = r.station)
-WHERE dashboard IN ('trend', 'map')
-GROUP BY request_id, dashboard, r.state, r.city, r.station, selected_date
-HAVING count(*) FILTER (day = selected_date) = 0
+       CASE WHEN state IS NULL OR selected_date IS NULL OR dashboard = 'trend' AND city || station IS NULL
+            THEN 'incomplete'
+            WHEN EXISTS (FROM dim_location l
+                         WHERE l.state = r.state AND (dashboard = 'map' OR l.city = r.city AND l.station = r.station))
+            THEN 'no_readings' ELSE 'unknown_place' END AS reason
+FROM unanswered r

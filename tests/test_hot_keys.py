@@ -10,16 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hazeline import runtime
-from hazeline.operators import joins, proximity, ranking
+from hazeline.operators import components, dashboards, joins, proximity, ranking
 from hazeline.operators.components import with_component
 from hazeline.operators.lead_lag import lagged_correlations
-from hazeline.plans import derived
-from hazeline.plans.geography import nearest_points
+from hazeline.plans import derived, serving
+from hazeline.plans.geography import monitoring_areas, nearest_points, smog_events, station_identities
 from hazeline.plans.modelling import city_hour
-from hazeline.plans.serving import station_trend
-from hazeline.sources.inputs import STATION_READINGS
+from hazeline.plans.serving import aqi_as_of_request, state_map, station_trend
+from hazeline.sources.inputs import DASHBOARD_REQUESTS, STATION_READINGS
 from hazeline.sources.tables import POINT_COLUMNS
-from tests.building import add_rows, at, degrees, frame, reading
+from tests.building import add_rows, at, degrees, frame, rated, reading
 from tests.comparing import assert_same_rows, defined_result
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -121,6 +121,54 @@ def test_components_of_chains_hubs_and_loners(spark, links_per_task):
     assert groups(labelled.collect()) == connected(nodes, links)
 
 
+@pytest.mark.parametrize("job", [monitoring_areas, station_identities, smog_events])
+def test_groups_are_the_same_when_their_graph_is_contracted(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 0)
+    assert_same_rows(job(spark, data_dir), defined_result(job.__name__, data_dir))
+
+
+def test_a_city_with_many_tied_anchors_spans_several_tasks(spark, configure):
+    configure(MANY_TASKS)
+    city = ["'Testland' AS country", "'Test State' AS state", "'Alpha' AS city"]
+    locations = spark.range(500).selectExpr(*city, "id AS station", "1 AS location_pk", "0 AS latitude", "0 AS longitude")
+    daily = spark.range(40).selectExpr(*city, "date_from_unix_date(int(id)) AS measurement_date", "50 AS aqi")
+    tasks = dashboards.state_maps(daily, locations).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in tasks) == 20_000 and max(rows for _, rows in tasks) <= 10_000
+
+
+@pytest.mark.parametrize("job, dashboard", [(station_trend, "trend"), (state_map, "map")])
+def test_only_selected_points_and_days_are_pivoted(spark, tmp_path, monkeypatch, job, dashboard):
+    wanted = rated(at(0), 50) + rated(at(1), 60, state="Sharing_The_Point")
+    add_rows(tmp_path, STATION_READINGS, wanted + rated(at(24), 70) + rated(at(0), 80, state="Other", point=(1, 1)))
+    add_rows(tmp_path, DASHBOARD_REQUESTS, [(1, at(0), dashboard, "Test State", "Alpha", "A", at(0).date())])
+    pivoted, pivot = [], serving.station_hours
+    monkeypatch.setattr(serving, "station_hours", lambda readings: pivoted.append(readings) or pivot(readings))
+    assert_same_rows(job(spark, str(tmp_path)), defined_result(job.__name__, str(tmp_path)))
+    assert_same_rows(pivoted[0], frame(spark, STATION_READINGS.schema, wanted))
+
+
+def test_requests_during_a_backfill_need_no_array_of_its_snapshots(spark, tmp_path, configure):
+    configure(MANY_TASKS)
+    backfill = [rated(at(hour), 1 + hour, file_load_ts=at(500 + hour * 7 % 100 / 100)) for hour in range(400)]
+    add_rows(tmp_path, STATION_READINGS, sum(backfill, []))
+    requests = [(n, at(499.9 + n / 200), "trend", "Test State", "Alpha", "A", None) for n in range(250)]
+    add_rows(tmp_path, DASHBOARD_REQUESTS, requests)
+    result = aqi_as_of_request(spark, str(tmp_path))
+    assert "collect_list" not in executed_plan(result)
+    assert_same_rows(result, defined_result("aqi_as_of_request", str(tmp_path)))
+
+
+def test_a_cluster_under_a_metre_wide_needs_few_of_its_pairs(spark, tmp_path):
+    places = random.Random(5).sample(range(70 * 70), 2500)
+    points = [(12.5 + place // 70 * 1e-7, place % 70 * 1e-7 - 3e-6) for place in places]
+    add_rows(tmp_path, STATION_READINGS, [reading(at(0), "CO", "1", point) for point in points])
+    assert_same_rows(nearest_points(spark, str(tmp_path)), defined_result("nearest_points", str(tmp_path)))
+
+    coordinates = frame(spark, POINT_COLUMNS, [tuple(map(degrees, point)) for point in points])
+    compared = joins.union_all(pairs for pairs, _ in proximity.compared_pairs(coordinates, 5, 50_000))
+    assert compared.count() < len(points) ** 2 / 8
+
+
 def test_nearest_points_at_every_density(spark, tmp_path):
     chance = random.Random(2)
     points = [(chance.gauss(5, width), chance.gauss(5, width)) for width in (1e-5, 1e-3, 0.1, 2) for _ in range(120)]
