@@ -10,13 +10,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs import all_jobs
-from hazeline.plans import landing, loading, modelling, refreshing, serving
+from hazeline.operators.snapshots import failed_polls
+from hazeline.plans import compacting, landing, loading, modelling, publishing, refreshing, serving
 from hazeline.runtime import build_session
 from hazeline.sources.inputs import FEED_RESPONSES
 from hazeline.sources.landing import LandingFolder
 from hazeline.sources.warehouse import Warehouse
 from hazeline.streaming import ingest
 
+logger = logging.getLogger(__name__)
+
 API_KEY_VARIABLE = "HAZELINE_API_KEY"
 SHOWN_ROWS = 50
 
@@ -24,6 +27,7 @@ _OPTIONS = {
     "--feeds": {"help": "CSV file with the header feed,endpoint,record_limit"},
     "--data": {"help": "folder of the input tables"},
     "--landing": {"help": "the landing folder"},
+    "--log": {"help": "folder of the response log, which can serve as --data; by default _log in the landing folder"},
     "--warehouse": {"help": "the warehouse folder"},
     "--day": {"help": "YYYY-MM-DD", "type": date.fromisoformat},
     "--state": {},
@@ -32,10 +36,18 @@ _OPTIONS = {
 }
 
 
-def _poll(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Request every feed now and land the new snapshots. The API key is read from HAZELINE_API_KEY."""
+def _poll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Request every feed now, log the responses and land the new snapshots. Exits with status 1 if a poll failed.
+
+    The API key is read from HAZELINE_API_KEY.
+    """
     feeds = spark.read.csv(args.feeds, "feed string, endpoint string, record_limit int", header=True, mode="FAILFAST")
-    return landing.land(landing.poll(feeds, os.environ.get(API_KEY_VARIABLE, "")), LandingFolder(spark, args.landing))
+    responses = landing.poll_and_log(feeds, os.environ.get(API_KEY_VARIABLE, ""), args.log or f"{args.landing}/_log")
+    _deliver(landing.land(responses, LandingFolder(spark, args.landing)), args)
+    if failures := failed_polls(responses).take(SHOWN_ROWS):
+        for failure in failures:
+            logger.error("The poll of %s failed: %s", failure.feed, failure.message or failure.reason)
+        raise SystemExit(1)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,10 +74,15 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _keep_fresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load and publish new files until stopped."""
     warehouse, every = Warehouse(spark, args.warehouse), timedelta(minutes=args.minutes)
-    ingest.maintain_published(LandingFolder(spark, args.landing).stream(), warehouse, every).awaitTermination()
+    ingest.maintain_published(LandingFolder(spark, args.landing), warehouse, every).awaitTermination()
     return ingest.publication_status(warehouse)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the long readings, for all days but the newest."""
+    print(f"Compacted {len(compacting.compact(Warehouse(spark, args.warehouse)))} folders.")
+
+
 def _served(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return ingest.published(Warehouse(spark, args.warehouse))
 
@@ -85,6 +102,17 @@ def _map(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return serving.serve_state_map(_served(spark, args), args.state, args.day)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Publish one report from the stored tables and show it, or without a name publish all daily reports."""
+    names = [args.name] if args.name else publishing.DAILY_REPORTS
+    return publishing.run_reports(Warehouse(spark, args.warehouse), names, _served(spark, args)).get(args.name)
+
+
+def _lineage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Trace each stored city-day to the landed files behind it."""
+    return publishing.trace_city_days(_served(spark, args))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the warehouse's tables, with the scoring rules as functions."""
     serving.create_views(Warehouse(spark, args.warehouse), _served(spark, args))
@@ -94,9 +122,19 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job over the input tables."""
     job = all_jobs()[args.job]
-    folders = {"root": args.warehouse, "landing_dir": args.landing}
-    accepted = inspect.signature(job).parameters
-    return job(spark, args.data, **{name: folder for name, folder in folders.items() if name in accepted})
+    options = {"root": "warehouse", "landing_dir": "landing", "log_dir": "log"}
+    folders = {name: folder for name, option in options.items() if (folder := getattr(args, option))}
+    for name in folders.keys() - inspect.signature(job).parameters:
+        hint = " Use the report command to run it on stored tables." if args.job in publishing.REPORTS else ""
+        raise SystemExit(f"{args.job} takes no --{options[name]}.{hint}")
+    return job(spark, args.data, **folders)
+
+
+def _deliver(result: DataFrame | None, args: argparse.Namespace) -> None:
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -111,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         return options
 
-    command("poll", _poll, "--feeds", "--landing")
+    command("poll", _poll, "--feeds", "--landing", optional=["--log"])
     command("land", _land, "--data", "--landing")
     command("files", _files, "--landing").add_argument("--pattern", default="*", help="glob for the base name")
     command("load", _load, "--landing", "--warehouse").add_argument(
@@ -121,11 +159,16 @@ def _parser() -> argparse.ArgumentParser:
     command("keep-fresh", _keep_fresh, "--landing", "--warehouse").add_argument(
         "--minutes", type=float, default=5, help="time between batches; 0 takes what is there and stops"
     )
+    command("compact", _compact, "--warehouse")
     command("choices", _choices, "--warehouse", optional=["--state", "--city", "--station"])
     command("trend", _trend, "--warehouse", "--state", "--city", "--station", "--day")
     command("map", _map, "--warehouse", "--state", "--day")
+    command("report", _report, "--warehouse").add_argument(
+        "name", nargs="?", choices=sorted(publishing.REPORTS), metavar="NAME", help="one of: %(choices)s"
+    )
+    command("lineage", _lineage, "--warehouse")
     command("sql", _sql, "--warehouse").add_argument("statement")
-    command("run", _run, "--data", optional=["--warehouse", "--landing"]).add_argument(
+    command("run", _run, "--data", optional=["--warehouse", "--landing", "--log"]).add_argument(
         "job", choices=sorted(all_jobs()), metavar="JOB", help="one of: %(choices)s"
     )
     return parser
@@ -135,8 +178,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show the start of its result or write all of it."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.action(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+    _deliver(args.action(SparkSession.getActiveSession() or build_session(), args), args)

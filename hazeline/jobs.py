@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from hazeline.plans import (
     auditing,
+    compacting,
     geography,
     landing,
     learning,
     loading,
     modelling,
+    publishing,
     refreshing,
     reporting,
     serving,
@@ -22,7 +24,8 @@ from hazeline.plans import (
 from hazeline.streaming import alerts, incidents, ingest, stations, windows
 
 _MODULES = (
-    *(landing, loading, modelling, refreshing, serving, auditing, timeseries, reporting, geography, learning),
+    *(landing, loading, modelling, refreshing, compacting, publishing, serving),
+    *(auditing, timeseries, reporting, geography, learning),
     *(ingest, stations, alerts, windows, incidents),
 )
 _SQL_PACKAGES = ("hazeline.plans", "hazeline.streaming")

@@ -54,7 +54,8 @@ def long_series(hours: DataFrame) -> DataFrame:
     return unpivoted.where("value IS NOT NULL")
 
 
-def _station_clock() -> WindowSpec:
+def station_clock() -> WindowSpec:
+    """A window over one station's `measured_hours`, with frames counted in clock hours."""
     # With the most telling name first, most comparisons of the sort end at the first column.
     return Window.partitionBy(*reversed(STATION)).orderBy("hour_number")
 
@@ -70,7 +71,7 @@ def _per_value(hours: DataFrame, fields: Callable[[str], dict[str, Column]]) ->
 
 def trailing_means(hours: DataFrame) -> DataFrame:
     """Each value's trailing 8-hour and 24-hour mean and 24-hour maximum. Missing hours are skipped."""
-    frames = {span: _station_clock().rangeBetween(1 - span, 0) for span in (8, 24)}
+    frames = {span: station_clock().rangeBetween(1 - span, 0) for span in (8, 24)}
 
     def totals(label: str) -> dict[str, Column]:
         return {
@@ -91,7 +92,7 @@ def trailing_means(hours: DataFrame) -> DataFrame:
 
 def bridge_gaps(hours: DataFrame, max_missing_hours: int = 3) -> DataFrame:
     """The long series plus linearly interpolated rows, marked ``filled``, for its short gaps."""
-    within_reach = _station_clock().rangeBetween(1, max_missing_hours + 1)
+    within_reach = station_clock().rangeBetween(1, max_missing_hours + 1)
 
     def next_value(label: str) -> dict[str, Column]:
         return {
@@ -112,7 +113,7 @@ def bridge_gaps(hours: DataFrame, max_missing_hours: int = 3) -> DataFrame:
 
 def repeated_value_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours in which a sensor gave the same value."""
-    clock = _station_clock()
+    clock = station_clock()
 
     def changes(label: str, step: int) -> Column:
         adjacent = F.lead("hour_number", step).over(clock) == F.expr(f"hour_number + {step}")
@@ -130,7 +131,7 @@ def repeated_value_runs(hours: DataFrame, min_hours: int = 6) -> DataFrame:
 
 def outages(hours: DataFrame) -> DataFrame:
     """The stretches without any measurement after a station's first, up to the network's newest hour."""
-    next_up = F.lead("hour_number").over(_station_clock())
+    next_up = F.lead("hour_number").over(station_clock())
     last_up = checkpoint(
         hours.select(*STATION, "hour_number", next_up.alias("next_up")).where("NOT next_up <=> hour_number + 1")
     )

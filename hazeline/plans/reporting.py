@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators import reports, statistics, summaries
+from hazeline.operators import limits, reports, statistics, summaries
 from hazeline.plans import derived
-from hazeline.sources.inputs import STATION_READINGS
+from hazeline.sources.inputs import POLLUTANT_LIMITS, STATION_READINGS
 from hazeline.sources.warehouse import Table, Warehouse
 
 VALUE_SKETCHES = Table(
@@ -46,6 +46,11 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.geography_subtotals(derived.wide(spark, data_dir))
 
 
+def limit_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each legal limit, city and year, the days on which a station's daily or 8-hour mean was above the limit."""
+    return limits.exceedances(derived.measured(spark, data_dir), POLLUTANT_LIMITS.read(spark, data_dir))
+
+
 def daily_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's pollutants by hour of day, weekdays against weekends."""
     return statistics.hour_of_day_profiles(derived.measured(spark, data_dir))

@@ -1,6 +1,7 @@
 """The pipeline's stages, run one by one from the command line."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from hazeline.cli import main
 from hazeline.sources.inputs import FEED_RESPONSES, STATION_READINGS
@@ -21,6 +22,27 @@ def test_stages_run_apart_and_feed_sql_and_the_dashboards(spark, tmp_path, capsy
     main(["refresh", warehouse])
     assert "18450" in shown("map", warehouse, "--state=Test State", "--day=2024-03-05")
     assert "|61 " in shown("sql", warehouse, "SELECT get_int(aqi / 2) AS half FROM city_day")
+    assert "|Alpha|123|" in shown("report", warehouse, "worst_cities")
+    assert "air_quality_data_2024_03_05_07_00_00.json.gz" in shown("lineage", warehouse)
+    assert "Compacted 0 folders" in shown("compact", warehouse)
+
+
+def test_a_failed_poll_is_logged_and_fails_the_command(spark, tmp_path, monkeypatch, caplog):
+    # A made-up key, and an address that the transport refuses without using the network.
+    monkeypatch.setenv("HAZELINE_API_KEY", "not-a-real-key")
+    (tmp_path / "feeds.csv").write_text("feed,endpoint,record_limit\nnorth,nowhere://feed.invalid,\n")
+    for _ in range(2):
+        with pytest.raises(SystemExit) as stop:
+            main(["poll", f"--feeds={tmp_path}/feeds.csv", f"--landing={tmp_path}/landing"])
+        assert stop.value.code == 1
+    assert "The poll of north failed: http_error" in caplog.text
+    logged = FEED_RESPONSES.read(spark, f"{tmp_path}/landing/_log").collect()
+    assert len({row.response_id for row in logged}) == len(logged) == 2
+
+
+def test_a_warehouse_that_a_job_would_ignore_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Use the report command"):
+        main(["run", "worst_cities", f"--data={tmp_path}", f"--warehouse={tmp_path}"])
 
 
 def test_a_job_writes_its_result_and_its_tables(spark, tmp_path):

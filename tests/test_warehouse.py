@@ -5,9 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from hazeline.operators.snapshots import without_file
+from hazeline.plans import compacting
+from hazeline.plans.refreshing import merge_readings
 from hazeline.sources import files
-from hazeline.sources.warehouse import Table
-from tests.building import at, data_files, frame
+from hazeline.sources.inputs import STATION_READINGS
+from hazeline.sources.tables import CLEAN_READINGS
+from hazeline.sources.warehouse import Table, Warehouse
+from tests.building import add_rows, at, data_files, frame, rated
+from tests.comparing import assert_same_rows
 
 EVENTS = Table("clean", "events", "time timestamp_ntz, size bigint", dated_by="time")
 FIRST_DAY, SECOND_DAY = date(2024, 3, 5), date(2024, 3, 6)
@@ -67,3 +73,53 @@ def test_a_folder_with_other_content_is_never_replaced(spark, stored):
     with pytest.raises(FileExistsError, match="notes.txt"):
         stored.replace(EVENTS, frame(spark, EVENTS.schema, []))
     assert keepsake.exists()
+
+
+def test_a_correction_leaves_other_feeds_alone_and_writes_the_rows_that_stay_once(spark, warehouse, monkeypatch):
+    def readings(rows):
+        return without_file(frame(spark, STATION_READINGS.schema, rows))
+
+    others, staying = rated(at(0), 1, feed="north") + rated(at(0), 2, feed=""), rated(at(1), 3)
+    warehouse.replace(CLEAN_READINGS, readings(others))
+    their_files = data_files(warehouse.root)
+    warehouse.append(CLEAN_READINGS, readings(staying + rated(at(0), 4)))
+
+    written_again, replace_partitions = [], Warehouse.replace_partitions
+
+    def recording(self, table, rows, **options):
+        written_again.extend(row.index_record_ts for row in rows.collect())
+        replace_partitions(self, table, rows, **options)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", recording)
+    correction = rated(at(0), 5, file_load_ts=at(9))
+    merge_readings(readings(correction), warehouse)
+    assert their_files <= data_files(warehouse.root) and set(written_again) == {at(0)}
+    assert_same_rows(warehouse.read(CLEAN_READINGS), frame(spark, STATION_READINGS.schema, others + staying + correction))
+
+
+def test_compaction_keeps_every_row_through_a_stop_and_then_rewrites_nothing(spark, warehouse, tmp_path, monkeypatch):
+    rows = [row for hour in (0, 0, 1, 2, 24, 25) for feed in "ab" for row in rated(at(hour), 5, feed=feed, city=None)]
+    add_rows(tmp_path, STATION_READINGS, rows)
+    replace_partitions = Warehouse.replace_partitions
+
+    def stop_afterwards(*arguments, **options):
+        replace_partitions(*arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "replace_partitions", stop_afterwards)
+        compacting.compact_readings(spark, str(tmp_path), warehouse.root)
+    newest_day = data_files(f"{warehouse.path(CLEAN_READINGS)}/snapshot_date={SECOND_DAY}")
+
+    result = compacting.compact_readings(spark, str(tmp_path), warehouse.root).collect()
+    assert {(row.snapshot_date, row.loads, row.files_after) for row in result} == {(FIRST_DAY, 3, 1), (SECOND_DAY, 2, 2)}
+    assert_same_rows(warehouse.read(CLEAN_READINGS), frame(spark, STATION_READINGS.schema, rows))
+    compacted = data_files(warehouse.root)
+    assert compacting.compact(warehouse) == [] and newest_day < compacted == data_files(warehouse.root)
+
+
+def test_new_files_that_lack_a_row_never_replace_the_old_ones(stored):
+    with pytest.raises(RuntimeError, match="unchanged"):
+        stored.rearrange(EVENTS, [f"snapshot_date={day}" for day in (FIRST_DAY, SECOND_DAY)], lambda rows: rows.limit(1))
+    stored.recover(EVENTS)
+    assert sizes(stored) == [1, 2]
