@@ -15,7 +15,7 @@ from tests.building import add_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

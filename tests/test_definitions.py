@@ -1,19 +1,47 @@
 """Every job that has an SQL definition gives its rows, on sample tables laced with odd rows."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.jobs import all_jobs, definition_sql, omitted_columns
+from hazeline.runtime import checkpoint
 from tests.comparing import assert_same_rows, defined_result
 
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that gets written or checkpointed, which a result's own plan no longer shows."""
+    plans = []
+
+    def recording(method):
+        def record_and_call(rows, *arguments):
+            plans.append(physical_plan(rows))
+            return method(rows, *arguments)
+
+        return record_and_call
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
+    return plans
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_the_plan_check_sees_behind_a_checkpoint(spark, stored_plans):
+    checkpoint(spark.range(2).crossJoin(spark.range(2)))
+    assert [step for step in UNSCALABLE_STEPS if step in stored_plans[0]]
+
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if definition_sql(name)])
-def test_job_matches_its_definition(spark, data_dir, name):
+def test_job_matches_its_definition(spark, data_dir, stored_plans, name):
     result = all_jobs()[name](spark, data_dir)
     expected = defined_result(name, data_dir)
 
     assert expected.num_rows > 0
     assert sorted(result.columns) == sorted(expected.column_names + omitted_columns(name))
     assert_same_rows(result, expected)
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not [step for plan in (*stored_plans, physical_plan(result)) for step in UNSCALABLE_STEPS if step in plan]
