@@ -31,12 +31,12 @@ _BYTES_PER_ROW = 32
 _VECTORS = "node bigint, digest binary, total double, shared double, rarity double, shingles binary, weights binary"
 
 
-def shingle_weight(occurrences: np.ndarray, document_frequency: np.ndarray, documents: int) -> np.ndarray:
-    """Occurrences times an inverse document frequency that runs from 1, if all documents have the shingle, to 2.
+def inverse_frequency(document_frequency: np.ndarray, documents: int) -> np.ndarray:
+    """A logarithmic inverse document frequency that runs from 1, if all documents have a shingle, to 2.
 
     With an unbounded one, the more often a text were copied, the less its copies would resemble it.
     """
-    return occurrences * (2 - np.log(document_frequency) / np.log(max(documents, 2)))
+    return 2 - np.log(document_frequency) / np.log(max(documents, 2))
 
 
 def shared_vectors(
@@ -44,6 +44,7 @@ def shared_vectors(
 ) -> DataFrame:
     """The distinct texts that have at least ``min_share`` of their weight in shingles that another text has too.
 
+    A shingle that a text has n times weighs 1 + ln n times its `inverse_frequency`.
     ``texts`` has a ``digest`` and a ``text`` for each of the ``documents``. Each result has a unique
     ``node``, its ``total`` and ``shared`` weight, its mean weight per shingle as ``rarity``, and the
     shared ``shingles`` (sorted unsigned 64-bit hashes) with their ``weights`` (32-bit floats).
@@ -131,7 +132,8 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, documents: int, min_s
     block = block.sort_by("digest")
     hashes, text, shingle, occurrences = _postings(block, width)
     frequency = _unpacked(answers.sort_by("bucket")["counts"], np.float32)[0][shingle]
-    weights = shingle_weight(occurrences, frequency, documents).astype(np.float32)
+    term_frequency = 1 + np.log(occurrences)
+    weights = (term_frequency * inverse_frequency(frequency, documents)).astype(np.float32)
     # Beyond 2 ** 24 a count is rounded, and can no longer tell a text's own copies from other texts.
     is_shared = frequency > np.minimum(block["copies"].to_numpy(), 2**24 - 1)[text]
     total, shared = np.bincount(text, weights), np.bincount(text, weights * is_shared)
@@ -141,7 +143,7 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, documents: int, min_s
         "digest": block["digest"],
         "total": total,
         "shared": shared,
-        "rarity": total / np.bincount(text, occurrences),
+        "rarity": total / np.bincount(text, term_frequency),
         "shingles": _packed(hashes[shingle[is_shared]], offsets),
         "weights": _packed(weights[is_shared], offsets),
     }

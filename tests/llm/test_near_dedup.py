@@ -18,7 +18,8 @@ def classes_by_brute_force(rows: list[tuple]) -> list[tuple]:
         words = (text or "").lower().encode().split()
         counts.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
     frequency = Counter(shingle for shingles in counts for shingle in shingles)
-    vectors = [{key: n * (2 - math.log(frequency[key], len(rows))) for key, n in shingles.items()} for shingles in counts]
+    inverse = {key: 2 - math.log(holders, len(rows)) for key, holders in frequency.items()}
+    vectors = [{key: (1 + math.log(n)) * inverse[key] for key, n in shingles.items()} for shingles in counts]
     totals = [sum(vector.values()) for vector in vectors]
     shared = [{key for key in vector if frequency[key] > 1} for vector in vectors]
 
