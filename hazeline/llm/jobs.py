@@ -5,15 +5,26 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm import bpe, chat, language, line_dedup, near_dedup, neighbours, packing, quality, secret_scan, toxicity
+from hazeline.llm import (
+    bpe,
+    chat,
+    language,
+    line_dedup,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from hazeline.llm.sampling import fold_of
+from hazeline.llm.texts import on_all_cores
 from hazeline.llm.vocabulary import tokenizer_file
-from hazeline.runtime import scratch_table, spread
+from hazeline.runtime import scratch_table
 from hazeline.sources.inputs import Input
 
 DOCUMENTS = Input("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Input("labels", "doc_id bigint, quality int, toxic int")
-EMBEDDINGS = Input("embeddings", "vec_id bigint, embedding array<float>")
 CONVERSATIONS = Input("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -80,7 +91,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 20, the 20 others with the largest inner products."""
-    embeddings = EMBEDDINGS.read(spark, data_dir)
+    # No declared schema, as the components may be stored in single or in double precision.
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     index = neighbours.build_index(embeddings, NEIGHBOURS)
     return neighbours.search(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
@@ -90,7 +102,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = scratch_table(quality.with_statistics(_documents(spark, data_dir)).drop("text"))
     rules = quality.learn_quality_rules(statistics.distinct().join(LABELS.read(spark, data_dir).distinct(), "doc_id"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return quality.apply_quality_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    judged = quality.apply_quality_rules(statistics, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +112,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending spans. The labels of a quarter, marked ``held_out``, are not learned from."""
+    """Each document's toxicity and offending spans. A quarter of them, marked ``held_out``, is not learned from."""
     model = toxicity_model(DOCUMENTS.read(spark, data_dir), LABELS.read(spark, data_dir))
     scored = toxicity.score_toxicity(_documents(spark, data_dir), model)
     return scored.select("doc_id", _held_out(folds=4, fold=2).alias("held_out"), "score", "predicted", "spans")
@@ -121,7 +134,7 @@ def definition_sql(name: str) -> str:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    return spread(DOCUMENTS.read(spark, data_dir).select("doc_id", "text", *more_columns), "doc_id")
+    return on_all_cores(DOCUMENTS.read(spark, data_dir).select("doc_id", "text", *more_columns))
 
 
 def _held_out(folds: int, fold: int) -> Column:

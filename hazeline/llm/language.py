@@ -31,6 +31,8 @@ ITERATIONS = 3
 _LETTER = r"\p{L}"
 # The share of each language's probability that is spread evenly, so that no unseen piece rules it out.
 _SMOOTHING = 0.02
+# The larger a slice of texts, the more of its chunks are repeats.
+_SLICE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    return with_fields(docs, whole_text(text), "lang_pred string, score double", partial(_predict, model), 4 * 2**20)
+    return with_fields(docs, whole_text(text), "lang_pred string, score double", partial(_predict, model), _SLICE_BYTES)
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
@@ -120,8 +122,8 @@ def _count_chunks(is_cut: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
 def _expected_counts(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(model.log_probabilities.shape[::-1])
     for language, rows in _by_language(batches):
-        column = model.languages.index(language)
+        column, weights = model.languages.index(language), rows["weight"].to_numpy()
         for part, lattice in model.trie.lattices(rows["chunk"]):
-            counts[column] += lattice.expected_counts(model.log_probabilities[:, column], rows["weight"].to_numpy()[part])
+            counts[column] += lattice.expected_counts(model.log_probabilities[:, column], weights[part])
     columns, pieces = np.nonzero(counts)
     yield pa.record_batch({"language": columns.astype(np.int32), "piece": pieces, "count": counts[columns, pieces]})

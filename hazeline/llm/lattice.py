@@ -80,7 +80,7 @@ class Lattice:
         return np.bincount(self._pieces, posterior * weights[self._owner], self._vocabulary_size)
 
     def _sweep(self, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, model: np.ndarray) -> np.ndarray:
-        """The log of the sum over all paths from its string's origin to each node, one byte at a time in all strings."""
+        """The log of the sum over all paths from the origin to each node. All strings advance a byte at a time."""
         distance = np.abs(sources - origins[self._owner])
         order = np.argsort(distance.astype(np.min_scalar_type(distance.max())), kind="stable")
         sources, targets, pieces = sources[order], targets[order], self._pieces[order]
@@ -90,5 +90,7 @@ class Lattice:
         for step in map(slice, bounds, bounds[1:]):
             arriving = sums.take(sources[step], axis=0) + model.take(pieces[step], axis=0)
             so_far = sums.take(targets[step], axis=0)
-            sums[targets[step]] = np.maximum(so_far, arriving) + np.log1p(np.exp(-np.abs(so_far - arriving).clip(max=50)))
+            # The same as np.logaddexp, which is not vectorised.
+            difference = np.abs(so_far - arriving).clip(max=50)
+            sums[targets[step]] = np.maximum(so_far, arriving) + np.log1p(np.exp(-difference))
         return sums

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.texts import WHITESPACE, slices, unused_name, whole_text
+from hazeline.llm.texts import WHITESPACE, row_slices, unused_name, whole_text
 from hazeline.operators.joins import with_group_values
 from hazeline.runtime import scratch_table, ship_with_tasks
 
@@ -69,7 +69,9 @@ def keep_bitmaps(
     marked = scratch_table(ranged.mapInArrow(partial(_mark_runs, min_documents, keep_first), f"{_LINES}, open boolean"))
 
     undecided = marked.where("open").withColumn("place", F.struct(*_DOCUMENT, "position"))
-    totals = undecided.groupBy(*_KEY).agg(F.count_distinct(*_DOCUMENT).alias("documents"), F.min("place").alias("first"))
+    totals = undecided.groupBy(*_KEY).agg(
+        F.count_distinct(*_DOCUMENT).alias("documents"), F.min("place").alias("first")
+    )
     spared = F.lit(keep_first) & (F.col("place") == F.col("first"))
     settled = with_group_values(undecided, totals, _KEY).where((F.col("documents") >= min_documents) & ~spared)
 
@@ -103,17 +105,16 @@ def document_key(doc_id: str, text: str) -> Column:
 
 
 def _hash_lines(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            split = pc.split_pattern(pc.ascii_lower(texts), "\n")
-            keys = pc.ascii_trim(split.flatten(), WHITESPACE)
-            counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
-            row = pc.list_parent_indices(split).to_numpy()[counted]
-            key_bytes = keys.take(counted).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, key_bytes)), np.int64).reshape(-1, 2).T
-            document = {name: batch[name].take(row + texts.offset - batch["text"].offset) for name in _DOCUMENT}
-            position = (counted - split.offsets.to_numpy()[row]).astype(np.int32)
-            yield pa.record_batch({"key_high": high, "key_low": low, **document, "position": position})
+    for rows in row_slices(batches):
+        split = pc.split_pattern(pc.ascii_lower(rows["text"]), "\n")
+        keys = pc.ascii_trim(split.flatten(), WHITESPACE)
+        counted = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_length)
+        row = pc.list_parent_indices(split).to_numpy()[counted]
+        key_bytes = keys.take(counted).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, key_bytes)), np.int64).reshape(-1, 2).T
+        document = {name: rows[name].take(row) for name in _DOCUMENT}
+        position = (counted - split.offsets.to_numpy()[row]).astype(np.int32)
+        yield pa.record_batch({"key_high": high, "key_low": low, **document, "position": position})
 
 
 def _mark_runs(min_documents: int, keep_first: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -171,7 +171,7 @@ def surviving_pairs(
 
 
 def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
-    vectors = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(embedding).cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col(vec_id).cast("bigint"), F.col(embedding).cast("array<double>")).toDF("id", "vector")
     is_usable = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     return scratch_table(vectors.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector")))
 
@@ -219,8 +219,8 @@ def _fit_quantiser(sample: np.ndarray, count: int, k: int, target_recall: float)
 def _segment(members: pa.Table, rotation: np.ndarray) -> pa.Table:
     vectors = _matrix(members["vector"])
     packed = {"ids": members["id"].to_numpy(), "vectors": vectors, "columns": _directions(vectors, rotation).T}
-    names = members.select(["shard", "list"])[:1]
-    return pa.table({"shard": names["shard"], "list": names["list"]} | {name: [part.tobytes()] for name, part in packed.items()})
+    place = {name: members[name][:1] for name in ("shard", "list")}
+    return pa.table(place | {name: [values.tobytes()] for name, values in packed.items()})
 
 
 def _scan_shard(visitors: pa.Table, shard: pa.Table, quantiser: Quantiser, k: int, significance: float) -> pa.Table:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from hazeline.llm.texts import binary_array, offsets_of, owners_of, raw_bytes, slices, unused_name, whole_text
+from hazeline.llm.texts import binary_array, offsets_of, owners_of, raw_bytes, row_slices, unused_name, whole_text
 from hazeline.llm.vocabulary import ID_TYPE, WordwiseEncoder
 from hazeline.runtime import scratch_table, ship_with_tasks
 
@@ -115,7 +115,7 @@ def training_sequences(packed_pieces: DataFrame) -> DataFrame:
 
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Put each item in turn into the fullest bin that holds it. Return the index of that bin's first item, and offsets."""
+    """Put each item in turn into the fullest bin that holds it. Return its bin's first item, and its offset."""
     bins_by_room = defaultdict(list)
     rooms = 0  # Bit r is set while some bin has exactly r places left.
     bins, offsets = [], []
@@ -143,8 +143,8 @@ def _pack_group(group: pa.Table, capacity: int, full_from: float, most_residuals
     underfull = np.flatnonzero((np.array(bins) == np.arange(len(items))) & (fill < full_from))
     stays = np.ones(len(items), bool)
     stays[underfull[np.argsort(fill[underfull], kind="stable")[:most_residuals]]] = False
-    residual = pa.array(fill, mask=stays)
-    return pa.table({"item": items, "bin": items[bins], "offset": offsets, "residual": residual, "group": group["group"]})
+    places = {"item": items, "bin": items[bins], "offset": offsets}
+    return pa.table(places | {"residual": pa.array(fill, mask=stays), "group": group["group"]})
 
 
 def _cut_pieces(
@@ -152,20 +152,19 @@ def _cut_pieces(
 ) -> Iterator[pa.RecordBatch]:
     encode = None
     ending, nothing = (pa.scalar(ids, pa.large_binary()) for ids in (np.array(separator, ID_TYPE).tobytes(), b""))
-    for batch in batches:
+    for rows in row_slices(batches):
         encode = encode or _text_encoder(definition)
-        for texts in slices(batch[1]):
-            data, offsets = raw_bytes(pc.binary_join_element_wise(encode(texts), ending, nothing))
-            totals = np.diff(offsets) // ID_TYPE.itemsize
-            first_pieces = offsets_of(-(-totals // capacity))
-            row = owners_of(first_pieces)
-            piece = np.arange(len(row)) - first_pieces[row]
-            end = (totals[row] - 1) % capacity + 1 + piece * capacity
-            start = np.maximum(end - capacity, 0)
-            ids = binary_array(data, offsets_of(end - start) * ID_TYPE.itemsize).cast(pa.binary())
-            doc_ids = batch[0].take(row + texts.offset - batch[1].offset)
-            names = [batch.schema.names[0], "piece", "start", "length", "ids"]
-            yield pa.record_batch([doc_ids, piece.astype(np.int32), start, end - start, ids], names)
+        doc_ids, texts = rows.columns
+        data, offsets = raw_bytes(pc.binary_join_element_wise(encode(texts), ending, nothing))
+        totals = np.diff(offsets) // ID_TYPE.itemsize
+        first_pieces = offsets_of(-(-totals // capacity))
+        row = owners_of(first_pieces)
+        piece = np.arange(len(row)) - first_pieces[row]
+        end = (totals[row] - 1) % capacity + 1 + piece * capacity
+        start = np.maximum(end - capacity, 0)
+        ids = binary_array(data, offsets_of(end - start) * ID_TYPE.itemsize).cast(pa.binary())
+        names = [rows.schema.names[0], "piece", "start", "length", "ids"]
+        yield pa.record_batch([doc_ids.take(row), piece.astype(np.int32), start, end - start, ids], names)
 
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:

@@ -48,7 +48,8 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     repeated. Other columns pass through; columns with these names are replaced.
     """
     counted = with_fields(docs, whole_text(text), ", ".join(f"{name} bigint" for name in COUNTS), _count)
-    return counted.withColumns({name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()})
+    ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
+    return counted.withColumns(ratios)
 
 
 def fails_base_rules() -> Column:
@@ -56,7 +57,9 @@ def fails_base_rules() -> Column:
     return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
 
 
-def learn_quality_rules(statistics: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS) -> DecisionList:
+def learn_quality_rules(
+    statistics: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS
+) -> DecisionList:
     """Learn rules for the rows labelled 0, from at most ``max_rows`` labelled rows that pass the base rules.
 
     Rows with a null label are ignored, and rows equal in statistics and label count once, so that

@@ -25,14 +25,19 @@ class Detector(NamedTuple):
 
 # Assignments to credential names, cloud access key ids and long hexadecimal strings.
 BASE_DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        value_group=2,
+        min_length=8,
+    ),
     Detector("access", r"AKIA[A-Z0-9]{12,}"),
     Detector("hex", r"[0-9a-f]{32,}"),
 )
 # Tokens with a provider's prefix, web tokens, authorization headers, passwords in URLs, private
 # keys, and long strings that mix digits with both cases.
 FURTHER_DETECTORS = (
-    Detector("provider", r"(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|npm_)[\w-]{20,}"),
+    Detector("provider", r"(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza)[\w-]{20,}"),
     Detector("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Detector("bearer", r"Bearer\x20+([\w+/.=-]{16,})", 1),
     Detector("url", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", 1),
@@ -121,7 +126,7 @@ def span_list(findings: Column) -> Column:
 
 
 def _matched_rows(docs: DataFrame, repository: str, owner: str, doc_id: str, text: str) -> DataFrame:
-    """The one pass over the texts. Spark's patterns give no offsets, so each match notes the length of the gap before it."""
+    """The one pass over the texts. Spark's patterns give no offsets, so each match notes the gap before it."""
     rows = docs.select(
         F.col(doc_id).alias("id"),
         F.xxhash64(owner).alias("owner"),
@@ -169,12 +174,13 @@ def _findings_by_text(matched: DataFrame, example_owners: int, example_repositor
         .agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
     )
 
-    matches = matched.dropDuplicates(["digest"]).select("digest", F.posexplode("matches")).select("digest", "pos", "col.*")
+    matches = matched.dropDuplicates(["digest"]).select("digest", F.posexplode("matches"))
     in_text = Window.partitionBy("digest")
     of_kind_so_far = Window.partitionBy("digest", "priority").orderBy("pos")
     min_length = F.lit([detector.min_length for detector in DETECTORS])[F.col("priority")]
     spans = (
-        matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind_so_far).cast("int"))
+        matches.select("digest", "pos", "col.*")
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind_so_far).cast("int"))
         .where(F.col("value_length") >= min_length)
         .withColumns(
             {
@@ -191,5 +197,6 @@ def _findings_by_text(matched: DataFrame, example_owners: int, example_repositor
     verdict = F.when(is_example, "example").when(F.col("is_placeholder"), "placeholder").otherwise("live")
     judged = with_group_values(spans, ownership, ["candidate"]).withColumn("verdict", verdict)
     reported = judged.where("is_base OR (verdict = 'live' AND end > base_reach)")
+    findings = F.sort_array(F.collect_list(F.struct(*_FINDING)))
     # Stored, so that its true size decides how it is joined, and a join on a much copied text can be split.
-    return scratch_table(reported.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct(*_FINDING))).alias("findings")))
+    return scratch_table(reported.groupBy("digest").agg(findings.alias("findings")))

@@ -27,6 +27,13 @@ def text_digest(column: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(column), 256), 1, 32))
 
 
+def on_all_cores(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Deal out a small scan of a few files, which may have just one row group each. A large scan is left unshuffled."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    is_small = docs.rdd.getNumPartitions() <= cores and len(docs.inputFiles()) < cores
+    return docs.repartition(cores, key) if is_small else docs
+
+
 def with_fields(
     rows: DataFrame,
     source: Column,
@@ -67,6 +74,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
+def row_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches as `slices` cuts their last column."""
+    for batch in batches:
+        for start, stop in runs(raw_bytes(batch.columns[-1])[1], SLICE_BYTES):
+            yield batch[start:stop]
+
+
 def runs(offsets: np.ndarray, max_size: int) -> Iterator[tuple[int, int]]:
     """Group consecutive items, given by their offsets, into runs of at most ``max_size`` or of one item."""
     start = 0

@@ -77,7 +77,9 @@ def fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> T
     return ToxicityModel(tagger, _fit_logistic(_summaries(tokens, tagger.marginals(tokens)), is_toxic, toxic_share))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that each whole text is toxic, ``predicted`` (1 from ``threshold``) and ``spans``.
 
     A span is a run of tokens that are likelier toxic than not: its ``start`` and exclusive ``end``

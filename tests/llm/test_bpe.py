@@ -15,6 +15,7 @@ from tests.llm.corpora import bag, documents, with_clashing_columns
 RANKS_PATH = tokenizer_file(jobs.RANKS_FILE)
 RANKS = read_ranks(RANKS_PATH)
 TRICKY = st.lists(st.sampled_from([*" \n\t\x1c\x85  '.-=01aestéß日😀", "  ", "'ll", "'re", "the", "ing"])).map("".join)
+ANY_SCRIPT = st.text(st.characters(max_codepoint=0x3100, exclude_categories=["Cn"]))
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_the_job_agrees_with_tiktoken_and_round_trips(spark, corpus, corpus_dir,
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(TRICKY | st.text(st.characters(max_codepoint=0x3100, exclude_categories=["Cn"])), min_size=1, max_size=3))
+@given(st.lists(TRICKY | ANY_SCRIPT, min_size=1, max_size=3))
 def test_any_texts_encode_as_tiktoken_would(library, encoder, texts):
     packed = encoder(pa.array(texts)).to_pylist()
     assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [library.encode_ordinary(text) for text in texts]
@@ -78,6 +79,7 @@ def test_other_columns_pass_through_and_ids_unpack(spark, library):
 
 def test_what_is_no_sequence_of_known_ids_decodes_to_null(spark):
     letter, unknown = (np.array([token], "<u4").tobytes() for token in (RANKS[b"x"], 4_000_000_000))
-    rows = spark.createDataFrame(enumerate([letter, letter + unknown, b"\x01", None, letter * 5000]), "n int, ids binary")
+    packed = [letter, letter + unknown, b"\x01", None, letter * 5000]
+    rows = spark.createDataFrame(enumerate(packed), "n int, ids binary")
     decoded = bpe.decode(rows.coalesce(1), RANKS_PATH).orderBy("n").collect()
     assert [row.decoded for row in decoded] == [b"x", None, None, b"", b"x" * 5000]

@@ -57,7 +57,7 @@ def test_a_conversation_with_most_of_the_rows_comes_in_bounded_parts(spark):
 
 def test_odd_rows_keep_a_defined_order(spark):
     rows = [(None, turn, None, text) for turn, text in enumerate(ODD_TEXTS)]
-    rows += [(5, None, "a", "last"), (5, 1, "b", "tied"), (5, 1, "a", "tied"), (5, 1, "a", "tied"), (5, 2, "a", "> tied")]
+    rows += [(5, None, "a", "last"), (5, 1, "b", "tied"), (5, 2, "a", "> tied")] + [(5, 1, "a", "tied")] * 2
     chains = chat.reply_chains(chat.link_replies(messages(spark, rows)), "%s:%s;")
     without_id = "".join(f"user:{text or ''};" for text in ODD_TEXTS)
     expected = [(None, without_id), (5, "a:tied;b:tied;"), (5, "a:tied;a:;a:last;")]

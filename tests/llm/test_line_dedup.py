@@ -17,7 +17,8 @@ def test_the_job_equals_its_definition(spark, corpus, corpus_dir):
 
 @pytest.mark.parametrize("min_documents, keep_first", [(10, False), (1, True), (4, True)])
 def test_keys_that_straddle_batches_and_partitions_are_settled_exactly(spark, configure, min_documents, keep_first):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 13, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 13})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     draw = random.Random(1)
     texts = [[f"line {int(draw.paretovariate(0.5))}" for _ in range(12)] for _ in range(60)]
     places = defaultdict(list)
@@ -28,10 +29,10 @@ def test_keys_that_straddle_batches_and_partitions_are_settled_exactly(spark, co
     def stays(line: str, place: tuple[int, int]) -> bool:
         return len(dict(places[line])) < min_documents or (keep_first and place == places[line][0])
 
-    expected = ["\n".join(line for at, line in enumerate(lines) if stays(line, (n, at))) for n, lines in enumerate(texts)]
+    kept = [[line for at, line in enumerate(lines) if stays(line, (n, at))] for n, lines in enumerate(texts)]
     docs = documents(spark, list(enumerate(map("\n".join, texts))))
     result = line_dedup.drop_repeated_lines(docs, min_documents, keep_first=keep_first)
-    assert bag(result.select("doc_id", "text").collect()) == bag(enumerate(expected))
+    assert bag(result.select("doc_id", "text").collect()) == bag(enumerate(map("\n".join, kept)))
 
 
 def test_keys_ignore_only_ascii_case_and_outer_ascii_space(spark):

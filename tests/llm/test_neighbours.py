@@ -53,7 +53,8 @@ def test_the_test_abandons_far_candidates_on_the_first_block_alone():
 
 def test_ties_go_to_the_smaller_id_and_unusable_rows_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [9.0, math.nan], [math.inf, 1.0], [9.0, 9.0, 9.0]]
-    rows = [(n, [1.0, 2.0]) for n in range(100, 160)] + [(7, [-1.0, 0.0])] * 2 + [(None, [9.0, 9.0]), *enumerate(unusable)]
+    rows = [(n, [1.0, 2.0]) for n in range(100, 160)] + [(7, [-1.0, 0.0])] * 2
+    rows += [(None, [9.0, 9.0]), *enumerate(unusable)]
     rows = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     found = neighbours.search(neighbours.build_index(rows, 3, shard_vectors=25), rows.where("vec_id < 101"), 3)
     expected = [(100, rank, 100 + rank, 5.0) for rank in (1, 2, 3)] + [(7, rank, 99 + rank, -1.0) for rank in (1, 2, 3)]

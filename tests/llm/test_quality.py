@@ -26,7 +26,8 @@ def test_the_job_counts_as_defined_and_agrees_with_the_labels(spark, corpus, cor
 
 
 def test_rules_learned_on_half_the_labels_hold_on_the_other_half(spark, corpus_dir):
-    labelled = quality.with_statistics(jobs.DOCUMENTS.read(spark, corpus_dir)).join(jobs.LABELS.read(spark, corpus_dir), "doc_id")
+    statistics = quality.with_statistics(jobs.DOCUMENTS.read(spark, corpus_dir))
+    labelled = statistics.join(jobs.LABELS.read(spark, corpus_dir), "doc_id")
     rules = quality.learn_quality_rules(labelled.where("doc_id % 2 = 0"))
     judged = quality.apply_quality_rules(labelled.where("doc_id % 2 = 1"), rules).where("NOT base_failed")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
@@ -60,6 +61,7 @@ def test_the_first_matching_rule_fires(spark):
 
 
 def test_nothing_is_learned_from_no_rows_one_label_or_tied_rows(spark):
-    assert quality.learn_quality_rules(quality.with_statistics(documents(spark, [])).withColumn("quality", F.lit(0))).rules == ()
+    no_rows = quality.with_statistics(documents(spark, [])).withColumn("quality", F.lit(0))
+    assert quality.learn_quality_rules(no_rows).rules == ()
     assert learn_decision_list(pd.DataFrame({"a": range(20)}), np.ones(20, bool)).rules == ()
     assert learn_decision_list(pd.DataFrame({"a": [1.0] * 20}), np.arange(20) < 10).rules == ()

@@ -45,7 +45,8 @@ def test_the_job_is_accurate_on_held_out_documents(spark, corpus, corpus_dir, la
     rows = jobs.toxicity_scores(spark, corpus_dir).collect()
     assert Counter(row.doc_id for row in rows) == Counter(corpus["doc_id"].to_pylist())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
-    outcomes = Counter((labels[row.doc_id]["toxic"], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
+    held_out = [row for row in rows if row.held_out and row.doc_id in labels]
+    outcomes = Counter((labels[row.doc_id]["toxic"], row.predicted) for row in held_out)
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) >= 0.8
 
 
@@ -61,7 +62,8 @@ def test_spans_point_at_offending_words_and_copies_teach_no_others(spark):
     fresh = with_clashing_columns(documents(spark, [(1, "é"), (2, text), (3, harmless), *odd_rows()]))
     scored = toxicity.score_toxicity(fresh, model).collect()
     flagged = [row for row in scored if row.predicted or row.spans]
-    assert len(scored) == fresh.count() and [(row.doc_id, row.predicted, row.fields) for row in flagged] == [(2, 1, "mine")]
+    assert len(scored) == fresh.count()
+    assert [(row.doc_id, row.predicted, row.fields) for row in flagged] == [(2, 1, "mine")]
     assert [text[span.start : span.end] for span in flagged[0].spans] == ["GRAWLIX snarfling", "snarfwit"]
 
 
