@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm import jobs, line_dedup, near_dedup, packing, secret_scan, toxicity
+from hazeline.llm.texts import on_all_cores
 from hazeline.runtime import scratch_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -20,7 +21,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Here and in the next three stages, extra columns are dropped and an empty table stays empty.
     """
     model = jobs.toxicity_model(docs, jobs.LABELS.read(spark, sf_dir))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(DOCUMENT_COLUMNS)
+    return toxicity.score_toxicity(on_all_cores(docs), model).where("predicted = 0").select(DOCUMENT_COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +44,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the separator alone, and an empty table gives no rows.
     """
-    pieces = packing.pack(jobs.document_pieces(docs), jobs.SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    pieces = packing.pack(jobs.document_pieces(on_all_cores(docs)), jobs.SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 STAGES = [
