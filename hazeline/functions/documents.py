@@ -25,7 +25,10 @@ _RECORD = (
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # The length of a key is the one limit that cannot be lifted. No wanted field has such a key.
 _ENORMOUS_KEY = r'"(?<!\\")(?:[^"\\]|\\.){50000,}+"(?=\s*:)'
-_NUMBER_OR_EXPONENT_TEXT = r'"(?:(?<=[a-z]")\s*+:\s*+(-?[0-9][0-9.eE+-]*+)|(?<=itude")\s*+:\s*+"[0-9.-]*+[eE][0-9+-]*+")'
+_NUMBER_VALUE = r'(?<=[a-z]")\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
+_COORDINATE_TEXT_WITH_EXPONENT = r'(?<=itude")\s*+:\s*+"[0-9.-]*+[eE][0-9+-]*+"'
+# The key, unless its opening quote is escaped, and the start of its value unless that is a string.
+_VERSION_KEY = r'"version"(?<!\\.{9})(?=\s*:\s*([\w.+\[{-]*))'
 _DECIMAL = r"^-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]{1,3})?\z"
 _COUNT = r"^[0-9]{1,18}\z"
 
@@ -39,7 +42,7 @@ def parse_document(payload: str) -> Column:
     """
     seal = F.xxhash64(payload).cast("string")
     # Parsing loses a value's JSON type and a number's spelling, so the version's are noted beside it.
-    noted = F.regexp_replace(payload, r'"version"(?<!\\.{9})(?=\s*:\s*([\w.+\[{-]*))', '"_version_token":"$1","version"')
+    noted = F.regexp_replace(payload, _VERSION_KEY, '"_version_token":"$1","version"')
     pair = F.concat(F.lit('{"pair":['), noted, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = _parse(pair, f"pair array<struct<{_HEADER}, records array<{_RECORD_TIME}>, seal string>>")
 
@@ -55,9 +58,10 @@ def parse_document(payload: str) -> Column:
         return F.when(is_json, fields.withField("records", _elements_one_by_one(text, "records", _RECORD_TIME)))
 
     def document(result: Column) -> Column:
-        is_regular = result["_unparsed"].isNull() & (F.get(result.pair, 1).seal == seal)
+        value, follower = F.get(result.pair, 0), F.get(result.pair, 1)
+        is_regular = result["_unparsed"].isNull() & value.isNotNull() & (follower.seal == seal)
         irregular = _with_value(_without_enormous_keys(noted), of_unexpected_shape)
-        return F.when(is_regular & F.get(result.pair, 0).isNotNull(), result.pair[0].dropFields("seal")).otherwise(irregular)
+        return F.when(is_regular, value.dropFields("seal")).otherwise(irregular)
 
     return F.explode_outer(F.transform(F.array(parsed), document))
 
@@ -89,7 +93,8 @@ def parse_records(payload: str) -> Column:
     Numbers are quoted first, so that 80.50 keeps its digits. A coordinate may have an exponent only
     as a number, so one that has it as text is emptied.
     """
-    return _elements(F.regexp_replace(payload, _NUMBER_OR_EXPONENT_TEXT, '":"$1"'), "records", _RECORD)
+    quoted = F.regexp_replace(payload, f'"(?:{_NUMBER_VALUE}|{_COORDINATE_TEXT_WITH_EXPONENT})', '":"$1"')
+    return _elements(quoted, "records", _RECORD)
 
 
 def record_fields(payload: str) -> Column:
@@ -105,7 +110,7 @@ def record_fields(payload: str) -> Column:
 
     def fields(record: Column) -> Column:
         entries, keys = F.map_entries(record), F.map_keys(record)
-        last_ones = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry.key) == F.size(keys) - at)
+        last_ones = F.filter(entries, lambda one, at: F.array_position(F.reverse(keys), one.key) == F.size(keys) - at)
         return F.transform(F.when(F.array_distinct(keys) == keys, entries).otherwise(last_ones), described)
 
     return F.transform(records, fields)
@@ -135,7 +140,8 @@ def _elements(text: Column, key: str, element_type: str) -> Column:
 
 def _elements_one_by_one(text: Column, key: str, element_type: str) -> Column:
     """Slower than parsing the array at once, but a stray element spoils only itself."""
-    return F.transform(_parse(text, f"{key} array<string>")[key], lambda one: F.from_json(one, element_type, _PARSER_OPTIONS))
+    elements = _parse(text, f"{key} array<string>")[key]
+    return F.transform(elements, lambda element: F.from_json(element, element_type, _PARSER_OPTIONS))
 
 
 def _without_enormous_keys(text: Column) -> Column:

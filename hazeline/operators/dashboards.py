@@ -56,7 +56,8 @@ def map_selections(requests: DataFrame) -> DataFrame:
 def at_selected_points(readings: DataFrame, chosen_locations: DataFrame) -> DataFrame:
     """The readings at the point and on the ``selected_date`` of any of these locations, under whatever name."""
     point_days = key_set(chosen_locations.select(*POINT, "selected_date"))
-    return matching(readings.withColumn("selected_date", F.to_date("index_record_ts")), point_days).drop("selected_date")
+    dated = readings.withColumn("selected_date", F.to_date("index_record_ts"))
+    return matching(dated, point_days).drop("selected_date")
 
 
 def station_trends(fact: DataFrame, chosen_locations: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ HOURS_NEEDED = {24: 18, 8: 6}
 
 def exceedances(hours: DataFrame, limits: DataFrame) -> DataFrame:
     """Per limit, city and year: the days with a mean that the limit applies to, and those with one above it."""
-    usable = limits.dropna(subset=["country", "pollutant", "averaging_hours", "limit_value"])
+    scope = ["country", "pollutant", "averaging_hours"]
+    usable = limits.dropna(subset=[*scope, "limit_value"])
     applies = "coalesce(day >= valid_from, true) AND coalesce(day <= valid_to, true)"
     return (
-        fan_out_join(daily_peak_means(hours), usable, ["country", "pollutant", "averaging_hours"], spread_by=["city", "day"])
+        fan_out_join(daily_peak_means(hours), usable, scope, spread_by=["city", "day"])
         .where(applies)
         .groupBy("limit_id", *CITY, F.year("day").alias("year"), "pollutant", "averaging_hours", "limit_value")
         .agg(

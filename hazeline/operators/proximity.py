@@ -137,14 +137,16 @@ def _descend(searching: DataFrame, others: DataFrame, neighbours: int, reach: in
     descents = widths.select(F.max("width")).first()[0].bit_length() // _BITS_PER_DESCENT
 
     def square(descent: int) -> Column:
-        bits = descent * _BITS_PER_DESCENT
-        return F.array(*(F.shiftright(axis, bits) if descent <= descents else F.lit(0).cast("bigint") for axis in steps))
+        if descent > descents:
+            return F.array().cast("array<bigint>")
+        return F.array(*(F.shiftright(axis, descent * _BITS_PER_DESCENT) for axis in steps))
 
     gap = _length("greatest(0, min_{0} - origin_{0}, origin_{0} - max_{0})")
     at_best = F.struct(F.expr(f"floor({gap} + 0.499999D)").alias("distance_m"), *NEIGHBOUR)
     offer = F.when(_is_other_point(), F.struct("distance_m", *NEIGHBOUR))
     offers = Window.partitionBy(*POINT).orderBy(F.asc_nulls_last("offer"))
-    bound = F.nth_value("offer", neighbours).over(offers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    offers = offers.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bound = F.nth_value("offer", neighbours).over(offers)
 
     frontier = _probes(searching.withColumn("level", F.lit(level)), reach).withColumn("parent", square(descents + 1))
     for descent in range(descents, -1, -1):

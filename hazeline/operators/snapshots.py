@@ -69,11 +69,12 @@ def checked_responses(responses: DataFrame, *also: Column | str) -> DataFrame:
 
 
 def failed_polls(responses: DataFrame) -> DataFrame:
-    """Each poll that brought no snapshot: the reason, a refusal's status and body, and the feed's last good poll before.
+    """Each poll that brought no snapshot: why, a refusal's status and body, and the feed's last good poll before.
 
     That is looked for within the hour, and then among the hours, so no window holds all of a feed's polls.
     """
-    message = F.expr(f"if(http_status != {HTTP_OK}, concat(http_status, ' - ', coalesce(payload, '')), NULL) AS message")
+    refusal = "concat(http_status, ' - ', coalesce(payload, ''))"
+    message = F.expr(f"if(http_status != {HTTP_OK}, {refusal}, NULL) AS message")
     polls = checkpoint(checked_responses(responses, "http_status", message, hour_number("requested_at").alias("hour")))
     good_at = F.expr("if(fault IS NULL, requested_at, NULL)")
     earlier_hours = Window.partitionBy("feed").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)

@@ -37,7 +37,8 @@ def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> list[st
 
     def into_few_files(readings: DataFrame) -> DataFrame:
         piece = F.pmod(F.xxhash64(*readings.columns), "needed")
-        return readings.withColumn(DAY, F.to_date("index_record_ts")).join(needs, _FEED_DAY).repartition("folder", piece)
+        dated = readings.withColumn(DAY, F.to_date("index_record_ts"))
+        return dated.join(needs, _FEED_DAY).repartition("folder", piece)
 
     if crowded:
         warehouse.rearrange(CLEAN_READINGS, crowded, into_few_files)
@@ -46,9 +47,10 @@ def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> list[st
 
 def file_census(warehouse: Warehouse) -> DataFrame:
     """Per feed and day of the stored long readings: rows, snapshots, hourly loads, and the files that hold them."""
-    per_file = _with_file(warehouse.require(CLEAN_READINGS)).groupBy(*_FEED_DAY, "index_record_ts", "file_load_ts", "file")
     return (
-        per_file.count()
+        _with_file(warehouse.require(CLEAN_READINGS))
+        .groupBy(*_FEED_DAY, "index_record_ts", "file_load_ts", "file")
+        .count()
         .groupBy(*_FEED_DAY)
         .agg(
             F.sum("count").alias("readings"),
@@ -60,7 +62,7 @@ def file_census(warehouse: Warehouse) -> DataFrame:
 
 
 def _with_file(stored: DataFrame) -> DataFrame:
-    return stored.withColumns({"file": F.col("_metadata.file_name"), DAY: F.to_date("index_record_ts")})
+    return stored.withColumns({"file": F.input_file_name(), DAY: F.to_date("index_record_ts")})
 
 
 def _folders_with_small_files(warehouse: Warehouse, days: list[str]) -> list[str]:

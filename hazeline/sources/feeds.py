@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_RECORD_LIMIT = 4000
 TIMEOUT_SECONDS = 60
-_ANSWER = pa.schema({"http_status": pa.int32(), "payload": pa.string(), "body_md5": pa.string(), "body_bytes": pa.int64()})
+_ANSWER = pa.schema({"http_status": "int32", "payload": "string", "body_md5": "string", "body_bytes": "int64"})
 _ANSWERS_PER_BATCH = 64
 
 
@@ -77,7 +77,8 @@ def fetch(requests: DataFrame, api_key: str, transport: Transport = http_transpo
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
                 asked = batch.slice(start, _ANSWERS_PER_BATCH)
-                answers = pa.RecordBatch.from_pylist([_send(row, api_key, transport) for row in asked.to_pylist()], _ANSWER)
+                sent = [_send(row, api_key, transport) for row in asked.to_pylist()]
+                answers = pa.RecordBatch.from_pylist(sent, _ANSWER)
                 yield pa.record_batch([*asked.select(kept).columns, *answers.columns], kept + _ANSWER.names)
 
     return requests.mapInArrow(answer_batches, schema)

@@ -40,7 +40,8 @@ def move_files(spark: SparkSession, source: str, target: str, prefix: str = "")
     taken = set(child_names(spark, target))
     for name in child_names(spark, source):
         file_system, location = _locate(spark, f"{source}/{name}")
-        if prefix + name not in taken and not file_system.rename(location, _locate(spark, f"{target}/{prefix}{name}")[1]):
+        _, destination = _locate(spark, f"{target}/{prefix}{name}")
+        if prefix + name not in taken and not file_system.rename(location, destination):
             raise OSError(f"Could not move {name} from {source} to {target}.")
 
 

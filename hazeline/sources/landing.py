@@ -32,7 +32,9 @@ _ARRIVALS = "_log/arrivals"
 _CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 _BATCH_BYTES = 8 * 2**20
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-_DOCUMENT_COLUMNS = "file_name string, feed string, file_load_ts timestamp_ntz, modified_at timestamp_ntz, payload binary"
+_DOCUMENT_COLUMNS = (
+    "file_name string, feed string, file_load_ts timestamp_ntz, modified_at timestamp_ntz, payload binary"
+)
 _DOCUMENT = pa.schema(
     {
         "file_name": pa.string(),

@@ -256,8 +256,12 @@ class Warehouse:
     def _folders_in(self, path: str, table: Table) -> list[str]:
         folders = [""]
         for column in table.partitioning:
-            children = ((folder, name) for folder in folders for name in files.child_names(self.spark, f"{path}/{folder}"))
-            folders = [posixpath.join(folder, name) for folder, name in children if name.startswith(f"{column}=")]
+            folders = [
+                posixpath.join(folder, name)
+                for folder in folders
+                for name in files.child_names(self.spark, f"{path}/{folder}")
+                if name.startswith(f"{column}=")
+            ]
         return folders
 
     def _read(self, path: str, table: Table, folders: Collection[str]) -> DataFrame:

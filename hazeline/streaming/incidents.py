@@ -26,7 +26,8 @@ _SO_FAR = {"first_failure": "began", "failures": "failures_so_far", "http_errors
 FAILURE_SLOTS = Table(
     "state",
     "failure_slots",
-    f"feed string, slot timestamp_ntz, {_FAILURES}, began timestamp_ntz, failures_so_far bigint, http_errors_so_far bigint",
+    f"feed string, slot timestamp_ntz, {_FAILURES},"
+    " began timestamp_ntz, failures_so_far bigint, http_errors_so_far bigint",
     dated_by="slot",
 )
 # Dated by their end, so that those which can still grow are in the newest days.
@@ -52,7 +53,7 @@ def chain_slots(slots: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("feed").orderBy("slot")
     in_incident = Window.partitionBy("feed", "incident").orderBy("slot")
     after_pause = F.expr(f"first_failure - INTERVAL {MAX_GAP}") > F.lag("last_failure").over(in_time)
-    shares = {total: F.expr(f"coalesce(if(after_pause IS NULL, {total}, NULL), {own})") for own, total in _SO_FAR.items()}
+    shares = {total: F.expr(f"nvl2(after_pause, {own}, coalesce({total}, {own}))") for own, total in _SO_FAR.items()}
     totals = {total: (F.min if total == "began" else F.sum)(share).over(in_incident) for total, share in shares.items()}
     return (
         slots.withColumn("after_pause", after_pause)
@@ -75,7 +76,8 @@ def maintain_incidents(responses: DataFrame, warehouse: Warehouse, every: timede
             warehouse.recover(table)
             later_days = [day for day in map(date.fromisoformat, warehouse.partitions(table)) if day > start_days[0]]
             days = [start_days[0], *later_days]
-            return warehouse.read(table, days).join(starts, "feed").where(f"{table.dated_by} >= since").drop("since"), days
+            rows = warehouse.read(table, days).join(starts, "feed").where(f"{table.dated_by} >= since")
+            return rows.drop("since"), days
 
         stored, days = redone(FAILURE_SLOTS)
         slots = checkpoint(chain_slots(replace_matching(stored, changed.select("feed", "slot"), changed)))

@@ -25,7 +25,8 @@ def files(spark, texts):
 
 
 def headers(spark, texts, *columns) -> list[tuple]:
-    return [tuple(row) for row in snapshots.with_header(files(spark, texts)).orderBy("file_name").select(*columns).collect()]
+    checked = snapshots.with_header(files(spark, texts))
+    return [tuple(row) for row in checked.orderBy("file_name").select(*columns).collect()]
 
 
 def flattened(spark, texts):
@@ -34,16 +35,20 @@ def flattened(spark, texts):
 
 def test_only_one_complete_json_value_parses(spark):
     values = ["{}", " 5\n", "null", '"text"', "[{}]", '{"records": {"a": [1]}}', '{"records": ""}']
-    others = [" ", "{} {}", "1,2", "{},{}", "[1]]", '{"a": 1,}', '{"a": NaN}', "1,0]", "{'a': 1}", '{},"b":1', '1],"b":[2']
+    others = [" ", "{} {}", "1,2", "{},{}", "[1]]", '{"a": 1,}', '{"a": NaN}', "1,0]"]
+    others += ["{'a': 1}", '{},"b":1', '1],"b":[2']
     others += [text() + "x", text()[:-1], text(', {"a": 01}'), text(", 5 5"), text(', {"last_update": "\t"}')]
-    assert headers(spark, values + others, "fault") == [("no_records",)] * len(values) + [("invalid_json",)] * len(others)
+    faults = [fault for (fault,) in headers(spark, values + others, "fault")]
+    assert faults == ["no_records"] * len(values) + ["invalid_json"] * len(others)
 
 
 @BOTH_WAYS
 def test_the_header_keeps_json_types_apart(spark, stray):
-    versions = {"1.10": "1.10", '"true"': "true", '""': "", "-1e2": "-1e2", "true": None, "[1]": None, "{}": None, "null": None}
+    versions = {"1.10": "1.10", '"true"': "true", '""': "", "-1e2": "-1e2"}
+    versions |= {"true": None, "[1]": None, "{}": None, "null": None}
     totals = {"7": 7, '"007"': 7, "7.0": None, "-7": None, "[7]": None, "1" * 19: None}
-    texts = [text(stray, f', "version": {one}') for one in versions] + [text(stray, f', "total": {one}') for one in totals]
+    texts = [text(stray, f', "version": {one}') for one in versions]
+    texts += [text(stray, f', "total": {one}') for one in totals]
     expected = [(one, 1) for one in versions.values()] + [("1", one) for one in totals.values()]
     assert headers(spark, texts, "json_version", "record_count") == expected
 

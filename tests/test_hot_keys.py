@@ -130,7 +130,9 @@ def test_groups_are_the_same_when_their_graph_is_contracted(spark, data_dir, mon
 def test_a_city_with_many_tied_anchors_spans_several_tasks(spark, configure):
     configure(MANY_TASKS)
     city = ["'Testland' AS country", "'Test State' AS state", "'Alpha' AS city"]
-    locations = spark.range(500).selectExpr(*city, "id AS station", "1 AS location_pk", "0 AS latitude", "0 AS longitude")
+    locations = spark.range(500).selectExpr(
+        *city, "id AS station", "1 AS location_pk", "0 AS latitude", "0 AS longitude"
+    )
     daily = spark.range(40).selectExpr(*city, "date_from_unix_date(int(id)) AS measurement_date", "50 AS aqi")
     tasks = dashboards.state_maps(daily, locations).groupBy(F.spark_partition_id()).count().collect()
     assert sum(rows for _, rows in tasks) == 20_000 and max(rows for _, rows in tasks) <= 10_000

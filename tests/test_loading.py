@@ -65,7 +65,7 @@ def test_a_folder_loads_like_a_table_and_only_once(spark, warehouse, tmp_path):
 def test_truncated_and_empty_files_are_quarantined_while_others_load(spark, warehouse, tmp_path, load):
     packed = gzip.compress(GOOD.encode())
     # All but the first are broken on purpose.
-    contents = {"a/good.json.gz": packed, "b/cut.json.gz": packed[:-20], "b/plain.json.gz": b"{}", "c/empty.json.gz": b""}
+    contents = {"a/good.json.gz": packed, "b/cut.json.gz": packed[:-20], "b/plain.json.gz": b"{}", "c/empty.gz": b""}
     for name, content in contents.items():
         (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "landing" / name).write_bytes(content)
@@ -73,7 +73,7 @@ def test_truncated_and_empty_files_are_quarantined_while_others_load(spark, ware
 
     load(folder, warehouse)
     assert by_name(warehouse.read(RAW_SNAPSHOTS), "feed") == {"a/good.json.gz": "a"}
-    faults = {"b/cut.json.gz": "unreadable", "b/plain.json.gz": "unreadable", "c/empty.json.gz": "empty"}
+    faults = {"b/cut.json.gz": "unreadable", "b/plain.json.gz": "unreadable", "c/empty.gz": "empty"}
     assert by_name(warehouse.read(REJECTED_FILES), "fault") == faults
 
 
@@ -98,7 +98,8 @@ def test_batch_and_stream_choose_the_same_copy_of_a_snapshot(spark, tmp_path):
     load_pending(folder, batch)
     maintain_raw_table(folder.stream(), stream)
     for warehouse in (batch, stream):
-        assert by_name(winning_files(warehouse.read(RAW_SNAPSHOTS)), "file_load_ts") == {"feed/arrived_last.json": at(2)}
+        winners = winning_files(warehouse.read(RAW_SNAPSHOTS))
+        assert by_name(winners, "file_load_ts") == {"feed/arrived_last.json": at(2)}
 
 
 def test_ids_are_positive_and_unique_across_partitions(spark, warehouse):

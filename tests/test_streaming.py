@@ -119,7 +119,9 @@ def test_alerts_need_old_days_only_for_late_readings(spark, warehouse, tmp_path,
 def test_a_long_incident_grows_without_its_old_days(spark, warehouse, tmp_path, days_touched_by):
     def days_touched(hours) -> set[str]:
         add_rows(tmp_path, FEED_RESPONSES, [response(hour, None, at(hour), status=503) for hour in hours])
-        return days_touched_by(lambda: incidents.maintain_incidents(FEED_RESPONSES.stream(spark, str(tmp_path)), warehouse))
+        return days_touched_by(
+            lambda: incidents.maintain_incidents(FEED_RESPONSES.stream(spark, str(tmp_path)), warehouse)
+        )
 
     days_touched([0, *range(2, 80)])
     assert days_touched([80]) == {"08"}

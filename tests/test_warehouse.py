@@ -94,7 +94,9 @@ def test_a_correction_leaves_other_feeds_alone_and_writes_the_rows_that_stay_onc
     correction = rated(at(0), 5, file_load_ts=at(9))
     merge_readings(readings(correction), warehouse)
     assert their_files <= data_files(warehouse.root) and set(written_again) == {at(0)}
-    assert_same_rows(warehouse.read(CLEAN_READINGS), frame(spark, STATION_READINGS.schema, others + staying + correction))
+    assert_same_rows(
+        warehouse.read(CLEAN_READINGS), frame(spark, STATION_READINGS.schema, others + staying + correction)
+    )
 
 
 def test_compaction_keeps_every_row_through_a_stop_and_then_rewrites_nothing(spark, warehouse, tmp_path, monkeypatch):
@@ -112,7 +114,8 @@ def test_compaction_keeps_every_row_through_a_stop_and_then_rewrites_nothing(spa
     newest_day = data_files(f"{warehouse.path(CLEAN_READINGS)}/snapshot_date={SECOND_DAY}")
 
     result = compacting.compact_readings(spark, str(tmp_path), warehouse.root).collect()
-    assert {(row.snapshot_date, row.loads, row.files_after) for row in result} == {(FIRST_DAY, 3, 1), (SECOND_DAY, 2, 2)}
+    counted = {(row.snapshot_date, row.loads, row.files_after) for row in result}
+    assert counted == {(FIRST_DAY, 3, 1), (SECOND_DAY, 2, 2)}
     assert_same_rows(warehouse.read(CLEAN_READINGS), frame(spark, STATION_READINGS.schema, rows))
     compacted = data_files(warehouse.root)
     assert compacting.compact(warehouse) == [] and newest_day < compacted == data_files(warehouse.root)
@@ -120,6 +123,8 @@ def test_compaction_keeps_every_row_through_a_stop_and_then_rewrites_nothing(spa
 
 def test_new_files_that_lack_a_row_never_replace_the_old_ones(stored):
     with pytest.raises(RuntimeError, match="unchanged"):
-        stored.rearrange(EVENTS, [f"snapshot_date={day}" for day in (FIRST_DAY, SECOND_DAY)], lambda rows: rows.limit(1))
+        stored.rearrange(
+            EVENTS, [f"snapshot_date={day}" for day in (FIRST_DAY, SECOND_DAY)], lambda rows: rows.limit(1)
+        )
     stored.recover(EVENTS)
     assert sizes(stored) == [1, 2]

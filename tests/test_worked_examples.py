@@ -40,14 +40,18 @@ RENAMED = {
         reading(at(24), "CO", "NA", HERE, station="New"),
         reading(at(48), "CO", "5", NEARBY, station="New"),
     ],
-    inputs.RESENT_READINGS: [reading(at(48), name, "6", NEARBY, station="New", file_load_ts=at(60)) for name in ("CO", "NH3")],
+    inputs.RESENT_READINGS: [
+        reading(at(48), name, "6", NEARBY, station="New", file_load_ts=at(60)) for name in ("CO", "NH3")
+    ],
     inputs.DASHBOARD_REQUESTS: [
         (number, at(0), "trend", "Test State", "Alpha", *selection)
         for number, selection in enumerate([("A", DAY_2), ("A", DAY_3), ("Z", DAY_1), ("A", None)])
     ],
 }
 FOUR_NEIGHBOURS = {
-    inputs.STATION_READINGS: [row for n, aqi in enumerate((10, 40, 50, 101)) for row in rated(at(0), aqi, point=(0, n / 100))]
+    inputs.STATION_READINGS: [
+        row for n, aqi in enumerate((10, 40, 50, 101)) for row in rated(at(0), aqi, point=(0, n / 100))
+    ]
 }
 # Beta repeats Alpha two hours later.
 ECHO = {
@@ -98,7 +102,9 @@ EXAMPLES = [
         [(at(1), 23, False), (at(6), 2, False), (at(9), 15, False), (at(25), 24, True), (at(26), 22, False)],
     ),
     Example("pollution_episodes", TWO_CITIES, "hours, peak_aqi, peak_hour", [(1, 300, at(0)), (2, 230, at(25))]),
-    Example("station_level_trends", TWO_CITIES, "slope_per_day, rising_pairs, falling_pairs", [(30, 2, 1)], PM25_AT_ALPHA),
+    Example(
+        "station_level_trends", TWO_CITIES, "slope_per_day, rising_pairs, falling_pairs", [(30, 2, 1)], PM25_AT_ALPHA
+    ),
     Example("city_lead_lag", ECHO, "lead_city, lag_hours, observations, correlation", [("Alpha", 2, 24, 1.0)]),
     Example(
         "station_location_history",
@@ -107,7 +113,9 @@ EXAMPLES = [
         [("A", 1, at(0), None), ("New", 1, at(24), at(48)), ("New", 2, at(48), None)],
     ),
     Example("state_day_max_aqi", TWO_CITIES, "cities, max_aqi, worst_city", [(2, 220, "Alpha")], ON_DAY_2),
-    Example("worst_cities", TWO_CITIES, "position, city, previous_position", [(1, "Alpha", 2), (2, "Beta", 1)], ON_DAY_2),
+    Example(
+        "worst_cities", TWO_CITIES, "position, city, previous_position", [(1, "Alpha", 2), (2, "Beta", 1)], ON_DAY_2
+    ),
     Example(
         "city_day_trend",
         TWO_CITIES,
@@ -116,19 +124,34 @@ EXAMPLES = [
         "city = 'Alpha'",
     ),
     Example("aqi_band_shares", TWO_CITIES, "band, share", [(1, 0.5), (2, 0.3), (5, 0.2)], "city = 'Alpha'"),
-    Example("geography_rollup", TWO_CITIES, "rated_hours, hours_above_200, mean_aqi", [(12, 3, 1160 / 12)], "level = 'all'"),
+    Example(
+        "geography_rollup", TWO_CITIES, "rated_hours, hours_above_200, mean_aqi", [(12, 3, 1160 / 12)], "level = 'all'"
+    ),
     Example("daily_rhythm", TWO_CITIES, "mean_value, median_value", [(320 / 3, 100)], f"{PM25_AT_ALPHA} AND hour = 0"),
     Example("city_percentiles", TWO_CITIES, "station_hours, p50, p90, p98", [(10, 50, 210, 230)], PM25_AT_ALPHA),
     Example("pollutant_correlation", TWO_CITIES, "observations, correlation", [(3, -1.0)], "pollutant_b = 'SO2'"),
     Example("approx_hotspots", TWO_CITIES, "station, estimated_count, total", [("A", 2, 3), ("B", 1, 3)]),
     Example("limit_exceedances", TWO_CITIES, "limit_id, exceedance_days, max_mean", [(1, 1, 290 / 6), (2, 0, 290 / 6)]),
-    Example("zero_fill_bias", TWO_CITIES, "published, measured_mean, hours", [(1, 2, 3)], "pollutant = 'SO2' AND hours > 0"),
-    Example("station_completeness", TWO_CITIES, "hours, sufficient", [(1, False), (2, False), (7, False)], PM25_AT_ALPHA),
-    Example("feed_freshness", TWO_CITIES, "snapshots, missing_hours[0], max_delay", [(1, 1, 600), (2, 2, 600), (7, 6, 600)]),
-    Example("reading_quality", RENAMED, "numbers, null_values, unreadable, negatives", [(4, 1, 1, 1)], "pollutant = 'PM25'"),
+    Example(
+        "zero_fill_bias", TWO_CITIES, "published, measured_mean, hours", [(1, 2, 3)], "pollutant = 'SO2' AND hours > 0"
+    ),
+    Example(
+        "station_completeness", TWO_CITIES, "hours, sufficient", [(1, False), (2, False), (7, False)], PM25_AT_ALPHA
+    ),
+    Example(
+        "feed_freshness", TWO_CITIES, "snapshots, missing_hours[0], max_delay", [(1, 1, 600), (2, 2, 600), (7, 6, 600)]
+    ),
+    Example(
+        "reading_quality", RENAMED, "numbers, null_values, unreadable, negatives", [(4, 1, 1, 1)], "pollutant = 'PM25'"
+    ),
     Example("conflicting_readings", RENAMED, "candidates, text_winner, numeric_max, differs", [(4, "99.9", 100, True)]),
     Example("star_fan_out", RENAMED, "longitude, location_rows, fact_rows, joined_rows", [(0, 2, 2, 4)]),
-    Example("correction_diff", RENAMED, "change, old_values, new_values", [("added", None, ["6"]), ("changed", ["5"], ["6"])]),
+    Example(
+        "correction_diff",
+        RENAMED,
+        "change, old_values, new_values",
+        [("added", None, ["6"]), ("changed", ["5"], ["6"])],
+    ),
     Example("station_identities", RENAMED, "station, members", [("A", 3), ("New", 3), ("New", 3)]),
     Example("nearest_points", TWO_CITIES, "position, distance_m", [(1, 5560), (1, 5560)]),
     Example("monitoring_areas", TWO_CITIES, "area_longitude, area_points", [(0, 2), (0, 2)]),
@@ -145,7 +168,9 @@ EXAMPLES = [
         [(2, 0, (220 / 1000**2 + 20 / 5560**2) / (1 / 1000**2 + 1 / 5560**2))],
         f"{ON_DAY_2} AND grid_row = 0 AND grid_col = 0",
     ),
-    Example("map_grid_levels", TWO_CITIES, "zoom, points, mean_aqi", [(zoom, 2, 460 / 3) for zoom in range(3)], ON_DAY_2),
+    Example(
+        "map_grid_levels", TWO_CITIES, "zoom, points, mean_aqi", [(zoom, 2, 460 / 3) for zoom in range(3)], ON_DAY_2
+    ),
     Example("smog_events", TWO_CITIES, "first_hour, spots, cells, peak_aqi", [(at(0), 1, 1, 300), (at(24), 2, 1, 230)]),
     Example("city_anchors", TWO_CITIES, "city, station", [("Alpha", "A"), ("Beta", "B")]),
     Example("map_center", TWO_CITIES, "selected_date, bubbles, latitude, longitude", [(DAY_2, 2, 0, 0.025)]),
@@ -156,17 +181,31 @@ EXAMPLES = [
         [("aqi", "AQI", None), ("point", "AQI", 0), ("pollutants", "PM2.5", None)],
         "value = 100",
     ),
-    Example("first_rollup_rows", TWO_CITIES, "position, aqi", list(enumerate((43, 220, 100, 300, 20), 1)), "grain = 'day'"),
+    Example(
+        "first_rollup_rows", TWO_CITIES, "position, aqi", list(enumerate((43, 220, 100, 300, 20), 1)), "grain = 'day'"
+    ),
     Example("aqi_as_of_request", TWO_CITIES, "request_id, aqi, age_seconds", [(1, 90, 57_960), (2, None, None)]),
-    Example("unanswered_requests", RENAMED, "request_id, reason", [(1, "no_readings"), (2, "unknown_place"), (3, "incomplete")]),
+    Example(
+        "unanswered_requests",
+        RENAMED,
+        "request_id, reason",
+        [(1, "no_readings"), (2, "unknown_place"), (3, "incomplete")],
+    ),
     Example("list_landing_files", FILES, "folder, times_loaded", [("", 0), ("test_feed/2024_03_05", 2)]),
     Example("scan_landing_folder", FILES, "is_json, records", [(False, None), (True, 3), (True, 6)]),
     Example("unloadable_files", FILES, "file_name, fault", [("air_quality_data_é.json.gz", "invalid_json")]),
-    Example("snapshot_versions", FILES, "version_rank, file_name, same_as_winner", [(1, "fix.json", True), (2, WELL_NAMED, False)]),
+    Example(
+        "snapshot_versions",
+        FILES,
+        "version_rank, file_name, same_as_winner",
+        [(1, "fix.json", True), (2, WELL_NAMED, False)],
+    ),
     Example("snapshot_audit", FILES, "records_missing, other_time_records, misfiled", [(0, 0, False), (4, 3, True)]),
     Example("city_day_lineage", FILES, "file_name, aqi, readings, borrowed_readings", [("fix.json", 70, 6, 3)] * 2),
     Example("stream_current_aqi", TWO_CITIES, "station, aqi, silent", [("A", 100, False), ("B", 20, True)]),
-    Example("stream_location_upsert", TWO_CITIES, "station, last_seen, readings", [("A", at(48), 33), ("B", at(24), 6)]),
+    Example(
+        "stream_location_upsert", TWO_CITIES, "station, last_seen, readings", [("A", at(48), 33), ("B", at(24), 6)]
+    ),
     Example(
         "stream_sliding_city_pm25",
         TWO_CITIES,
@@ -182,5 +221,7 @@ def test_job_gives_the_worked_result(spark, tmp_path, example):
     for table, rows in example.tables.items():
         add_rows(tmp_path, table, rows)
     result = all_jobs()[example.job](spark, str(tmp_path)).where(example.condition)
-    expected = [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in example.rows]
+    expected = [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in example.rows
+    ]
     assert sorted(map(tuple, result.selectExpr(example.columns.split(", ")).collect())) == expected
