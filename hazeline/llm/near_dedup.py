@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.sampling import uniform_hash
-from hazeline.llm.shingles import BLOCK_BYTES, shared_vectors
+from hazeline.llm.shingles import BLOCK_BYTES, shared_vectors, shingle_array
 from hazeline.llm.texts import text_digest, unused_name, whole_text
 from hazeline.llm.weighted_minhash import band_keys, consistent_samples, overlap
 from hazeline.operators.components import with_component
@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 # Weights are 32-bit floats; a similarity that equals the threshold must not fall short by rounding.
 _TOLERANCE = 1e-6
 _PIVOT_GROWTH = 32
+_MEMBER = ["node", "total", "shared", "usual", "unusual_holders"]
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ def _links(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     comparison per copy, and no pair is given up.
     """
     threshold = similarity.threshold - _TOLERANCE
-    sketches = scratch_table(vectors.select("node", "total", "shared", "rarity", _buckets(similarity).alias("buckets")))
+    sketches = scratch_table(vectors.select(*_MEMBER, "rarity", _buckets(similarity).alias("buckets")))
     members = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
     typical = F.min(F.struct("rarity", "node", "total", "shared"))
@@ -114,39 +115,57 @@ def _links(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     members = scratch_table(with_group_values(members, pivots, ["bucket"]).where("node != pivot.node"))
     links = _verified(members, vectors, threshold)
 
-    members, quota = members.where("size > 2"), _PIVOT_GROWTH
+    members = _in_split_buckets(members.where("size > 2"), links)
+    if members.isEmpty():
+        return links
+    members, quota = scratch_table(_with_outliers_apart(members, vectors, threshold)), _PIVOT_GROWTH
     while not members.isEmpty():
-        members = with_component(members.select("bucket", "node", "total", "shared"), "node", links)
-        members = scratch_table(_in_split_buckets(scratch_table(members), threshold))
+        members = _in_split_buckets(members, links)
         if members.isEmpty():
             break
         is_pivot = (F.col("component") != F.col("largest")) & (uniform_hash("node") * F.col("outsiders") < quota)
-        pivots = members.where(is_pivot).select("bucket", F.struct("node", "total", "shared", "component").alias("pivot"))
+        pivots = members.where(is_pivot).select("bucket", F.struct(*_MEMBER, "component").alias("pivot"))
         pairs = fan_out_join(members, pivots, ["bucket"], ["node"]).where("component != pivot.component")
         links = links.unionByName(_verified(pairs, vectors, threshold))
         members, quota = members.where(~is_pivot & (F.col("outsiders") > quota)), quota * _PIVOT_GROWTH
     return links
 
 
-def _in_split_buckets(members: DataFrame, threshold: float) -> DataFrame:
-    unshared = F.col("total") - F.col("shared")
+def _in_split_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    members = scratch_table(with_component(members.select("bucket", *_MEMBER), "node", links))
+    least = {"least_total": F.col("total"), "least_unshared": F.col("total") - F.col("shared")}
     split = (
         members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"), F.min(unshared).alias("least_unshared"))
+        .agg(F.count("*").alias("size"), *(F.min(weight).alias(name) for name, weight in least.items()))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("size", "component"))["component"].alias("largest"),
+            F.sum("size").alias("members"),
             (F.sum("size") - F.max("size")).alias("outsiders"),
-            F.min("least_unshared").alias("least_unshared"),
+            *(F.min(name).alias(name) for name in least),
         )
         .where("outsiders > 0")
     )
-    may_have_partner = F.col("shared") >= threshold * (F.col("total") + F.col("least_unshared"))
-    return with_group_values(members, split, ["bucket"]).where(may_have_partner)
+    return scratch_table(with_group_values(members, split, ["bucket"]))
+
+
+def _with_outliers_apart(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Take the outsiders out of their bucket whose usual shingles cannot reach the threshold with any of its members.
+
+    Copies that are edited just too much would each be compared with their whole group. Any partner
+    must have one of their unusual shingles, so these serve as buckets instead, where they are smaller.
+    """
+    least_union = F.col("total") + F.greatest(F.col("least_total") - F.col("usual"), "least_unshared")
+    needs_unusual = F.col("usual") < threshold * least_union
+    is_outlier = needs_unusual & F.expr("component != largest AND unusual_holders < members")
+    outliers = vectors.join(members.where(is_outlier), "node", "left_semi")
+    keys = key_set(outliers.select(F.explode(shingle_array("unusual")).alias("bucket")))
+    holders = vectors.select(F.explode(shingle_array("shingles")).alias("bucket"), *_MEMBER)
+    return members.where(~is_outlier).select(holders.columns).union(holders.join(keys, "bucket", "left_semi"))
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a member and a ``pivot`` that reach the threshold. Vectors are fetched only if the totals allow it."""
+    """The pairs of a member and a ``pivot`` that reach the threshold. Totals rule out most without their vectors."""
 
     def reaches_threshold(common: Column) -> Column:
         return common >= threshold * (F.col("both") - common)
@@ -155,7 +174,8 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     pairs = pairs.where(reaches_threshold(F.least("shared", "pivot.shared")))
     pairs = pairs.selectExpr("pivot.node AS src", "node AS dst", "both").distinct()
     for end in ("src", "dst"):
-        pairs = pairs.join(vectors.selectExpr(f"node AS {end}", f"shingles AS {end}_set", f"weights AS {end}_weights"), end)
+        of_end = vectors.selectExpr(f"node AS {end}", f"shingles AS {end}_set", f"weights AS {end}_weights")
+        pairs = pairs.join(of_end, end)
     common = F.arrow_udf(_overlaps, "double")("src_set", "src_weights", "dst_set", "dst_weights")
     return scratch_table(pairs.select("src", "dst", reaches_threshold(common).alias("is_link"))).where("is_link")
 

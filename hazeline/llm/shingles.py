@@ -9,16 +9,17 @@ back in the same order. A shingle or a text, however common, reaches a task once
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.texts import binary_array, offsets_of, raw_bytes, slices, window_hashes, words_of
+from hazeline.llm.texts import SLICE_BYTES, binary_array, offsets_of, raw_bytes, runs, window_hashes, words_of
 from hazeline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,7 +29,12 @@ BLOCK_BYTES = 4 * 2**20
 # A bucket's number implies the leading bits of a hash, so only the trailing bytes are sent.
 _SENT_BYTES = 6
 _BYTES_PER_ROW = 32
-_VECTORS = "node bigint, digest binary, total double, shared double, rarity double, shingles binary, weights binary"
+# A shingle is unusual for a text if it is this many times rarer than the text's shared shingles are on average.
+_UNUSUAL = 4
+_VECTORS = (
+    "node bigint, digest binary, total double, shared double, usual double, rarity double,"
+    " shingles binary, weights binary, unusual binary, unusual_holders float"
+)
 
 
 def inverse_frequency(document_frequency: np.ndarray, documents: int) -> np.ndarray:
@@ -48,6 +54,8 @@ def shared_vectors(
     ``texts`` has a ``digest`` and a ``text`` for each of the ``documents``. Each result has a unique
     ``node``, its ``total`` and ``shared`` weight, its mean weight per shingle as ``rarity``, and the
     shared ``shingles`` (sorted unsigned 64-bit hashes) with their ``weights`` (32-bit floats).
+    Those far rarer than its others, as the edits in a copy are, are listed as ``unusual``, and each
+    is in ``unusual_holders`` documents at most. The rest weigh ``usual``.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, math.ceil((text_bytes + documents * _BYTES_PER_ROW) / block_bytes))
@@ -70,6 +78,16 @@ def shared_vectors(
     return distinct.groupBy("block").cogroup(answered.groupBy("asker")).applyInArrow(weigh, _VECTORS)
 
 
+def shingle_array(packed: str) -> Column:
+    """Unpack a column of shingle hashes."""
+
+    def unpack(values: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(values)
+        return pa.ListArray.from_arrays((offsets // 8).astype(np.int32), data.view(np.int64))
+
+    return F.arrow_udf(unpack, "array<bigint>")(packed)
+
+
 class _Postings(NamedTuple):
     """A block's sorted distinct shingles, and which text has which of them how often, by text and shingle."""
 
@@ -84,17 +102,15 @@ def _hash_words(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in filter(len, batches):
         digests = batch["digest"].dictionary_encode()
         _, first_rows, copies = np.unique(digests.indices.to_numpy(), return_index=True, return_counts=True)
-        done = 0
-        for texts in slices(batch["text"]):
-            stop = np.searchsorted(first_rows, texts.offset - batch["text"].offset + len(texts))
-            words = words_of(batch["text"].take(first_rows[done:stop]))
+        sizes = np.diff(raw_bytes(batch["text"])[1])
+        for part in starmap(slice, runs(offsets_of(sizes[first_rows]), SLICE_BYTES)):
+            words = words_of(batch["text"].take(first_rows[part]))
             spellings = pc.utf8_lower(words.distinct).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
             hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32)[words.codes]
             padding = np.maximum(width - np.diff(words.offsets), 0)
             hashes = np.insert(hashes, np.repeat(words.offsets[1:], padding), 0)
             packed = _packed(hashes, words.offsets + offsets_of(padding))
-            yield pa.record_batch({"digest": digests.dictionary[done:stop], "words": packed, "copies": copies[done:stop]})
-            done = stop
+            yield pa.record_batch({"digest": digests.dictionary[part], "words": packed, "copies": copies[part]})
 
 
 def _postings(block: pa.Table, width: int) -> _Postings:
@@ -137,15 +153,22 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, documents: int, min_s
     # Beyond 2 ** 24 a count is rounded, and can no longer tell a text's own copies from other texts.
     is_shared = frequency > np.minimum(block["copies"].to_numpy(), 2**24 - 1)[text]
     total, shared = np.bincount(text, weights), np.bincount(text, weights * is_shared)
-    offsets = offsets_of(np.bincount(text[is_shared], minlength=len(block)))
+    sizes = np.bincount(text[is_shared], minlength=len(block))
+    typical_frequency = np.exp(np.bincount(text, np.log(frequency) * is_shared) / np.maximum(sizes, 1))
+    is_unusual = is_shared & (frequency * _UNUSUAL < typical_frequency[text])
+    unusual_sizes, holders = np.bincount(text[is_unusual], minlength=len(block)), np.zeros(len(block), np.float32)
+    np.maximum.at(holders, text[is_unusual], frequency[is_unusual])
     vectors = {
         "node": block["block"].to_numpy() << 32 | np.arange(len(block)),
         "digest": block["digest"],
         "total": total,
         "shared": shared,
+        "usual": np.bincount(text, weights * (is_shared & ~is_unusual)),
         "rarity": total / np.bincount(text, term_frequency),
-        "shingles": _packed(hashes[shingle[is_shared]], offsets),
-        "weights": _packed(weights[is_shared], offsets),
+        "shingles": _packed(hashes[shingle[is_shared]], offsets_of(sizes)),
+        "weights": _packed(weights[is_shared], offsets_of(sizes)),
+        "unusual": _packed(hashes[shingle[is_unusual]], offsets_of(unusual_sizes)),
+        "unusual_holders": holders,
     }
     return pa.table(vectors).filter((shared > 0) & (shared >= min_share * total))
 

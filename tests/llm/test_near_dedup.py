@@ -25,7 +25,9 @@ def classes_by_brute_force(rows: list[tuple]) -> list[tuple]:
 
     label = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
-        common = sum(min(vectors[a][key], vectors[b][key]) for key in shared[a] & shared[b]) if label[a] != label[b] else 0
+        if label[a] == label[b]:
+            continue
+        common = sum(min(vectors[a][key], vectors[b][key]) for key in shared[a] & shared[b])
         if common >= 0.8 * (totals[a] + totals[b] - common):
             label = [label[a] if one == label[b] else one for one in label]
     ids = {one: [row[0] for row, its in zip(rows, label) if its == one] for one in set(label)}
@@ -57,20 +59,37 @@ def test_no_link_is_lost_among_drifting_copies_in_crowded_buckets(spark, bands,
     assert bag(near_dedup.duplicate_classes(documents(spark, rows), similarity).collect()) == bag(expected)
 
 
+def test_copies_edited_just_too_much_meet_only_those_with_the_same_edits(spark, monkeypatch):
+    draw, original = random.Random(8), prose(4, 150)
+    outliers = [edited(original, 4, draw) for _ in range(60)]
+    mixtures = [" ".join(draw.choice(outliers).split()[:75] + draw.choice(outliers).split()[75:]) for _ in range(60)]
+    rows = list(enumerate([original, *outliers, *mixtures, *(edited(original, 1, draw) for _ in range(200))]))
+    compared, verified = [], near_dedup._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    assert bag(near_dedup.duplicate_classes(documents(spark, rows)).collect()) == bag(classes_by_brute_force(rows))
+    assert 0 < sum(compared[1:]) < compared[0]
+
+
 @pytest.mark.parametrize("spread", [0.2, 1.0, 3.0])
 def test_samples_agree_as_often_as_weighted_sets_are_similar(spread):
     draw = np.random.default_rng(0)
     elements = draw.integers(0, 2**64, 300, np.uint64)
     first = draw.uniform(1, 5, 300).astype(np.float32)
     second = first * np.exp(draw.uniform(-spread, spread, 300)).astype(np.float32)
-    agreement = np.mean(consistent_samples(elements, first, 8000) == consistent_samples(elements[20:], second[20:], 8000))
+    agree = consistent_samples(elements, first, 8000) == consistent_samples(elements[20:], second[20:], 8000)
     second[:20] = 0
-    assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.02)
+    assert agree.mean() == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.02)
 
 
 def test_one_row_of_each_class_stays_even_if_a_third_of_the_corpus_is_one_group(spark):
     draw, original = random.Random(9), prose(3, 400)
-    rows = [(n, edited(original, 1, draw)) for n in range(50)] + [(n, prose(n, 60)) for n in range(50, 130)] + odd_rows()
+    rows = [(n, edited(original, 1, draw)) for n in range(50)]
+    rows += [(n, prose(n, 60)) for n in range(50, 130)] + odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
     kept = near_dedup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
