@@ -20,7 +20,7 @@ NEIGHBOUR = ["neighbour_latitude", "neighbour_longitude"]
 NEIGHBOURS = 5
 # Halving 50 km this often gives cells under a metre, the unit that distances are rounded to.
 FINEST_LEVEL = 16
-LEVELS_PER_PASS = 4
+LEVELS_PER_PASS = 8
 FEW_POINTS = 32
 
 _AXES = "xyz"

@@ -77,7 +77,7 @@ def _where_equal(rows: DataFrame, **choices: str) -> DataFrame:
 def _fact_for(chosen_locations: DataFrame, data_dir: str) -> DataFrame:
     """Only the readings of the selected points and days are pivoted."""
     readings = STATION_READINGS.read(chosen_locations.sparkSession, data_dir)
-    return star.fact_table(station_hours(dashboards.at_selected_points(readings, chosen_locations)))
+    return star.fact_table(checkpoint(station_hours(dashboards.at_selected_points(readings, chosen_locations))))
 
 
 def list_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +120,10 @@ def city_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's point, AQI, colour and bubble size for every state and day that ``dashboard_requests`` asked for."""
     selections = dashboards.map_selections(DASHBOARD_REQUESTS.read(spark, data_dir))
-    locations = checkpoint(derived.locations(spark, data_dir).join(selections, "state", "left_semi"))
+    locations = checkpoint(derived.locations(spark, data_dir))
     chosen = fan_out_join(locations, selections, ["state"], spread_by=["location_pk"])
     hourly = star.city_hours(_fact_for(chosen, data_dir), locations)
-    # A point that two states share also brings part of a day that only one of them was asked for.
+    # A point that two states share also brings part of a day for the one that was not selected.
     daily = matching(star.city_days(hourly), selections.withColumnRenamed("selected_date", "measurement_date"))
     return dashboards.state_maps(daily, locations)
 

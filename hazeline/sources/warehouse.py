@@ -171,9 +171,9 @@ class Warehouse:
         """Add ``fresh`` rows to a dated table, and remove the rows on ``days`` that match any ``stale`` keys.
 
         Only folders that lose rows are rewritten, and their days are returned; others just gain
-        files. The rows that stay in them are written once, and then moved into place. All new files
-        are staged before the table is touched. If the job stops after that, `recover` finishes the
-        work, so call it before deriving ``fresh`` from the table itself.
+        files. The rows that stay in them are written once, unshuffled, and then moved into place.
+        All new files are staged before the table is touched. If the job stops after that, `recover`
+        finishes the work, so call it before deriving ``fresh`` from the table itself.
         """
         self.recover(table)
         if not days:
@@ -182,8 +182,8 @@ class Warehouse:
         losing = union_all(matching(self.read(table, days).withColumns(dated), keys) for keys in stale)
         folders = [row[0] for row in losing.select(table.folder).distinct().collect()]
         kept = reduce(not_matching, stale, self.read_folders(table, folders).withColumns(dated)).drop(DAY)
-        lots = {"kept": kept, _REPLACING: fresh.select(*kept.columns)}
-        self._stage(table, union_all(rows.withColumn(_LOT, F.lit(lot)) for lot, rows in lots.items()))
+        lots = {"kept": kept, _REPLACING: self._by_folder(table, fresh).select(*kept.columns)}
+        self._stage(table, union_all(rows.withColumn(_LOT, F.lit(lot)) for lot, rows in lots.items()), clustered=True)
         self._commit(table, folders)
         return sorted(set(map(day_of_folder, folders)))
 
@@ -271,14 +271,15 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("basePath", path)
         return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders))).selectExpr(*table.column_types)
 
+    def _by_folder(self, table: Table, rows: DataFrame, *outer: str) -> DataFrame:
+        """Hash folders into enough shares to rarely meet. Small shares are then merged, and a busy day's is split."""
+        shares = 4 * self.spark.sparkContext.defaultParallelism
+        return rows.withColumns(table.partitioning).hint("rebalance", shares, *outer, *table.partitioning)
+
     def _writer(self, table: Table, rows: DataFrame, clustered: bool, *outer: str) -> DataFrameWriter:
         rows = rows.selectExpr(*outer, *(f"CAST({name} AS {kind})" for name, kind in table.column_types.items()))
-        rows, split = rows.withColumns(table.partitioning), [*outer, *table.partitioning]
-        if not clustered:
-            # Folders are hashed into enough buckets to rarely share one. Rebalancing then merges
-            # small buckets and splits large ones, so a busy day gets many writers.
-            buckets = 4 * self.spark.sparkContext.defaultParallelism
-            rows = rows.hint("rebalance", buckets, *split)
+        rows = rows.withColumns(table.partitioning) if clustered else self._by_folder(table, rows, *outer)
+        split = [*outer, *table.partitioning]
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*split, table.sorted_by)
         return rows.write.format("parquet").option("parquet.block.size", table.row_group_mib << 20).partitionBy(*split)
