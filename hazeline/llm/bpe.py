@@ -8,6 +8,8 @@ their seam alone, and that join is associative, with the empty sequence as its u
 import heapq
 import struct
 from functools import cached_property
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ ship_with_tasks(__name__)
 
 Tokens = tuple[int, ...]
 
-_REMEMBERED = 150_000
+_REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 32
+_LONGEST_SCANNED = 64
 _DECODING_FAN_IN = 64
+_NO_RANK = 2**29
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -56,7 +61,9 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._known: dict[bytes, Tokens] = {}
+        self._halves: dict[bytes, Tokens] = {}
+        self._windows: dict[Tokens, Tokens] = {}
+        self._last_of_length: dict[int, tuple[bytes, Tokens]] = {}
 
     @cached_property
     def _tokens(self) -> list[bytes]:
@@ -71,13 +78,20 @@ class TreeEncoder:
             for match in map(str.encode, matches(word)):
                 ids += (self._ranks[match],) if match in self._ranks else self._reduce_halves(match)
             packed.append(struct.pack(f"<{len(ids)}I", *ids))
+        self._last_of_length.clear()
         return packed
 
     def reduce(self, data: bytes) -> Tokens:
         """The encoding of any bytes."""
-        tokens = self._known.get(data)
+        if len(data) > _LONGEST_REMEMBERED:
+            # In a long run of one character, all halves of one length are equal.
+            if self._last_of_length.get(len(data), (None,))[0] != data:
+                self._last_of_length[len(data)] = data, self._reduce_halves(data)
+            return self._last_of_length[len(data)][1]
+        tokens = self._halves.get(data)
         if tokens is None:
-            tokens = self._remember(data, self._reduce_halves(data) if len(data) > 2 else self._merge_by_rank(data))
+            tokens = self._reduce_halves(data) if len(data) > 2 else self._merge_by_rank(data)
+            _remember(self._halves, data, tokens)
         return tokens
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -92,8 +106,10 @@ class TreeEncoder:
         behind = ahead = 1
         while True:
             window = left[-behind:] + right[:ahead]
-            data = b"".join([self._tokens[token] for token in window])
-            mended = self._known.get(data) or self._remember(data, self._merge_by_rank(data))
+            mended = self._windows.get(window)
+            if mended is None:
+                mended = self._merge_by_rank(b"".join([self._tokens[token] for token in window]))
+                _remember(self._windows, window, mended)
             left_settled = mended[0] == window[0] or behind >= len(left)
             right_settled = mended[-1] == window[-1] or ahead >= len(right)
             if left_settled and right_settled:
@@ -105,28 +121,46 @@ class TreeEncoder:
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
-    def _remember(self, data: bytes, tokens: Tokens) -> Tokens:
-        if len(data) <= _LONGEST_REMEMBERED:
-            if len(self._known) >= _REMEMBERED:
-                self._known.clear()
-            self._known[data] = tokens
-        return tokens
-
     def _merge_by_rank(self, data: bytes) -> Tokens:
         """Encode a window: merge the neighbours whose union has the least rank, leftmost first, while any has one."""
-        size, ranks = len(data), self._ranks
-        end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
-        merges = [(ranks[data[at : at + 2]], at, at + 1, at + 2) for at in range(size - 1) if data[at : at + 2] in ranks]
-        heapq.heapify(merges)
-        while merges:
-            _, start, middle, end = heapq.heappop(merges)
-            if end_of[start] != middle or end_of[middle] != end:
-                continue
-            end_of[start], end_of[middle], start_of[end] = end, -1, start
-            for first, seam, last in ((start_of[start], start, end), (start, end, end_of[end])):
-                if first >= 0 and last <= size and data[first:last] in ranks:
-                    heapq.heappush(merges, (ranks[data[first:last]], first, seam, last))
-        return tuple([ranks[data[start : end_of[start]]] for start in range(size) if end_of[start] > 0])
+        merge = _merge_by_scanning if len(data) <= _LONGEST_SCANNED else _merge_by_heap
+        return tuple(map(self._ranks.__getitem__, merge(data, self._ranks)))
+
+
+def _merge_by_scanning(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    parts, rank = list(map(_SINGLE_BYTES.__getitem__, data)), ranks.get
+    unions = [*map(rank, map(add, parts, parts[1:]), repeat(_NO_RANK)), _NO_RANK]
+    while (least := min(unions)) != _NO_RANK:
+        at = unions.index(least)
+        merged = parts[at] = parts[at] + parts.pop(at + 1)
+        del unions[at]
+        if at:
+            unions[at - 1] = rank(parts[at - 1] + merged, _NO_RANK)
+        if at + 1 < len(parts):
+            unions[at] = rank(merged + parts[at + 1], _NO_RANK)
+    return parts
+
+
+def _merge_by_heap(data: bytes, ranks: dict[bytes, int]) -> list[bytes]:
+    """The same merges in n log n steps, for the long windows that a run of one character causes."""
+    size = len(data)
+    end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
+    merges = [(ranks[data[at : at + 2]], at, at + 1, at + 2) for at in range(size - 1) if data[at : at + 2] in ranks]
+    heapq.heapify(merges)
+    while merges:
+        _, start, middle, end = heapq.heappop(merges)
+        if end_of[start] != middle or end_of[middle] != end:
+            continue
+        end_of[start], end_of[middle], start_of[end] = end, -1, start
+        for first, seam, last in ((start_of[start], start, end), (start, end, end_of[end])):
+            if first >= 0 and last <= size and data[first:last] in ranks:
+                heapq.heappush(merges, (ranks[data[first:last]], first, seam, last))
+    return [data[start : end_of[start]] for start in range(size) if end_of[start] > 0]
+
+
+def _remember(known: dict, source: bytes | Tokens, tokens: Tokens) -> None:
+    if len(known) < _REMEMBERED and len(source) <= _LONGEST_REMEMBERED:
+        known[source] = source if source == tokens else tokens
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes | None]:
