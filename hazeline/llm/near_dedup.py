@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.sampling import uniform_hash
-from hazeline.llm.shingles import BLOCK_BYTES, shared_vectors, shingle_array
+from hazeline.llm.shingles import BLOCK_BYTES, PARITY_WORDS, shared_vectors, shingle_array
 from hazeline.llm.texts import text_digest, unused_name, whole_text
 from hazeline.llm.weighted_minhash import band_keys, consistent_samples, overlap
 from hazeline.operators.components import with_component
@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 # Weights are 32-bit floats; a similarity that equals the threshold must not fall short by rounding.
 _TOLERANCE = 1e-6
 _PIVOT_GROWTH = 32
-_MEMBER = ["node", "total", "shared", "usual", "unusual_holders"]
+_MEMBER = ["node", "total", "shared", "usual", "unusual_holders", "lightest", "parity"]
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def _links(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = scratch_table(vectors.select(*_MEMBER, "rarity", _buckets(similarity).alias("buckets")))
     members = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
-    typical = F.min(F.struct("rarity", "node", "total", "shared"))
+    typical = F.min(F.struct("rarity", *_MEMBER))
     pivots = members.groupBy("bucket").agg(typical.alias("pivot"), F.count("*").alias("size")).where("size > 1")
     members = scratch_table(with_group_values(members, pivots, ["bucket"]).where("node != pivot.node"))
     links = _verified(members, vectors, threshold)
@@ -165,13 +165,19 @@ def _with_outliers_apart(members: DataFrame, vectors: DataFrame, threshold: floa
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a member and a ``pivot`` that reach the threshold. Totals rule out most without their vectors."""
+    """The pairs of a member and a ``pivot`` that reach the threshold.
+
+    Vectors are fetched only where two exact bounds allow it. Texts have no more in common than the
+    lesser shared weight, and each bit in which their parities differ proves a shingle that only one has.
+    """
 
     def reaches_threshold(common: Column) -> Column:
         return common >= threshold * (F.col("both") - common)
 
     pairs = pairs.withColumn("both", F.col("total") + F.col("pivot.total"))
-    pairs = pairs.where(reaches_threshold(F.least("shared", "pivot.shared")))
+    differing = " + ".join(f"bit_count(parity[{word}] ^ pivot.parity[{word}])" for word in range(PARITY_WORDS))
+    by_parity = F.expr(f"(shared + pivot.shared - double({differing}) * least(lightest, pivot.lightest)) / 2")
+    pairs = pairs.where(reaches_threshold(F.least("shared", "pivot.shared", by_parity)))
     pairs = pairs.selectExpr("pivot.node AS src", "node AS dst", "both").distinct()
     for end in ("src", "dst"):
         of_end = vectors.selectExpr(f"node AS {end}", f"shingles AS {end}_set", f"weights AS {end}_weights")

@@ -25,6 +25,7 @@ from hazeline.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 4 * 2**20
+PARITY_WORDS = 8
 
 # A bucket's number implies the leading bits of a hash, so only the trailing bytes are sent.
 _SENT_BYTES = 6
@@ -33,7 +34,7 @@ _BYTES_PER_ROW = 32
 _UNUSUAL = 4
 _VECTORS = (
     "node bigint, digest binary, total double, shared double, usual double, rarity double,"
-    " shingles binary, weights binary, unusual binary, unusual_holders float"
+    " shingles binary, weights binary, unusual binary, unusual_holders float, lightest float, parity array<bigint>"
 )
 
 
@@ -55,7 +56,8 @@ def shared_vectors(
     ``node``, its ``total`` and ``shared`` weight, its mean weight per shingle as ``rarity``, and the
     shared ``shingles`` (sorted unsigned 64-bit hashes) with their ``weights`` (32-bit floats).
     Those far rarer than its others, as the edits in a copy are, are listed as ``unusual``, and each
-    is in ``unusual_holders`` documents at most. The rest weigh ``usual``.
+    is in ``unusual_holders`` documents at most. The rest weigh ``usual``. Each shared shingle flips
+    one bit of ``parity``, and none weighs less than ``lightest``.
     """
     cores = texts.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, math.ceil((text_bytes + documents * _BYTES_PER_ROW) / block_bytes))
@@ -158,6 +160,10 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, documents: int, min_s
     is_unusual = is_shared & (frequency * _UNUSUAL < typical_frequency[text])
     unusual_sizes, holders = np.bincount(text[is_unusual], minlength=len(block)), np.zeros(len(block), np.float32)
     np.maximum.at(holders, text[is_unusual], frequency[is_unusual])
+    lightest, parity = np.full(len(block), np.inf, np.float32), np.zeros(len(block) * PARITY_WORDS, np.int64)
+    np.minimum.at(lightest, text[is_shared], weights[is_shared])
+    word, bit = np.divmod(hashes[shingle[is_shared]].view(np.int64) % (64 * PARITY_WORDS), 64)
+    np.bitwise_xor.at(parity, text[is_shared] * PARITY_WORDS + word, 1 << bit)
     vectors = {
         "node": block["block"].to_numpy() << 32 | np.arange(len(block)),
         "digest": block["digest"],
@@ -169,6 +175,8 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, documents: int, min_s
         "weights": _packed(weights[is_shared], offsets_of(sizes)),
         "unusual": _packed(hashes[shingle[is_unusual]], offsets_of(unusual_sizes)),
         "unusual_holders": holders,
+        "lightest": lightest,
+        "parity": pa.FixedSizeListArray.from_arrays(parity, PARITY_WORDS).cast(pa.list_(pa.int64())),
     }
     return pa.table(vectors).filter((shared > 0) & (shared >= min_share * total))
 
