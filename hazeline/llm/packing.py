@@ -2,15 +2,18 @@
 
 import json
 import math
+import re
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +30,8 @@ FAN_IN = 8
 NEARLY_FULL = 0.995
 
 _WORDS_PER_CALL = 256
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_SPACE_IN_VOCABULARY = "Ġ"
 _PIECES = "piece int, start bigint, length bigint, ids binary"
 _PLACES = "item bigint, bin bigint, offset bigint, residual bigint, group bigint"
 
@@ -43,7 +48,8 @@ def token_pieces(
     """
     docs = docs.select(doc_id, whole_text(text).alias(unused_name(docs, "text")))
     schema = StructType([docs.schema[0], *StructType.fromDDL(_PIECES)])
-    return docs.mapInArrow(partial(_cut_pieces, Path(tokenizer_path).read_text("utf-8"), capacity, separator), schema)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(_SharedTokenizer(Path(tokenizer_path).read_text("utf-8")))
+    return docs.mapInArrow(partial(_cut_pieces, tokenizer, capacity, separator), schema)
 
 
 def pack(
@@ -147,15 +153,24 @@ def _pack_group(group: pa.Table, capacity: int, full_from: float, most_residuals
     return pa.table(places | {"residual": pa.array(fill, mask=stays), "group": group["group"]})
 
 
+class _SharedTokenizer:
+    """A Python worker keeps a broadcast from task to task, and with this one the words that it has encoded."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.Array]:
+        return _text_encoder(self._definition)
+
+
 def _cut_pieces(
-    definition: str, capacity: int, separator: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, capacity: int, separator: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode = None
     ending, nothing = (pa.scalar(ids, pa.large_binary()) for ids in (np.array(separator, ID_TYPE).tobytes(), b""))
     for rows in row_slices(batches):
-        encode = encode or _text_encoder(definition)
         doc_ids, texts = rows.columns
-        data, offsets = raw_bytes(pc.binary_join_element_wise(encode(texts), ending, nothing))
+        data, offsets = raw_bytes(pc.binary_join_element_wise(tokenizer.value.encode(texts), ending, nothing))
         totals = np.diff(offsets) // ID_TYPE.itemsize
         first_pieces = offsets_of(-(-totals // capacity))
         row = owners_of(first_pieces)
@@ -198,4 +213,12 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
         ends = (np.bincount(encoding.word_ids, minlength=len(some)).cumsum() * ID_TYPE.itemsize).tolist()
         return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
-    return list(chain.from_iterable(map(encode, batched(words, _WORDS_PER_CALL))))
+    def encode_plain(word: str) -> bytes:
+        tokens = merge(word.replace(" ", _SPACE_IN_VOCABULARY))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    # A word of ASCII letters needs no splitting, which is most of the tokenizer's work.
+    merge, is_plain = tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+    others = (word for word, plain in zip(words, is_plain) if not plain)
+    encoded = chain.from_iterable(map(encode, batched(others, _WORDS_PER_CALL)))
+    return [encode_plain(word) if plain else next(encoded) for word, plain in zip(words, is_plain)]
