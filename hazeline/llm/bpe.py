@@ -33,15 +33,22 @@ _NO_RANK = 2**29
 _SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", round_trip: bool = False) -> DataFrame:
     """Add ``ids``, each whole text's tokens as little-endian unsigned 32-bit integers, and ``n_tokens``.
 
     The ids equal those of the tiktoken library, without special tokens. A null or empty text has
     none. Rows are encoded one by one, so repeated rows stay repeated and an empty table stays empty.
-    Other columns pass through; columns with these two names are replaced.
+    With ``round_trip``, the ids are also decoded as by `decode`, without a second Python worker per
+    task. Other columns pass through; columns with the names of the results are replaced.
     """
-    encoder = WordwiseEncoder(TreeEncoder(read_ranks(ranks_path)).encode_words)
-    encoded = with_fields(docs, whole_text(text), "ids binary", lambda texts: {"ids": encoder(texts)})
+    ranks = read_ranks(ranks_path)
+    encoder, tokens = WordwiseEncoder(TreeEncoder(ranks).encode_words), _token_array(ranks)
+
+    def compute(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = encoder(texts)
+        return {"ids": ids, "decoded": _decode_up_tree(ids, tokens)} if round_trip else {"ids": ids}
+
+    encoded = with_fields(docs, whole_text(text), "ids binary, decoded binary" if round_trip else "ids binary", compute)
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint"))
 
 
@@ -51,7 +58,7 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     Null ids give no bytes. The result is null where the value is no whole number of ids, or holds
     one that the vocabulary lacks.
     """
-    tokens = pa.array(_tokens_by_id(read_ranks(ranks_path)), pa.large_binary())
+    tokens = _token_array(read_ranks(ranks_path))
     packed = F.coalesce(ids, F.lit(b""))
     return with_fields(rows, packed, "decoded binary", lambda values: {"decoded": _decode_up_tree(values, tokens)})
 
@@ -164,12 +171,17 @@ def _remember(known: dict, source: bytes | Tokens, tokens: Tokens) -> None:
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> list[bytes | None]:
-    tokens = [None] * (max(ranks.values()) + 2)
+    tokens = [None] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
     return tokens
 
 
+def _token_array(ranks: dict[bytes, int]) -> pa.Array:
+    """It ends in a null, which stands for every id beyond the vocabulary."""
+    return pa.array([*_tokens_by_id(ranks), None], pa.large_binary())
+
+
 def _decode_up_tree(packed: pa.Array, tokens: pa.Array) -> pa.Array:
     data, offsets = raw_bytes(packed)
     is_valid = np.diff(offsets) % ID_TYPE.itemsize == 0

@@ -52,10 +52,9 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of what they decode to."""
-    ranks = tokenizer_file(RANKS_FILE, tokenizer_dir)
-    encoded = bpe.encode(_documents(spark, data_dir), ranks).select("doc_id", "n_tokens", "ids")
+    encoded = bpe.encode(_documents(spark, data_dir), tokenizer_file(RANKS_FILE, tokenizer_dir), round_trip=True)
     checksums = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
-    return bpe.decode(encoded, ranks).select("doc_id", "n_tokens", *checksums)
+    return encoded.select("doc_id", "n_tokens", *checksums)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
