@@ -15,6 +15,7 @@ ship_with_tasks(__name__)
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 SLICE_BYTES = 2 * 2**20
+SMALL_SCAN_BYTES_PER_CORE = 8 * 2**20
 
 
 def whole_text(column: Column | str) -> Column:
@@ -30,10 +31,16 @@ def text_digest(column: Column | str) -> Column:
 def on_all_cores(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Deal out a small scan of a few files, which may have just one row group each. A large scan is left unshuffled."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    is_small = docs.rdd.getNumPartitions() <= cores and len(docs.inputFiles()) < cores
+    is_small = _scanned_bytes(docs) <= cores * SMALL_SCAN_BYTES_PER_CORE and len(docs.inputFiles()) < cores
     return docs.repartition(cores, key) if is_small else docs
 
 
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` come from. Spark takes one of unknown size to be huge."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(number).stats().sizeInBytes())) for number in range(scans.size()))
+
+
 def with_fields(
     rows: DataFrame,
     source: Column,
