@@ -1,4 +1,8 @@
-"""Chat transcripts from threads in which replies quote what they answer, as in mail and forums."""
+"""Chat transcripts from threads in which replies quote what they answer, as in mail and forums.
+
+Messages are parsed where they lie. Ordering, linking and branching then work on numbers and
+hashes, and the texts are fetched only to be rendered.
+"""
 
 import re
 from collections.abc import Iterator
@@ -26,10 +30,18 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb\b.{0,80}|a écrit|esc
 _CODE_FENCE = re.compile(r"[ \t]*(?:```|~~~)")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s|(?<=[。！？])|\n[ \t\r]*\n")
 _WORD = re.compile(r"\w+")
-_PARSED = "body string, own array<bigint>, quotes array<struct<level: int, passage: bigint, words: int>>"
+_PARSED = "text string, own array<bigint>, quotes array<struct<level: int, passage: bigint, words: int>>"
 _QUOTE = pa.struct({"level": pa.int32(), "passage": pa.int64(), "words": pa.int32()})
 
 
+def transcripts(
+    messages: DataFrame, template: str = TEMPLATE, messages_per_part: int = MESSAGES_PER_PART, **columns: str
+) -> DataFrame:
+    """The `reply_chains` of `link_replies`, which ``columns`` are passed to, without moving the texts in between."""
+    parsed = _parsed(messages, **columns)
+    return _rendered(parsed, _steps(scratch_table(_links(parsed)), messages_per_part), template)
+
+
 def link_replies(
     messages: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
 ) -> DataFrame:
@@ -41,60 +53,79 @@ def link_replies(
     conversation that said it. The parent is the earlier message with the most words quoted at the
     shallowest level, then the latest. Without any, it is the message before, and the level is null.
 
-    Repeated rows are one message. Turns that tie go by role and text, and null turns last. A null
-    ``conv_id`` is a conversation like any other, and a null text is empty. Lines in fenced code are
-    no quotes. Other columns are ignored, and an empty table gives no rows.
+    Repeated rows are one message. Turns that tie go by role and the text's hash, and null turns last.
+    A null ``conv_id`` is a conversation like any other, and a null text is empty. Lines in fenced
+    code are no quotes. Other columns are ignored, and an empty table gives no rows.
     """
+    parsed = _parsed(messages, conv_id, turn, role, text)
+    linked = parsed.join(_links(parsed).drop("conv_id"), "node")
+    return linked.select("conv_id", "turn", "role", "text", "position", "parent", "quote_level")
+
+
+def reply_chains(linked: DataFrame, template: str = TEMPLATE, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """Cut the trees of `link_replies` into chains in which each message answers the one before, and render them.
+
+    A message's first reply continues its chain. Each further reply starts a ``branch``, named by
+    its own position, which opens with the message that it answers. A chain comes in one row for each
+    ``part`` of ``messages_per_part``, with its ``messages`` (turn, role, content) and their ``text``
+    in the ``template``, which takes a role and a content. A null role is rendered as the user's.
+    """
+    linked = scratch_table(linked.withColumn("node", F.monotonically_increasing_id()))
+    return _rendered(linked, _steps(linked, messages_per_part), template)
+
+
+def _parsed(
+    messages: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text"
+) -> DataFrame:
+    """Every row with a unique ``node``, its text without quotes, and the hashes of its own and its quoted passages."""
     named = {"conv_id": F.col(conv_id), "turn": F.col(turn), "role": F.col(role), "text": whole_text(text)}
-    rows = messages.select(*(column.alias(name) for name, column in named.items())).distinct()
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    parsed = scratch_table(with_fields(numbered(rows, ["conv_id"], order), F.col("text"), _PARSED, _parse).drop("text"))
+    rows = messages.select(*(column.alias(name) for name, column in named.items()))
+    rows = with_fields(rows.withColumn("digest", F.xxhash64("text")), F.col("text"), _PARSED, _parse)
+    return scratch_table(rows.withColumn("node", F.monotonically_increasing_id()))
 
-    passages = parsed.select("conv_id", F.explode("own").alias("passage"), "position")
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """The position and the parent of one ``node`` of each distinct message."""
+    distinct = parsed.groupBy("conv_id", "turn", "role", "digest").agg(F.min("node").alias("node"))
+    places = numbered(distinct, ["conv_id"], [F.asc_nulls_last("turn"), "role", "digest"])
+    places = scratch_table(places.select("node", "conv_id", "position"))
+    placed = parsed.drop("conv_id").join(places, "node")
+
+    passages = placed.select("conv_id", F.explode("own").alias("passage"), "position")
     originals = passages.groupBy("conv_id", "passage").agg(F.min("position").alias("parent"))
-    quotes = parsed.select("conv_id", "position", F.inline("quotes"))
+    quotes = placed.select("node", "conv_id", "position", F.inline("quotes"))
     parents = (
         with_group_values(quotes, originals, ["conv_id", "passage"])
         .where("parent < position")
-        .groupBy("conv_id", "position", "level", "parent")
+        .groupBy("node", "level", "parent")
         .agg(F.sum("words").alias("words"))
-        .groupBy("conv_id", "position")
+        .groupBy("node")
         .agg(F.expr("max(struct(-level AS nearness, words, parent)) AS best"))
     )
-    return join_null_safe(parsed, parents, ["conv_id", "position"], "left").selectExpr(
-        "conv_id",
-        "turn",
-        "role",
-        "body AS text",
-        "position",
-        "coalesce(best.parent, nullif(position - 1, 0)) AS parent",
-        "-best.nearness AS quote_level",
+    return places.join(parents, "node", "left").selectExpr(
+        *places.columns, "coalesce(best.parent, nullif(position - 1, 0)) AS parent", "-best.nearness AS quote_level"
     )
 
 
-def reply_chains(linked: DataFrame, template: str = TEMPLATE, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
-    """Cut the trees of `link_replies` into chains in which each message answers the one before, and render them.
+def _steps(links: DataFrame, messages_per_part: int) -> DataFrame:
+    """Where each ``node`` is rendered: in its own chain, and again at the start of each branch that answers it."""
+    places = links.select("conv_id", "position", "parent", "node")
+    branched = places.join(scratch_table(_branches(places)), "node", "left").fillna({"branch": 1})
+    answered = branched.where("branch = position AND branch > 1").selectExpr("conv_id", "branch", "parent AS position")
+    openings = join_null_safe(answered, places, ["conv_id", "position"])
+    steps = branched.unionByName(openings).selectExpr("node", "conv_id", "branch", "position AS message")
+    steps = numbered(steps, ["conv_id", "branch"], ["message"])
+    return steps.selectExpr("node", "branch", f"(position - 1) DIV {messages_per_part} AS part", "position")
 
-    A message's first reply continues its chain. Each further reply starts a ``branch``, named by
-    its own position, which opens with the message that it answers. A chain comes in one row for each
-    ``part`` of ``messages_per_part``, with its ``messages`` (turn, role, content) and their ``text``
-    in the ``template``, which takes a role and a content. A null role is rendered as the user's.
-    """
-    linked = scratch_table(linked.withColumn("node", F.monotonically_increasing_id()))
-    places = linked.select("conv_id", "position", "parent", "node")
-    places = places.join(_branches(places), "node", "left").fillna({"branch": 1})
-    openings = places.where("branch = position AND branch > 1").withColumn("position", F.col("parent"))
-    places = places.unionByName(openings).selectExpr("conv_id", "branch", "position AS message")
-    steps = numbered(scratch_table(places), ["conv_id", "branch"], ["message"]).selectExpr(
-        "conv_id", "branch", f"(position - 1) DIV {messages_per_part} AS part", "message AS position"
-    )
 
+def _rendered(messages: DataFrame, steps: DataFrame, template: str) -> DataFrame:
     def rendered(message: Column) -> Column:
         return F.format_string(template, F.coalesce(message.role, F.lit(UNKNOWN_ROLE)), message.content)
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "role", F.col("text").alias("content"))))
     return (
-        join_null_safe(linked, steps, ["conv_id", "position"])
+        messages.select("node", "conv_id", "turn", "role", "text")
+        .join(scratch_table(steps), "node")
         .groupBy("conv_id", "branch", "part")
         .agg(F.transform(in_order, lambda message: message.dropFields("position")).alias("messages"))
         .withColumn("text", F.array_join(F.transform("messages", rendered), ""))
@@ -144,7 +175,7 @@ def _parse(texts: pa.Array) -> dict[str, pa.Array]:
         own.append([passage for level, passage, _ in passages if not level])
         quotes.append([quote for quote in passages if quote[0]])
     return {
-        "body": pa.array(bodies, pa.string()),
+        "text": pa.array(bodies, pa.string()),
         "own": pa.array(own, pa.list_(pa.int64())),
         "quotes": pa.array(quotes, pa.list_(_QUOTE)),
     }

@@ -107,7 +107,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as rendered chains of replies, without quotes."""
-    return chat.reply_chains(chat.link_replies(CONVERSATIONS.read(spark, data_dir)))
+    return chat.transcripts(CONVERSATIONS.read(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

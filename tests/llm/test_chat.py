@@ -39,6 +39,8 @@ def test_replies_link_to_what_they_quote_at_the_shallowest_level(spark):
         (2, 1, 0, [0]),
     ]
     assert "eve: Hello|" in [row.text for row in chains]
+    renamed = messages(spark, rows).withColumnRenamed("text", "node")
+    assert sorted(chat.transcripts(renamed, "%s: %s|", messages_per_part=3, text="node").collect()) == sorted(chains)
 
 
 def test_without_quotes_the_job_renders_the_turns_in_order(spark, corpus_dir):
@@ -50,7 +52,7 @@ def test_without_quotes_the_job_renders_the_turns_in_order(spark, corpus_dir):
 
 def test_a_conversation_with_most_of_the_rows_comes_in_bounded_parts(spark):
     rows = [(1, turn, "user", f"> Note {max(turn - 2, 0)}.\nNote {turn}. Thanks!") for turn in range(2000)]
-    chains = chat.reply_chains(chat.link_replies(messages(spark, rows))).orderBy("branch", "part").collect()
+    chains = chat.transcripts(messages(spark, rows)).orderBy("branch", "part").collect()
     assert max(len(row.messages) for row in chains) == chat.MESSAGES_PER_PART
     assert [message.turn for row in chains for message in row.messages] == [0, *range(1, 2000, 2), *range(0, 2000, 2)]
 
@@ -58,7 +60,7 @@ def test_a_conversation_with_most_of_the_rows_comes_in_bounded_parts(spark):
 def test_odd_rows_keep_a_defined_order(spark):
     rows = [(None, turn, None, text) for turn, text in enumerate(ODD_TEXTS)]
     rows += [(5, None, "a", "last"), (5, 1, "b", "tied"), (5, 2, "a", "> tied")] + [(5, 1, "a", "tied")] * 2
-    chains = chat.reply_chains(chat.link_replies(messages(spark, rows)), "%s:%s;")
+    chains = chat.transcripts(messages(spark, rows), "%s:%s;")
     without_id = "".join(f"user:{text or ''};" for text in ODD_TEXTS)
     expected = [(None, without_id), (5, "a:tied;b:tied;"), (5, "a:tied;a:;a:last;")]
     assert bag(chains.select("conv_id", "text").collect()) == bag(expected)
@@ -66,3 +68,4 @@ def test_odd_rows_keep_a_defined_order(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert chat.reply_chains(chat.link_replies(messages(spark, []))).count() == 0
+    assert chat.transcripts(messages(spark, [])).count() == 0
