@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.texts import concatenated, offsets_of, owners_of, raw_bytes, whole_text, with_fields
-from hazeline.llm.vocabulary import ID_TYPE, SPLIT_PATTERN, WordwiseEncoder, read_ranks
+from hazeline.llm.vocabulary import ID_TYPE, SPLIT_PATTERN, WordwiseEncoder, read_ranks, recent_characters
 from hazeline.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,6 +31,7 @@ _LONGEST_SCANNED = 64
 _DECODING_FAN_IN = 64
 _NO_RANK = 2**29
 _SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+_SPLITTER = regex.compile(SPLIT_PATTERN)
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", round_trip: bool = False) -> DataFrame:
@@ -68,6 +69,7 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
+        self._recent = recent_characters()
         self._halves: dict[bytes, Tokens] = {}
         self._windows: dict[Tokens, Tokens] = {}
         self._last_of_length: dict[int, tuple[bytes, Tokens]] = {}
@@ -78,11 +80,10 @@ class TreeEncoder:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Packed ids for each string. No token crosses from one match to the next, so those seams need no mending."""
-        matches = regex.compile(SPLIT_PATTERN).findall
         packed = []
         for word in words:
             ids = []
-            for match in map(str.encode, matches(word)):
+            for match in map(str.encode, self._matches(word)):
                 ids += (self._ranks[match],) if match in self._ranks else self._reduce_halves(match)
             packed.append(struct.pack(f"<{len(ids)}I", *ids))
         self._last_of_length.clear()
@@ -124,6 +125,12 @@ class TreeEncoder:
             behind *= 1 if left_settled else 2
             ahead *= 1 if right_settled else 2
 
+    def _matches(self, word: str) -> list[str]:
+        if self._recent.isdisjoint(word):
+            return _SPLITTER.findall(word)
+        as_symbols = "".join("#" if character in self._recent else character for character in word)
+        return [word[match.start() : match.end()] for match in _SPLITTER.finditer(as_symbols)]
+
     def _reduce_halves(self, data: bytes) -> Tokens:
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))

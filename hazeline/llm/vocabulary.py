@@ -3,11 +3,15 @@
 import base64
 import os
 import string
+import sys
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +28,7 @@ CACHED_WORDS = 400_000
 # The bytes with which a white-space character can end in UTF-8.
 _WHITESPACE_TAILS = bytes(chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace())
 _LONGEST_CACHED_WORD = 64
+_NEITHER_LETTER_NOR_DIGIT = r"[^\p{L}\p{N}]"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -40,6 +45,17 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def recent_characters() -> frozenset[str]:
+    """The letters and digits that are newer than tiktoken's Unicode tables, and so are symbols in its patterns."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    letters_and_digits = regex.sub(_NEITHER_LETTER_NOR_DIGIT + "+", "", everything)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # Without merges, an encoding is just the bytes that its pattern matches.
+    sieve = tiktoken.Encoding("", pat_str=_NEITHER_LETTER_NOR_DIGIT, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(bytes(sieve.encode_ordinary(letters_and_digits)).decode())
+
+
 def id_array(ids: Column) -> Column:
     """Unpack token ids, which all operators store as little-endian unsigned 32-bit integers, into an array."""
     numbers = F.regexp_extract_all(F.hex(ids), F.lit(".{8}"), 0)

@@ -1,8 +1,10 @@
 import hashlib
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +17,7 @@ from tests.llm.corpora import bag, documents, with_clashing_columns
 RANKS_PATH = tokenizer_file(jobs.RANKS_FILE)
 RANKS = read_ranks(RANKS_PATH)
 TRICKY = st.lists(st.sampled_from([*" \n\t\x1c\x85  '.-=01aestéß日😀", "  ", "'ll", "'re", "the", "ing"])).map("".join)
-ANY_SCRIPT = st.text(st.characters(max_codepoint=0x3100, exclude_categories=["Cn"]))
+ANY_SCRIPT = st.text(st.characters(max_codepoint=0x3100) | st.characters(codec="utf-8"))
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,12 @@ def test_joining_is_a_monoid_that_gives_the_plain_encoding_for_any_ranks(merges,
     assert tree.join((), first) == tree.join(first, ()) == first
 
 
+def test_the_newest_letters_and_digits_split_as_in_tiktoken(library, encoder):
+    unassigned = "".join(chr(code) for code in range(0x40000) if unicodedata.category(chr(code)) == "Cn")
+    text = "".join(f" a{new}'s 1{new}.{new}'ll" for new in regex.findall(r"[\p{L}\p{N}]", unassigned)[::7])
+    assert np.frombuffer(encoder(pa.array([text]))[0].as_py(), "<u4").tolist() == library.encode_ordinary(text)
+
+
 def test_a_seam_can_change_tokens_arbitrarily_far_away():
     tree = bpe.TreeEncoder({b"a": 0, b"aa": 1})
     assert tree.join(tree.reduce(b"a"), tree.reduce(b"a" * 1001)) == (1,) * 501
