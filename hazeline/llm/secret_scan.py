@@ -52,6 +52,7 @@ EXAMPLE_REPOSITORIES = 5
 # Words and runs by which authors mark a value as a stand-in.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxxx|1234567|0000000"
 _MIN_DISTINCT_CHARACTERS = 6
+_PAGE_LENGTH = 1024
 _FINDING = ["start", "priority", "end", "value_start", "kind", "is_base", "repositories", "owners", "verdict"]
 
 
@@ -101,23 +102,11 @@ def redact_secrets(
     found = unused_name(docs, "found")
     matched = _matched_rows(docs, repository, owner, repository, text)
     findings = _findings_by_text(matched, example_owners, example_repositories)
-    values = F.sort_array(F.transform("findings", lambda finding: F.struct(finding.value_start, finding.end)))
-    findings = findings.select(F.struct("digest", values.alias("values")).alias(found))
+    starts, ends = F.sort_array("findings.value_start").alias("starts"), F.sort_array("findings.end").alias("ends")
+    findings = findings.select(F.struct("digest", starts, ends).alias(found))
     joined = docs.join(findings, text_digest(text) == F.col(found)["digest"], "left")
-
-    def replace_value(done: Column, value: Column) -> Column:
-        before = F.substring(whole_text(text), done.end + 1, value.value_start - done.end)
-        addition = F.when(value.value_start >= done.end, F.concat(before, F.lit(replacement))).otherwise("")
-        return F.struct(F.concat(done.text, addition).alias("text"), F.greatest(done.end, value.end).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    redacted = F.aggregate(
-        F.col(found)["values"],
-        nothing,
-        replace_value,
-        lambda done: F.concat(done.text, F.substr(whole_text(text), done.end + 1)),
-    )
-    return joined.withColumn(text, F.coalesce(redacted, text)).drop(found)
+    redacted = _with_spans_replaced(whole_text(text), F.col(found)["starts"], F.col(found)["ends"], replacement)
+    return joined.withColumn(text, F.when(F.isnull(found), F.col(text)).otherwise(redacted)).drop(found)
 
 
 def span_list(findings: Column) -> Column:
@@ -125,6 +114,27 @@ def span_list(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
 
 
+def _with_spans_replaced(text: Column, starts: Column, ends: Column, replacement: str) -> Column:
+    """With starts and ends each sorted, text stays wherever a start does not precede the end before it.
+
+    Finding a code point takes a scan from the start of a string, so the text is first cut into
+    pages. The work is thus linear, however many spans a long text has.
+    """
+
+    def replaced(pages: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = (F.floor(offset / _PAGE_LENGTH).cast("int") for offset in (start, end))
+            window = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substring(window, start % _PAGE_LENGTH + 1, end - start)
+
+        kept_from, kept_to = F.array_prepend(ends, 0), F.array_append(starts, F.length(text))
+        kept = F.zip_with(kept_from, kept_to, lambda start, end: F.when(start <= end, between(start, end)))
+        return F.array_join(kept, replacement)
+
+    # Passed through an array of one element, so that the pages are cut only once.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}+"), 0)), replaced)[0]
+
+
 def _matched_rows(docs: DataFrame, repository: str, owner: str, doc_id: str, text: str) -> DataFrame:
     """The one pass over the texts. Spark's patterns give no offsets, so each match notes the gap before it."""
     rows = docs.select(
