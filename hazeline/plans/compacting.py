@@ -1,6 +1,6 @@
 """Merging the small files that hourly loads leave in the long readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import hour_number
@@ -28,17 +28,26 @@ def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> list[st
     candidates = _folders_with_small_files(warehouse, sorted(warehouse.partitions(CLEAN_READINGS))[:-1])
     if not candidates:
         return []
-    needs = key_set(
-        _with_file(warehouse.read_folders(CLEAN_READINGS, candidates))
+    needs = checkpoint(
+        warehouse.read_placed(CLEAN_READINGS, candidates)
+        .withColumn("file", F.input_file_name())
+        .groupBy(*_FEED_DAY, BUCKET, "file")
+        .count()
         .groupBy(CLEAN_READINGS.folder.alias("folder"), *_FEED_DAY)
-        .agg(F.count_distinct("file").alias("files"), F.ceil(F.count("*") / rows_per_file).alias("needed"))
+        .agg(F.count("*").alias("files"), (F.sum("count") / rows_per_file).alias("fills"))
     )
-    crowded = sorted(row.folder for row in needs.where("files > needed").select("folder").distinct().collect())
+    crowded = sorted(row.folder for row in needs.where("files > ceil(fills)").select("folder").distinct().collect())
 
     def into_few_files(readings: DataFrame) -> DataFrame:
-        piece = F.pmod(F.xxhash64(*readings.columns), "needed")
+        # A folder too large for one file is divided by feed, and only a feed too large for one by row.
+        cuts = key_set(
+            needs.withColumn("shares", F.ceil(F.sum("fills").over(Window.partitionBy("folder"))))
+            .groupBy(*_FEED_DAY)
+            .agg(F.max("shares").alias("shares"), F.ceil(F.sum("fills")).alias("pieces"))
+        )
+        share, piece = F.pmod(F.xxhash64("feed"), "shares"), F.pmod(F.xxhash64(*readings.columns), "pieces")
         dated = readings.withColumn(DAY, F.to_date("index_record_ts"))
-        return dated.join(needs, _FEED_DAY).repartition("folder", piece)
+        return dated.join(cuts, _FEED_DAY).repartition(*CLEAN_READINGS.partitioning.values(), share, piece)
 
     if crowded:
         warehouse.rearrange(CLEAN_READINGS, crowded, into_few_files)

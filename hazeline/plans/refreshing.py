@@ -2,7 +2,7 @@
 
 The result always equals a full rebuild, but only the affected snapshot times and cities are
 computed. New hours are appended, and a correction rewrites only the days it changes, and of the
-long readings only its own feed's. A step that stopped anywhere can simply be run again.
+long readings only the files that hold its snapshot. A step that stopped anywhere can simply be run again.
 """
 
 from collections.abc import Callable

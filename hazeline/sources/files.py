@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -34,15 +36,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def move_files(spark: SparkSession, source: str, target: str, prefix: str = "") -> None:
-    """Move the files of one folder into another, with a ``prefix`` to their names, unless such a name is taken."""
-    make_folder(spark, target)
-    taken = set(child_names(spark, target))
-    for name in child_names(spark, source):
-        file_system, location = _locate(spark, f"{source}/{name}")
-        _, destination = _locate(spark, f"{target}/{prefix}{name}")
-        if prefix + name not in taken and not file_system.rename(location, destination):
-            raise OSError(f"Could not move {name} from {source} to {target}.")
+def move_files(spark: SparkSession, source: str, target: str, prefix: str = "", only: Collection[str] = ()) -> None:
+    """Move the files of one folder into another, with a ``prefix`` to their names, unless such a name is taken.
+
+    ``only`` may name the files to move. Where it comes to the same, the folder is moved as a whole.
+    """
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if prefix or only or file_system.exists(destination):
+        file_system.mkdirs(destination)
+        taken, present = set(child_names(spark, target)), set(child_names(spark, source))
+        names = [name for name in present.intersection(only or present) if prefix + name not in taken]
+        moves = [(origin.suffix(f"/{name}"), destination.suffix(f"/{prefix}{name}")) for name in names]
+    else:
+        file_system.mkdirs(destination.getParent())
+        moves = [(origin, destination)]
+    for old, new in moves:
+        if not file_system.rename(old, new):
+            raise OSError(f"Could not move {old} to {new}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

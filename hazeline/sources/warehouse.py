@@ -3,26 +3,32 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazeline.operators.joins import matching, not_matching, union_all
+from hazeline.operators.joins import join_null_safe, key_set, matching, not_matching, union_all
 from hazeline.runtime import scratch_folder
 from hazeline.sources import files
 
 DAY = "snapshot_date"
 BUCKET = "bucket"
-BUCKETS = 1024
+# Every load leaves a file in each bucket, and a file costs about as much time as thousands of rows.
+BUCKETS = 4
+ROWS_PER_TASK = 1_000_000
 
 # Staged rows lie in lots, whose files are moved into the table. The lot named here also clears the way for the others.
 _LOT = "lot"
 _REPLACING = "replacing"
+# The files of these lots keep their names: one is always staged alone, the other comes from the table.
+_ADDED, _SPARED = "added", "spared"
 _MOVERS = 16
 
 
@@ -63,8 +69,12 @@ class Table:
 
     @property
     def folder(self) -> Column:
-        """The folder of a dated table's row, relative to the table."""
-        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), value) for name, value in self.partitioning.items()))
+        """The folder in which a row of `Warehouse.read_placed` lies, relative to the table."""
+        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in self.partitioning))
+
+    def place_of(self, uri: str) -> tuple[str, str]:
+        """The `folder` and the name of one of the table's files."""
+        return posixpath.split(unquote("/".join(uri.split("/")[-1 - len(self.partitioning) :])))
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
@@ -113,13 +123,17 @@ class Warehouse:
         """Read a table with its declared schema; a missing one is empty. Other partitions aren't even listed."""
         if partitions is None:
             return self.read_folders(table, [""] if self.exists(table) else [])
-        present = {str(value) for value in partitions}.intersection(self.partitions(table))
-        return self.read_folders(table, [f"{table.partition_column}={value}" for value in present])
+        return self.read_folders(table, self._present(table, partitions))
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        """Read existing folders of a table, each named as by `Table.folder`."""
+        """Read existing folders of a table, each named as by `Table.folder`, or single files in them."""
         return self._read(self.path(table), table, folders)
 
+    def read_placed(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """Like `read_folders`, with a dated table's partition columns as stored, however many buckets it had then."""
+        placed = replace(table, schema=f"{table.schema}, {DAY} date" + (f", {BUCKET} int" if table.bucketed_by else ""))
+        return self.read_folders(placed, folders)
+
     def require(self, table: Table) -> DataFrame:
         """Like `read`, but a missing table is an error."""
         if not self.exists(table):
@@ -152,10 +166,19 @@ class Warehouse:
         """Add rows. Unlike `upsert`, this can stop halfway, so the caller must be able to redo it."""
         self._writer(table, rows, clustered=False).save(self.path(table), mode="append")
 
-    def append_in_lots(self, table: Table, rows: DataFrame, lot: Column) -> None:
-        """Add rows as safely as `upsert`, and so that rows with different values of ``lot`` never share a file."""
+    def append_in_lots(self, table: Table, rows: DataFrame, lot: Column, rows_per_task: int = ROWS_PER_TASK) -> None:
+        """Add rows as safely as `upsert`, and so that rows with different values of ``lot`` never share a file.
+
+        Each lot is written by tasks of its own, as many as its size calls for, so all are staged in the same folders.
+        """
         self.recover(table)
-        self._stage(table, rows.withColumn(_LOT, lot))
+        rows = rows.withColumn(_LOT, lot)
+        sizes = rows.groupBy(_LOT).agg(F.ceil(F.count("*") / rows_per_task).alias("_tasks"))
+        lots = key_set(sizes.withColumn("_end", F.sum("_tasks").over(Window.orderBy(_LOT))))
+        task = F.col("_end") - 1 - F.pmod(F.xxhash64(*rows.columns), "_tasks")
+        tasks = lots.select(F.max("_end")).first()[0] or 1
+        dealt = join_null_safe(rows, lots, [_LOT]).withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+        self._stage(table, dealt.withColumn(_LOT, F.lit(_ADDED)), clustered=True)
         self._commit(table, [])
 
     def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -170,21 +193,28 @@ class Warehouse:
     def upsert(self, table: Table, fresh: DataFrame, stale: Sequence[DataFrame], days: Collection[date]) -> list[date]:
         """Add ``fresh`` rows to a dated table, and remove the rows on ``days`` that match any ``stale`` keys.
 
-        Only folders that lose rows are rewritten, and their days are returned; others just gain
-        files. The rows that stay in them are written once, unshuffled, and then moved into place.
+        Only files that lose rows are rewritten, and their days are returned; other days just gain
+        files. The rows that stay are written once, unshuffled, and then moved into place.
         All new files are staged before the table is touched. If the job stops after that, `recover`
         finishes the work, so call it before deriving ``fresh`` from the table itself.
         """
         self.recover(table)
         if not days:
             return []
-        dated = {DAY: F.to_date(table.dated_by)}
-        losing = union_all(matching(self.read(table, days).withColumns(dated), keys) for keys in stale)
-        folders = [row[0] for row in losing.select(table.folder).distinct().collect()]
-        kept = reduce(not_matching, stale, self.read_folders(table, folders).withColumns(dated)).drop(DAY)
+        stored = self.read_placed(table, self._present(table, days))
+        filed = stored.withColumn("_file", F.input_file_name())
+        found = union_all(matching(filed, keys) for keys in stale).select("_file").distinct().collect()
+        losing = {table.place_of(row[0]) for row in found}
+        folders = {folder for folder, _ in losing}
+        spared = defaultdict(list)
+        for folder, name in set(map(table.place_of, stored.inputFiles())) - losing:
+            if folder in folders:
+                spared[folder].append(name)
+        changing = self.read_placed(table, {f"{at}/{name}" if at in spared else at for at, name in losing})
+        kept = reduce(not_matching, stale, changing).drop(*table.partitioning)
         lots = {"kept": kept, _REPLACING: self._by_folder(table, fresh).select(*kept.columns)}
         self._stage(table, union_all(rows.withColumn(_LOT, F.lit(lot)) for lot, rows in lots.items()), clustered=True)
-        self._commit(table, folders)
+        self._commit(table, folders, spared)
         return sorted(set(map(day_of_folder, folders)))
 
     def rearrange(self, table: Table, folders: Collection[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
@@ -206,10 +236,15 @@ class Warehouse:
         if pending is None:
             return
         rewritten, path = set(pending["rewritten"]), self.path(table)
+        uncleared = rewritten and self.note(_cleared_note(table)) != pending["id"]
+        if uncleared:
+            # Files that lose no rows wait outside their folder while it is overwritten, and then return.
+            for folder, names in pending.get("spared", {}).items():
+                files.move_files(self.spark, f"{path}/{folder}", f"{self._lot(table, _SPARED)}/{folder}", "", names)
         lots = [name.partition("=")[2] for name in files.child_names(self.spark, self._staging(table)) if "=" in name]
         staged = {(lot, folder) for lot in lots for folder in self._folders_in(self._lot(table, lot), table)}
         replacing = {folder for folder in rewritten if (_REPLACING, folder) in staged}
-        if rewritten and self.note(_cleared_note(table)) != pending["id"]:
+        if uncleared:
             rows = self._read(self._lot(table, _REPLACING), table, replacing)
             self.replace_partitions(table, rows, clustered=True)
             # Dynamic overwrite passes over a folder that gets no rows.
@@ -218,7 +253,8 @@ class Warehouse:
             self.set_note(_cleared_note(table), pending["id"])
 
         def move(lot: str, folder: str) -> None:
-            files.move_files(self.spark, f"{self._lot(table, lot)}/{folder}", f"{path}/{folder}", f"part-{lot}-")
+            prefix = "" if lot in (_ADDED, _SPARED) else f"part-{lot}-"
+            files.move_files(self.spark, f"{self._lot(table, lot)}/{folder}", f"{path}/{folder}", prefix)
 
         with ThreadPoolExecutor(_MOVERS) as pool:
             list(pool.map(lambda place: move(*place), staged - {(_REPLACING, folder) for folder in replacing}))
@@ -239,6 +275,10 @@ class Warehouse:
         """The checkpoint location of a stream that writes to this warehouse."""
         return f"{self.root}/progress/{name}"
 
+    def _present(self, table: Table, partitions: Collection) -> list[str]:
+        present = {str(value) for value in partitions}.intersection(self.partitions(table))
+        return [f"{table.partition_column}={value}" for value in present]
+
     def _staging(self, table: Table) -> str:
         return f"{self.root}/staging/{table.name}"
 
@@ -249,8 +289,9 @@ class Warehouse:
         writer = self._writer(table, rows, clustered, _LOT)
         writer.save(self._staging(table), mode="overwrite", partitionOverwriteMode="static")
 
-    def _commit(self, table: Table, rewritten: Collection[str]) -> None:
-        self.set_note(_pending_note(table), {"id": uuid.uuid4().hex, "rewritten": list(rewritten)})
+    def _commit(self, table: Table, rewritten: Collection[str], spared: Mapping[str, list[str]] | None = None) -> None:
+        pending = {"id": uuid.uuid4().hex, "rewritten": list(rewritten), "spared": spared or {}}
+        self.set_note(_pending_note(table), pending)
         self.recover(table)
 
     def _folders_in(self, path: str, table: Table) -> list[str]:

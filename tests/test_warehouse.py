@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.operators.snapshots import without_file
 from hazeline.plans import compacting
@@ -128,3 +129,50 @@ def test_new_files_that_lack_a_row_never_replace_the_old_ones(stored):
         )
     stored.recover(EVENTS)
     assert sizes(stored) == [1, 2]
+
+
+def test_the_files_of_an_hourly_load_do_not_multiply_with_its_feeds(spark, warehouse, tmp_path):
+    rows = [row for hour in (0, 1, 24, 25) for feed in range(40) for row in rated(at(hour), 5, feed=f"feed_{feed}")]
+    add_rows(tmp_path, STATION_READINGS, rows)
+
+    result = compacting.compact_readings(spark, str(tmp_path), warehouse.root).collect()
+    counted = [(row.snapshot_date, row.readings, row.files_before, row.files_after) for row in result]
+    assert sorted(counted) == 40 * [(FIRST_DAY, 6, 2, 1)] + 40 * [(SECOND_DAY, 6, 2, 2)]
+    assert len(data_files(warehouse.path(CLEAN_READINGS))) <= 12
+
+
+def test_a_large_lot_is_split_over_tasks_and_no_file_mixes_lots(spark, warehouse):
+    rows = frame(spark, EVENTS.schema, [(at(max(0, size - 97)), size) for size in range(100)])
+    warehouse.append_in_lots(EVENTS, rows, F.hour("time"), rows_per_task=25)
+
+    held = warehouse.read(EVENTS).select(F.input_file_name(), "time").distinct().collect()
+    assert len(held) == len(data_files(warehouse.path(EVENTS))) == 6
+    assert sizes(warehouse) == list(range(100))
+
+
+def test_readings_stored_in_more_buckets_are_still_corrected_and_compacted(spark, warehouse, monkeypatch):
+    staying = [rated(at(1), 1), rated(at(0), 2, feed="north"), rated(at(1), 3, feed="north"), rated(at(24), 4)]
+    with monkeypatch.context() as patch:
+        patch.setattr("hazeline.sources.warehouse.BUCKETS", 1024)
+        for rows in (*staying, rated(at(0), 5)):
+            warehouse.append(CLEAN_READINGS, without_file(frame(spark, STATION_READINGS.schema, rows)))
+
+    correction = rated(at(0), 6, file_load_ts=at(9))
+    merge_readings(without_file(frame(spark, STATION_READINGS.schema, correction)), warehouse)
+    assert compacting.compact(warehouse) and not compacting.compact(warehouse)
+    assert_same_rows(warehouse.read(CLEAN_READINGS), frame(spark, STATION_READINGS.schema, sum(staying, correction)))
+
+
+def test_a_file_that_loses_no_rows_outlasts_a_stopped_upsert_of_its_folder(spark, stored, monkeypatch):
+    untouched, replace_partitions = data_files(stored.path(EVENTS)), Warehouse.replace_partitions
+    stored.append(EVENTS, frame(spark, EVENTS.schema, [(at(1), 3), (at(2), 4)]))
+
+    def stop_afterwards(*arguments, **options):
+        replace_partitions(*arguments, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "replace_partitions", stop_afterwards)
+        upsert(stored, [(at(1), 5)], stale_sizes=[3])
+    stored.recover(EVENTS)
+    assert sizes(stored) == [1, 2, 4, 5] and untouched < data_files(stored.path(EVENTS))
