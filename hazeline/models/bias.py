@@ -34,15 +34,17 @@ def bias_factors(hours: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
 
 
 def _fit_large_cities(rows: DataFrame) -> DataFrame:
+    """All steps share two shuffles of the rows, one by hour and one by station; after that only means move.
+
+    The rows compress so well that, without the hints, Spark would broadcast them anew at every step.
+    """
     city_hour = [*CITY, "hour_number"]
     with_offset = rows.withColumn("offset", F.lit(0.0))
     for _ in range(ITERATIONS):
         levels = with_offset.groupBy(*city_hour).agg(F.expr("avg(y - offset) AS level"), F.count("*").alias("stations"))
-        with_level = with_group_values(rows, levels.where("stations > 1"), city_hour)
-        offsets = scratch_table(
-            with_level.groupBy(*STATION).agg(F.count("*").alias("hours"), F.expr("avg(y - level) AS offset"))
-        )
-        with_offset = rows.join(offsets, STATION)
+        with_level = with_group_values(rows, levels.where("stations > 1").hint("shuffle_hash"), city_hour)
+        offsets = with_level.groupBy(*STATION).agg(F.count("*").alias("hours"), F.expr("avg(y - level) AS offset"))
+        with_offset = rows.join(offsets.hint("shuffle_hash"), STATION)
     return offsets.select(*STATION, "hours", F.exp("offset").alias("bias_factor"))
 
 
