@@ -1,5 +1,6 @@
 """Session settings, shared scratch space and small helpers for running Spark actions."""
 
+import re
 import sys
 import tempfile
 import uuid
@@ -20,6 +21,15 @@ STARTUP_SETTINGS = {
 }
 # Readings compress to about five bytes a row, so files are worth splitting finer than usual.
 SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "256k", "spark.sql.files.maxPartitionBytes": "64m"}
+# The most that a small task is given. In memory, readings take about sixty times their size in Parquet.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
+    "spark.sql.files.openCostInBytes": 64 * 2**10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+SHUFFLE_PARTITIONS_PER_CORE = 16
+
+_small_task_sessions: dict[frozenset, SparkSession] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,6 +72,52 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def scan_in_small_tasks(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows of ``read(spark)``, from files that are split by `TASK_BYTES`."""
+    return _moved_to(spark, read(_small_task_session(spark)))
+
+
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, such that their shuffles, and those of all that is derived from them, are split by `TASK_BYTES`.
+
+    Spark sizes tasks by compressed bytes and per session, so by default a task's hash tables and sorts
+    grow to gigabytes. The result belongs to a second session, and the caller's settings stay as they are.
+    """
+    return _moved_to(_small_task_session(rows.sparkSession), rows)
+
+
+def _small_task_session(spark: SparkSession) -> SparkSession:
+    """Equal settings share one session, and with it the code that executors have compiled."""
+    settings = spark.conf.getAll
+    settings |= {key: str(min(most, _byte_count(settings.get(key, str(most))))) for key, most in TASK_BYTES.items()}
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = int(settings.get(initial) or spark.conf.get("spark.sql.shuffle.partitions"))
+    settings[initial] = str(max(partitions, SHUFFLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    if (known := frozenset(settings.items())) not in _small_task_sessions:
+        session = spark.newSession()
+        for key, value in known - session.conf.getAll.items():
+            if session.conf.isModifiable(key) or not key.startswith("spark."):
+                session.conf.set(key, value)
+        _small_task_sessions.setdefault(known, session)
+    return _small_task_sessions[known]
+
+
+def _byte_count(setting: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def _moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    if rows.sparkSession is session:
+        return rows
+    view = f"hazeline_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,9 +1,12 @@
 """The input tables: ``NAME.parquet`` in a data folder, as one file or a folder of files."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.runtime import scan_in_small_tasks
+
 # By default a file stream skips files a week older than the newest one it has seen.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(64 * 2**30)}
 
@@ -16,10 +19,11 @@ READING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Input:
-    """An input table with its declared schema."""
+    """An input table with its declared schema. A ``dense`` one has so many rows per byte that it is split finer."""
 
     name: str
     schema: str
+    dense: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -30,13 +34,20 @@ class Input:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The whole table."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return self._scan(spark, lambda session: session.read.schema(self.schema).parquet(self.path(data_dir)))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of its files, those added later included."""
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         pattern = f"{data_dir}/{{{self.name}}}.parquet"
-        return spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
+
+        def files(session: SparkSession) -> DataFrame:
+            return session.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS).parquet(pattern)
+
+        return self._scan(spark, files)
+
+    def _scan(self, spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        return scan_in_small_tasks(spark, read) if self.dense else read(spark)
 
 
 FEED_RESPONSES = Input(
@@ -46,8 +57,8 @@ FEED_RESPONSES = Input(
 )
 LANDED_FILES = Input("landed_files", "file_name string, feed string, file_load_ts timestamp_ntz, payload string")
 LOAD_HISTORY = Input("load_history", "raw_id bigint, file_name string, loaded_at timestamp_ntz")
-STATION_READINGS = Input("station_readings", READING_COLUMNS)
-RESENT_READINGS = Input("resent_readings", READING_COLUMNS)
+STATION_READINGS = Input("station_readings", READING_COLUMNS, dense=True)
+RESENT_READINGS = Input("resent_readings", READING_COLUMNS, dense=True)
 DASHBOARD_REQUESTS = Input(
     "dashboard_requests",
     "request_id bigint, requested_at timestamp_ntz, dashboard string, state string, city string,"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import join_null_safe, key_set, matching, not_matching, union_all
-from hazeline.runtime import scratch_folder
+from hazeline.runtime import in_small_tasks, scan_in_small_tasks, scratch_folder
 from hazeline.sources import files
 
 DAY = "snapshot_date"
@@ -309,8 +309,12 @@ class Warehouse:
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.column_types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(table.schema).option("basePath", path)
-        return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders))).selectExpr(*table.column_types)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.read.schema(table.schema).option("basePath", path)
+            return reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders)))
+
+        return scan_in_small_tasks(self.spark, scan).selectExpr(*table.column_types)
 
     def _by_folder(self, table: Table, rows: DataFrame, *outer: str) -> DataFrame:
         """Hash folders into enough shares to rarely meet. Small shares are then merged, and a busy day's is split."""
@@ -323,4 +327,5 @@ class Warehouse:
         split = [*outer, *table.partitioning]
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*split, table.sorted_by)
-        return rows.write.format("parquet").option("parquet.block.size", table.row_group_mib << 20).partitionBy(*split)
+        writer = in_small_tasks(rows).write.format("parquet")
+        return writer.option("parquet.block.size", table.row_group_mib << 20).partitionBy(*split)

@@ -16,7 +16,7 @@ from hazeline.columns import STATION
 from hazeline.functions.aqi import SEVERE_AQI
 from hazeline.operators.joins import key_set, matching, replace_matching
 from hazeline.operators.station_hours import PIVOT_INPUT, decode_ranks, winning_ranks, with_score
-from hazeline.runtime import checkpoint
+from hazeline.runtime import checkpoint, in_small_tasks
 from hazeline.sources.inputs import STATION_READINGS
 from hazeline.sources.tables import STATION_COLUMNS, STATION_HOUR
 from hazeline.sources.warehouse import DAY, Table, Warehouse, days_of
@@ -41,10 +41,10 @@ def maintain_alerts(readings: DataFrame, warehouse: Warehouse, every: timedelta
 
     def rated(station_days: DataFrame, days: list) -> DataFrame:
         scored = with_score(decode_ranks(warehouse.read(ALERT_RANKS, days))).where("aqi > 0")
-        return _with_day(scored).join(station_days, _STATION_DAY)
+        return in_small_tasks(_with_day(scored).join(station_days, _STATION_DAY))
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = checkpoint(winning_ranks(batch))
+        arrived = checkpoint(in_small_tasks(winning_ranks(batch)))
         _, days = merge_into_ranks(arrived, ALERT_RANKS, warehouse)
         touched = key_set(_with_day(decode_ranks(arrived)).select(*_STATION_DAY))
 
@@ -52,7 +52,7 @@ def maintain_alerts(readings: DataFrame, warehouse: Warehouse, every: timedelta
         fresh = checkpoint(rated(touched, days).groupBy(*_STATION_DAY).agg(closing_aqi))
         warehouse.upsert(CLOSING_AQI, fresh, [touched], days)
 
-        closings = checkpoint(_closings_around(touched, fresh, warehouse))
+        closings = checkpoint(in_small_tasks(_closings_around(touched, fresh, warehouse)))
         stale = key_set(_days_to_revise(touched, closings))
         stale_days = days_of(stale, "day")
         crossings = _crossings(rated(stale, stale_days))

@@ -11,7 +11,7 @@ from hazeline.functions.keys import location_key
 from hazeline.functions.values import spaced_state
 from hazeline.operators.joins import key_set, matching, replace_matching
 from hazeline.operators.station_hours import PIVOT_INPUT, decode_ranks, merge_ranks, winning_ranks, with_score
-from hazeline.runtime import checkpoint
+from hazeline.runtime import checkpoint, in_small_tasks
 from hazeline.sources.inputs import STATION_READINGS
 from hazeline.sources.tables import DIM_LOCATION, STATION_COLUMNS, STATION_HOUR
 from hazeline.sources.warehouse import Table, Warehouse, days_of
@@ -42,7 +42,9 @@ def merge_into_ranks(arrived: DataFrame, table: Table, warehouse: Warehouse) ->
     times = key_set(arrived.select("index_record_ts"))
     days = days_of(times, "index_record_ts")
     warehouse.recover(table)
-    warehouse.upsert(table, merge_ranks(matching(warehouse.read(table, days), times), arrived), [times], days)
+    stored = warehouse.read(table, days)
+    merged = merge_ranks(matching(stored, times), arrived) if stored.inputFiles() else arrived
+    warehouse.upsert(table, merged, [times], days)
     return times, days
 
 
@@ -50,7 +52,7 @@ def maintain_station_aqi(readings: DataFrame, warehouse: Warehouse, every: timed
     """Keep `STATION_AQI` current. A maximum is all that is merged, so a repeated reading changes nothing."""
 
     def apply_batch(batch: DataFrame) -> None:
-        times, days = merge_into_ranks(checkpoint(winning_ranks(batch)), STATION_RANKS, warehouse)
+        times, days = merge_into_ranks(checkpoint(in_small_tasks(winning_ranks(batch))), STATION_RANKS, warehouse)
         scored = with_score(decode_ranks(matching(warehouse.read(STATION_RANKS, days), times)))
         warehouse.upsert(STATION_AQI, scored, [times], days)
 
@@ -61,7 +63,7 @@ def maintain_board(readings: DataFrame, warehouse: Warehouse, every: timedelta |
     """Keep `CURRENT_AQI` current. Its state is each station's newest snapshot, and doesn't grow with time."""
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = checkpoint(winning_ranks(batch))
+        arrived = checkpoint(in_small_tasks(winning_ranks(batch)))
         warehouse.rewrite(LATEST_RANKS, lambda rows: _newest_per_station(rows, arrived))
         warehouse.replace(CURRENT_AQI, _board(warehouse.read(LATEST_RANKS)))
 

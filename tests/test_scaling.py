@@ -1,10 +1,13 @@
 """What a job sends to the driver, holds in one task, sorts and shuffles stays small as its input grows."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
 from hazeline.plans import derived
+from hazeline.streaming import alerts
+from tests.comparing import assert_same_rows, defined_result
 
 
 @pytest.fixture
@@ -20,6 +23,37 @@ def written(monkeypatch) -> list[DataFrame]:
     return frames
 
 
+@pytest.fixture
+def checkpointed(monkeypatch) -> list[DataFrame]:
+    """Every checkpoint that gets made."""
+    frames, checkpoint = [], DataFrame.checkpoint
+
+    def recording(rows):
+        frames.append(result := checkpoint(rows))
+        return result
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording)
+    return frames
+
+
+@pytest.fixture
+def outgrown_session(configure) -> None:
+    """Settings under which the sample tables are far too large for the session's shuffle partitions."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The part of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -28,3 +62,10 @@ def test_fitting_large_cities_broadcasts_neither_rows_nor_means(spark, data_dir,
     factors = bias.bias_factors(derived.measured(spark, data_dir, ["PM25"]), rows_per_task=100)
     joins = [step for rows in (*written, factors) for step in plan(rows).splitlines() if ", Inner" in step]
     assert joins and not [join for join in joins if "Broadcast" in join]
+
+
+def test_no_task_holds_a_whole_batch_of_the_alert_stream(spark, data_dir, outgrown_session, checkpointed):
+    settings = spark.conf.getAll
+    assert_same_rows(alerts.stream_aqi_alerts(spark, data_dir), defined_result("stream_aqi_alerts", data_dir))
+    assert largest_share(max(checkpointed, key=DataFrame.count)) < 0.5
+    assert spark.conf.getAll == settings
