@@ -21,7 +21,7 @@ from hazeline.plans.loading import ATTEMPTED_THROUGH, REFRESHED_THROUGH, last_ba
 from hazeline.runtime import run_concurrently
 from hazeline.sources import tables
 from hazeline.sources.inputs import LANDED_FILES, STATION_READINGS
-from hazeline.sources.warehouse import Table, Warehouse
+from hazeline.sources.warehouse import Table, Warehouse, is_clustered
 
 PREVIEW_ROWS = 10
 
@@ -31,6 +31,12 @@ def store_readings(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(tables.CLEAN_READINGS, snapshots.flatten_records(snapshots.winning_files(raw)))
 
 
+def store_long_readings(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store readings that come as a table. They are shuffled only if their days prove scattered over its files."""
+    audited = snapshots.without_file(readings)
+    return warehouse.replace(tables.CLEAN_READINGS, audited, clustered=is_clustered(audited, tables.CLEAN_READINGS))
+
+
 def store_station_hours(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the station-hours of ``readings``, and quarantine the readings whose value is unreadable."""
     hours, _ = run_concurrently(

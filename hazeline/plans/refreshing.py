@@ -16,7 +16,7 @@ from hazeline.operators.joins import key_set, matching, not_matching, replace_ma
 from hazeline.operators.station_hours import station_hours, unreadable_readings, wide_table
 from hazeline.plans.landing import land
 from hazeline.plans.loading import ATTEMPTED_THROUGH, REFRESHED_THROUGH, last_batch, load_pending
-from hazeline.plans.modelling import rebuild, store_model
+from hazeline.plans.modelling import rebuild, store_long_readings, store_model
 from hazeline.runtime import checkpoint, run_concurrently
 from hazeline.sources import tables
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
@@ -130,7 +130,7 @@ def _update_rollups(times: DataFrame, days: list[date], locations: DataFrame, wa
 
 
 def _store_and_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    warehouse.replace(tables.CLEAN_READINGS, snapshots.without_file(STATION_READINGS.read(spark, data_dir)))
+    store_long_readings(STATION_READINGS.read(spark, data_dir), warehouse)
     return merge_readings(snapshots.without_file(RESENT_READINGS.read(spark, data_dir)), warehouse)
 
 

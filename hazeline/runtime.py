@@ -28,6 +28,8 @@ TASK_BYTES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
 }
 SHUFFLE_PARTITIONS_PER_CORE = 16
+# A task that writes to no more folders than this need not sort its rows first.
+OPEN_FILES_PER_TASK = 64
 
 _small_task_sessions: dict[frozenset, SparkSession] = {}
 
@@ -93,6 +95,7 @@ def _small_task_session(spark: SparkSession) -> SparkSession:
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     partitions = int(settings.get(initial) or spark.conf.get("spark.sql.shuffle.partitions"))
     settings[initial] = str(max(partitions, SHUFFLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism))
+    settings.setdefault("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK))
     if (known := frozenset(settings.items())) not in _small_task_sessions:
         session = spark.newSession()
         for key, value in known - session.conf.getAll.items():

@@ -23,6 +23,7 @@ BUCKET = "bucket"
 # Every load leaves a file in each bucket, and a file costs about as much time as thousands of rows.
 BUCKETS = 4
 ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_FILE = 10_000
 
 # Staged rows lie in lots, whose files are moved into the table. The lot named here also clears the way for the others.
 _LOT = "lot"
@@ -82,6 +83,13 @@ def days_of(rows: DataFrame, time: str) -> list[date]:
     return sorted(row[0] for row in rows.select(F.to_date(time)).distinct().collect())
 
 
+def is_clustered(rows: DataFrame, table: Table) -> bool:
+    """Whether writing ``rows`` as they are read would give files of a fair size. This reads their partition keys."""
+    keys = in_small_tasks(rows.select(*(value.alias(name) for name, value in table.partitioning.items())))
+    sizes = keys.groupBy(F.spark_partition_id(), *keys.columns).count()
+    return (sizes.select(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
+
+
 def day_of_folder(folder: str) -> date:
     """The day that a `Table.folder` belongs to."""
     return date.fromisoformat(folder.removeprefix(f"{DAY}=").partition("/")[0])

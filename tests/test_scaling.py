@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
-from hazeline.plans import derived
+from hazeline.plans import derived, refreshing
+from hazeline.sources.inputs import RESENT_READINGS, STATION_READINGS
+from hazeline.sources.tables import CLEAN_READINGS
+from hazeline.sources.warehouse import is_clustered
 from hazeline.streaming import alerts
+from tests.building import add_rows, at, frame, rated
 from tests.comparing import assert_same_rows, defined_result
 
 
@@ -48,6 +52,19 @@ def outgrown_session(configure) -> None:
     )
 
 
+@pytest.fixture
+def one_busy_day(tmp_path) -> str:
+    """Input tables with 12,000 readings of one day, and a correction of its first hour."""
+    rows = [row for hour in range(20) for station in range(200) for row in rated(at(hour), 50, station=str(station))]
+    add_rows(tmp_path, STATION_READINGS, rows)
+    add_rows(tmp_path, RESENT_READINGS, rated(at(0), 250, station="0", file_load_ts=at(30)))
+    return str(tmp_path)
+
+
+def first_write_of_readings(written: list[DataFrame]) -> str:
+    return plan(next(rows for rows in written if "file_md5" in rows.columns))
+
+
 def largest_share(rows: DataFrame) -> float:
     """The part of the rows that the fullest partition holds."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -69,3 +86,14 @@ def test_no_task_holds_a_whole_batch_of_the_alert_stream(spark, data_dir, outgro
     assert_same_rows(alerts.stream_aqi_alerts(spark, data_dir), defined_result("stream_aqi_alerts", data_dir))
     assert largest_share(max(checkpointed, key=DataFrame.count)) < 0.5
     assert spark.conf.getAll == settings
+
+
+def test_a_refresh_stores_readings_that_come_by_day_without_a_shuffle(spark, one_busy_day, written):
+    (day,) = refreshing.refresh_after_resend(spark, one_busy_day).collect()
+    assert (day.old_aqi, day.aqi, day.change) == (50, 60, "updated")
+    assert "Exchange" not in first_write_of_readings(written)
+
+
+def test_readings_with_scattered_days_do_not_pass_for_clustered(spark):
+    rows = [row for hour in range(4000) for row in rated(at(hour), 50)]
+    assert not is_clustered(frame(spark, STATION_READINGS.schema, rows).repartition(4), CLEAN_READINGS)
