@@ -18,7 +18,9 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
 
     def best(readings: DataFrame, name: str) -> DataFrame:
-        return readings.select(*FILE).distinct().groupBy(*SNAPSHOT).agg(best_file().alias(name))
+        # The maximum of a struct sorts its input. Spark would drop a mere `distinct` before it, and sort all readings.
+        files = readings.groupBy(*FILE).count()
+        return files.groupBy(*SNAPSHOT).agg(best_file("count").dropFields("count").alias(name))
 
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new > old THEN 'replaced' WHEN new = old THEN 'kept' END"
     compared = best(incoming, "new").join(best(stored, "old"), SNAPSHOT, "left")

@@ -17,7 +17,7 @@ from hazeline.operators.station_hours import station_hours, unreadable_readings,
 from hazeline.plans.landing import land
 from hazeline.plans.loading import ATTEMPTED_THROUGH, REFRESHED_THROUGH, last_batch, load_pending
 from hazeline.plans.modelling import rebuild, store_long_readings, store_model
-from hazeline.runtime import checkpoint, run_concurrently
+from hazeline.runtime import checkpoint, run_concurrently, summarise_in_small_tasks
 from hazeline.sources import tables
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
 from hazeline.sources.landing import LandingFolder
@@ -138,7 +138,8 @@ def merge_resent_snapshots(spark: SparkSession, data_dir: str, root: str | None
     """Store ``station_readings``, merge ``resent_readings`` into them, and list the merged table's files."""
     warehouse = Warehouse(spark, root)
     actions = _store_and_merge(spark, data_dir, warehouse)
-    return corrections.file_inventory(warehouse.read(tables.CLEAN_READINGS), actions)
+    merged = warehouse.read(tables.CLEAN_READINGS)
+    return summarise_in_small_tasks(merged, lambda readings: corrections.file_inventory(readings, actions))
 
 
 def refresh_after_resend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

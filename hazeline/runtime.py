@@ -88,6 +88,11 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
     return _moved_to(_small_task_session(rows.sparkSession), rows)
 
 
+def summarise_in_small_tasks(rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Compute ``summarise(rows)`` `in_small_tasks`, and return it as a `checkpoint` in the session of ``rows``."""
+    return _moved_to(rows.sparkSession, checkpoint(summarise(in_small_tasks(rows))))
+
+
 def _small_task_session(spark: SparkSession) -> SparkSession:
     """Equal settings share one session, and with it the code that executors have compiled."""
     settings = spark.conf.getAll

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
+from hazeline.operators import corrections
 from hazeline.plans import derived, refreshing
 from hazeline.sources.inputs import RESENT_READINGS, STATION_READINGS
 from hazeline.sources.tables import CLEAN_READINGS
@@ -97,3 +98,11 @@ def test_a_refresh_stores_readings_that_come_by_day_without_a_shuffle(spark, one
 def test_readings_with_scattered_days_do_not_pass_for_clustered(spark):
     rows = [row for hour in range(4000) for row in rated(at(hour), 50)]
     assert not is_clustered(frame(spark, STATION_READINGS.schema, rows).repartition(4), CLEAN_READINGS)
+
+
+def test_a_merge_reduces_readings_to_files_before_it_sorts(spark, one_busy_day):
+    stored, incoming = (table.read(spark, one_busy_day) for table in (STATION_READINGS, RESENT_READINGS))
+    actions = corrections.merge_actions(stored, incoming)
+    *above_scans, _ = plan(actions).split("FileScan")
+    assert [steps.rfind("HashAggregate") > steps.rfind("Sort ") for steps in above_scans] == [True, True]
+    assert [(row.index_record_ts, row.action) for row in actions.collect()] == [(at(0), "replaced")]
