@@ -1,17 +1,19 @@
 """What a job sends to the driver, holds in one task, sorts and shuffles stays small as its input grows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
 from hazeline.operators import corrections
-from hazeline.plans import derived, refreshing
+from hazeline.plans import derived, modelling, refreshing
 from hazeline.sources.inputs import RESENT_READINGS, STATION_READINGS
 from hazeline.sources.tables import CLEAN_READINGS
-from hazeline.sources.warehouse import is_clustered
+from hazeline.sources.warehouse import Table, Warehouse, is_clustered
 from hazeline.streaming import alerts
-from tests.building import add_rows, at, frame, rated
+from tests.building import add_rows, at, data_files, frame, rated
 from tests.comparing import assert_same_rows, defined_result
 
 
@@ -106,3 +108,20 @@ def test_a_merge_reduces_readings_to_files_before_it_sorts(spark, one_busy_day):
     *above_scans, _ = plan(actions).split("FileScan")
     assert [steps.rfind("HashAggregate") > steps.rfind("Sort ") for steps in above_scans] == [True, True]
     assert [(row.index_record_ts, row.action) for row in actions.collect()] == [(at(0), "replaced")]
+
+
+def test_the_modelled_tables_are_aggregated_in_more_parts_than_the_session_has(spark, one_busy_day, configure, written):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    counts = {row.table_name: row.row_count for row in modelling.check_stored_tables(spark, one_busy_day).collect()}
+    assert counts["station_hour"] == counts["aqi_wide"] == counts["air_quality_fact"] == 4000
+    parts = [int(count) for rows in written for count in re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan(rows))]
+    assert min(parts) >= 64
+
+
+def test_a_larger_table_is_read_by_more_tasks_instead_of_larger_ones(spark, warehouse):
+    table, coarse = Table("clean", "sizes", "size bigint"), spark.newSession()
+    coarse.conf.set("spark.sql.files.minPartitionNum", "1")
+    warehouse.replace(table, spark.range(0, 3_000_000, 1, 12).select(F.xxhash64("id").alias("size")), clustered=True)
+
+    stored_bytes = sum(path.stat().st_size for path in data_files(warehouse.root))
+    assert largest_share(Warehouse(coarse, warehouse.root).read(table)) * stored_bytes <= 8 * 2**20
