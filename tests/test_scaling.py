@@ -8,7 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
 from hazeline.operators import corrections
-from hazeline.plans import derived, modelling, refreshing
+from hazeline.plans import derived, modelling, publishing, refreshing
 from hazeline.sources.inputs import RESENT_READINGS, STATION_READINGS
 from hazeline.sources.tables import CLEAN_READINGS
 from hazeline.sources.warehouse import Table, Warehouse, is_clustered
@@ -125,3 +125,9 @@ def test_a_larger_table_is_read_by_more_tasks_instead_of_larger_ones(spark, ware
 
     stored_bytes = sum(path.stat().st_size for path in data_files(warehouse.root))
     assert largest_share(Warehouse(coarse, warehouse.root).read(table)) * stored_bytes <= 8 * 2**20
+
+
+def test_publishing_stores_readings_that_come_by_day_without_a_shuffle(spark, one_busy_day, written):
+    (day,) = publishing.publish_reports(spark, one_busy_day).collect()
+    assert (day.aqi, day.position, day.pm25_p98) == (50, 1, 50)
+    assert "Exchange" not in first_write_of_readings(written)
