@@ -9,11 +9,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 from hazeline.models import bias
 from hazeline.operators import corrections
 from hazeline.plans import derived, modelling, publishing, refreshing
-from hazeline.sources.inputs import RESENT_READINGS, STATION_READINGS
+from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
 from hazeline.sources.tables import CLEAN_READINGS
 from hazeline.sources.warehouse import Table, Warehouse, is_clustered
 from hazeline.streaming import alerts
-from tests.building import add_rows, at, data_files, frame, rated
+from tests.building import add_rows, at, data_files, document, frame, landed, rated, records, response
 from tests.comparing import assert_same_rows, defined_result
 
 
@@ -131,3 +131,13 @@ def test_publishing_stores_readings_that_come_by_day_without_a_shuffle(spark, on
     (day,) = publishing.publish_reports(spark, one_busy_day).collect()
     assert (day.aqi, day.position, day.pm25_p98) == (50, 1, 50)
     assert "Exchange" not in first_write_of_readings(written)
+
+
+def test_the_chain_from_feeds_to_maps_does_not_store_a_file_per_feed(spark, warehouse, tmp_path):
+    payload = document(records(at(0), 40))
+    add_rows(tmp_path, LANDED_FILES, [landed(f"file_{feed}", payload, feed=f"feed_{feed}") for feed in range(40)])
+    add_rows(tmp_path, FEED_RESPONSES, [response(1, payload)])
+
+    assert [row.aqi for row in refreshing.feed_to_state_maps(spark, str(tmp_path), warehouse.root).collect()] == [40]
+    assert warehouse.read(CLEAN_READINGS).count() == 41 * 3
+    assert len(data_files(warehouse.path(CLEAN_READINGS))) <= 4
