@@ -8,7 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
 from hazeline.operators import corrections
-from hazeline.plans import derived, modelling, publishing, refreshing
+from hazeline.plans import derived, modelling, publishing, refreshing, reporting
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
 from hazeline.sources.tables import CLEAN_READINGS
 from hazeline.sources.warehouse import Table, Warehouse, is_clustered
@@ -141,3 +141,11 @@ def test_the_chain_from_feeds_to_maps_does_not_store_a_file_per_feed(spark, ware
     assert [row.aqi for row in refreshing.feed_to_state_maps(spark, str(tmp_path), warehouse.root).collect()] == [40]
     assert warehouse.read(CLEAN_READINGS).count() == 41 * 3
     assert len(data_files(warehouse.path(CLEAN_READINGS))) <= 4
+
+
+@pytest.mark.parametrize("job", [reporting.daily_rhythm, reporting.city_percentiles])
+def test_no_task_holds_all_values_of_a_distribution(spark, data_dir, outgrown_session, checkpointed, job):
+    result = job(spark, data_dir)
+    assert_same_rows(result, defined_result(job.__name__, data_dir))
+    assert largest_share(max(checkpointed, key=DataFrame.count)) < 0.5
+    assert result.sparkSession is spark
