@@ -16,6 +16,8 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "_unparsed",
     **dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1)),
 }
+# With these options the parser gives up at the first number.
+_WITHOUT_NUMBERS = _PARSER_OPTIONS | {"maxNumLen": "0"}
 _HEADER = "total string, version string, _version_token string"
 _RECORD_TIME = "struct<last_update: string>"
 _RECORD = (
@@ -91,10 +93,18 @@ def parse_records(payload: str) -> Column:
     """The records of a valid document as structs of text; an element that is no object has only nulls.
 
     Numbers are quoted first, so that 80.50 keeps its digits. A coordinate may have an exponent only
-    as a number, so one that has it as text is emptied.
+    as a number, so one that has it as text is emptied. Searching for these takes longer than
+    parsing, so the records are searched only if the parser meets one among them.
     """
-    quoted = F.regexp_replace(payload, f'"(?:{_NUMBER_VALUE}|{_COORDINATE_TEXT_WITH_EXPONENT})', '":"$1"')
-    return _elements(quoted, "records", _RECORD)
+
+    def may_have_exponent(record: Column) -> Column:
+        return F.lower(F.concat_ws("", record.latitude, record.longitude)).contains("e")
+
+    def records(parsed: Column) -> Column:
+        is_plain = parsed["_unparsed"].isNull() & ~F.exists(parsed.records, may_have_exponent)
+        return F.when(is_plain, parsed.records).otherwise(_elements(_quoted(F.col(payload)), "records", _RECORD))
+
+    return _with_value(_parse(_header_quoted(F.col(payload)), f"records array<{_RECORD}>", _WITHOUT_NUMBERS), records)
 
 
 def record_fields(payload: str) -> Column:
@@ -118,7 +128,7 @@ def record_fields(payload: str) -> Column:
 
 def coordinate(text: str) -> Column:
     """Read a coordinate of `parse_records` as degrees; anything but a number, or too large a one, is null."""
-    return F.regexp_extract(text, _DECIMAL, 0).try_cast("decimal(12,7)")
+    return F.when(F.col(text).rlike(_DECIMAL), F.col(text).try_cast("decimal(12,7)"))
 
 
 def landing_stem(feed: str, time: str) -> Column:
@@ -127,9 +137,21 @@ def landing_stem(feed: str, time: str) -> Column:
     return F.expr(f"concat({feed}, '/', left({stamp}, 10), '/air_quality_data_', {stamp})")
 
 
-def _parse(text: Column, fields: str) -> Column:
+def _quoted(text: Column) -> Column:
+    return F.regexp_replace(text, f'"(?:{_NUMBER_VALUE}|{_COORDINATE_TEXT_WITH_EXPONENT})', '":"$1"')
+
+
+def _header_quoted(text: Column) -> Column:
+    """Quote the numbers before the first array and after the last. Cutting by bytes needs no pass over the text."""
+    before, after = F.substring_index(text, "[", 1), F.substring_index(text, "]", -1)
+    start, end = F.octet_length(before), F.octet_length(text) - F.octet_length(after)
+    between = F.substring(text.cast("binary"), start + 1, end - start).cast("string")
+    return F.when(start < end, F.concat(_quoted(before), between, _quoted(after))).otherwise(text)
+
+
+def _parse(text: Column, fields: str, options: dict[str, str] = _PARSER_OPTIONS) -> Column:
     """The wanted fields, and ``_unparsed``, which is null unless the syntax or a field's shape was wrong."""
-    return F.from_json(text, f"{fields}, _unparsed string", _PARSER_OPTIONS)
+    return F.from_json(text, f"{fields}, _unparsed string", options)
 
 
 def _elements(text: Column, key: str, element_type: str) -> Column:

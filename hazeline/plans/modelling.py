@@ -27,8 +27,12 @@ PREVIEW_ROWS = 10
 
 
 def store_readings(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the records of each snapshot's winning file as long readings."""
-    return warehouse.replace(tables.CLEAN_READINGS, snapshots.flatten_records(snapshots.winning_files(raw)))
+    """Store the records of each snapshot's winning file as long readings.
+
+    All records of a file go to one folder, so the files are shuffled instead of their many readings.
+    """
+    winners = warehouse.by_folder(tables.CLEAN_READINGS, snapshots.winning_files(raw))
+    return warehouse.replace(tables.CLEAN_READINGS, snapshots.flatten_records(winners), clustered=True)
 
 
 def store_long_readings(readings: DataFrame, warehouse: Warehouse) -> DataFrame:

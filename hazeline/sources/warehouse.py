@@ -152,6 +152,11 @@ class Warehouse:
         """Offer a stored table to SQL under its name. A dated one also shows ``snapshot_date``, to prune by."""
         self.spark.read.schema(table.schema).parquet(self.path(table)).createOrReplaceTempView(table.name)
 
+    def by_folder(self, table: Table, rows: DataFrame, *outer: str) -> DataFrame:
+        """Hash folders into enough shares to rarely meet. Small shares are then merged, and a busy day's is split."""
+        shares = 4 * self.spark.sparkContext.defaultParallelism
+        return rows.withColumns(table.partitioning).hint("rebalance", shares, *outer, *table.partitioning)
+
     def replace(self, table: Table, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Create or replace a table, and return it as stored.
 
@@ -220,7 +225,7 @@ class Warehouse:
                 spared[folder].append(name)
         changing = self.read_placed(table, {f"{at}/{name}" if at in spared else at for at, name in losing})
         kept = reduce(not_matching, stale, changing).drop(*table.partitioning)
-        lots = {"kept": kept, _REPLACING: self._by_folder(table, fresh).select(*kept.columns)}
+        lots = {"kept": kept, _REPLACING: self.by_folder(table, fresh).select(*kept.columns)}
         self._stage(table, union_all(rows.withColumn(_LOT, F.lit(lot)) for lot, rows in lots.items()), clustered=True)
         self._commit(table, folders, spared)
         return sorted(set(map(day_of_folder, folders)))
@@ -324,14 +329,9 @@ class Warehouse:
 
         return scan_in_small_tasks(self.spark, scan).selectExpr(*table.column_types)
 
-    def _by_folder(self, table: Table, rows: DataFrame, *outer: str) -> DataFrame:
-        """Hash folders into enough shares to rarely meet. Small shares are then merged, and a busy day's is split."""
-        shares = 4 * self.spark.sparkContext.defaultParallelism
-        return rows.withColumns(table.partitioning).hint("rebalance", shares, *outer, *table.partitioning)
-
     def _writer(self, table: Table, rows: DataFrame, clustered: bool, *outer: str) -> DataFrameWriter:
         rows = rows.selectExpr(*outer, *(f"CAST({name} AS {kind})" for name, kind in table.column_types.items()))
-        rows = rows.withColumns(table.partitioning) if clustered else self._by_folder(table, rows, *outer)
+        rows = rows.withColumns(table.partitioning) if clustered else self.by_folder(table, rows, *outer)
         split = [*outer, *table.partitioning]
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*split, table.sorted_by)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.functions import documents
 from hazeline.operators import audits, snapshots
 from hazeline.plans.loading import reload_all
 from hazeline.sources.inputs import LANDED_FILES
@@ -61,6 +62,33 @@ def test_json_numbers_keep_their_digits_in_every_text_field(spark, stray):
     assert row[2:11] == ('": 5', "10000000.0", "12.50", Decimal("12.5"), None, "-0.0", None, "0.00001", "80.50")
 
 
+def test_records_of_plain_text_are_not_searched_for_numbers(spark, monkeypatch):
+    search = F.regexp_replace
+
+    def marking(searched, *arguments):
+        return search(F.replace(searched, F.lit("Alpha"), F.lit("Searched")), *arguments)
+
+    monkeypatch.setattr(F, "regexp_replace", marking)
+    texts = [text(), '{"títle": "Ζ", ' + text(more_members=', "öffset": 0.50')[1:], text(', {"avg_value": 1}')]
+    cities = files(spark, texts).select("file_name", documents.parse_records("payload")[0].city)
+    assert [city for _, city in sorted(cities.collect())] == ["Alpha", "Alpha", "Searched"]
+
+
+def test_a_single_number_or_exponent_among_plain_records_is_noticed(spark):
+    cases = {
+        '"avg_value": -0': ("-0", None, None),
+        '"avg_value": 80.50': ("80.50", None, None),
+        '"avg_v\\u0061lue"\n:\t1e400': ("1e400", None, None),
+        '"avg_value": "[\\": 1.50]"': ('[": 1.50]', None, None),
+        '"latitude": 1.25e1': (None, Decimal("12.5"), None),
+        '"latitude": "1.25e1", "longitude": "7"': (None, None, 7),
+        '"longitude": "1E1"': (None, None, None),
+        '"latitude": "-0.00000005", "longitude": "100000"': (None, Decimal("-0.0000001"), None),
+    }
+    rows = flattened(spark, [text(f", {{{members}}}") for members in cases]).where("city IS NULL").orderBy("file_name")
+    assert rows.select("pollutant_avg", "latitude", "longitude").collect() == list(cases.values())
+
+
 @BOTH_WAYS
 def test_the_last_of_repeated_keys_counts(spark, stray):
     repeated = '{"meta": {"a": 1, "a": 1}, "records": [], ' + text(f', {{"city": 1, "city": "Last"}}{stray}')[1:]

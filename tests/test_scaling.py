@@ -143,6 +143,16 @@ def test_the_chain_from_feeds_to_maps_does_not_store_a_file_per_feed(spark, ware
     assert len(data_files(warehouse.path(CLEAN_READINGS))) <= 4
 
 
+def test_the_chain_from_feeds_to_maps_shuffles_files_instead_of_their_readings(spark, tmp_path, written):
+    add_rows(tmp_path, LANDED_FILES, [landed("earlier", document(records(at(0), 40)))])
+    add_rows(tmp_path, FEED_RESPONSES, [response(1, document(records(at(1), 60)))])
+
+    assert [row.aqi for row in refreshing.feed_to_state_maps(spark, str(tmp_path)).collect()] == [50]
+    (readings,) = (rows for rows in written if {"file_md5", "pollutant_id"} <= set(rows.columns))
+    after_flattening, _ = plan(readings).split("Generate inline")
+    assert "Exchange" not in after_flattening
+
+
 @pytest.mark.parametrize("job", [reporting.daily_rhythm, reporting.city_percentiles])
 def test_no_task_holds_all_values_of_a_distribution(spark, data_dir, outgrown_session, checkpointed, job):
     result = job(spark, data_dir)
