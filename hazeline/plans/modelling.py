@@ -55,18 +55,21 @@ def store_model(readings: DataFrame, warehouse: Warehouse) -> None:
     """Store every table downstream of the long readings. Each is built from the stored one before it."""
     hours = store_station_hours(readings, warehouse)
 
+    def store_locations() -> DataFrame:
+        sightings = warehouse.replace(tables.LOCATION_DAYS, star.location_days(hours))
+        return warehouse.replace(tables.DIM_LOCATION, star.location_dimension(sightings))
+
     def store_star_and_rollups() -> None:
         fact, locations = run_concurrently(
             warehouse.spark,
             lambda: warehouse.replace(tables.AIR_QUALITY_FACT, star.fact_table(hours), clustered=True),
-            lambda: warehouse.replace(tables.DIM_LOCATION, star.location_dimension(hours)),
+            store_locations,
         )
         hourly = warehouse.replace(tables.CITY_HOUR, star.city_hours(fact, locations))
         warehouse.replace(tables.CITY_DAY, star.city_days(hourly))
 
     def store_other_tables() -> None:
         warehouse.replace(tables.DIM_DATE, star.date_dimension(hours))
-        warehouse.replace(tables.LOCATION_DAYS, star.location_days(hours))
         warehouse.replace(tables.AQI_WIDE, wide_table(hours), clustered=True)
 
     run_concurrently(warehouse.spark, store_star_and_rollups, store_other_tables)

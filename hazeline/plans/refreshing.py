@@ -21,7 +21,7 @@ from hazeline.runtime import checkpoint, run_concurrently, summarise_in_small_ta
 from hazeline.sources import tables
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
 from hazeline.sources.landing import LandingFolder
-from hazeline.sources.warehouse import Table, Warehouse, days_of
+from hazeline.sources.warehouse import Table, Warehouse, days_of, file_index
 
 
 def refresh(warehouse: Warehouse, source: Warehouse | None = None) -> None:
@@ -46,22 +46,32 @@ def refresh(warehouse: Warehouse, source: Warehouse | None = None) -> None:
 
 def apply_readings(incoming: DataFrame, warehouse: Warehouse) -> None:
     """Merge whole files of long readings, and update everything downstream."""
+    if not warehouse.exists(tables.REJECTED_READINGS):
+        warehouse.replace(tables.REJECTED_READINGS, incoming.limit(0))
     update_model(merge_readings(incoming, warehouse), warehouse)
 
 
 def merge_readings(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Insert or replace the snapshots that ``incoming`` has a better file for, and return the `merge_actions`."""
+    """Insert or replace the snapshots that ``incoming`` has a better file for, and return the `merge_actions`.
+
+    If the warehouse has a quarantine of unreadable readings, the same snapshots are replaced there.
+    """
     warehouse.recover(tables.CLEAN_READINGS)
     stored = warehouse.read(tables.CLEAN_READINGS, days_of(incoming, "index_record_ts"))
-    actions = checkpoint(corrections.merge_actions(stored, incoming))
+    versions = file_index(stored, corrections.FILE)
+    actions = checkpoint(corrections.merge_actions(versions, incoming))
     winners = key_set(actions.where("action != 'kept'").select(*corrections.FILE))
     days = days_of(winners, "index_record_ts")
-    warehouse.upsert(tables.CLEAN_READINGS, matching(incoming, winners), [winners.select(*SNAPSHOT)], days)
+    fresh, stale = matching(incoming, winners), [winners.select(*SNAPSHOT)]
+    # The quarantine goes first: until the readings are replaced, a second run finds the same winners.
+    if warehouse.exists(tables.REJECTED_READINGS):
+        warehouse.upsert(tables.REJECTED_READINGS, unreadable_readings(fresh), stale, days)
+    warehouse.upsert(tables.CLEAN_READINGS, fresh, stale, days, versions)
     return actions
 
 
 def update_model(changed_snapshots: DataFrame, warehouse: Warehouse) -> None:
-    """Recompute what depends on the stored readings at the times of ``changed_snapshots``."""
+    """Recompute the modelled tables from the stored readings at the times of ``changed_snapshots``."""
     times = key_set(changed_snapshots.select("index_record_ts"))
     days = days_of(times, "index_record_ts")
     if not days:
@@ -70,7 +80,6 @@ def update_model(changed_snapshots: DataFrame, warehouse: Warehouse) -> None:
     rewritten_days, *_ = run_concurrently(
         warehouse.spark,
         lambda: warehouse.upsert(tables.STATION_HOUR, station_hours(readings), [times], days),
-        lambda: warehouse.upsert(tables.REJECTED_READINGS, unreadable_readings(readings), [times], days),
         # A snapshot is only ever replaced by another one, so no time and no day can vanish.
         lambda: warehouse.rewrite(tables.DIM_DATE, lambda rows: rows.union(star.date_dimension(times)).distinct()),
     )
@@ -145,12 +154,13 @@ def merge_resent_snapshots(spark: SparkSession, data_dir: str, root: str | None
 def refresh_after_resend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the warehouse of ``station_readings``, apply ``resent_readings``, and show how each city-day changed."""
     warehouse = Warehouse(spark, root)
-    actions, _ = run_concurrently(
+    # This stores the quarantine, which the merge then updates.
+    store_model(STATION_READINGS.read(spark, data_dir), warehouse)
+    actions, before = run_concurrently(
         spark,
         lambda: _store_and_merge(spark, data_dir, warehouse),
-        lambda: store_model(STATION_READINGS.read(spark, data_dir), warehouse),
+        lambda: checkpoint(warehouse.read(tables.CITY_DAY)),
     )
-    before = checkpoint(warehouse.read(tables.CITY_DAY))
     update_model(actions, warehouse)
     return corrections.city_day_changes(before, warehouse.read(tables.CITY_DAY))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import join_null_safe, key_set, matching, not_matching, union_all
-from hazeline.runtime import in_small_tasks, scan_in_small_tasks, scratch_folder
+from hazeline.runtime import checkpoint, in_small_tasks, scan_in_small_tasks, scratch_folder
 from hazeline.sources import files
 
 DAY = "snapshot_date"
@@ -90,6 +90,15 @@ def is_clustered(rows: DataFrame, table: Table) -> bool:
     return (sizes.select(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
 
 
+def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of ``columns`` that each data file holds, computed once. `Warehouse.upsert` can search it."""
+    return checkpoint(_with_file(stored).select(*columns, "_file").distinct())
+
+
+def _with_file(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("_file", F.input_file_name())
+
+
 def day_of_folder(folder: str) -> date:
     """The day that a `Table.folder` belongs to."""
     return date.fromisoformat(folder.removeprefix(f"{DAY}=").partition("/")[0])
@@ -203,19 +212,28 @@ class Warehouse:
         else:
             self.replace(table, change(self.read(table)))
 
-    def upsert(self, table: Table, fresh: DataFrame, stale: Sequence[DataFrame], days: Collection[date]) -> list[date]:
+    def upsert(
+        self,
+        table: Table,
+        fresh: DataFrame,
+        stale: Sequence[DataFrame],
+        days: Collection[date],
+        index: DataFrame | None = None,
+    ) -> list[date]:
         """Add ``fresh`` rows to a dated table, and remove the rows on ``days`` that match any ``stale`` keys.
 
         Only files that lose rows are rewritten, and their days are returned; other days just gain
         files. The rows that stay are written once, unshuffled, and then moved into place.
         All new files are staged before the table is touched. If the job stops after that, `recover`
         finishes the work, so call it before deriving ``fresh`` from the table itself.
+
+        A current `file_index` with the columns of the ``stale`` keys saves the scan that looks for them.
         """
         self.recover(table)
         if not days:
             return []
         stored = self.read_placed(table, self._present(table, days))
-        filed = stored.withColumn("_file", F.input_file_name())
+        filed = _with_file(stored) if index is None else index
         found = union_all(matching(filed, keys) for keys in stale).select("_file").distinct().collect()
         losing = {table.place_of(row[0]) for row in found}
         folders = {folder for folder, _ in losing}

@@ -5,14 +5,15 @@ from datetime import date
 
 import pytest
 
+from hazeline.operators.snapshots import without_file
 from hazeline.plans.loading import load_pending
-from hazeline.plans.modelling import build_warehouse, rebuild
-from hazeline.plans.refreshing import apply_readings, feed_to_state_maps, refresh
+from hazeline.plans.modelling import build_warehouse, rebuild, store_model
+from hazeline.plans.refreshing import apply_readings, feed_to_state_maps, refresh, refresh_after_resend
 from hazeline.runtime import checkpoint
 from hazeline.sources import tables
-from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES
+from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, READING_COLUMNS, RESENT_READINGS, STATION_READINGS
 from hazeline.sources.warehouse import Table, Warehouse
-from tests.building import add_rows, at, data_files, document, frame, landed, records, response, table_days
+from tests.building import add_rows, at, data_files, document, frame, landed, reading, records, response, table_days
 from tests.comparing import assert_same_rows
 
 SHARED, ELSEWHERE, QUIET = (1, 1), (2, 2), (3, 3)
@@ -95,6 +96,31 @@ def test_a_new_hour_is_appended_to_its_day(spark, warehouse, tmp_path):
     assert_same_tables(warehouse, expected)
 
 
+def test_a_resend_with_null_repeated_and_unreadable_readings_equals_a_rebuild(spark, warehouse, tmp_path):
+    # The unreadable values are made up for the test, and say what becomes of their rows.
+    staying = 2 * [reading(at(0), "CO", "other feed", (None, None), feed="north", city=None)]
+    staying += [reading(at(1), "CO", "stored first"), reading(at(1), None, None, station=None)]
+    winning = 2 * [reading(at(0), "CO", "correction", state=None, file_load_ts=at(9))]
+    winning += [reading(at(24), "CO", "late"), reading(at(24), "NO2", ""), reading(at(24), "SO2", "7")]
+    losing = [reading(at(1), "CO", "same version"), reading(at(0), "CO", "older", feed="north", file_load_ts=at(0))]
+    add_rows(tmp_path, STATION_READINGS, [*staying, reading(at(0), "CO", "withdrawn", ELSEWHERE)])
+    add_rows(tmp_path, RESENT_READINGS, winning + losing)
+    refresh_after_resend(spark, str(tmp_path), warehouse.root)
+
+    expected, merged = Warehouse(spark, str(tmp_path / "expected")), frame(spark, READING_COLUMNS, staying + winning)
+    store_model(merged, expected)
+    for table in CHECKED_TABLES:
+        assert_same_rows(warehouse.read(table), merged if table == tables.CLEAN_READINGS else expected.read(table))
+    assert warehouse.read(tables.REJECTED_READINGS).count() == 7
+    assert warehouse.read(tables.DIM_LOCATION).count() == 4
+
+
+def test_an_empty_warehouse_quarantines_the_unreadable_readings_of_its_first_batches(spark, warehouse):
+    for rows in ([], [reading(at(0), "CO", "n/a")]):
+        apply_readings(without_file(frame(spark, READING_COLUMNS, rows)), warehouse)
+        assert_same_rows(warehouse.read(tables.REJECTED_READINGS), frame(spark, READING_COLUMNS, rows))
+
+
 def stop_while_writing(monkeypatch, victim: Table) -> None:
     """Stop at the worst moment of a write: the old partitions are gone and the new ones aren't there yet."""
     replace_partitions = Warehouse.replace_partitions
@@ -111,7 +137,9 @@ def stop_while_writing(monkeypatch, victim: Table) -> None:
     monkeypatch.setattr(Warehouse, "replace_partitions", interrupted)
 
 
-@pytest.mark.parametrize("victim", [tables.CLEAN_READINGS, tables.CITY_HOUR], ids=lambda table: table.name)
+@pytest.mark.parametrize(
+    "victim", [tables.REJECTED_READINGS, tables.CLEAN_READINGS, tables.CITY_HOUR], ids=lambda table: table.name
+)
 def test_a_stopped_refresh_can_be_run_again(behind, rebuilt, monkeypatch, victim):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_while_writing(patch, victim)

@@ -1,6 +1,7 @@
 """What a job sends to the driver, holds in one task, sorts and shuffles stays small as its input grows."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from hazeline.models import bias
 from hazeline.operators import corrections
 from hazeline.plans import derived, modelling, publishing, refreshing, reporting
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
-from hazeline.sources.tables import CLEAN_READINGS
+from hazeline.sources.tables import ALL_TABLES, CLEAN_READINGS, STATION_HOUR
 from hazeline.sources.warehouse import Table, Warehouse, is_clustered
 from hazeline.streaming import alerts
 from tests.building import add_rows, at, data_files, document, frame, landed, rated, records, response
@@ -43,6 +44,25 @@ def checkpointed(monkeypatch) -> list[DataFrame]:
     return frames
 
 
+@pytest.fixture
+def passes(monkeypatch) -> Counter[Table]:
+    """For each stored table, the number of writes, checkpoints and collects that scan its rows."""
+    counts = Counter()
+
+    def counting(action):
+        def count_and_call(rows):
+            paths = " ".join(rows.inputFiles()) if "FileScan parquet" in plan(rows) else ""
+            counts.update(table for table in ALL_TABLES if f"/{table.layer}/{table.name}/" in paths)
+            return action(rows)
+
+        return count_and_call
+
+    monkeypatch.setattr(DataFrame, "write", property(counting(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "checkpoint", counting(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "collect", counting(DataFrame.collect))
+    return counts
+
+
 @pytest.fixture
 def outgrown_session(configure) -> None:
     """Settings under which the sample tables are far too large for the session's shuffle partitions."""
@@ -97,6 +117,16 @@ def test_a_refresh_stores_readings_that_come_by_day_without_a_shuffle(spark, one
     assert "Exchange" not in first_write_of_readings(written)
 
 
+def test_a_refresh_scans_the_stored_readings_only_to_index_rewrite_and_pivot_them(spark, one_busy_day, passes):
+    refreshing.refresh_after_resend(spark, one_busy_day)
+    assert passes[CLEAN_READINGS] == 3
+
+
+def test_both_location_tables_come_from_one_scan_of_the_station_hours(spark, one_busy_day, warehouse, passes):
+    modelling.store_model(STATION_READINGS.read(spark, one_busy_day), warehouse)
+    assert passes[STATION_HOUR] == len(["locations", "dates", "fact", "wide"])
+
+
 def test_readings_with_scattered_days_do_not_pass_for_clustered(spark):
     rows = [row for hour in range(4000) for row in rated(at(hour), 50)]
     assert not is_clustered(frame(spark, STATION_READINGS.schema, rows).repartition(4), CLEAN_READINGS)
