@@ -17,26 +17,29 @@ SMALL_FILE_BYTES = 16 * 2**20
 _FEED_DAY = ["feed", DAY]
 
 
-def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE, contents: DataFrame | None = None) -> list[str]:
     """Rewrite the folders that have more files than their rows need, and return them.
 
     The newest day is still loading, and is left alone. Only folders with several small files are
     opened at all. No row changes, a second run rewrites nothing, and a stopped one can be run again.
+    The table's current `file_contents`, per bucket, save the scan that finds the folders.
     """
     warehouse.require(CLEAN_READINGS)
     warehouse.recover(CLEAN_READINGS)
     candidates = _folders_with_small_files(warehouse, sorted(warehouse.partitions(CLEAN_READINGS))[:-1])
     if not candidates:
         return []
+    if contents is None:
+        contents = file_contents(warehouse.read_placed(CLEAN_READINGS, candidates), BUCKET)
     needs = checkpoint(
-        warehouse.read_placed(CLEAN_READINGS, candidates)
-        .withColumn("file", F.input_file_name())
-        .groupBy(*_FEED_DAY, BUCKET, "file")
-        .count()
+        contents.where(CLEAN_READINGS.folder.isin(candidates))
         .groupBy(CLEAN_READINGS.folder.alias("folder"), *_FEED_DAY)
-        .agg(F.count("*").alias("files"), (F.sum("count") / rows_per_file).alias("fills"))
+        .agg(F.count_distinct("file").alias("files"), F.sum("count").alias("readings"))
+        .withColumn("fills", F.col("readings") / rows_per_file)
     )
-    crowded = sorted(row.folder for row in needs.where("files > ceil(fills)").select("folder").distinct().collect())
+    folders = needs.groupBy("folder").agg(F.sum("readings"), F.expr("bool_or(files > ceil(fills)) AS crowded"))
+    sizes = dict(folders.where("crowded").drop("crowded").collect())
+    crowded = sorted(sizes)
 
     def into_few_files(readings: DataFrame) -> DataFrame:
         # A folder too large for one file is divided by feed, and only a feed too large for one by row.
@@ -50,23 +53,27 @@ def compact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> list[st
         return dated.join(cuts, _FEED_DAY).repartition(*CLEAN_READINGS.partitioning.values(), share, piece)
 
     if crowded:
-        warehouse.rearrange(CLEAN_READINGS, crowded, into_few_files)
+        warehouse.rearrange(CLEAN_READINGS, crowded, into_few_files, row_count=sum(sizes.values()))
     return crowded
 
 
-def file_census(warehouse: Warehouse) -> DataFrame:
-    """Per feed and day of the stored long readings: rows, snapshots, hourly loads, and the files that hold them."""
-    return (
-        _with_file(warehouse.require(CLEAN_READINGS))
-        .groupBy(*_FEED_DAY, "index_record_ts", "file_load_ts", "file")
-        .count()
-        .groupBy(*_FEED_DAY)
-        .agg(
-            F.sum("count").alias("readings"),
-            F.count_distinct("index_record_ts").alias("snapshots"),
-            F.count_distinct(hour_number("file_load_ts")).alias("loads"),
-            F.count_distinct("file").alias("files"),
-        )
+def file_contents(stored: DataFrame, *per: str) -> DataFrame:
+    """The ``count`` of stored readings per data ``file``, snapshot, load time and value of the columns ``per``."""
+    return _with_file(stored).groupBy(*_FEED_DAY, *per, "index_record_ts", "file_load_ts", "file").count()
+
+
+def file_census(warehouse: Warehouse, contents: DataFrame | None = None) -> DataFrame:
+    """Per feed and day of the stored long readings: rows, snapshots, hourly loads, and the files that hold them.
+
+    The table is scanned unless its current `file_contents` are given.
+    """
+    if contents is None:
+        contents = file_contents(warehouse.require(CLEAN_READINGS))
+    return contents.groupBy(*_FEED_DAY).agg(
+        F.sum("count").alias("readings"),
+        F.count_distinct("index_record_ts").alias("snapshots"),
+        F.count_distinct(hour_number("file_load_ts")).alias("loads"),
+        F.count_distinct("file").alias("files"),
     )
 
 
@@ -95,8 +102,9 @@ def compact_readings(spark: SparkSession, data_dir: str, root: str | None = None
         readings = snapshots.without_file(STATION_READINGS.read(spark, data_dir))
         warehouse.replace(CLEAN_READINGS, readings.limit(0))
         warehouse.append_in_lots(CLEAN_READINGS, readings, hour_number("file_load_ts"))
-    before = checkpoint(file_census(warehouse).selectExpr(*_FEED_DAY, "files AS files_before"))
-    compact(warehouse)
+    contents = checkpoint(file_contents(warehouse.read_placed(CLEAN_READINGS, [""]), BUCKET))
+    before = file_census(warehouse, contents).selectExpr(*_FEED_DAY, "files AS files_before")
+    compact(warehouse, contents=contents)
     is_past = F.col(DAY) < F.lit(max(warehouse.partitions(CLEAN_READINGS), default=None)).cast("date")
     return (
         file_census(warehouse)

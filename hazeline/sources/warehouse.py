@@ -11,7 +11,7 @@ from datetime import date
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.operators.joins import join_null_safe, key_set, matching, not_matching, union_all
@@ -104,10 +104,15 @@ def day_of_folder(folder: str) -> date:
     return date.fromisoformat(folder.removeprefix(f"{DAY}=").partition("/")[0])
 
 
-def _checksums(rows: DataFrame, table: Table) -> set[tuple]:
-    """Each day's number of rows, and the sum of their hashes."""
+def _checksum(rows: DataFrame) -> list[Column]:
+    """The number of rows, and the sum of their hashes."""
     row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20,0)")
-    return set(rows.groupBy(F.to_date(table.dated_by)).agg(F.count("*"), F.sum(row_hash)).collect())
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")]
+
+
+def _checksums(rows: DataFrame, table: Table) -> set[tuple]:
+    """Each day's `_checksum`."""
+    return set(rows.groupBy(F.to_date(table.dated_by)).agg(*_checksum(rows)).collect())
 
 
 def _pending_note(table: Table) -> str:
@@ -248,16 +253,30 @@ class Warehouse:
         self._commit(table, folders, spared)
         return sorted(set(map(day_of_folder, folders)))
 
-    def rearrange(self, table: Table, folders: Collection[str], arrange: Callable[[DataFrame], DataFrame]) -> None:
+    def rearrange(
+        self,
+        table: Table,
+        folders: Collection[str],
+        arrange: Callable[[DataFrame], DataFrame],
+        row_count: int | None = None,
+    ) -> None:
         """Rewrite folders of a dated table as ``arrange`` deals their rows to tasks, as safely as `upsert`.
 
         The table is touched only once each day's staged rows have proved equal to the stored ones.
+        Those are hashed as they are rewritten, time included. Given the folders' ``row_count``, which
+        shows that none was passed over, they need not be read a second time.
         """
         self.recover(table)
         stored = self.read_folders(table, folders)
-        self._stage(table, arrange(stored).withColumn(_LOT, F.lit(_REPLACING)), clustered=True)
+        # An observation is only answered by the session that made it, so it is made in the one that writes.
+        seen = Observation()
+        watched = scan_in_small_tasks(self.spark, lambda _: in_small_tasks(stored).observe(seen, *_checksum(stored)))
+        self._stage(table, arrange(watched).withColumn(_LOT, F.lit(_REPLACING)), clustered=True)
         lot = self._lot(table, _REPLACING)
-        if _checksums(self._read(lot, table, self._folders_in(lot, table)), table) != _checksums(stored, table):
+        staged = _checksums(self._read(lot, table, self._folders_in(lot, table)), table)
+        total = {name: sum(day[name] for day in staged) for name in ("rows", "hashes")}
+        # A repeated task can be observed twice, so only a scan of the stored rows can tell that they differ.
+        if (total["rows"] != row_count or total != seen.get) and staged != _checksums(stored, table):
             raise RuntimeError(f"The new files of {table.name} do not hold its rows. The table is unchanged.")
         self._commit(table, folders)
 

@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from hazeline.models import bias
 from hazeline.operators import corrections
-from hazeline.plans import derived, modelling, publishing, refreshing, reporting
+from hazeline.plans import compacting, derived, modelling, publishing, refreshing, reporting
 from hazeline.sources.inputs import FEED_RESPONSES, LANDED_FILES, RESENT_READINGS, STATION_READINGS
 from hazeline.sources.tables import ALL_TABLES, CLEAN_READINGS, STATION_HOUR
 from hazeline.sources.warehouse import Table, Warehouse, is_clustered
@@ -127,6 +127,13 @@ def test_both_location_tables_come_from_one_scan_of_the_station_hours(spark, one
     assert passes[STATION_HOUR] == len(["locations", "dates", "fact", "wide"])
 
 
+def test_compaction_scans_the_small_files_only_to_count_and_rewrite_them(spark, tmp_path, passes):
+    add_rows(tmp_path, STATION_READINGS, [row for hour in (0, 0, 1, 24) for row in rated(at(hour), 5, city=None)])
+    result = compacting.compact_readings(spark, str(tmp_path)).collect()
+    assert sorted((row.readings, row.files_before, row.files_after) for row in result) == [(3, 1, 1), (9, 2, 1)]
+    assert passes[CLEAN_READINGS] == len(["count before", "rewrite", "count after"])
+
+
 def test_readings_with_scattered_days_do_not_pass_for_clustered(spark):
     rows = [row for hour in range(4000) for row in rated(at(hour), 50)]
     assert not is_clustered(frame(spark, STATION_READINGS.schema, rows).repartition(4), CLEAN_READINGS)

@@ -131,6 +131,26 @@ def test_new_files_that_lack_a_row_never_replace_the_old_ones(stored):
     assert sizes(stored) == [1, 2]
 
 
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.coalesce(1).limit(1),
+        lambda rows: rows.withColumn("size", F.expr("nullif(size, 2)")),
+        lambda rows: rows.withColumn("size", F.expr("3 - size")),
+    ],
+    ids=["row never read", "value lost", "days swapped"],
+)
+def test_a_known_row_count_does_not_let_spoilt_files_pass(stored, spoil):
+    with pytest.raises(RuntimeError, match="unchanged"):
+        stored.rearrange(EVENTS, [f"snapshot_date={day}" for day in (FIRST_DAY, SECOND_DAY)], spoil, row_count=2)
+    assert sorted(stored.read(EVENTS).collect()) == [(at(0), 1), (at(24), 2)]
+
+
+def test_a_table_without_readings_has_nothing_to_compact(spark, tmp_path):
+    add_rows(tmp_path, STATION_READINGS, [])
+    assert compacting.compact_readings(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_files_of_an_hourly_load_do_not_multiply_with_its_feeds(spark, warehouse, tmp_path):
     rows = [row for hour in (0, 1, 24, 25) for feed in range(40) for row in rated(at(hour), 5, feed=f"feed_{feed}")]
     add_rows(tmp_path, STATION_READINGS, rows)
