daily_rhythm: shuffle station-hours once, before they are unpivoted

Symptom: The job shuffled twelve times the size of its input.
Evidence: For 11.8 million readings, the unpivoted values were shuffled to be counted (378 MB, read twice for range sampling), to be cut into ranges (128 MB) and for the window (136 MB).
Fix: The wide station-hours of a city's hour go to one task, which counts, ranks and averages them. The number of tasks follows the counted rows, and a city's hour too large for a task is still ranked across ranges.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1300 -> 860 s, shuffle 8.92 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 179 MB; at 6 GB of input CPU 6353 -> 3836 s, shuffle 57.74 -> 16.57 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 772 -> 179 MB; with hot keys, at 1 GB of input CPU 1234 -> 856 s, shuffle 8.54 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 277 -> 178 MB.

@@ -13,11 +13,17 @@ from hazeline.operators.joins import join_null_safe
 from hazeline.runtime import checkpoint
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, *, gathered: bool = False
+) -> DataFrame:
     """Add ``running``, the group's ``weight`` up to and including each row, and the group's ``total``.
 
-    ``order`` must not tie within a group.
+    ``order`` must not tie within a group. Pass ``gathered`` if every group is small and the rows are
+    already partitioned by some of the ``keys``, to save all shuffles.
     """
+    if gathered:
+        return rows.withColumns(_window_sums(keys, order, weight))
+
     # Range bounds are sampled, so they are pinned down before two branches rely on them.
     ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     piece = ["_range", *keys]
@@ -36,23 +42,28 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         .where("_pieces > 1")
     )
 
-    whole = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_piece = _window_sums(piece, order, weight)
     return join_null_safe(ranged, F.broadcast(split_pieces), piece, "left").select(
         *rows.columns,
-        (F.sum(weight).over(so_far) + F.zeroifnull("_before")).alias("running"),
-        (F.sum(weight).over(whole) + F.zeroifnull("_elsewhere")).alias("total"),
+        (in_piece["running"] + F.zeroifnull("_before")).alias("running"),
+        (in_piece["total"] + F.zeroifnull("_elsewhere")).alias("total"),
     )
 
 
+def _window_sums(keys: Sequence[str], order: Sequence[Column | str], weight: Column) -> dict[str, Column]:
+    whole = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {"running": F.sum(weight).over(so_far), "total": F.sum(weight).over(whole)}
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1 in ``order``."""
     return running_total(rows, keys, order, F.lit(1)).withColumnRenamed("running", "position").drop("total")
 
 
-def value_distribution(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def value_distribution(rows: DataFrame, keys: Sequence[str], *, gathered: bool = False) -> DataFrame:
     """Count each group's values cumulatively, once per distinct ``value``, for the aggregates below."""
-    return running_total(rows.groupBy(*keys, "value").count(), keys, ["value"], F.col("count"))
+    return running_total(rows.groupBy(*keys, "value").count(), keys, ["value"], F.col("count"), gathered=gathered)
 
 
 def percentile_of_distribution(percent: int) -> Column:

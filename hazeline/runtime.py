@@ -93,6 +93,12 @@ def summarise_in_small_tasks(rows: DataFrame, summarise: Callable[[DataFrame], D
     return _moved_to(rows.sparkSession, checkpoint(summarise(in_small_tasks(rows))))
 
 
+def rows_per_small_task(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of this size make one shuffle part `in_small_tasks`."""
+    part = _small_task_session(spark).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return max(1, _byte_count(part) // row_bytes)
+
+
 def _small_task_session(spark: SparkSession) -> SparkSession:
     """Equal settings share one session, and with it the code that executors have compiled."""
     settings = spark.conf.getAll
