@@ -57,8 +57,9 @@ def merge_readings(incoming: DataFrame, warehouse: Warehouse) -> DataFrame:
     If the warehouse has a quarantine of unreadable readings, the same snapshots are replaced there.
     """
     warehouse.recover(tables.CLEAN_READINGS)
-    stored = warehouse.read(tables.CLEAN_READINGS, days_of(incoming, "index_record_ts"))
-    versions = file_index(stored, corrections.FILE)
+    contested = key_set(incoming.select(*SNAPSHOT))
+    stored = warehouse.read(tables.CLEAN_READINGS, days_of(contested, "index_record_ts"))
+    versions = file_index(stored, corrections.FILE, contested)
     actions = checkpoint(corrections.merge_actions(versions, incoming))
     winners = key_set(actions.where("action != 'kept'").select(*corrections.FILE))
     days = days_of(winners, "index_record_ts")
@@ -138,8 +139,8 @@ def _update_rollups(times: DataFrame, days: list[date], locations: DataFrame, wa
     warehouse.replace_partitions(tables.CITY_DAY, star.city_days(warehouse.read(tables.CITY_HOUR, days)))
 
 
-def _store_and_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    store_long_readings(STATION_READINGS.read(spark, data_dir), warehouse)
+def _store_and_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse, *also_store: Callable) -> DataFrame:
+    run_concurrently(spark, lambda: store_long_readings(STATION_READINGS.read(spark, data_dir), warehouse), *also_store)
     return merge_readings(snapshots.without_file(RESENT_READINGS.read(spark, data_dir)), warehouse)
 
 
@@ -154,13 +155,14 @@ def merge_resent_snapshots(spark: SparkSession, data_dir: str, root: str | None
 def refresh_after_resend(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the warehouse of ``station_readings``, apply ``resent_readings``, and show how each city-day changed."""
     warehouse = Warehouse(spark, root)
-    # This stores the quarantine, which the merge then updates.
-    store_model(STATION_READINGS.read(spark, data_dir), warehouse)
-    actions, before = run_concurrently(
+    actions = _store_and_merge(
         spark,
-        lambda: _store_and_merge(spark, data_dir, warehouse),
-        lambda: checkpoint(warehouse.read(tables.CITY_DAY)),
+        data_dir,
+        warehouse,
+        # This stores the quarantine too, so it has to end before the merge begins.
+        lambda: store_model(STATION_READINGS.read(spark, data_dir), warehouse),
     )
+    before = checkpoint(warehouse.read(tables.CITY_DAY))
     update_model(actions, warehouse)
     return corrections.city_day_changes(before, warehouse.read(tables.CITY_DAY))
 

@@ -90,9 +90,9 @@ def is_clustered(rows: DataFrame, table: Table) -> bool:
     return (sizes.select(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
 
 
-def file_index(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The values of ``columns`` that each data file holds, computed once. `Warehouse.upsert` can search it."""
-    return checkpoint(_with_file(stored).select(*columns, "_file").distinct())
+def file_index(stored: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Each data file's values of ``columns`` in the rows that match ``keys``. `Warehouse.upsert` can search it."""
+    return checkpoint(matching(_with_file(stored), keys).select(*columns, "_file").distinct())
 
 
 def _with_file(stored: DataFrame) -> DataFrame:
@@ -232,7 +232,7 @@ class Warehouse:
         All new files are staged before the table is touched. If the job stops after that, `recover`
         finishes the work, so call it before deriving ``fresh`` from the table itself.
 
-        A current `file_index` with the columns of the ``stale`` keys saves the scan that looks for them.
+        A current `file_index` that covers the ``stale`` keys saves the scan that looks for them.
         """
         self.recover(table)
         if not days:

@@ -122,6 +122,12 @@ def test_a_refresh_scans_the_stored_readings_only_to_index_rewrite_and_pivot_the
     assert passes[CLEAN_READINGS] == 3
 
 
+def test_a_merge_indexes_only_the_snapshots_of_its_batch(spark, one_busy_day, checkpointed):
+    refreshing.merge_resent_snapshots(spark, one_busy_day)
+    (index,) = (rows for rows in checkpointed if "_file" in rows.columns)
+    assert [row.index_record_ts for row in index.collect()] == [at(0)]
+
+
 def test_both_location_tables_come_from_one_scan_of_the_station_hours(spark, one_busy_day, warehouse, passes):
     modelling.store_model(STATION_READINGS.read(spark, one_busy_day), warehouse)
     assert passes[STATION_HOUR] == len(["locations", "dates", "fact", "wide"])
